@@ -22,12 +22,14 @@ def customer_segments(transactions: DataFrame, as_of: date, segments: int = SEGM
     The segments are numbered from 0 in rising order of spend, so that a number keeps its meaning between runs.
     """
     buyers = materialize(buyer_activity(transactions, as_of))
-    if buyers.isEmpty():
+    logarithms = F.array(*(log_size(F.greatest(name, F.lit(0))) for name in MEASURES))
+    # MLlib's k-means needs at least two different points.
+    if not buyers.select(F.min(logarithms) < F.max(logarithms)).first()[0]:
         return buyers.withColumn("segment", F.lit(0))
 
-    logarithms = F.array(*(log_size(F.greatest(name, F.lit(0))) for name in MEASURES))
     measured = buyers.withColumn("logarithms", array_to_vector(logarithms))
-    points = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True).fit(measured).transform(measured)
+    scaler = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True).fit(measured)
+    points = scaler.transform(measured)
     model = KMeans(k=segments, maxIter=60, tol=0.01, seed=0).fit(points)
 
     spends = [(centre[MEASURES.index("tpv")], cluster) for cluster, centre in enumerate(model.clusterCenters())]

@@ -6,12 +6,12 @@ enough. Here a set is extended only while it is frequent and small. Equal basket
 
 import math
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centavo.operators.skew import lookup
+from centavo.operators.unions import union_all
 from centavo.sources.scratch import materialize
 
 
@@ -48,7 +48,7 @@ def frequent_itemsets(contents: DataFrame, min_support: Fraction, max_size: int)
         growing = lookup(candidates, frequent.select("pattern"), ["pattern"], "left_semi")
 
     independent = F.aggregate("pattern.support", F.lit(1.0), lambda product, share: product * share)
-    return reduce(DataFrame.unionByName, found).select(
+    return union_all(found).select(
         F.col("pattern.item").alias("items"), "baskets", support.alias("support"), (support / independent).alias("lift")
     )
 

@@ -93,7 +93,7 @@ class Timeline:
                 for name, fold in columns.items()
             )
             summaries = rows.where(is_hot).groupBy(*partition).agg(F.struct(*of_other_slices).alias("_carried"))
-            rows = rows.join(summaries, partition, "left")
+            rows = rows.join(summaries, partition, "left").select(*rows.columns, "_carried")
             carried = {name: F.col("_carried")[name] for name in columns}
 
         window = in_view(partition, order)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centavo.sources.schemas import LINE_COLUMNS
+from centavo.sources.scratch import cached
 from centavo.sources.tables import StoredTable
-from centavo.sources.uploads import parse_transaction_lines, parse_user_lines
+from centavo.sources.uploads import parse_transaction_lines, parse_user_lines, read_lines
 from centavo.sources.warehouse import Warehouse
 
 LINE_KEY = ["file_name", "line_id"]
@@ -29,18 +30,19 @@ class Upload:
     def of_users(cls, warehouse: Warehouse) -> "Upload":
         return cls(warehouse, "raw.uploaded_users", parse_user_lines)
 
+    def load_files(self, path: str) -> None:
+        """Load the text files under a path. A file is known by its address, and may grow but not change."""
+        self.load(read_lines(self.accepted.folder.spark, path))
+
     def load(self, lines: DataFrame) -> None:
         """Add each line to one of the two tables, unless it is there already.
 
         Loading the same files again therefore adds nothing, and completes a load that stopped between the tables.
         """
-        parsed = self._parse(lines).persist()
         rejected = F.col("reject_reason").isNotNull()
-        try:
+        with cached(self._parse(lines)) as parsed:
             _append_new_lines(self.accepted, parsed.where(~rejected).drop("line_text", "reject_reason"))
             _append_new_lines(self.quarantine, parsed.where(rejected).select(*LINE_COLUMNS, "reject_reason"))
-        finally:
-            parsed.unpersist()
 
     def outcomes(self) -> DataFrame:
         """Every line loaded so far, with either its record or its ``reject_reason``."""

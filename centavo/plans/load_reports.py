@@ -2,11 +2,12 @@
 
 import logging
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from centavo.operators.unions import by_table
+
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 5
@@ -23,5 +24,4 @@ def log_row_count(name: str, stored: DataFrame) -> None:
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows in each table."""
-    counts = (rows.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items())
-    return reduce(DataFrame.unionByName, counts)
+    return by_table({name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()})

@@ -4,15 +4,17 @@ import logging
 import uuid
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centavo.functions.money import MONEY_TOTAL, or_zero, total
+from centavo.operators.unions import union_all
 from centavo.plans import bronze, gold, silver
 from centavo.plans.load_reports import row_counts
 from centavo.quality.gate import QualityRun, run_gate
+from centavo.sources.schemas import checked
 from centavo.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,7 +48,7 @@ class RunRecord:
 
     def control_totals(self) -> DataFrame:
         """Each table's finishing attempt, rows and summed amounts, to show that a restart lost and added nothing."""
-        return reduce(DataFrame.unionByName, map(self._control_total, TABLES))
+        return union_all(map(self._control_total, TABLES))
 
     def _control_total(self, table: str) -> DataFrame:
         stored = self._warehouse.read(table)
@@ -68,8 +70,8 @@ def load_layers(
     table counts as finished only once it is published, and until then its readers see the rows it had before.
     """
     loads = {
-        bronze.USERS: partial(bronze.load_users, raw_users=raw_users),
-        bronze.TRANSACTIONS: partial(bronze.load_transactions, raw_transactions=raw_transactions),
+        bronze.USERS: partial(bronze.load_users, raw_users=checked(raw_users, "raw_users")),
+        bronze.TRANSACTIONS: partial(bronze.load_transactions, raw_transactions=checked(raw_transactions, "raw_transactions")),
         silver.USERS: partial(silver.load_users, as_of=as_of),
         silver.TRANSACTIONS: silver.load_transactions,
         gold.DIM_USERS: gold.load_dim_users,

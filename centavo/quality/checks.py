@@ -3,13 +3,13 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centavo.functions.money import count_total
+from centavo.operators.unions import union_all
 
 
 @dataclass(frozen=True)
@@ -112,6 +112,6 @@ def evaluate(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     ]
     if counters:
         results.append(rows.agg(F.array(*counters).alias("counters")).select(F.inline("counters")))
-    return reduce(DataFrame.unionByName, results).select(
+    return union_all(results).select(
         "check_name", "column_name", (F.col("unexpected_count") == 0).alias("success"), "unexpected_count"
     )

@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centavo.functions.money import ratio
+from centavo.operators.unions import union_all
 from centavo.quality.checks import Check, evaluate
 from centavo.quality.suites import GATE_CHECKS, Suite
 from centavo.sources.scratch import materialize
@@ -80,8 +80,7 @@ class QualityRun:
 
 def run_checks(warehouse: Warehouse, suite: Suite) -> QualityRun:
     """Check the stored tables one after the other. They are only read, and an error in one doesn't stop the rest."""
-    results = [_check_table(warehouse, name, checks) for name, checks in suite.items()]
-    return QualityRun(reduce(DataFrame.unionByName, results))
+    return QualityRun(union_all(_check_table(warehouse, name, checks) for name, checks in suite.items()))
 
 
 def run_gate(warehouse: Warehouse) -> QualityRun:

@@ -7,7 +7,7 @@ from centavo.operators.skew import lookup
 from centavo.plans import silver
 from centavo.quality.checks import Check, RowCheck, Unique, applicable
 from centavo.quality.suites import SILVER_CHECKS
-from centavo.sources.scratch import materialize
+from centavo.sources.scratch import cached, materialize
 from centavo.sources.warehouse import Warehouse
 
 ACCEPTED = "silver.transactions_accepted"
@@ -37,13 +37,10 @@ def with_reasons(transactions: DataFrame) -> DataFrame:
 
 def quarantine_transactions(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
     """Store every silver transaction in either the accepted table or the quarantine, and return the quarantine."""
-    judged = with_reasons(transactions).persist()
     passes = F.col("reasons") == ""
-    try:
+    with cached(with_reasons(transactions)) as judged:
         warehouse.replace(ACCEPTED, judged.where(passes).drop("reasons"), "Transactions that pass the silver checks.")
         return warehouse.replace(QUARANTINE, judged.where(~passes), "Transactions that break a silver check, and why.")
-    finally:
-        judged.unpersist()
 
 
 def _reason(check: Check) -> Column:

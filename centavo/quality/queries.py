@@ -1,10 +1,8 @@
 """The quality jobs, run on a data folder. The checks load the tables they need into a temporary warehouse."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from centavo.operators.unions import by_table
 from centavo.plans import bronze, silver
 from centavo.plans.inputs import load_silver_transactions, load_silver_users, raw_tables, transactions_in, users_in
 from centavo.plans.refresh import load_layers
@@ -59,13 +57,13 @@ def dq_quarantine_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_unexpected_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that break the accepted-value checks of the silver layer, and how common each is."""
     tables = {silver.USERS: users_in(spark, data_dir), silver.TRANSACTIONS: transactions_in(spark, data_dir)}
-    return _by_table({name: diagnostics.unexpected_values(rows, SILVER_CHECKS[name]) for name, rows in tables.items()})
+    return by_table({name: diagnostics.unexpected_values(rows, SILVER_CHECKS[name]) for name, rows in tables.items()})
 
 
 def dq_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that repeat in the raw tables, and whether their rows are copies or conflict."""
     keys = {"raw_users": "id_usuario", "raw_transactions": "transaction_id"}
-    return _by_table({name: diagnostics.repeated_keys(read_raw(spark, data_dir, name), keys[name]) for name in keys})
+    return by_table({name: diagnostics.repeated_keys(read_raw(spark, data_dir, name), keys[name]) for name in keys})
 
 
 def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,8 +96,3 @@ def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
     load_layers(warehouse, *raw_tables(spark, data_dir), AS_OF)
     return warehouse
-
-
-def _by_table(findings: dict[str, DataFrame]) -> DataFrame:
-    named = (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in findings.items())
-    return reduce(DataFrame.unionByName, named)

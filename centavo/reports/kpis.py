@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from centavo.functions.dates import month_number, month_of
 from centavo.functions.money import count_total, difference, is_loss, is_purchase, ratio, total
+from centavo.operators.unions import union_all
 from centavo.plans.gold import category_sizes, largest_first
 from centavo.plans.silver import one_row_per_user
 
@@ -85,13 +86,7 @@ def segment_cube(transactions: DataFrame, users: DataFrame) -> DataFrame:
     cell = ("level", category, method)
     return (
         by_income.groupingSets([(*cell, income), cell], *cell, income)
-        .agg(
-            (F.col("level") + F.grouping(income)).cast("int").alias("rolled_up"),
-            F.sum("transactions").alias("transactions"),
-            total("tpv").alias("tpv"),
-            total("net_revenue").alias("net_revenue"),
-            F.sum("active_users").alias("active_users"),
-        )
+        .agg((F.col("level") + F.grouping(income)).cast("int").alias("rolled_up"), *_added_up())
         .select("rolled_up", category, method, income, "transactions", "tpv", "net_revenue", "active_users")
     )
 
@@ -99,13 +94,17 @@ def segment_cube(transactions: DataFrame, users: DataFrame) -> DataFrame:
 def geography_rollup(transactions: DataFrame, users: DataFrame, state_regions: DataFrame) -> DataFrame:
     """Figures by the payer's state, by macro region and in total. A state that isn't a known code counts as null."""
     places = one_row_per_user(users, "state").join(state_regions, F.col("state") == F.col("uf"))
-    level = F.when(F.grouping("macro_region") == 1, "total").when(F.grouping("uf") == 1, "region").otherwise("state")
-    return (
+    states = (
         _subtotals(transactions, "user_id")
         .join(places, "user_id", "left")
-        .rollup("macro_region", "uf")
-        .agg(level.alias("geo_level"), *_volume_figures(), F.count("active_user").alias("active_users"))
-        .select("geo_level", "macro_region", "uf", "transactions", "tpv", "net_revenue", "active_users")
+        .groupBy("macro_region", "uf")
+        .agg(*_volume_figures(), F.count("active_user").alias("active_users"))
+    )
+    # A rollup would leave out the total while there are no transactions.
+    levels = {"state": ["macro_region", "uf"], "region": ["macro_region"], "total": []}
+    return union_all(
+        states.groupBy(*keys).agg(*_added_up()).select(F.lit(level).alias("geo_level"), "*")
+        for level, keys in levels.items()
     )
 
 
@@ -135,6 +134,16 @@ def _volume_figures() -> list[Column]:
     return [_transactions(), total("amounts").alias("tpv"), _net_revenue()]
 
 
+def _added_up() -> list[Column]:
+    """Totals over groups that have no user in common."""
+    return [
+        count_total("transactions").alias("transactions"),
+        total("tpv").alias("tpv"),
+        total("net_revenue").alias("net_revenue"),
+        count_total("active_users").alias("active_users"),
+    ]
+
+
 def _financial_figures() -> list[Column]:
     """The ratios are ratios of sums, not means of each transaction's own ratio."""
     return [

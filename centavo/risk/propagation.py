@@ -5,12 +5,11 @@ the seeds' risk that has reached it in exactly k damped steps. All seeds are use
 even k and on the merchants for odd k. Following w_k therefore crosses each edge once per iteration, not twice.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centavo.operators.skew import SALT, HotKeys, fits_broadcast, lookup
+from centavo.operators.unions import union_all
 from centavo.risk.fraud import verdicts
 from centavo.sources.scratch import materialize
 
@@ -68,7 +67,7 @@ def propagate_risk(
 
     node_kind = F.when(F.col("user_id").isNotNull(), "user").otherwise("merchant")
     return (
-        reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), [*settled, moving])
+        union_all([*settled, moving])
         .groupBy(node_kind.alias("node_kind"), "user_id", "merchant_name")
         .agg(F.sum("risk").alias("risk_score"))
     )

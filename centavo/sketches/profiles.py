@@ -13,9 +13,10 @@ PERCENTILES = (50, 90, 99)
 PERCENTILE_ACCURACY = 4000
 
 HEAVY_SHARE = 0.005
-# With this many counters, the estimated rows of a value are off by less than 0.05% of the table's rows.
+# A sketch with this many counters, reporting this many of them, miscounts a value by under 0.05% of its rows.
 TRACKED_VALUES = 10_000
-_COUNT_ERROR = 0.0005
+REPORTED_VALUES = 4000
+COUNT_ERROR = 0.0005
 
 # The sketches of all tasks are merged in this many groups first, so that no one task receives them all.
 _MERGE_GROUPS = 512
@@ -35,24 +36,21 @@ def amount_percentiles(transactions: DataFrame, percentiles: tuple[int, ...] = P
 
 def heavy_hitters(rows: DataFrame, columns: list[str], share: float = HEAVY_SHARE) -> DataFrame:
     """For each column, every non-null value that holds ``share`` of the rows, and perhaps some just short of it."""
-    least_share = share - _COUNT_ERROR
-    tracked, most_values = F.lit(TRACKED_VALUES), F.lit(min(int(2 / share), TRACKED_VALUES))
-    partial = rows.groupBy(_merge_group()).agg(
-        F.count("*").alias("_rows"),
-        *(F.call_function("approx_top_k_accumulate", F.col(name).cast("string"), tracked).alias(name) for name in columns),
-    )
 
     def top_values(name: str) -> Column:
-        merged = F.call_function("approx_top_k_combine", F.col(name), tracked)
-        top = F.call_function("approx_top_k_estimate", merged, most_values)
+        sizes = (F.lit(REPORTED_VALUES), F.lit(TRACKED_VALUES))
+        top = F.call_function("approx_top_k", as_column(name).cast("string"), *sizes)
         return F.struct(F.lit(name).alias("column_name"), top.alias("top"))
 
     return (
-        partial.agg(F.sum("_rows").alias("rows"), F.array(*map(top_values, columns)).alias("columns"))
-        .select("rows", F.inline("columns"))
-        .select("rows", "column_name", F.inline("top"))
-        .where(F.col("item").isNotNull() & (F.col("count") >= least_share * F.col("rows")))
-        .select("column_name", F.col("item").alias("heavy_value"), F.col("count").alias("estimated_rows"))
+        rows.groupBy(_merge_group())
+        .agg(F.array(*map(top_values, columns)).alias("columns"))
+        .select(F.inline("columns"))
+        .select("column_name", F.inline("top"))
+        .dropna()
+        .groupBy("column_name", F.col("item").alias("heavy_value"))
+        .agg(F.sum("count").alias("estimated_rows"))
+        .where(F.col("estimated_rows") >= (share - COUNT_ERROR) * rows.count())
     )
 
 

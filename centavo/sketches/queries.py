@@ -1,9 +1,9 @@
 """The estimates and samples, run on a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from centavo.operators.sampling import stratified_sample
+from centavo.operators.unions import by_table
 from centavo.plans.inputs import transactions_in
 from centavo.sketches import active_users, profiles
 from centavo.sources.raw import read_raw
@@ -31,11 +31,8 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, empty and longest texts and estimated distinct values of every column of the two raw tables."""
-    users, transactions = (
-        profiles.column_profile(read_raw(spark, data_dir, table)).select(F.lit(table).alias("table_name"), "*")
-        for table in ("raw_users", "raw_transactions")
-    )
-    return users.unionByName(transactions)
+    tables = ("raw_users", "raw_transactions")
+    return by_table({table: profiles.column_profile(read_raw(spark, data_dir, table)) for table in tables})
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,9 +89,12 @@ class StoredTable:
         """Add all of the rows or none. A stream passes its batch id, so that a replayed batch adds nothing."""
         base = self.current()
         if batch_id is None:
-            self._publish(base, rows, base.folders + self._write(rows, base.by_month))
-        elif not self.has_batch(batch_id):
-            self._publish(base, rows, base.folders + self._write(rows, base.by_month), batch_id=batch_id)
+            batch_id = base.batch_id
+        elif self.has_batch(batch_id):
+            # Spark commits the state behind a batch only once all of its rows have been read.
+            rows.write.format("noop").mode("append").save()
+            return
+        self._publish(base, rows, base.folders + self._write(rows, base.by_month), batch_id=batch_id)
 
     def has_batch(self, batch_id: int) -> bool:
         latest = self.current().batch_id

@@ -6,10 +6,11 @@ follows a JSON object. Money shouldn't be guessed at, so a line either fits exac
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from centavo.sources.schemas import LINE_COLUMNS, OPTIONAL_COLUMNS, TRANSACTION_COLUMNS, USER_COLUMNS
+from centavo.sources.scratch import materialize
 
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 # The one accepted way of writing a value of each type.
@@ -26,6 +27,25 @@ _CSV_FIELD = r'\G(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
 _CSV_HEADER_START = "transaction_id,"
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The text files under a path as rows of ``line_id``, the line's number in its file, ``file_name`` and ``line_text``.
+
+    A large file is read in blocks by many tasks. Each block's lines are numbered on from those of the blocks before.
+    """
+    lines = materialize(
+        spark.read.text(path).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    lines_through_block = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("block"))
+    blocks = lines.groupBy("file_name", "block").agg((lines_through_block - F.max("serial")).alias("shift"))
+    numbered = lines.join(blocks, ["file_name", "block"]).withColumn("line_id", F.col("serial") + F.col("shift"))
+    return numbered.select(*LINE_COLUMNS)
+
+
 def parse_transaction_lines(lines: DataFrame) -> DataFrame:
     """Add the typed transaction columns to CSV lines, skipping headers and empty lines.
 

@@ -68,9 +68,9 @@ class Warehouse:
             if self.spark.catalog.getTable(listed_as).tableType != "EXTERNAL":
                 raise ValueError(f"{listed_as} is not an external table; replacing it would delete its content")
         layer = name.partition(".")[0]
-        self.spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS {self._schema_name(layer)} LOCATION {_text((self.root / layer).path)}"
-        )
+        # Dropping a schema deletes its folder, so that folder must not be the one that holds the tables.
+        home = self.root / "_schemas" / layer
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema_name(layer)} LOCATION {_text(home.path)}")
         # The entry is completed under another name, so that nobody sees it without its months.
         draft = self.catalog_name(f"{name}_{uuid.uuid4().hex}")
         self._create_entry(draft, table.folder, version, stamp)

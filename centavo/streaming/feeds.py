@@ -9,6 +9,7 @@ from centavo.operators.changes import ChangeLog
 from centavo.plans.silver import clean_transactions
 from centavo.sources.folders import Folder
 from centavo.sources.schemas import TRANSACTION_COLUMNS
+from centavo.sources.scratch import cached
 from centavo.sources.tables import RunningTable, StoredTable
 from centavo.streaming.job import StreamingJob, first_arrivals
 
@@ -43,20 +44,25 @@ class LateUpdates(StreamingJob):
 
     def changes(self, transaction_updates: DataFrame) -> DataFrame:
         dated = transaction_updates.where(~F.col("is_deleted")).dropna(subset=["transaction_date"])
-        delay = F.datediff(day_of("updated_at"), day_of("transaction_date"))
-        return first_arrivals(dated).withColumn("delay_days", delay)
+        # Only the ids pass through the state store. The records travel beside them, and are matched per batch.
+        new_ids = first_arrivals(dated.select(F.col("update_id").alias("new_id")))
+        return dated.unionByName(new_ids, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        is_late = F.col("delay_days") > self._days_until_closed
-        self.late.append(batch.where(is_late), batch_id)
-        each_update = batch.select(
-            day_of("transaction_date").alias("transaction_day"),
-            F.lit(1).alias("updates"),
-            is_late.cast("int").alias("late_updates"),
-            F.when(is_late, F.col("product_amount")).alias("late_amount"),
-            F.col("delay_days").alias("max_delay_days"),
-        )
-        self._days.add(self._by_day(each_update), batch_id)
+        delay = F.datediff(day_of("updated_at"), day_of("transaction_date"))
+        is_late = delay > self._days_until_closed
+        with cached(batch):
+            new_ids = batch.select(F.col("new_id").alias("update_id"))
+            updates = batch.drop("new_id").dropDuplicates(["update_id"]).join(new_ids, "update_id")
+            self.late.append(updates.where(is_late).withColumn("delay_days", delay), batch_id)
+            each_update = updates.select(
+                day_of("transaction_date").alias("transaction_day"),
+                F.lit(1).alias("updates"),
+                is_late.cast("int").alias("late_updates"),
+                F.when(is_late, F.col("product_amount")).alias("late_amount"),
+                delay.alias("max_delay_days"),
+            )
+            self._days.add(self._by_day(each_update), batch_id)
 
     def result(self) -> DataFrame:
         return self._days.read()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from centavo.operators.skew import lookup
 from centavo.sources.folders import Folder
+from centavo.sources.scratch import cached
 from centavo.sources.tables import StoredTable
 from centavo.streaming.job import StreamingJob
 
@@ -36,13 +37,14 @@ class FraudMatches(StreamingJob):
         return payments.unionByName(fraud_reviews.where("is_fraud").select(*VERDICT_COLUMNS), allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        payments = batch.where(F.col("review_id").isNull()).select(*PAYMENT_COLUMNS)
-        verdicts = batch.where(F.col("review_id").isNotNull()).select(*VERDICT_COLUMNS)
-        # The matches are stored first, so whenever they are computed, the other tables hold only earlier batches.
-        if not self._matches.has_batch(batch_id):
-            self._matches.append(self._new_matches(payments, verdicts), batch_id)
-        self._payments.append(payments, batch_id)
-        self._verdicts.append(verdicts, batch_id)
+        with cached(batch):
+            payments = batch.where(F.col("review_id").isNull()).select(*PAYMENT_COLUMNS)
+            verdicts = batch.where(F.col("review_id").isNotNull()).select(*VERDICT_COLUMNS)
+            # The matches go first, so whenever they are computed, the other two tables hold only earlier batches.
+            if not self._matches.has_batch(batch_id):
+                self._matches.append(self._new_matches(payments, verdicts), batch_id)
+            self._payments.append(payments, batch_id)
+            self._verdicts.append(verdicts, batch_id)
 
     def result(self) -> DataFrame:
         return self._matches.read()

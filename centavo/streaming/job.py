@@ -46,7 +46,7 @@ class StreamingJob(ABC):
             self.changes(*streams)
             .writeStream.outputMode("update")
             .option("checkpointLocation", (self.folder / "checkpoint").path)
-            .foreachBatch(self._take_batch)
+            .foreachBatch(self.store)
             .trigger(**trigger)
         )
         with _state_off_heap(streams[0].sparkSession):
@@ -57,15 +57,6 @@ class StreamingJob(ABC):
         self.start(*streams, availableNow=True).awaitTermination()
         return self.result()
 
-    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark commits a batch's state only if all of its rows are read, also when the tables have them already.
-        batch.persist()
-        try:
-            batch.write.format("noop").mode("append").save()
-            self.store(batch, batch_id)
-        finally:
-            batch.unpersist()
-
 
 class LiveTable:
     """The stored output of a streaming aggregation. Each batch writes only the keys whose figures changed."""

@@ -12,7 +12,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from centavo.sources.schemas import TABLE_COLUMNS
+from centavo.sources.schemas import TABLE_COLUMNS, ddl
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -27,6 +27,27 @@ PARSERS = {"date": date.fromisoformat, "decimal(18,2)": Decimal, "timestamp_ntz"
 # With nothing small enough to broadcast, every join takes the way it would take on a large cluster.
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+# A made-up user and payment that pass every quality check.
+CLEAN_USER = {
+    "id_usuario": 1,
+    "nome": "Ana",
+    "email": "ana@example.test",
+    "telefone": "11900000001",
+    "ocupacao": "Estudante",
+    "faixa_renda": "Média",
+    "estado": "BAHIA",
+    "data_ativacao": "2024-01-01",
+}
+CLEAN_PAYMENT = {
+    "transaction_id": 1,
+    "user_id": 1,
+    "transaction_date": "2024-01-10 12:00",
+    "product_amount": "100.00",
+    "transaction_fee": "2.00",
+    "cashback": "1.00",
+    "status": "paid",
+}
+
 
 def arrow_table(table: str, rows: list[dict[str, Any]]) -> pa.Table:
     """Rows of an input table. Columns left out are null, and dates, times and money may be given as text."""
@@ -44,8 +65,7 @@ def arrow_table(table: str, rows: list[dict[str, Any]]) -> pa.Table:
 
 def frame(spark: SparkSession, table: str, rows: list[dict[str, Any]]) -> DataFrame:
     """The rows of ``arrow_table`` as a DataFrame."""
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in TABLE_COLUMNS[table].items())
-    return spark.createDataFrame(arrow_table(table, rows), schema)
+    return spark.createDataFrame(arrow_table(table, rows), ddl(TABLE_COLUMNS[table]))
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
