@@ -8,10 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from centavo.definitions import ready_made_queries
-from centavo.plans import extract, gold, merges, silver
+from centavo.plans import extract, gold, silver
 from centavo.plans.ingest import Upload
+from centavo.plans.merges import incremental_refresh
 from centavo.plans.refresh import full_refresh
-from centavo.quality.gate import DataQualityError, run_gate
+from centavo.quality.gate import DataQualityError, QualityRun, run_gate
+from centavo.quality.suites import ALL_CHECKS, GATE_CHECKS
 from centavo.session import build_session
 from centavo.sources.raw import read_raw, read_raw_from_catalog, stream_raw
 from centavo.sources.warehouse import Warehouse
@@ -54,18 +56,28 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _refresh(options: Namespace) -> None:
-    """Rebuild the bronze, silver and gold tables from raw, then run the quality gate."""
-    raw = (_input(options, table) for table in ("raw_users", "raw_transactions"))
-    refresh = full_refresh(_warehouse(options), *raw, options.as_of, options.run_id)
+    """Rebuild the bronze, silver and gold tables from the raw tables and any uploads, then run the quality gate."""
+    warehouse = _warehouse(options)
+    raw_users = Upload.of_users(warehouse).added_to(_input(options, "raw_users"))
+    raw_transactions = Upload.of_transactions(warehouse).added_to(_input(options, "raw_transactions"))
+    refresh = full_refresh(warehouse, raw_users, raw_transactions, options.as_of, options.run_id)
     refresh.report().show(truncate=False)
-    refresh.quality.enforce()
+    _conclude(warehouse, refresh.quality)
+
+
+def _merge(options: Namespace) -> None:
+    """Bring the silver users and both gold tables up to date from the change feeds, then run the quality gate."""
+    warehouse = _warehouse(options)
+    user_updates = _feed(options, "user_updates", options.after_user_update)
+    transaction_updates = _feed(options, "transaction_updates", options.after_transaction_update)
+    incremental_refresh(warehouse, user_updates, transaction_updates, options.as_of)
+    _conclude(warehouse, run_gate(warehouse))
 
 
 def _gate(options: Namespace) -> None:
     """Check the stored silver and gold tables, report every check, and fail if any did."""
-    run = run_gate(_warehouse(options))
-    run.summary().show()
-    run.enforce()
+    warehouse = _warehouse(options)
+    _conclude(warehouse, run_gate(warehouse, ALL_CHECKS if options.with_bronze else GATE_CHECKS))
 
 
 def _load_files(options: Namespace) -> None:
@@ -75,27 +87,18 @@ def _load_files(options: Namespace) -> None:
     upload.outcomes().groupBy("reject_reason").count().show()
 
 
-def _merge_users(options: Namespace) -> None:
-    """Apply the feed of user changes to the stored silver users."""
-    merges.merge_users(_warehouse(options), _input(options, "user_updates"), options.as_of)
-
-
-def _merge_transactions(options: Namespace) -> None:
-    """Apply the feed of transaction changes to the monthly fact and the user metrics, first built from silver."""
+def _export(options: Namespace) -> None:
+    """Replace the extract that the dashboards read."""
     warehouse = _warehouse(options)
-    if not warehouse.table(merges.MONTHLY_FACT).exists():
-        merges.load_monthly_fact(warehouse, warehouse.read(silver.TRANSACTIONS))
-    if not warehouse.table(merges.USER_METRICS).exists():
-        merges.load_user_metrics(warehouse)
-    restatement = merges.merge_transactions(warehouse, _input(options, "transaction_updates"))
-    log.info("Rewrote %d months: %s", len(restatement.months), ", ".join(sorted(map(str, restatement.months))))
+    extract.export_transactions(warehouse, warehouse.read(gold.FACT_TRANSACTIONS), warehouse.read(silver.USERS))
 
 
-def _export(options: Namespace) -> None:
-    """Replace the extract that the dashboards read, from the merged fact if there is one."""
+def _unused_folders(options: Namespace) -> None:
+    """List the folders that no table uses any more, for a retention job to remove while no other job runs."""
     warehouse = _warehouse(options)
-    fact = merges.MONTHLY_FACT if warehouse.table(merges.MONTHLY_FACT).exists() else gold.FACT_TRANSACTIONS
-    extract.export_transactions(warehouse, warehouse.read(fact), warehouse.read(silver.USERS))
+    for name in warehouse.table_names():
+        for path in warehouse.table(name).unused_folders():
+            print(path)
 
 
 def _stream(options: Namespace) -> None:
@@ -127,6 +130,12 @@ def _list(_: Namespace) -> None:
         print(f"{name:30}{query.__doc__}")
 
 
+def _conclude(warehouse: Warehouse, quality: QualityRun) -> None:
+    quality.add_to_history(warehouse)
+    quality.summary().show()
+    quality.enforce()
+
+
 def _warehouse(options: Namespace) -> Warehouse:
     return Warehouse(build_session(), options.warehouse, dict(pair.split("=", 1) for pair in options.schema))
 
@@ -137,11 +146,16 @@ def _input(options: Namespace, table: str) -> DataFrame:
     return read_raw_from_catalog(build_session(), options.data_schema, table)
 
 
+def _feed(options: Namespace, table: str, after: int | None) -> DataFrame:
+    updates = _input(options, table)
+    return updates if after is None else updates.where(updates.update_id > after)
+
+
 def _parser() -> ArgumentParser:
     data_help = "folder that holds the input tables as <table>.parquet"
     warehouse, inputs, folder, day = (ArgumentParser(add_help=False) for _ in range(4))
     warehouse.add_argument("--warehouse", required=True, help="root folder of the stored tables")
-    warehouse.add_argument("--schema", action="append", default=[], metavar="LAYER=NAME", help="a layer's catalog schema")
+    warehouse.add_argument("--schema", action="append", default=[], metavar="LAYER=NAME", help="a layer's schema")
     source = inputs.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help=data_help)
     source.add_argument("--data-schema", help="catalog schema that holds the input tables")
@@ -158,13 +172,16 @@ def _parser() -> ArgumentParser:
 
     refresh = command("refresh", _refresh, warehouse, inputs, day)
     refresh.add_argument("--run-id", help="name of the run; give it again to restart a stopped run")
-    command("gate", _gate, warehouse)
+    merge = command("merge", _merge, warehouse, inputs, day)
+    for kind in ("user", "transaction"):
+        merge.add_argument(f"--after-{kind}-update", type=int, metavar="ID", help="last update_id merged before")
+    gate = command("gate", _gate, warehouse)
+    gate.add_argument("--with-bronze", action="store_true", help="check the bronze tables too")
     load_files = command("load-files", _load_files, warehouse)
     load_files.add_argument("kind", choices=UPLOADS)
     load_files.add_argument("files", help="file, folder or pattern of the uploads")
-    command("merge-users", _merge_users, warehouse, inputs, day)
-    command("merge-transactions", _merge_transactions, warehouse, inputs)
     command("export", _export, warehouse)
+    command("unused-folders", _unused_folders, warehouse)
     stream = command("stream", _stream, warehouse, folder)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every e.g. '1 minute'")

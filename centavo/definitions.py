@@ -27,6 +27,8 @@ SHARED_VIEWS = (
     "plans/sql/gold_fact_transactions.sql",
     "plans/sql/user_profiles.sql",
     "plans/sql/corrected_transactions.sql",
+    "plans/sql/silver_users_merge.sql",
+    "plans/sql/user_metrics_incremental.sql",
     "plans/sql/phone_normalize.sql",
     "plans/sql/load_report.sql",
     "quality/sql/transaction_key_checks.sql",

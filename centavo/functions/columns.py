@@ -1,4 +1,4 @@
-"""Ways of naming columns."""
+"""Ways of naming columns, and arithmetic that the ``Column`` class lacks."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,3 +14,8 @@ def quoted(name: str) -> str:
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the top-level column of that name."""
     return F.col(quoted(column)) if isinstance(column, str) else column
+
+
+def whole_quotient(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
+    """Division without the remainder. Unlike ``floor(a / b)``, it stays exact for 64-bit numbers."""
+    return F.call_function("div", as_column(dividend), as_column(divisor))

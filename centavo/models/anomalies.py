@@ -5,7 +5,7 @@ surprise, in nats: roughly, minus the logarithm of how likely so odd a value is.
 transactions is judged mostly by the norms of the whole business.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from centavo.functions.dates import day_of
@@ -35,33 +35,34 @@ def anomaly_scores(transactions: DataFrame, users: DataFrame) -> DataFrame:
         F.when(is_purchase(), log_size(100 * ratio("cashback", "product_amount"))).alias("rate"),
         F.floor(F.hour("transaction_date") / HOURS_PER_DAY_PART).cast("int").alias("day_part"),
     )
-    overall = measured.agg(_moments("size"), _moments("rate"), _day_part_rows()).first()
-    user_norms = (
-        measured.groupBy("user_id")
-        .agg(_moments("size").alias("user_size"), _day_part_rows().alias("user_day_parts"))
-        .join(one_row_per_user(users, "activation_date"), "user_id", "left")
-    )
-    merchant_norms = measured.groupBy("merchant_name").agg(
-        _moments("size").alias("merchant_size"), _moments("rate").alias("merchant_rate")
-    )
-    with_user = lookup(measured, materialize(user_norms), ["user_id"])
-    with_both = lookup(with_user, materialize(merchant_norms), ["merchant_name"], hot=HotKeys.find(measured, ["merchant_name"]))
+    overall = measured.agg(*_norms("size", "rate", "day_parts")).first()
+    activations = one_row_per_user(users, "activation_date")
+    user_norms = measured.groupBy("user_id").agg(F.struct(*_norms("size", "day_parts")).alias("user"))
+    merchant_norms = measured.groupBy("merchant_name").agg(F.struct(*_norms("size", "rate")).alias("merchant"))
+    hot_merchants = HotKeys(measured, ["merchant_name"])
+    with_user = lookup(measured, materialize(user_norms.join(activations, "user_id", "left")), ["user_id"])
+    with_both = lookup(with_user, materialize(merchant_norms), ["merchant_name"], hot=hot_merchants)
 
     surprises = {
-        "amount_for_user": _surprise("size", "user_size", overall[0]),
-        "amount_for_merchant": _surprise("size", "merchant_size", overall[0]),
-        "cashback_for_merchant": _surprise("rate", "merchant_rate", overall[1]),
-        "time_for_user": _time_surprise(overall[2]),
+        "amount_for_user": _surprise("size", "user", overall),
+        "amount_for_merchant": _surprise("size", "merchant", overall),
+        "cashback_for_merchant": _surprise("rate", "merchant", overall),
+        "time_for_user": _time_surprise(overall["day_parts"]),
         "before_activation": F.when(day_of("transaction_date") < F.col("activation_date"), BEFORE_ACTIVATION_SURPRISE),
     }
-    total, greatest = sum(map(F.col, surprises)), F.greatest(*surprises)
+    total = sum(map(F.col, surprises))
+    greatest = F.coalesce(*(F.when(F.col(reason) == F.greatest(*surprises), reason) for reason in surprises))
     return with_both.withColumns({reason: or_zero(surprise) for reason, surprise in surprises.items()}).select(
         *SHOWN_COLUMNS,
         (total / (total + MIDDLE_SURPRISE)).alias("anomaly_score"),
-        F.when(total > 0, F.coalesce(*(F.when(F.col(reason) == greatest, reason) for reason in surprises))).alias("main_reason"),
+        F.when(total > 0, greatest).alias("main_reason"),
     )
 
 
+def _norms(*measures: str) -> list[Column]:
+    return [(_day_part_rows() if name == "day_parts" else _moments(name)).alias(name) for name in measures]
+
+
 def _moments(name: str) -> Column:
     """The count, sum and sum of squares of a measure."""
     value = F.col(name)
@@ -72,18 +73,19 @@ def _day_part_rows() -> Column:
     return F.array(*(F.count_if(F.col("day_part") == part) for part in _DAY_PARTS))
 
 
-def _surprise(name: str, group_moments: str, overall: list[float]) -> Column:
+def _surprise(measure: str, group: str, overall: Row) -> Column:
     """Half the squared standard score of a value among the others of its group, so that it can't excuse itself."""
-    value, moments = F.col(name), F.col(group_moments)
+    value, moments = F.col(measure), F.col(group)[measure]
+    all_rows, all_values, all_squares = overall[measure]
     others = moments[0] - 1 + PRIOR_ROWS
-    mean = (moments[1] - value + PRIOR_ROWS * overall[1] / max(overall[0], 1)) / others
-    mean_square = (moments[2] - value * value + PRIOR_ROWS * overall[2] / max(overall[0], 1)) / others
+    mean = (moments[1] - value + PRIOR_ROWS * all_values / max(all_rows, 1)) / others
+    mean_square = (moments[2] - value * value + PRIOR_ROWS * all_squares / max(all_rows, 1)) / others
     return F.pow(value - mean, 2) / (2 * F.greatest(mean_square - mean * mean, F.lit(MIN_VARIANCE)))
 
 
 def _time_surprise(overall_rows: list[int]) -> Column:
     """How much rarer this part of the day is for the user than it would be with payments spread evenly."""
-    own_rows, part = F.col("user_day_parts"), F.col("day_part")
+    own_rows, part = F.col("user.day_parts"), F.col("day_part")
     prior = F.lit([PRIOR_ROWS * rows / max(sum(overall_rows), 1) for rows in overall_rows])
     share = (own_rows[part] - 1 + prior[part]) / (sum(own_rows[index] for index in _DAY_PARTS) - 1 + PRIOR_ROWS)
     return F.greatest(-F.ln(share * len(_DAY_PARTS)), F.lit(0.0))

@@ -25,26 +25,30 @@ def impute_categories(transactions: DataFrame, trained_before: date) -> DataFram
     Names without any known clue get the most common category. ``confidence`` is the reliability of the winner's
     best clue, lowered by the share of votes against it.
     """
-    is_training = F.col("transaction_date") < midnight(trained_before)
+    label = F.when(F.col("transaction_date") < midnight(trained_before), F.col("product_category"))
     pairs = materialize(
-        transactions.groupBy(F.struct(*NAMES).alias("names"), F.when(is_training, F.col("product_category")).alias("category"))
+        transactions.groupBy(*NAMES, label.alias("category"))
         .agg(F.count("*").alias("transactions"))
+        .withColumn("pair", F.monotonically_increasing_id())
     )
     model = _learn(pairs.where(F.col("category").isNotNull()))
-    unknown = pairs.where(F.col("category").isNull()).drop("category")
+    unknown = pairs.where(F.col("category").isNull())
+    # A long name has many clues, so they travel with the number of their pair instead of its names.
+    clues = lookup(unknown.select("pair", F.explode(_clues()).alias("clue")), model, ["clue"])
+    return unknown.join(_vote(clues), "pair").select(*NAMES, "transactions", "predicted_category", "confidence")
 
+
+def _vote(clues: DataFrame) -> DataFrame:
     reliability, vote = F.col("reliability"), F.col("vote")
     winning = F.struct(vote, "category")
     return (
-        lookup(unknown.withColumn("clue", F.explode(_clues())), model, ["clue"])
-        .groupBy("names", "transactions", "category")
+        clues.groupBy("pair", "category")
         .agg(F.sum(-F.log1p(-reliability)).alias("vote"), F.max(reliability).alias("reliability"))
-        .groupBy("names", "transactions")
+        .groupBy("pair")
         .agg(
             F.max_by("category", winning).alias("predicted_category"),
             F.coalesce(F.max_by(reliability * vote, winning) / F.sum(vote), F.lit(0.0)).alias("confidence"),
         )
-        .select("names.*", "transactions", "predicted_category", "confidence")
     )
 
 
@@ -52,9 +56,8 @@ def _clues() -> Column:
     """The clues of a pair of names, as hashes. One clue is common to all pairs, and so learns the most common category."""
 
     def clues_in(name: str) -> Column:
-        text = F.col("names")[name]
-        words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-        parts = F.coalesce(F.array_union(words, F.array(text)), F.array())
+        words = F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+        parts = F.coalesce(F.array_union(words, F.array(name)), F.array())
         return F.transform(parts, lambda part: F.xxhash64(F.lit(name), part))
 
     return F.concat(F.array(F.lit(0).cast("bigint")), *map(clues_in, NAMES))

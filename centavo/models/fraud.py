@@ -9,12 +9,14 @@ from centavo.functions.dates import midnight, seconds_between
 from centavo.functions.money import log_size
 from centavo.functions.text import fold_letters
 from centavo.models.classifier import with_probability
-from centavo.operators.skew import HotKeys, lookup
+from centavo.operators.skew import lookup
 from centavo.operators.timelines import Nearest, Sum, Timeline
+from centavo.operators.unions import union_all
 from centavo.risk.fraud import verdicts
 from centavo.sources.scratch import materialize
 
-_MOMENT = ["user_id", "transaction_date"]
+SHOWN_COLUMNS = ("transaction_id", "user_id", "transaction_date", "product_amount")
+_TEXT_COLUMNS = ("product_category", "payment_method", "status")
 
 
 def fraud_scores(transactions: DataFrame, reviews: DataFrame, since: date) -> DataFrame:
@@ -23,29 +25,35 @@ def fraud_scores(transactions: DataFrame, reviews: DataFrame, since: date) -> Da
     A transaction is described by itself and by its payer's strictly earlier ones, as it could be when it arrives.
     Analysts review suspicious payments more often, so the score ranks well but overstates the true probability.
     """
-    cutoff, is_fraud = midnight(since), F.col("is_fraud")
-    is_new = F.col("transaction_date") >= cutoff
-    dated = transactions.dropna(subset=["transaction_date"]).select(
-        "transaction_id", *_MOMENT, "product_amount", "product_category", "payment_method", "status"
-    )
-    judged = lookup(dated, verdicts(reviews.where(F.col("reviewed_at") < cutoff)), ["transaction_id"])
-    with_past = lookup(judged.where(is_new | is_fraud.isNotNull()), _payer_past(dated), _MOMENT, hot=HotKeys.find(dated, _MOMENT))
+    is_new = F.col("transaction_date") >= midnight(since)
+    payments = transactions.select(*SHOWN_COLUMNS, *_TEXT_COLUMNS)
+    verdicts_then = verdicts(reviews.where(F.col("reviewed_at") < midnight(since)))
+    examples = lookup(payments.where(~is_new), verdicts_then, ["transaction_id"], "inner")
+    cases = union_all([payments.where(is_new), materialize(examples)])
 
     features = _features()
-    described = materialize(with_past.withColumns(features).drop("product_category", "payment_method", "status"))
-    scored = with_probability(described.where(is_new), described.where(~is_new), list(features), "is_fraud", "fraud_score")
-    return scored.select("transaction_id", *_MOMENT, "product_amount", "fraud_score")
+    described = materialize(_with_payer_past(cases, transactions).withColumns(features).drop(*_TEXT_COLUMNS))
+    new, judged = described.where(is_new), described.where(~is_new)
+    return with_probability(new, judged, list(features), "is_fraud", "fraud_score").select(*SHOWN_COLUMNS, "fraud_score")
 
 
-def _payer_past(transactions: DataFrame) -> DataFrame:
-    """For each payer and moment of paying, what their earlier transactions add up to."""
-    payments = transactions.dropna(subset=["user_id"])
-    moments = payments.groupBy(*_MOMENT).agg(F.count("*").alias("rows"), F.sum(F.abs("product_amount")).alias("amounts"))
-    return Timeline(["user_id"], "transaction_date", [], HotKeys.find(payments, ["user_id"])).look_back(
-        moments,
-        earlier_rows=Sum(F.col("rows")),
-        earlier_amounts=Sum(F.col("amounts")),
-        previous_date=Nearest(F.col("transaction_date")),
+def _with_payer_past(cases: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Add what each case's payer had paid before it, by laying the cases into the timeline of all transactions."""
+    past = transactions.dropna(subset=["user_id", "transaction_date"]).select(
+        "user_id", "transaction_date", F.lit(1).alias("past_row"), F.abs("product_amount").alias("past_amount")
+    )
+    # At equal times a case comes first, so that it sees neither itself nor its copies.
+    is_past = F.col("past_row").isNotNull()
+    return (
+        Timeline(["user_id"], ["transaction_date", is_past])
+        .look_back(
+            union_all([cases, past]),
+            earlier_rows=Sum(F.col("past_row")),
+            earlier_amounts=Sum(F.col("past_amount")),
+            previous_date=Nearest(F.when(is_past, F.col("transaction_date"))),
+        )
+        .where(~is_past)
+        .drop("past_row", "past_amount")
     )
 
 

@@ -10,10 +10,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from centavo.functions.columns import whole_quotient
 from centavo.functions.dates import midnight
 from centavo.functions.money import is_purchase
 from centavo.operators.ranks import with_rank
-from centavo.operators.skew import lookup
+from centavo.operators.skew import lookup, repeated_lookups
 from centavo.sources.scratch import materialize
 
 OFFERS_PER_USER = 5
@@ -22,7 +23,9 @@ PROPAGATION_PASSES = 2
 CUSTOMER_SMOOTHING = 20
 # A merchant that everyone uses counts like this many customers from the user's own community.
 POPULARITY_WEIGHT = 5
+
 _EVERYONE = -1
+_LARGEST_TIER = 2**16
 
 
 def merchant_offers(transactions: DataFrame, before: date, offers: int = OFFERS_PER_USER) -> DataFrame:
@@ -37,69 +40,75 @@ def merchant_offers(transactions: DataFrame, before: date, offers: int = OFFERS_
         .agg(F.count("*").alias("purchases"))
     )
     merchants = materialize(visits.groupBy("merchant_name").agg(F.count("*").alias("customers")))
-    members = _communities(visits, merchants)
-    rankings = _rankings(visits, merchants, members)
+    members, custom = _communities(visits, merchants)
 
     # Of a ranking's first places, at most as many as the user has merchants can be taken, so no later place matters.
-    # The places are fetched in tiers of doubling size, which keeps the wishes of a user with many merchants few.
     wishes = members.select(
-        "user_id", (F.col("merchants") + offers).alias("depth"), F.explode(F.array("community", F.lit(_EVERYONE))).alias("community")
+        "user_id",
+        (F.col("merchants") + offers).alias("depth"),
+        F.explode(F.array("community", F.lit(_EVERYONE))).alias("community"),
     ).withColumn("tier", F.explode(F.sequence(F.lit(1), _tier("depth"))))
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "merchant_name")
     return (
-        lookup(wishes, rankings, ["community", "tier"], "inner")
+        lookup(wishes, _rankings(custom, merchants, members.count()), ["community", "tier"], "inner")
         .where(F.col("place") <= F.col("depth"))
         .groupBy("user_id", "merchant_name")
         .agg(F.max("score").alias("score"))
         .join(visits, ["user_id", "merchant_name"], "left_anti")
         .select("user_id", F.row_number().over(best_first).alias("offer_rank"), "merchant_name", "score")
+        # Spark applies this limit in every task before the shuffle, so no user's candidates are gathered whole.
         .where(F.col("offer_rank") <= offers)
     )
 
 
-def _communities(visits: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Each user's ``community`` and number of ``merchants``. At first, every merchant is a community of its own."""
+def _communities(visits: DataFrame, merchants: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``_members`` and the ``_custom`` of the communities. At first, every merchant is a community of its own."""
     own_community = F.shiftrightunsigned(F.xxhash64("merchant_name"), 1).alias("community")
-    members = _join_communities(visits, merchants.select("merchant_name", own_community, _rarity(F.col("customers"))))
-    for _ in range(PROPAGATION_PASSES):
-        loyalty = F.max("purchases") / F.sum("purchases")
-        homes = _custom_by_community(visits, members).groupBy("merchant_name").agg(
-            F.max_by("community", F.struct("purchases", "community")).alias("community"),
-            _rarity(F.sum("customers"), loyalty),
-        )
-        members = _join_communities(visits, homes)
-    return members
-
-
-def _rarity(customers: Column, loyalty: Column | float = 1.0) -> Column:
-    """How much a purchase says about the buyer's community. A decimal, so that sums don't depend on their order."""
-    return (loyalty / (customers + CUSTOMER_SMOOTHING)).cast("decimal(18,17)").alias("weight")
+    homes = merchants.select("merchant_name", own_community, _weight(F.col("customers")))
+    with repeated_lookups(visits, ["merchant_name"]) as visits_to, repeated_lookups(visits, ["user_id"]) as visits_by:
+        for _ in range(PROPAGATION_PASSES + 1):
+            members = materialize(_members(visits_to(homes)))
+            custom = _custom(visits_by(members))
+            homes = _homes(custom)
+        return members, materialize(custom)
 
 
-def _join_communities(visits: DataFrame, homes: DataFrame) -> DataFrame:
-    """Every user joins the community whose merchants weigh most among their purchases."""
-    return materialize(
-        lookup(visits, homes, ["merchant_name"], "inner")
-        .groupBy("user_id", "community")
+def _members(visits: DataFrame) -> DataFrame:
+    """Each user's number of ``merchants``, and the ``community`` whose merchants weigh most among their purchases."""
+    return (
+        visits.groupBy("user_id", "community")
         .agg(F.sum(F.col("purchases") * F.col("weight")).alias("pull"), F.count("*").alias("merchants"))
         .groupBy("user_id")
-        .agg(F.max_by("community", F.struct("pull", "community")).alias("community"), F.sum("merchants").alias("merchants"))
+        .agg(_community_with_most("pull"), F.sum("merchants").alias("merchants"))
     )
 
 
-def _custom_by_community(visits: DataFrame, members: DataFrame) -> DataFrame:
+def _custom(visits: DataFrame) -> DataFrame:
     """How many ``customers`` and ``purchases`` each merchant has from each community."""
-    return (
-        lookup(visits, members, ["user_id"], "inner")
-        .groupBy("merchant_name", "community")
-        .agg(F.count("*").alias("customers"), F.sum("purchases").alias("purchases"))
+    return visits.groupBy("merchant_name", "community").agg(
+        F.count("*").alias("customers"), F.sum("purchases").alias("purchases")
     )
 
 
-def _rankings(visits: DataFrame, merchants: DataFrame, members: DataFrame) -> DataFrame:
+def _homes(custom: DataFrame) -> DataFrame:
+    """The ``community`` that buys most from each merchant, and the merchant's ``weight``."""
+    loyalty = F.max("purchases") / F.sum("purchases")
+    return custom.groupBy("merchant_name").agg(_community_with_most("purchases"), _weight(F.sum("customers"), loyalty))
+
+
+def _community_with_most(measure: str) -> Column:
+    return F.max_by("community", F.struct(measure, "community")).alias("community")
+
+
+def _weight(customers: Column, loyalty: Column | float = 1.0) -> Column:
+    """How much a purchase says about the buyer's community. A decimal, so that sums don't depend on their order."""
+    return (loyalty / (customers + CUSTOMER_SMOOTHING)).cast("decimal(18,17)").alias("weight")
+
+
+def _rankings(custom: DataFrame, merchants: DataFrame, users: int) -> DataFrame:
     """The ``place`` and ``score`` of the merchants used in each community, and of all merchants for everyone."""
-    reach = merchants.select("merchant_name", (POPULARITY_WEIGHT * F.col("customers") / members.count()).alias("score"))
-    local = lookup(materialize(_custom_by_community(visits, members)), reach, ["merchant_name"], "inner").select(
+    reach = merchants.select("merchant_name", (POPULARITY_WEIGHT * F.col("customers") / users).alias("score"))
+    local = lookup(custom, reach, ["merchant_name"], "inner").select(
         "merchant_name", (F.col("customers") + F.col("score")).alias("score"), "community"
     )
     scores = local.unionByName(reach.withColumn("community", F.lit(_EVERYONE)))
@@ -108,4 +117,6 @@ def _rankings(visits: DataFrame, merchants: DataFrame, members: DataFrame) -> Da
 
 
 def _tier(place: str) -> Column:
-    return F.length(F.bin(place))
+    """Places are fetched in tiers. They double in size, so a user needs few, but only up to what one task can take."""
+    doublings = F.length(F.bin(F.least(place, F.lit(_LARGEST_TIER))))
+    return doublings + whole_quotient(place, F.lit(_LARGEST_TIER))

@@ -37,7 +37,7 @@ class ChangeLog:
 
     def record_and_resolve(self, updates: DataFrame) -> DataFrame:
         """Take note of a batch, and return for each record it names the change that wins over all batches."""
-        is_first_batch = not self._table.parts.exists()
+        is_first_batch = not self._table.exists()
         self.record(updates)
         known = self._table.parts.read()
         if is_first_batch:

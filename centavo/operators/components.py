@@ -7,7 +7,7 @@ number of edges, and in practice the number of iterations grows with the logarit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from centavo.operators.skew import HotKeys, fits_broadcast, lookup
+from centavo.operators.skew import HotKeys, lookup
 from centavo.sources.scratch import materialize
 
 
@@ -19,7 +19,7 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
         .distinct()
     )
     while not _only_stars(edges):
-        hot = HotKeys() if fits_broadcast(edges) else HotKeys.find(_both_ways(edges), ["node"])
+        hot = HotKeys(_both_ways(edges), ["node"])
         edges = materialize(_small_star(_large_star(edges, hot), hot))
     centres = edges.select(F.col("neighbour").alias("node"), "neighbour").distinct()
     return edges.unionByName(centres).withColumnRenamed("neighbour", "component")

@@ -1,7 +1,6 @@
 """Exact ranks and quantiles without sorting a group in one task.
 
-Both divide the rows into ranges of their order and store that division, since Spark would draw other boundaries if
-it had to compute it again. The sizes of the earlier ranges then say where each range begins.
+Both divide the rows into ranges of their order. The sizes of the earlier ranges then say where each range begins.
 """
 
 from collections.abc import Sequence
@@ -9,15 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from centavo.sources.scratch import materialize
+from centavo.functions.columns import whole_quotient
+from centavo.operators.ranges import GROUP, RANGE, in_ranges
 
 
 def with_rank(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
     """Number the rows of each group from 1, like ``row_number``, however large the group is."""
-    ranged = _in_ranges(rows.withColumn("group", _group_key(groups)), order)
-    offsets = _range_offsets(ranged, F.count("*")).select("group", "range", "offset")
-    place = F.row_number().over(Window.partitionBy("group", "range").orderBy(*order))
-    return ranged.join(offsets, ["group", "range"]).select(*rows.columns, (F.col("offset") + place).alias(name))
+    ranged = in_ranges(rows, groups, order)
+    place = F.row_number().over(Window.partitionBy(GROUP, RANGE).orderBy(*order))
+    placed = ranged.join(_range_offsets(ranged, F.count("*")), [GROUP, RANGE])
+    return placed.select(*rows.columns, (F.col("_offset") + place).alias(name))
 
 
 def cut_points(rows: DataFrame, groups: Sequence[str], value: Column, parts: int) -> DataFrame:
@@ -30,23 +30,22 @@ def cut_points(rows: DataFrame, groups: Sequence[str], value: Column, parts: int
     """
 
     def cuts_among_first(rows_counted: Column) -> Column:
-        return F.least(F.call_function("div", rows_counted * parts, F.col("group_rows")), F.lit(parts - 1))
+        return F.least(whole_quotient(rows_counted * parts, "_group_rows"), F.lit(parts - 1))
 
-    counts = rows.groupBy(_group_key(groups).alias("group"), value.alias("value")).agg(F.count("*").alias("rows"))
-    ranged = _in_ranges(counts, [F.col("value")])
-    ranges_with_cuts = _range_offsets(ranged, F.sum("rows")).where(
-        cuts_among_first(F.col("offset") + F.col("range_rows")) > cuts_among_first(F.col("offset"))
+    offset, through = F.col("_offset"), F.col("_through")
+    counts = rows.groupBy(*groups, value.alias("_value")).agg(F.count("*").alias("_rows"))
+    ranged = in_ranges(counts, groups, ["_value"])
+    ranges_with_cuts = _range_offsets(ranged, F.sum("_rows")).where(
+        cuts_among_first(offset + F.col("_range_rows")) > cuts_among_first(offset)
     )
-    through = F.col("offset") + F.sum("rows").over(Window.partitionBy("group", "range").orderBy("value"))
-    first_cut, last_cut = cuts_among_first(F.col("through") - F.col("rows")) + 1, cuts_among_first(F.col("through"))
+    first_cut, last_cut = cuts_among_first(through - F.col("_rows")) + 1, cuts_among_first(through)
     return (
-        ranged.join(ranges_with_cuts, ["group", "range"])
-        .withColumn("through", through)
+        ranged.join(ranges_with_cuts, [GROUP, RANGE])
+        .withColumn("_through", offset + F.sum("_rows").over(Window.partitionBy(GROUP, RANGE).orderBy("_value")))
         .where(first_cut <= last_cut)
-        .select("group", "value", F.explode(F.sequence(first_cut, last_cut)))
-        .groupBy("group")
-        .agg(F.sort_array(F.collect_list("value")).alias("cuts"))
-        .select(*(f"group.{name}" for name in groups), "cuts")
+        .select(*groups, "_value", F.explode(F.sequence(first_cut, last_cut)))
+        .groupBy(*groups)
+        .agg(F.sort_array(F.collect_list("_value")).alias("cuts"))
     )
 
 
@@ -55,20 +54,11 @@ def part_number(value: Column, cuts: Sequence[Column]) -> Column:
     return sum(((value > cut).cast("int") for cut in cuts), F.lit(1))
 
 
-def _group_key(groups: Sequence[str]) -> Column:
-    """All grouping columns as one value that can be joined on, nulls included."""
-    return F.struct(*groups) if groups else F.lit(True)
-
-
-def _in_ranges(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    return materialize(rows.repartitionByRange("group", *order).withColumn("range", F.spark_partition_id()))
-
-
 def _range_offsets(ranged: DataFrame, size: Column) -> DataFrame:
-    whole_group = Window.partitionBy("group")
+    whole_group = Window.partitionBy(GROUP)
     return (
-        ranged.groupBy("group", "range")
-        .agg(size.alias("range_rows"))
-        .withColumn("group_rows", F.sum("range_rows").over(whole_group))
-        .withColumn("offset", F.sum("range_rows").over(whole_group.orderBy("range")) - F.col("range_rows"))
+        ranged.groupBy(GROUP, RANGE)
+        .agg(size.alias("_range_rows"))
+        .withColumn("_group_rows", F.sum("_range_rows").over(whole_group))
+        .withColumn("_offset", F.sum("_range_rows").over(whole_group.orderBy(RANGE)) - F.col("_range_rows"))
     )

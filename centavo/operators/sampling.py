@@ -5,33 +5,50 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from centavo.functions.columns import whole_quotient
+from centavo.operators.skew import lookup_group
+from centavo.sources.scratch import materialize
+
+# Enough that few of them hold a drawn row, and few enough that a task's counts are much smaller than its rows.
+BUCKETS_PER_STRATUM = 2**13
+
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int = 0) -> DataFrame:
     """Exactly ``size`` rows of each stratum, or all of a smaller one, each with its ``sample_weight``.
 
-    Every row draws a random waiting time from a hash of its values, and the earliest win. Identical rows can't be
-    told apart, so they draw as a group: the waits between the arrivals of n exponential clocks are exponential with
-    rates n, n - 1, and so on. Every copy thus has a fair chance, and no more than ``size`` of them are ever made.
+    This is a systematic sample. A hash of their values puts a stratum's rows in random order, and evenly spaced
+    positions are drawn from a random start, which gives every row, also each copy of a repeated one, the same chance.
+
+    The table is never sorted or shuffled for it. Counting the rows in each bucket of hashes tells which buckets hold
+    a drawn position, and only their rows are fetched and put in order.
     """
-    stratum = F.struct(*strata).alias("_stratum")
-    copies, draw = F.col("_copies"), F.col("_draw")
+    bucket = [*strata, "_bucket"]
+    population, count, through = F.col("_population"), F.col("_count"), F.col("_through")
+    draws = F.least(population, F.lit(size))
 
-    def wait_for(arrival: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(draw, arrival), 11) + 0.5) / 2.0**53
-        return -F.ln(uniform) / (copies - arrival + 1)
+    def draws_among_first(positions: Column) -> Column:
+        start = F.pmod(F.xxhash64(F.lit(seed), *strata), population)
+        return whole_quotient(positions * draws + start, population)
 
-    first = F.lit(1).cast("bigint")
-    arrival_time = F.aggregate(F.sequence(first, "_copy"), F.lit(0.0), lambda time, arrival: time + wait_for(arrival))
+    own_draws = (draws_among_first(through) - draws_among_first(through - count)).cast("int")
     # A hash skips nulls, so where they stand is hashed as well.
     content = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))
-    drawn = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .select("*", content.alias("_draw"), F.explode(F.sequence(first, F.least(copies, F.lit(size)))).alias("_copy"))
-        .select(*rows.columns, stratum, arrival_time.alias("_time"))
-        # Spark applies this limit in every task before the shuffle, so no stratum is ever gathered whole.
-        .withColumn("_place", F.row_number().over(Window.partitionBy("_stratum").orderBy("_time", *rows.columns)))
-        .where(F.col("_place") <= size)
+    hashed = rows.withColumn("_bucket", F.pmod(content, F.lit(BUCKETS_PER_STRATUM)))
+
+    whole_stratum = Window.partitionBy(*strata)
+    drawn_buckets = materialize(
+        hashed.groupBy(*bucket)
+        .agg(F.count("*").alias("_count"))
+        .withColumn("_population", F.sum(count).over(whole_stratum))
+        .withColumn("_through", F.sum(count).over(whole_stratum.orderBy("_bucket")))
+        .where(own_draws > 0)
+        .select(*bucket, population, (through - count).alias("_before"))
+    )
+    in_bucket = Window.partitionBy(*bucket).orderBy(content, *rows.columns)
+    return (
+        lookup_group(hashed, drawn_buckets, bucket, "inner")
+        .groupBy(*hashed.columns, population, "_before")
+        .agg(F.count("*").alias("_count"))
+        .withColumn("_through", F.col("_before") + F.sum(count).over(in_bucket))
+        .select(*rows.columns, F.explode(F.array_repeat(population / draws, own_draws)).alias("sample_weight"))
     )
-    weights = rows.groupBy(stratum).agg((F.count("*") / F.least(F.count("*"), F.lit(size))).alias("sample_weight"))
-    return drawn.join(weights, "_stratum").select(*rows.columns, "sample_weight")

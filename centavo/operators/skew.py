@@ -1,76 +1,81 @@
-"""Finding the keys that would overload a task, and joining in spite of them.
+"""Finding the keys that would overload a task, and joining and grouping in spite of them.
 
 Adaptive execution splits a skewed join only where both sides come straight from a shuffle. That is not so when
 one side is an aggregate by the join key, the most common join here, so those joins are salted explicitly.
 """
 
-import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import IntegralType, StringType, TimestampNTZType
+
+from centavo.functions.columns import as_column
+from centavo.session import fits_broadcast, shuffle_partitions
+from centavo.sources.scratch import cached
 
-SALT = "_salt"
 SAMPLE_FRACTION = 0.01
+
+_SALT = "_salt"
 # A key that turns up less often than this in the sample may be there by chance.
 _MIN_SAMPLED_ROWS = 10
+# Types whose values come out the same whenever a task is run again, which a floating-point sum need not.
+_REPEATABLE_TYPES = (IntegralType, StringType, TimestampNTZType)
 
 
-@dataclass(frozen=True)
 class HotKeys:
-    """The values of some key columns that hold more rows than one task should take.
+    """The values of some key columns, null included, that would fill over half of a shuffle partition.
 
-    ``splits`` maps the hash of each hot value to the number of tasks to spread it over. It only shapes the plan:
-    a missed key or a hash collision costs time, but never changes a result.
+    They are estimated from a sample of the keys, and only once they are needed. They merely shape the plan: a
+    missed key or a hash collision costs time, but never changes a result.
     """
 
-    key_types: Mapping[str, DataType] = field(default_factory=dict)
-    splits: Mapping[int, int] = field(default_factory=dict)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], fraction: float = SAMPLE_FRACTION):
+        self._sample = rows.select(*keys).sample(fraction, seed=0)
 
-    @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], fraction: float = SAMPLE_FRACTION) -> "HotKeys":
-        """Estimate from a sample which keys, null included, would fill over half of a shuffle partition.
+    @cached_property
+    def splits(self) -> dict[int, int]:
+        """The hash of each hot value, hottest first, with the number of tasks to spread it over.
 
         There can't be more of them than twice the number of partitions, which bounds what is collected.
         """
-        most = 2 * _sql_settings(rows).numShufflePartitions()
-        key_types = {key: rows.schema[key].dataType for key in keys}
-        sample = rows.select(*keys).sample(fraction, seed=0).select(_key_hash(key_types).alias("key"))
-        counts = dict(sample.rollup("key").count().orderBy(F.desc("count"), "key").take(most + 1))
-        rows_per_split = max(counts.pop(None, 0) / most, _MIN_SAMPLED_ROWS)
-        return cls(key_types, {key: math.ceil(n / rows_per_split) for key, n in counts.items() if n > rows_per_split})
+        counts = self._sample.groupBy(self._key_hash().alias("key")).count()
+        half_partition = counts.select(F.sum("count") / (2 * shuffle_partitions(counts.sparkSession))).scalar()
+        splits = F.ceil(F.col("count") / F.greatest(half_partition, F.lit(_MIN_SAMPLED_ROWS)))
+        hot = counts.select("key", splits.alias("splits")).where(F.col("splits") > 1).collect()
+        return dict(sorted(hot, key=lambda row: -row.splits))
 
     def __bool__(self) -> bool:
         return bool(self.splits)
 
     def is_hot(self) -> Column:
-        return _key_hash(self.key_types).isin(*self.splits) if self else F.lit(False)
+        """True for the rows of a hot key, and false for all others."""
+        return self._key_hash().isin(*self.splits) if self else F.lit(False)
 
-    def scatter(self, rows: DataFrame, by: Column | None = None) -> DataFrame:
+    def scatter(self, rows: DataFrame) -> DataFrame:
         """Add a salt that deals the rows of each hot key out to its splits.
 
-        By default they are dealt by input partition. That also separates identical rows, and a task that is run
-        again deals its rows the same way.
+        Rows are dealt by their values and their input partition. That separates even identical rows, and a task
+        that is run again after the loss of an executor deals its rows the same way.
         """
-        return rows.withColumn(SALT, F.pmod(F.spark_partition_id() if by is None else by, self._split_count()))
+        values = [as_column(field.name) for field in rows.schema if isinstance(field.dataType, _REPEATABLE_TYPES)]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *values), self._split_count())
+        return rows.withColumn(_SALT, F.when(self.is_hot(), salt).otherwise(0))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat the rows of each hot key once for every salt that ``scatter`` can give it."""
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._split_count() - 1)))
+        last_salt = F.when(self.is_hot(), self._split_count() - 1).otherwise(0)
+        return rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
     def _split_count(self) -> Column:
-        if not self:
-            return F.lit(1)
-        splits = F.expr("map({})".format(", ".join(f"{key}L, {count}" for key, count in self.splits.items())))
-        return F.when(self.is_hot(), splits[_key_hash(self.key_types)]).otherwise(1)
+        entries = ", ".join(f"{key}L, {count}" for key, count in self.splits.items())
+        return F.expr(f"map({entries})")[self._key_hash()] if self else F.lit(1)
 
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for the rows is within the session's broadcast threshold."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= _sql_settings(rows).autoBroadcastJoinThreshold()
+    def _key_hash(self) -> Column:
+        # Equal values of different types hash differently, so both sides of a join are hashed as the same type.
+        return F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in self._sample.schema))
 
 
 def lookup(
@@ -80,16 +85,17 @@ def lookup(
 
     The table is broadcast if its size allows. Otherwise the hot keys of ``rows`` are spread over several tasks,
     each with a copy of the table's rows for that key. Finding them reads the keys of ``rows`` once more; pass
-    ``hot`` where they are known, or can be found from something cheaper.
+    ``hot`` to share that work between joins, or to find them in something cheaper. The salt reads all columns of
+    ``rows``, so select the needed ones first.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copied rows of the table")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    hot = HotKeys.find(rows, keys) if hot is None else hot
+    hot = HotKeys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(table, list(keys), how)
-    return hot.scatter(rows).join(hot.replicate(table), [*keys, SALT], how).drop(SALT)
+    return hot.scatter(rows).join(hot.replicate(table), [*keys, _SALT], how).drop(_SALT)
 
 
 def lookup_group(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -98,10 +104,26 @@ def lookup_group(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     return lookup(rows.select("*", group), table.select("*", group).drop(*keys), ["_group"], how).drop("_group")
 
 
-def _key_hash(key_types: Mapping[str, DataType]) -> Column:
-    # Equal values of different types hash differently, so both sides of a join are hashed as the same type.
-    return F.xxhash64(*(F.col(key).try_cast(data_type) for key, data_type in key_types.items()))
+@contextmanager
+def repeated_lookups(rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For loops: a function that gives the inner ``lookup`` of the same rows in one table after another.
 
+    The rows are salted, shuffled and sorted once and then cached, so that each join shuffles only its table. If an
+    executor is lost, its part is computed again.
+    """
+    if fits_broadcast(rows):
+        yield lambda table: lookup(rows, table, keys, "inner")
+        return
+    hot, salted_keys = HotKeys(rows, keys), [*keys, _SALT]
+    with cached(hot.scatter(rows).repartition(*salted_keys).sortWithinPartitions(*salted_keys)) as laid_out:
+        yield lambda table: laid_out.join(hot.replicate(table), salted_keys).drop(_SALT)
 
-def _sql_settings(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()
+
+def per_key(rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``steps``, each of which groups by ``keys`` and further columns, with as few shuffles as is safe.
+
+    Ordinary keys are shuffled once for all the steps. Only hot keys go through the finer shuffle of every step.
+    """
+    hot = HotKeys(rows, keys)
+    ordinary = steps(rows.where(~hot.is_hot()).repartition(*keys))
+    return ordinary.unionByName(steps(rows.where(hot.is_hot()))) if hot else ordinary

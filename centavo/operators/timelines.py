@@ -1,17 +1,35 @@
 """Window functions over each key's rows in time order, without sending a hot key to a single task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from centavo.functions.columns import ColumnOrName, as_column
-from centavo.functions.dates import MICROS_PER_SECOND, epoch_micros, period_number
+from centavo.functions.dates import MICROS_PER_SECOND, epoch_micros
 from centavo.functions.money import or_zero
+from centavo.operators.ranges import GROUP, RANGE, in_ranges
 from centavo.operators.skew import HotKeys
 
-_FIRST_SLICE = -(2**63)
+# A slice of time is this many times as long as the span of a recent sum, so that few rows are needed in two slices.
+_SPANS_PER_SLICE = 24
+
+
+@dataclass(frozen=True)
+class _Direction:
+    """Which way a row looks: how to sort so that its view comes before it, and how to pick the nearest row there."""
+
+    sort: Callable[[Column], Column]
+    nearest_by: Callable[[Column, Column], Column]
+
+    def view(self, partition: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
+        ordered = Window.partitionBy(*partition).orderBy(*(self.sort(as_column(column)) for column in order))
+        return ordered.rowsBetween(Window.unboundedPreceding, -1)
+
+
+_BACK = _Direction(F.asc, F.max_by)
+_AHEAD = _Direction(F.desc, F.min_by)
 
 
 @dataclass(frozen=True)
@@ -20,14 +38,14 @@ class Sum:
 
     value: Column
 
-    def of_slice(self, position: Column, nearest_by: Callable[[Column, Column], Column]) -> Column:
-        return F.sum(self.value)
+    def over(self, view: WindowSpec, beyond: Column | None = None) -> Column:
+        """The outcome for the rows in a window, continued from the outcome for any rows ``beyond`` it."""
+        in_view = or_zero(F.sum(self.value).over(view))
+        return in_view if beyond is None else in_view + beyond
 
-    def running(self, value: Column) -> Column:
-        return F.sum(value)
-
-    def merged(self, near: Column, far: Column) -> Column:
-        return or_zero(near) + or_zero(far)
+    def per_range(self, position: Column, direction: _Direction) -> "Sum":
+        """The same measure where each row stands for a whole range of rows."""
+        return Sum(F.sum(self.value))
 
 
 @dataclass(frozen=True)
@@ -36,70 +54,63 @@ class Nearest:
 
     value: Column
 
-    def of_slice(self, position: Column, nearest_by: Callable[[Column, Column], Column]) -> Column:
-        return nearest_by(self.value, F.when(self.value.isNotNull(), position))
-
-    def running(self, value: Column) -> Column:
-        return F.last(value, ignorenulls=True)
+    def over(self, view: WindowSpec, beyond: Column | None = None) -> Column:
+        """The outcome for the rows in a window, continued from the outcome for any rows ``beyond`` it."""
+        in_view = F.last(self.value, ignorenulls=True).over(view)
+        return in_view if beyond is None else F.coalesce(in_view, beyond)
 
-    def merged(self, near: Column, far: Column) -> Column:
-        return F.coalesce(near, far)
+    def per_range(self, position: Column, direction: _Direction) -> "Nearest":
+        """The same measure where each row stands for a whole range of rows."""
+        return Nearest(direction.nearest_by(self.value, F.when(self.value.isNotNull(), position)))
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """The rows of each key, ordered by ``time`` (null first) and then by ``ties``. Keys must not be null.
+    """The rows of each key in ascending ``order``, nulls first. Rows that tie follow one another in any order.
 
-    An ordinary key is one window partition. A hot key is cut into slices of time that are worked on side by side.
-    Each slice is also summed up in a single row, and a second window over those summaries carries the outcome of
-    the other slices into it.
+    An ordinary key is one window partition, and costs one shuffle. A hot key is cut into ranges that are worked on
+    side by side. Each range is also summed up in a single row, and a second window over those summaries carries the
+    outcome of the other ranges into it.
 
-    Rows of one key and time always share a slice, so group identical rows beforehand.
+    Hot keys are looked for in the rows themselves, unless ``hot`` names something cheaper to find them in.
     """
 
     keys: Sequence[str]
-    time: str
-    ties: Sequence[ColumnOrName]
-    hot: HotKeys
-    slice_seconds: int = 3600
+    order: Sequence[ColumnOrName]
+    hot: HotKeys | None = None
 
-    def look_back(self, rows: DataFrame, **columns: Sum | Nearest) -> DataFrame:
+    def look_back(self, rows: DataFrame, **measures: Sum | Nearest) -> DataFrame:
         """Add columns computed from the key's earlier rows, the row itself left out."""
-        return self._look(rows, columns, F.asc, F.max_by)
+        return self._look(rows, measures, _BACK)
 
-    def look_ahead(self, rows: DataFrame, **columns: Sum | Nearest) -> DataFrame:
+    def look_ahead(self, rows: DataFrame, **measures: Sum | Nearest) -> DataFrame:
         """Add columns computed from the key's later rows, the row itself left out."""
-        return self._look(rows, columns, F.desc, F.min_by)
-
-    def _look(
-        self,
-        rows: DataFrame,
-        columns: dict[str, Sum | Nearest],
-        direction: Callable[[Column], Column],
-        nearest_by: Callable[[Column, Column], Column],
+        return self._look(rows, measures, _AHEAD)
+
+    def _look(self, rows: DataFrame, measures: Mapping[str, Sum | Nearest], direction: _Direction) -> DataFrame:
+        hot = HotKeys(rows, self.keys) if self.hot is None else self.hot
+        view = direction.view(self.keys, self.order)
+        ordinary = rows.where(~hot.is_hot()).withColumns({name: each.over(view) for name, each in measures.items()})
+        if not hot:
+            return ordinary
+        return ordinary.unionByName(self._look_in_ranges(rows.where(hot.is_hot()), measures, direction))
+
+    def _look_in_ranges(
+        self, rows: DataFrame, measures: Mapping[str, Sum | Nearest], direction: _Direction
     ) -> DataFrame:
-        def in_view(partition: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
-            ordered = Window.partitionBy(*partition).orderBy(*(direction(as_column(column)) for column in order))
-            return ordered.rowsBetween(Window.unboundedPreceding, -1)
-
-        order, partition = [self.time, *self.ties], self.keys
-        carried = {name: F.lit(None) for name in columns}
-        if self.hot:
-            is_hot, partition = self.hot.is_hot(), [*self.keys, "_slice"]
-            hot_slice = F.when(is_hot, period_number(self.time, self.slice_seconds))
-            rows = rows.withColumn("_slice", F.coalesce(hot_slice, F.lit(_FIRST_SLICE)))
-            of_other_slices = (
-                fold.running(fold.of_slice(F.struct(*order), nearest_by)).over(in_view(self.keys, ["_slice"])).alias(name)
-                for name, fold in columns.items()
-            )
-            summaries = rows.where(is_hot).groupBy(*partition).agg(F.struct(*of_other_slices).alias("_carried"))
-            rows = rows.join(summaries, partition, "left").select(*rows.columns, "_carried")
-            carried = {name: F.col("_carried")[name] for name in columns}
-
-        window = in_view(partition, order)
-        return rows.withColumns(
-            {name: fold.merged(fold.running(fold.value).over(window), carried[name]) for name, fold in columns.items()}
-        ).drop("_slice", "_carried")
+        ranged = in_ranges(rows, self.keys, self.order)
+        own_range, other_ranges = direction.view([GROUP, RANGE], self.order), direction.view([GROUP], [RANGE])
+        beyond = [
+            measure.per_range(F.struct(*self.order), direction).over(other_ranges).alias(name)
+            for name, measure in measures.items()
+        ]
+        # One row for each shuffle partition and at most one more for each hot key, whatever the size of the table.
+        summaries = F.broadcast(ranged.groupBy(GROUP, RANGE).agg(F.struct(*beyond).alias("_beyond")))
+        return (
+            ranged.join(summaries, [GROUP, RANGE])
+            .withColumns({name: each.over(own_range, F.col("_beyond")[name]) for name, each in measures.items()})
+            .drop(GROUP, RANGE, "_beyond")
+        )
 
 
 def trailing_sum(value: ColumnOrName, partition: Sequence[str], position: Column, width: int) -> Column:
@@ -116,10 +127,10 @@ def with_recent_sum(rows: DataFrame, keys: Sequence[str], time: str, value: str,
     """Add the sum of ``value`` over the key's rows from ``seconds`` before each row through its own time.
 
     Every key is cut into slices of time. The few rows near the end of a slice are also lent to the next one, so
-    that each slice has all it needs.
+    that each slice has all it needs. Rows of one key and time share a slice, so sum them up beforehand.
     """
     reach = seconds * MICROS_PER_SECOND
-    slice_micros = 24 * reach
+    slice_micros = _SPANS_PER_SLICE * reach
     micros, lent = F.col("_micros"), F.col("_lent")
     into_slice = F.pmod(micros, F.lit(slice_micros))
     return (

@@ -14,9 +14,19 @@ from centavo.sources.warehouse import Warehouse
 DIM_USERS = "gold.dim_users"
 FACT_TRANSACTIONS = "gold.fact_transactions"
 
+DIMENSION_COMMENT = "User dimension: profile, lifetime volume, incentives, average ticket, first and last transaction."
+FACT_COMMENT = "Transaction fact with net revenue and cashback ratios."
+
+METRIC_COLUMNS = (
+    "tpv_lifetime",
+    "total_cashback",
+    "total_loyalty_points",
+    "ticket_medio",
+    "total_transactions",
+    "first_transaction_date",
+    "last_transaction_date",
+)
 REPORTED_CATEGORIES = 20
-# All that the lifetime metrics read of a transaction.
-MEASURED_COLUMNS = ("user_id", "transaction_date", "product_amount", "cashback", "loyalty_points")
 
 
 def user_metrics(transactions: DataFrame) -> DataFrame:
@@ -33,9 +43,9 @@ def user_metrics(transactions: DataFrame) -> DataFrame:
     )
 
 
-def dim_users(users: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Every silver user row with its lifetime metrics. Without transactions these are null, not 0."""
-    return lookup(users.select(*silver.PROFILE_COLUMNS), user_metrics(transactions), ["user_id"])
+def dim_users(users: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Every silver user row with its ``user_metrics``. Without transactions these are null, not 0."""
+    return lookup(users.select(*silver.PROFILE_COLUMNS), metrics.select("user_id", *METRIC_COLUMNS), ["user_id"])
 
 
 def fact_transactions(transactions: DataFrame) -> DataFrame:
@@ -63,17 +73,20 @@ def largest_categories(fact: DataFrame, limit: int = REPORTED_CATEGORIES) -> Dat
     return category_sizes(fact).orderBy(*largest_first()).limit(limit)
 
 
-def load_dim_users(warehouse: Warehouse) -> DataFrame:
-    """Replace ``gold.dim_users`` from the stored silver tables, and return the stored rows."""
-    dimension = dim_users(warehouse.read(silver.USERS), warehouse.read(silver.TRANSACTIONS))
-    comment = "User dimension: profile, lifetime volume, incentives, average ticket, first and last transaction."
-    return _load(warehouse, DIM_USERS, dimension, comment)
+def load_dim_users(warehouse: Warehouse, metrics: DataFrame | None = None) -> DataFrame:
+    """Replace ``gold.dim_users`` from the stored silver tables, and return the stored rows.
+
+    Given ``metrics`` that are up to date, no transaction is read.
+    """
+    if metrics is None:
+        metrics = user_metrics(warehouse.read(silver.TRANSACTIONS))
+    return _load(warehouse, DIM_USERS, dim_users(warehouse.read(silver.USERS), metrics), DIMENSION_COMMENT)
 
 
 def load_fact_transactions(warehouse: Warehouse) -> DataFrame:
     """Replace ``gold.fact_transactions`` from the stored silver transactions, and return the stored rows."""
     fact = fact_transactions(warehouse.read(silver.TRANSACTIONS))
-    stored = _load(warehouse, FACT_TRANSACTIONS, fact, "Transaction fact with net revenue and cashback ratios.")
+    stored = _load(warehouse, FACT_TRANSACTIONS, fact, FACT_COMMENT)
     log_rows("Largest categories", largest_categories(stored), REPORTED_CATEGORIES)
     return stored
 

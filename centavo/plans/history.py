@@ -31,7 +31,7 @@ def user_history(users: DataFrame, updates: DataFrame, attributes: tuple[str, ..
     later_versions = updates.where(F.col("user_id").isNotNull()).select(*first_versions.columns)
     versions = latest_per_key(first_versions.unionByName(later_versions), ["user_id", "updated_at"], ["update_id"])
 
-    timeline = Timeline(["user_id"], "updated_at", [], HotKeys.find(later_versions, ["user_id"]))
+    timeline = Timeline(["user_id"], ["updated_at"], HotKeys(later_versions, ["user_id"]))
     state = F.struct("is_deleted", *attributes)
     turns = timeline.look_back(versions, previous=Nearest(state)).where(~state.eqNullSafe(F.col("previous")))
     return (

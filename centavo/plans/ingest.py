@@ -5,9 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from centavo.operators.unions import union_all
 from centavo.sources.schemas import LINE_COLUMNS
 from centavo.sources.scratch import cached
-from centavo.sources.tables import StoredTable
+from centavo.sources.tables import RunningTable
 from centavo.sources.uploads import parse_transaction_lines, parse_user_lines, read_lines
 from centavo.sources.warehouse import Warehouse
 
@@ -15,39 +16,49 @@ LINE_KEY = ["file_name", "line_id"]
 
 
 class Upload:
-    """One kind of uploaded file: the table of its accepted records, and the quarantine of its rejected lines."""
+    """One kind of uploaded file, with the names of its table of ``accepted`` records and of its ``quarantine``."""
 
     def __init__(self, warehouse: Warehouse, table: str, parse: Callable[[DataFrame], DataFrame]):
-        self.accepted = warehouse.table(table)
-        self.quarantine = warehouse.table(f"{table}_quarantine")
+        self.accepted = table
+        self.quarantine = f"{table}_quarantine"
+        self._warehouse = warehouse
         self._parse = parse
 
     @classmethod
     def of_transactions(cls, warehouse: Warehouse) -> "Upload":
+        """CSV files of transactions."""
         return cls(warehouse, "raw.uploaded_transactions", parse_transaction_lines)
 
     @classmethod
     def of_users(cls, warehouse: Warehouse) -> "Upload":
+        """JSON-lines files of users."""
         return cls(warehouse, "raw.uploaded_users", parse_user_lines)
 
     def load_files(self, path: str) -> None:
         """Load the text files under a path. A file is known by its address, and may grow but not change."""
-        self.load(read_lines(self.accepted.folder.spark, path))
+        self.load(read_lines(self._warehouse.spark, path))
 
     def load(self, lines: DataFrame) -> None:
         """Add each line to one of the two tables, unless it is there already.
 
         Loading the same files again therefore adds nothing, and completes a load that stopped between the tables.
         """
-        rejected = F.col("reject_reason").isNotNull()
+        is_rejected = F.col("reject_reason").isNotNull()
         with cached(self._parse(lines)) as parsed:
-            _append_new_lines(self.accepted, parsed.where(~rejected).drop("line_text", "reject_reason"))
-            _append_new_lines(self.quarantine, parsed.where(rejected).select(*LINE_COLUMNS, "reject_reason"))
+            self._add_new_lines(self.accepted, parsed.where(~is_rejected).drop("line_text", "reject_reason"))
+            self._add_new_lines(self.quarantine, parsed.where(is_rejected).select(*LINE_COLUMNS, "reject_reason"))
 
     def outcomes(self) -> DataFrame:
         """Every line loaded so far, with either its record or its ``reject_reason``."""
-        return self.accepted.read().unionByName(self.quarantine.read().drop("line_text"), allowMissingColumns=True)
+        return union_all(map(self._warehouse.read, (self.accepted, self.quarantine))).drop("line_text")
 
+    def added_to(self, delivery: DataFrame) -> DataFrame:
+        """A delivery of the same kind of record, together with all records accepted so far."""
+        if not self._warehouse.table(self.accepted).exists():
+            return delivery
+        return union_all([delivery, self._warehouse.read(self.accepted).drop(*LINE_KEY, "extra_keys")])
 
-def _append_new_lines(table: StoredTable, lines: DataFrame) -> None:
-    table.append(lines.join(table.read(), LINE_KEY, "left_anti").select(*lines.columns) if table.exists() else lines)
+    def _add_new_lines(self, name: str, lines: DataFrame) -> None:
+        table = RunningTable(self._warehouse.folder(name))
+        table.add(lines.join(table.read(), LINE_KEY, "left_anti").select(*lines.columns) if table.exists() else lines)
+        self._warehouse.register(name)

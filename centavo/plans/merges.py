@@ -5,6 +5,7 @@ steps can be repeated, so batches may come in any order, twice, or again after a
 same. Each new state is published in one step, so a stop leaves the earlier one readable.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,50 +15,20 @@ from pyspark.sql import functions as F
 from centavo.functions.dates import month_of
 from centavo.functions.money import total
 from centavo.operators.changes import ChangeLog
-from centavo.operators.skew import lookup
+from centavo.operators.skew import HotKeys, lookup
 from centavo.plans import gold, silver
 from centavo.plans.lineage import with_lineage
+from centavo.plans.metrics import refresh_user_metrics
 from centavo.sources.schemas import CHANGE_COLUMNS
-from centavo.sources.scratch import materialize
 from centavo.sources.tables import MONTH_COLUMN
 from centavo.sources.warehouse import Warehouse
 
-MONTHLY_FACT = "gold.fact_transactions_by_month"
-USER_METRICS = "gold.user_metrics"
+log = logging.getLogger(__name__)
+
 USER_CHANGES = "bronze.user_changes"
 TRANSACTION_CHANGES = "bronze.transaction_changes"
 
 
-def merge_users(warehouse: Warehouse, user_updates: DataFrame, as_of: date) -> DataFrame:
-    """Insert, replace and delete profiles in ``silver.users``, and return the stored rows.
-
-    Changed records are cleaned like those of the full load. Rows that no change names stay as they are.
-    """
-    winners = ChangeLog(warehouse.folder(USER_CHANGES), "id_usuario").record_and_resolve(user_updates)
-    changed_ids = winners.select(F.col("id_usuario").alias("user_id"))
-    kept = lookup(warehouse.read(silver.USERS), changed_ids, ["user_id"], "left_anti")
-    added = with_lineage(silver.clean_users(_records(winners), as_of), "silver")
-    return warehouse.replace(silver.USERS, kept.unionByName(added, allowMissingColumns=True))
-
-
-def load_monthly_fact(warehouse: Warehouse, transactions: DataFrame, updates_so_far: DataFrame | None = None) -> DataFrame:
-    """Store the fact of silver transactions divided by month, the form that ``merge_transactions`` maintains.
-
-    Changes that are already known are applied on the way, which saves writing their months twice.
-    """
-    fact = _monthly_fact_rows(transactions)
-    if updates_so_far is not None:
-        fact = _with_changes(fact, _transaction_log(warehouse).record_and_resolve(updates_so_far))
-    comment = "Transaction fact with the change feed applied, divided by month."
-    return warehouse.replace(MONTHLY_FACT, fact, comment, by_month=True)
-
-
-def load_user_metrics(warehouse: Warehouse) -> DataFrame:
-    """Store every payer's lifetime metrics from the monthly fact. From then on, merges keep them up to date."""
-    comment = "Lifetime metrics of every payer, with the change feed applied."
-    return warehouse.replace(USER_METRICS, _payer_metrics(warehouse.read(MONTHLY_FACT)), comment)
-
-
 @dataclass(frozen=True)
 class Restatement:
     """The stored fact before and after a merge, and the months that were rewritten. None is the undated month."""
@@ -83,24 +54,55 @@ class Restatement:
         )
 
 
+def incremental_refresh(
+    warehouse: Warehouse, user_updates: DataFrame, transaction_updates: DataFrame, as_of: date
+) -> DataFrame:
+    """Bring both gold tables up to date from the two change feeds, and return the stored user dimension."""
+    merge_users(warehouse, user_updates, as_of)
+    merge_transactions(warehouse, transaction_updates)
+    return gold.load_dim_users(warehouse, refresh_user_metrics(warehouse))
+
+
+def merge_users(warehouse: Warehouse, user_updates: DataFrame, as_of: date) -> DataFrame:
+    """Insert, replace and delete profiles in ``silver.users``, and return the stored rows.
+
+    Changed records are cleaned like those of the full load. Rows that no change names stay as they are.
+    """
+    winners = ChangeLog(warehouse.folder(USER_CHANGES), "id_usuario").record_and_resolve(user_updates)
+    changed_ids = winners.select(F.col("id_usuario").alias("user_id"))
+    kept = lookup(warehouse.read(silver.USERS), changed_ids, ["user_id"], "left_anti")
+    added = with_lineage(silver.clean_users(_records(winners), as_of), "silver")
+    return warehouse.replace(silver.USERS, kept.unionByName(added, allowMissingColumns=True))
+
+
+def load_monthly_fact(warehouse: Warehouse, transactions: DataFrame, updates: DataFrame | None = None) -> DataFrame:
+    """Replace ``gold.fact_transactions`` from silver transactions, already divided by month as merges need it.
+
+    Any ``updates`` that are known so far are applied on the way, which saves writing their months twice.
+    """
+    fact = _monthly_fact_rows(transactions)
+    if updates is not None:
+        fact = _with_changes(fact, _transaction_log(warehouse).record_and_resolve(updates))
+    return warehouse.replace(gold.FACT_TRANSACTIONS, fact, gold.FACT_COMMENT, by_month=True)
+
+
 def merge_transactions(warehouse: Warehouse, transaction_updates: DataFrame) -> Restatement:
-    """Merge late, corrected and deleted transactions into the monthly fact, and into the user metrics if stored.
+    """Merge late, corrected and deleted transactions into ``gold.fact_transactions``.
 
-    Only the months that lose or gain a row are rewritten; of the others, only the ids are read.
+    Only the months that lose or gain a row are rewritten; of the others, only the ids are read. A fact that comes
+    fresh from a full refresh is first divided by month, which gives it the column ``month_start``.
     """
-    table = warehouse.table(MONTHLY_FACT)
+    table = warehouse.table(gold.FACT_TRANSACTIONS)
+    if not table.current().by_month:
+        table.replace(_with_month(table.read()), by_month=True)
     before = table.read()
+    hot_ids = HotKeys(before, ["transaction_id"])
     winners = _transaction_log(warehouse).record_and_resolve(transaction_updates)
-    touched = materialize(_touched_users_and_months(before, winners))
-    months = frozenset(month for (month,) in touched.select(MONTH_COLUMN).distinct().collect())
-
-    # The metrics go first: once the fact is rewritten, a retry could no longer tell who owned the removed rows.
-    if warehouse.table(USER_METRICS).exists():
-        owners = touched.select("user_id").union(transaction_updates.select("user_id")).dropna().distinct()
-        _refresh_user_metrics(warehouse, owners, before, winners)
 
-    table.replace_months(_with_changes(before.where(_in_months(months)), winners), months)
-    warehouse.register(MONTHLY_FACT)
+    months = _touched_months(before, winners, hot_ids)
+    table.replace_months(_with_changes(before.where(_in_months(months)), winners, hot_ids), months)
+    warehouse.register(gold.FACT_TRANSACTIONS)
+    log.info("Rewrote %d months of the fact: %s", len(months), ", ".join(sorted(map(str, months))))
     return Restatement(before, table.read(), months)
 
 
@@ -108,32 +110,18 @@ def _transaction_log(warehouse: Warehouse) -> ChangeLog:
     return ChangeLog(warehouse.folder(TRANSACTION_CHANGES), "transaction_id")
 
 
-def _touched_users_and_months(fact: DataFrame, winners: DataFrame) -> DataFrame:
-    """Whose rows the changes remove or add, and in which months."""
-    places = fact.select("transaction_id", "user_id", MONTH_COLUMN)
-    removed = lookup(places, winners.select("transaction_id"), ["transaction_id"], "left_semi")
-    added = _records(winners).select("user_id", month_of("transaction_date").alias(MONTH_COLUMN))
-    return removed.drop("transaction_id").unionByName(added).distinct()
-
+def _touched_months(fact: DataFrame, winners: DataFrame, hot_ids: HotKeys) -> frozenset[date | None]:
+    """The months from which the changes remove a row, or to which they add one."""
+    places = fact.select("transaction_id", MONTH_COLUMN)
+    removed = lookup(places, winners.select("transaction_id"), ["transaction_id"], "left_semi", hot_ids)
+    months = removed.select(MONTH_COLUMN).union(_with_month(_records(winners)).select(MONTH_COLUMN))
+    return frozenset(month for (month,) in months.distinct().collect())
 
-def _with_changes(fact: DataFrame, winners: DataFrame) -> DataFrame:
-    """Fact rows, or some of their columns, with the rows of every changed id replaced by its new record, if any."""
-    kept = lookup(fact, winners.select("transaction_id"), ["transaction_id"], "left_anti")
-    added = _monthly_fact_rows(silver.clean_transactions(_records(winners)))
-    return kept.unionByName(added.select(*fact.columns))
 
-
-def _refresh_user_metrics(warehouse: Warehouse, owners: DataFrame, fact: DataFrame, winners: DataFrame) -> None:
-    """Compute the owners' metrics anew, since a removed row can't be subtracted from a first or last date."""
-    measured = fact.select("transaction_id", *gold.MEASURED_COLUMNS)
-    theirs = materialize(lookup(measured, owners, ["user_id"], "left_semi"))
-    refreshed = _payer_metrics(_with_changes(theirs, winners))
-    untouched = warehouse.read(USER_METRICS).join(owners, "user_id", "left_anti")
-    warehouse.replace(USER_METRICS, untouched.unionByName(refreshed))
-
-
-def _payer_metrics(fact: DataFrame) -> DataFrame:
-    return with_lineage(gold.user_metrics(fact.dropna(subset=["user_id"])), "gold")
+def _with_changes(fact: DataFrame, winners: DataFrame, hot_ids: HotKeys | None = None) -> DataFrame:
+    """Fact rows, with those of every changed id replaced by its new record, if any."""
+    kept = lookup(fact, winners.select("transaction_id"), ["transaction_id"], "left_anti", hot_ids)
+    return kept.unionByName(_monthly_fact_rows(silver.clean_transactions(_records(winners))))
 
 
 def _records(changes: DataFrame) -> DataFrame:
@@ -141,8 +129,11 @@ def _records(changes: DataFrame) -> DataFrame:
 
 
 def _monthly_fact_rows(transactions: DataFrame) -> DataFrame:
-    fact = with_lineage(gold.fact_transactions(transactions), "gold")
-    return fact.withColumn(MONTH_COLUMN, month_of("transaction_date"))
+    return _with_month(with_lineage(gold.fact_transactions(transactions), "gold"))
+
+
+def _with_month(transactions: DataFrame) -> DataFrame:
+    return transactions.withColumn(MONTH_COLUMN, month_of("transaction_date"))
 
 
 def _in_months(months: frozenset[date | None]) -> Column:

@@ -10,7 +10,7 @@ from centavo.functions.demographics import age_bracket, plain_marital_status, st
 from centavo.functions.phones import digits_of, phone_rule_name, standard_phone
 from centavo.functions.states import with_state_codes
 from centavo.functions.text import upper_strings
-from centavo.plans import bronze, extract, gold, history, merges, refresh
+from centavo.plans import bronze, extract, gold, history, merges, metrics, refresh
 from centavo.plans.ingest import Upload
 from centavo.plans.inputs import (
     load_silver_transactions,
@@ -168,9 +168,18 @@ def user_metrics_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lifetime metrics after those of the users touched by the change feed have been refreshed."""
     warehouse = Warehouse.temporary(spark)
     merges.load_monthly_fact(warehouse, transactions_in(spark, data_dir))
-    merges.load_user_metrics(warehouse)
+    metrics.refresh_user_metrics(warehouse)
     merges.merge_transactions(warehouse, read_raw(spark, data_dir, "transaction_updates"))
-    return without_lineage(warehouse.read(merges.USER_METRICS))
+    return without_lineage(metrics.refresh_user_metrics(warehouse))
+
+
+def dim_users_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored user dimension after both change feeds have been merged in, without a full refresh."""
+    warehouse = Warehouse.temporary(spark)
+    load_silver_users(warehouse, data_dir)
+    merges.load_monthly_fact(warehouse, transactions_in(spark, data_dir))
+    feeds = (read_raw(spark, data_dir, feed) for feed in ("user_updates", "transaction_updates"))
+    return without_lineage(merges.incremental_refresh(warehouse, *feeds, AS_OF))
 
 
 def fact_month_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

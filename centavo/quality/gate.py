@@ -14,10 +14,13 @@ from centavo.operators.unions import union_all
 from centavo.quality.checks import Check, evaluate
 from centavo.quality.suites import GATE_CHECKS, Suite
 from centavo.sources.scratch import materialize
+from centavo.sources.tables import RunningTable
 from centavo.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+HISTORY = "gold.quality_history"
+
 
 class DataQualityError(RuntimeError):
     """A check failed, or a table could not be checked."""
@@ -71,6 +74,11 @@ class QualityRun:
                 f"and {totals.error_tables} tables could not be checked"
             )
 
+    def add_to_history(self, warehouse: Warehouse) -> None:
+        """Keep the results with their ``checked_at`` time, so that one can look up when a check began to fail."""
+        RunningTable(warehouse.folder(HISTORY)).add(self.results.withColumn("checked_at", F.current_timestamp()))
+        warehouse.register(HISTORY)
+
     def log_results(self) -> None:
         """Log every check by table: failures and errors as warnings, the rest as information."""
         for table, check, column, success, unexpected, error in self.results.collect():
@@ -83,9 +91,9 @@ def run_checks(warehouse: Warehouse, suite: Suite) -> QualityRun:
     return QualityRun(union_all(_check_table(warehouse, name, checks) for name, checks in suite.items()))
 
 
-def run_gate(warehouse: Warehouse) -> QualityRun:
-    """Run and log the silver and the gold checks. Call ``enforce()`` on the result to fail the job by them."""
-    run = run_checks(warehouse, GATE_CHECKS)
+def run_gate(warehouse: Warehouse, suite: Suite = GATE_CHECKS) -> QualityRun:
+    """Run and log the checks, by default silver's and then gold's. ``enforce()`` on the result fails the job."""
+    run = run_checks(warehouse, suite)
     run.log_results()
     return run
 

@@ -9,7 +9,7 @@ from centavo.plans.refresh import load_layers
 from centavo.quality import diagnostics, drift, matching
 from centavo.quality.gate import run_checks, run_gate
 from centavo.quality.quarantine import quarantine_transactions
-from centavo.quality.suites import BRONZE_CHECKS, GATE_CHECKS, GOLD_CHECKS, SILVER_CHECKS
+from centavo.quality.suites import ALL_CHECKS, BRONZE_CHECKS, GOLD_CHECKS, SILVER_CHECKS
 from centavo.settings import AS_OF
 from centavo.sources.raw import read_raw
 from centavo.sources.warehouse import Warehouse
@@ -44,7 +44,7 @@ def dq_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of the checks for each of the six tables, to show in which layer the failures begin."""
-    run = run_checks(_loaded_warehouse(spark, data_dir), BRONZE_CHECKS | GATE_CHECKS)
+    run = run_checks(_loaded_warehouse(spark, data_dir), ALL_CHECKS)
     return run.table_outcomes().drop("error_message")
 
 

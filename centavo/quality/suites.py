@@ -13,7 +13,7 @@ OCCUPATIONS = ("APOSENTADO", "DESEMPREGADO", "AUTÔNOMO", "ESTUDANTE", "EMPREGAD
 INCOME_RANGES = ("ALTA", "BAIXA", "MÉDIA")
 STATUSES = ("PAID", "FAILED", "PENDING")
 
-_LIFETIME_METRICS = ("tpv_lifetime", "total_cashback", "total_loyalty_points", "ticket_medio", "total_transactions")
+_NUMERIC_METRICS = ("tpv_lifetime", "total_cashback", "total_loyalty_points", "ticket_medio", "total_transactions")
 
 
 def _required(*columns: str) -> list[Check]:
@@ -53,9 +53,9 @@ GOLD_CHECKS: Suite = {
     gold.DIM_USERS: [
         *_key("user_id"),
         *_required("email", "activation_date", LINEAGE_COLUMNS["gold"]),
-        *_required(*_LIFETIME_METRICS, "first_transaction_date", "last_transaction_date"),
+        *_required(*gold.METRIC_COLUMNS),
         *_one_of("faixa_etaria", AGE_BRACKETS),
-        *(Between(metric, 0) for metric in _LIFETIME_METRICS),
+        *(Between(metric, 0) for metric in _NUMERIC_METRICS),
         AtLeastColumn("last_transaction_date", "first_transaction_date"),
     ],
     gold.FACT_TRANSACTIONS: [
@@ -68,3 +68,4 @@ GOLD_CHECKS: Suite = {
 
 # Bronze is what was delivered, so its failures are worth knowing but don't fail a run.
 GATE_CHECKS: Suite = SILVER_CHECKS | GOLD_CHECKS
+ALL_CHECKS: Suite = BRONZE_CHECKS | GATE_CHECKS

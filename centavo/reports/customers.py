@@ -19,6 +19,7 @@ def user_base_profile(
     users: DataFrame, transactions: DataFrame, attributes: tuple[str, ...] = PROFILE_ATTRIBUTES
 ) -> DataFrame:
     """The number and the value of the users with each value of each attribute, every user counted once."""
+    all_users = users.select(F.count_distinct("user_id")).scalar()
     return (
         one_row_per_user(users, *attributes)
         .join(user_metrics(transactions), "user_id", "left")
@@ -26,7 +27,7 @@ def user_base_profile(
         .groupBy("attribute_name", "attribute_value")
         .agg(
             F.count("*").alias("users"),
-            ratio(F.count("*"), F.sum(F.count("*")).over(Window.partitionBy("attribute_name"))).alias("user_share"),
+            ratio(F.count("*"), all_users).alias("user_share"),
             F.count("tpv_lifetime").alias("buyers"),
             total("tpv_lifetime").alias("tpv"),
             total("total_cashback").alias("cashback"),

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from centavo.functions.dates import day_of, month_number, month_of
 from centavo.functions.money import MONEY_TOTAL, difference, net_revenue_total, ratio, total
-from centavo.operators.changes import latest_per_key
 from centavo.operators.skew import HotKeys
 from centavo.operators.timelines import Nearest, Timeline
+from centavo.operators.unions import union_all
 from centavo.plans.silver import one_row_per_user
 from centavo.sources.scratch import materialize
 
@@ -115,34 +115,29 @@ def income_at_purchase(transactions: DataFrame, users: DataFrame, user_updates:
     That is the range in the payer's latest change at or before the payment, none if that change was a deletion,
     and the one in ``users`` if there was no change yet.
     """
-    # Inside a struct, a null user is a key like any other. No profile is ever filed under it.
-    payer = F.struct("user_id").alias("payer")
-    amounts = ("product_amount", "transaction_fee", "cashback")
-    payments = transactions.select(payer, F.col("transaction_date").alias("moment"), *amounts).dropna(subset=["moment"])
-    moments = payments.groupBy("payer", "moment").agg(
-        F.count("*").alias("rows"), *(F.sum(name).alias(name) for name in amounts)
-    )
+
+    def profile(income_range: Column) -> Column:
+        # Inside a struct, a range that became null still counts as the latest word.
+        return F.struct(income_range.alias("income_range")).alias("profile")
+
+    undated_profiles = one_row_per_user(users, "income_range").select("user_id", profile(F.col("income_range")))
     changes = user_updates.dropna(subset=["user_id"]).select(
-        payer,
+        "user_id",
         F.col("updated_at").alias("moment"),
         "update_id",
-        F.struct(F.when(~F.col("is_deleted"), F.col("income_range")).alias("income_range")).alias("profile"),
+        profile(F.when(~F.col("is_deleted"), F.col("income_range"))),
     )
-    undated_profiles = one_row_per_user(users, "income_range").select(payer, F.struct("income_range").alias("profile"))
-    events = (
-        latest_per_key(changes, ["payer", "moment"], ["update_id"])
-        .unionByName(undated_profiles, allowMissingColumns=True)
-        .unionByName(moments, allowMissingColumns=True)
+    payments = transactions.dropna(subset=["transaction_date"]).select(
+        "user_id", F.col("transaction_date").alias("moment"), "product_amount", "transaction_fee", "cashback"
     )
-    is_payment = F.col("rows").isNotNull()
-    hot = HotKeys.find(payments.select("payer").union(changes.select("payer")), ["payer"])
+    events, is_payment = union_all([changes, payments]), F.col("profile").isNull()
     return (
-        Timeline(["payer"], "moment", [is_payment], hot)
-        .look_back(events, profile_then=Nearest(F.col("profile")))
+        Timeline(["user_id"], ["moment", is_payment, "update_id"], HotKeys(events, ["user_id"]))
+        .look_back(union_all([events, undated_profiles]), profile_then=Nearest(F.col("profile")))
         .where(is_payment)
         .groupBy(month_of("moment").alias("month_start"), "profile_then.income_range")
         .agg(
-            F.sum("rows").alias("transactions"),
+            F.count("*").alias("transactions"),
             total("product_amount").alias("tpv"),
             total("cashback").alias("cashback"),
             net_revenue_total().alias("net_revenue"),

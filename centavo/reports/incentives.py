@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from centavo.functions.dates import day_of, month_of
-from centavo.functions.money import MONEY_TOTAL, count_total, difference, is_purchase, net_revenue_total, ratio, total
+from centavo.functions.money import count_total, difference, is_purchase, net_revenue_total, ratio, total
 from centavo.operators.itemsets import frequent_itemsets
-from centavo.operators.skew import HotKeys
 from centavo.operators.timelines import Sum, Timeline, trailing_sum
 
 # Each band of cashback rates, with the rate that it lies above. What is left is 'none'.
@@ -66,24 +65,18 @@ def cashback_cap_savings(transactions: DataFrame, limit: Decimal = MONTHLY_CASHB
         .select("user_id", "transaction_date", "transaction_id", "product_category", "cashback")
         .withColumn("month_start", month_of("transaction_date"))
     )
-    keys = ["user_id", "month_start"]
     nulls_last = [term for name in ("transaction_id", "product_category") for term in (F.isnull(name), name)]
-    timeline = Timeline(keys, "transaction_date", [*nulls_last, "cashback"], HotKeys.find(rewarded, keys))
-
-    # Identical rows are handled as one, of which as many copies are paid in full as the limit still covers.
-    claims = rewarded.groupBy(*rewarded.columns).agg(F.count("*").alias("copies"))
-    copies = F.col("copies")
-    claimed = (F.col("cashback") * copies).cast(MONEY_TOTAL)
-    left = F.greatest(limit - F.col("claimed_before"), F.lit(0))
-    paid_in_full = F.least(copies, F.call_function("div", left, F.col("cashback")))
+    cashback = F.col("cashback")
+    granted = F.least(cashback, F.greatest(limit - F.col("claimed_before"), F.lit(0)))
     return (
-        timeline.look_back(claims, claimed_before=Sum(claimed))
+        Timeline(["user_id", "month_start"], ["transaction_date", *nulls_last, cashback])
+        .look_back(rewarded, claimed_before=Sum(cashback))
         .groupBy("month_start", "product_category")
         .agg(
-            total(claimed).alias("cashback"),
-            total(F.least(claimed, left)).alias("granted_cashback"),
-            difference(total(claimed), total(F.least(claimed, left))).alias("saving"),
-            F.sum(copies - paid_in_full).alias("reduced_transactions"),
+            total(cashback).alias("cashback"),
+            total(granted).alias("granted_cashback"),
+            difference(total(cashback), total(granted)).alias("saving"),
+            F.count_if(granted < cashback).alias("reduced_transactions"),
         )
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from centavo.functions.dates import month_number, month_of
 from centavo.functions.money import count_total, difference, is_loss, is_purchase, ratio, total
+from centavo.operators.ranks import with_rank
 from centavo.operators.unions import union_all
 from centavo.plans.gold import category_sizes, largest_first
 from centavo.plans.silver import one_row_per_user
@@ -48,8 +49,7 @@ def new_user_share(users: DataFrame, as_of: date) -> DataFrame:
 
 def category_ranking(transactions: DataFrame) -> DataFrame:
     """All categories with their number of transactions, ranked from the largest. Only the counts are sorted."""
-    rank = F.row_number().over(Window.orderBy(*largest_first())).cast("bigint")
-    return category_sizes(transactions).withColumn("category_rank", rank)
+    return with_rank(category_sizes(transactions), [], largest_first(), "category_rank")
 
 
 def monthly_trend(transactions: DataFrame) -> DataFrame:
@@ -76,14 +76,27 @@ def segment_cube(transactions: DataFrame, users: DataFrame) -> DataFrame:
     """
     category, method, income = "product_category", "payment_method", "income_range"
     # A user has one income range, so distinct users add up over ranges: four of the eight subsets need counting.
-    subsets = [(category, method, income), (category, income), (method, income), (income,)]
+    # Exploding them, unlike grouping sets, keeps the rows partitioned by user, so counting needs no further shuffle.
+    subsets = {0: (category, method), 2: (category,), 4: (method,), 6: ()}
+    cells = [
+        F.struct(
+            F.lit(level).alias("level"),
+            *(F.when(F.lit(name in kept), F.col(name)).alias(name) for name in (category, method)),
+        )
+        for level, kept in subsets.items()
+    ]
+    sums = ("rows", "amounts", "fees", "cashbacks")
+    cell = ("level", category, method)
     by_income = (
         _subtotals(transactions, "user_id", category, method)
+        .repartition("user_id")
         .join(one_row_per_user(users, income), "user_id", "left")
-        .groupingSets(subsets, category, method, income)
-        .agg(F.grouping_id().alias("level"), *_volume_figures(), F.count_distinct("active_user").alias("active_users"))
+        .select("user_id", income, "active_user", *sums, F.inline(F.array(*cells)))
+        .groupBy("user_id", *cell, income)
+        .agg(F.max("active_user").alias("active_user"), *(F.sum(name).alias(name) for name in sums))
+        .groupBy(*cell, income)
+        .agg(*_volume_figures(), F.count("active_user").alias("active_users"))
     )
-    cell = ("level", category, method)
     return (
         by_income.groupingSets([(*cell, income), cell], *cell, income)
         .agg((F.col("level") + F.grouping(income)).cast("int").alias("rolled_up"), *_added_up())

@@ -5,10 +5,12 @@ the seeds' risk that has reached it in exactly k damped steps. All seeds are use
 even k and on the merchants for odd k. Following w_k therefore crosses each edge once per iteration, not twice.
 """
 
+from itertools import cycle, islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from centavo.operators.skew import SALT, HotKeys, fits_broadcast, lookup
+from centavo.operators.skew import lookup, repeated_lookups
 from centavo.operators.unions import union_all
 from centavo.risk.fraud import verdicts
 from centavo.sources.scratch import materialize
@@ -17,31 +19,6 @@ DAMPING = 0.85
 ITERATIONS = 10
 
 
-class _Side:
-    """The users or the merchants, with the edges laid out for passing risk from them to the other side.
-
-    The edges are salted and partitioned once and then cached, so that a step shuffles only the risk. If an executor
-    is lost, its part is rebuilt from the edge table in the shared folder.
-    """
-
-    def __init__(self, edges: DataFrame, source: str, target: str):
-        self._source, self._target = source, target
-        self.nodes = materialize(edges.groupBy(source).agg(F.count("*").alias("neighbours")))
-        self._hot = HotKeys() if fits_broadcast(edges) else HotKeys.find(edges, [source])
-        self._edges = self._hot.scatter(edges, by=F.hash(target)).repartition(source, SALT).persist()
-
-    def pass_on(self, risk: DataFrame, damping: float) -> DataFrame:
-        """Divide each node's risk evenly among its neighbours, and sum up what each of those receives."""
-        portions = risk.join(self.nodes, self._source).select(
-            self._source, (damping * F.col("risk") / F.col("neighbours")).alias("portion")
-        )
-        received = self._edges.join(self._hot.replicate(portions), [self._source, SALT])
-        return materialize(received.groupBy(self._target).agg(F.sum("portion").alias("risk")))
-
-    def release(self) -> None:
-        self._edges.unpersist()
-
-
 def propagate_risk(
     transactions: DataFrame, reviews: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:
@@ -49,21 +26,22 @@ def propagate_risk(
 
     The seeds are the payers of confirmed fraud. Without any, all scores are 0.
     """
-    dealings = transactions.select("transaction_id", "user_id", "merchant_name").dropna(subset=["user_id", "merchant_name"])
-    frauds = lookup(dealings, verdicts(reviews).where("is_fraud"), ["transaction_id"], "left_semi")
-    seeds = materialize(frauds.select("user_id").distinct())
-    edges = materialize(dealings.drop("transaction_id").distinct())
+    if iterations < 1:
+        raise ValueError("Risk needs at least one iteration to reach the merchants")
+    dealings = transactions.dropna(subset=["user_id", "merchant_name"])
+    edges = materialize(dealings.select("user_id", "merchant_name").distinct())
+    moving, settled = _seeded_users(dealings, edges, reviews), []
+    portion = (damping * F.col("risk") / F.col("neighbours")).alias("portion")
 
-    sides = (_Side(edges, "user_id", "merchant_name"), _Side(edges, "merchant_name", "user_id"))
-    moving = seeds.withColumn("risk", F.lit(1 / max(seeds.count(), 1)))
-    settled = [side.nodes.withColumn("risk", F.lit(0.0)) for side in sides]
-    try:
-        for step in range(iterations):
+    with repeated_lookups(edges, ["user_id"]) as of_users, repeated_lookups(edges, ["merchant_name"]) as of_merchants:
+        crossings = [(of_users, "user_id", "merchant_name"), (of_merchants, "merchant_name", "user_id")]
+        for edges_of, source, target in islice(cycle(crossings), iterations):
             settled.append(moving.withColumn("risk", (1 - damping) * F.col("risk")))
-            moving = sides[step % 2].pass_on(moving, damping)
-    finally:
-        for side in sides:
-            side.release()
+            moving = materialize(
+                edges_of(moving.select(source, portion))
+                .groupBy(target)
+                .agg(F.count("*").alias("neighbours"), F.sum("portion").alias("risk"))
+            )
 
     node_kind = F.when(F.col("user_id").isNotNull(), "user").otherwise("merchant")
     return (
@@ -71,3 +49,16 @@ def propagate_risk(
         .groupBy(node_kind.alias("node_kind"), "user_id", "merchant_name")
         .agg(F.sum("risk").alias("risk_score"))
     )
+
+
+def _seeded_users(dealings: DataFrame, edges: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Every user's number of ``neighbours``, and a ``risk`` of 1 shared evenly among the seeds."""
+    frauds = verdicts(reviews).where("is_fraud")
+    seeds = lookup(dealings.select("transaction_id", "user_id"), frauds, ["transaction_id"], "inner")
+    users = materialize(
+        union_all([edges, seeds])
+        .groupBy("user_id")
+        .agg(F.count("merchant_name").alias("neighbours"), F.bool_or("is_fraud").alias("is_seed"))
+    )
+    share = 1 / max(users.where("is_seed").count(), 1)
+    return users.select("user_id", "neighbours", F.when(F.col("is_seed"), share).otherwise(0.0).alias("risk"))

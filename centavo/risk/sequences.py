@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centavo.functions.dates import SECONDS_PER_DAY, day_of, seconds_between
-from centavo.functions.money import count_total, is_purchase, ratio, total
-from centavo.operators.skew import HotKeys
+from centavo.functions.money import is_purchase, ratio, total
+from centavo.operators.skew import per_key
 from centavo.operators.timelines import Nearest, Timeline, with_recent_sum
 
 # Payments that agree in these columns may be the same purchase.
@@ -18,16 +18,20 @@ RETRY_SECONDS = SECONDS_PER_DAY
 
 
 def double_charges(transactions: DataFrame, within_seconds: int = DOUBLE_CHARGE_SECONDS) -> DataFrame:
-    """Paid charges that directly follow one of the same user, merchant and amount, soon after and under another id."""
+    """Paid charges that directly follow one of the same user, merchant and amount, soon after and under another id.
+
+    A charge is listed once however often its row is repeated, because each further copy follows its own id.
+    """
     charges = (
         transactions.where(is_purchase() & (F.col("status") == "PAID"))
         .select("transaction_id", *SAME_PURCHASE, "transaction_date")
         .dropna()
     )
-    timeline = Timeline(SAME_PURCHASE, "transaction_date", ["transaction_id"], HotKeys.find(charges, SAME_PURCHASE))
+    order = ["transaction_date", "transaction_id"]
     gap = seconds_between(F.col("previous.transaction_date"), "transaction_date")
     return (
-        timeline.look_back(charges.distinct(), previous=Nearest(F.struct("transaction_id", "transaction_date")))
+        Timeline(SAME_PURCHASE, order)
+        .look_back(charges, previous=Nearest(F.struct(*order)))
         .where((F.col("previous.transaction_id") != F.col("transaction_id")) & (gap <= within_seconds))
         .select(
             *charges.columns,
@@ -39,46 +43,44 @@ def double_charges(transactions: DataFrame, within_seconds: int = DOUBLE_CHARGE_
 
 def velocity_alerts(transactions: DataFrame, seconds: int = BURST_SECONDS, size: int = BURST_SIZE) -> DataFrame:
     """The days on which a transaction was at least the ``size``-th of its user within ``seconds``."""
-    moments = (
-        transactions.dropna(subset=["transaction_id", "user_id", "transaction_date"])
-        .groupBy("user_id", "transaction_date")
-        .agg(F.count_distinct("transaction_id").alias("payments"))
-    )
-    return (
-        with_recent_sum(moments, ["user_id"], "transaction_date", "payments", seconds, "burst")
-        .where(F.col("burst") >= size)
-        .groupBy("user_id", day_of("transaction_date").alias("alert_date"))
-        .agg(
-            F.sum("payments").alias("flagged_transactions"),
-            F.max("burst").alias("peak_burst"),
-            F.min("transaction_date").alias("first_flagged_at"),
+
+    def alerts(payments: DataFrame) -> DataFrame:
+        moments = payments.groupBy("user_id", "transaction_date").agg(F.count_distinct("transaction_id").alias("ids"))
+        return (
+            with_recent_sum(moments, ["user_id"], "transaction_date", "ids", seconds, "burst")
+            .where(F.col("burst") >= size)
+            .groupBy("user_id", day_of("transaction_date").alias("alert_date"))
+            .agg(
+                F.sum("ids").alias("flagged_transactions"),
+                F.max("burst").alias("peak_burst"),
+                F.min("transaction_date").alias("first_flagged_at"),
+            )
         )
-    )
+
+    return per_key(transactions.select("transaction_id", "user_id", "transaction_date").dropna(), ["user_id"], alerts)
 
 
 def failed_payment_recovery(transactions: DataFrame, within_seconds: int = RETRY_SECONDS) -> DataFrame:
     """By payment method: how many failed payments a later paid one, by any method, made good, and the volume lost."""
-    failed, rows = F.col("status") == "FAILED", F.col("rows")
-    attempts = transactions.where(is_purchase() & F.col("status").isin("FAILED", "PAID")).dropna(
-        subset=["user_id", "merchant_name", "transaction_date"]
+    failed = F.col("failed")
+    attempts = (
+        transactions.where(is_purchase() & F.col("status").isin("FAILED", "PAID"))
+        .dropna(subset=["user_id", "merchant_name", "transaction_date"])
+        .select(*SAME_PURCHASE, "transaction_date", "payment_method", (F.col("status") == "FAILED").alias("failed"))
     )
-    moments = attempts.groupBy(
-        *SAME_PURCHASE, "transaction_date", "status", F.when(failed, F.col("payment_method")).alias("payment_method")
-    ).agg(F.count("*").alias("rows"))
-
-    # At equal times the failure is put last, so that only a strictly later payment counts as its retry.
-    timeline = Timeline(SAME_PURCHASE, "transaction_date", [failed], HotKeys.find(attempts, SAME_PURCHASE))
     wait = seconds_between("transaction_date", "paid_at")
-    recovered_rows = F.when(wait <= within_seconds, rows)
+    recovered_after = F.when(wait <= within_seconds, wait)
     return (
-        timeline.look_ahead(moments, paid_at=Nearest(F.when(~failed, F.col("transaction_date"))))
+        # At equal times the failure is put last, so that only a strictly later payment counts as its retry.
+        Timeline(SAME_PURCHASE, ["transaction_date", failed])
+        .look_ahead(attempts, paid_at=Nearest(F.when(~failed, F.col("transaction_date"))))
         .where(failed)
         .groupBy("payment_method")
         .agg(
-            F.sum(rows).alias("failed_transactions"),
-            count_total(recovered_rows).alias("recovered_transactions"),
-            ratio(count_total(recovered_rows), F.sum(rows)).alias("recovery_rate"),
-            total(F.when(recovered_rows.isNull(), F.col("product_amount") * rows)).alias("lost_tpv"),
-            ratio(F.sum(wait * recovered_rows), F.sum(recovered_rows)).alias("mean_wait_seconds"),
+            F.count("*").alias("failed_transactions"),
+            F.count(recovered_after).alias("recovered_transactions"),
+            ratio(F.count(recovered_after), F.count("*")).alias("recovery_rate"),
+            total(F.when(recovered_after.isNull(), F.col("product_amount"))).alias("lost_tpv"),
+            ratio(F.sum(recovered_after), F.count(recovered_after)).alias("mean_wait_seconds"),
         )
     )

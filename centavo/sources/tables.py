@@ -10,7 +10,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, replace
 from datetime import date
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -19,9 +19,9 @@ from centavo.functions.columns import quoted
 from centavo.sources.folders import Folder
 
 MONTH_COLUMN = "month_start"
-_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
-# Named like a partition, so that Spark can discover the months of several writes under one base path.
-_WRITE_PREFIX = "write_id=w"
+# Each write's subfolder is named like a partition, so that Spark can read several of them under one base path.
+WRITE_COLUMN = "centavo_write"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -33,16 +33,26 @@ class Version:
     folders: list[str]
     by_month: bool = False
     comment: str | None = None
-    batch_id: int | None = None
+    appends: int = 0
+    # How far the table has got in its source: a stream's batch id, or the version of the table that it follows.
+    progress: int | None = None
 
 
 _UNWRITTEN = Version(0, {}, [])
 
 
-def month_of_folder(folder: str) -> date | None:
-    """The month whose rows a subfolder holds, None for the undated rows."""
+class Rewrite(NamedTuple):
+    """The rows of two versions of a table: in the files they share, only in the older one and only in the newer."""
+
+    kept: DataFrame
+    removed: DataFrame
+    added: DataFrame
+
+
+def partition_value(folder: str) -> str | None:
+    """The month or the write that a subfolder is named after, None for the undated rows."""
     value = folder.rpartition("=")[2]
-    return None if value == _NO_MONTH else date.fromisoformat(value)
+    return None if value == _NULL_PARTITION else value
 
 
 class StoredTable:
@@ -57,10 +67,13 @@ class StoredTable:
 
     def current(self) -> Version:
         """The latest published version; its number is 0 while the table has never been written."""
+        # A stream leaves a note for every batch, far too many to list, so the last one is found by bisection.
         beyond = 1
         while self._is_published(beyond):
             beyond *= 2
-        number = bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda n: not self._is_published(n))
+        return self.version(bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not self._is_published(n)))
+
+    def version(self, number: int) -> Version:
         return Version(**self._notes.read_note(f"{number}.json")) if number else _UNWRITTEN
 
     def read(self, version: Version | None = None) -> DataFrame:
@@ -68,79 +81,130 @@ class StoredTable:
         version = version or self.current()
         if not version.number:
             raise FileNotFoundError(f"No table has been published in {self.folder.path}")
-        schema = StructType.fromJson(version.schema)
-        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*((self.folder / name).path for name in version.folders)).select(
-            *map(quoted, schema.names)
+        return self._read_folders(version, version.folders)
+
+    def rewrite_between(self, older: Version, newer: Version) -> Rewrite | None:
+        """What was rewritten from one version to another, or None if the older one's files have been removed."""
+        before, after = set(older.folders), set(newer.folders)
+        if not all(map(self.folder.contains, before - after)):
+            return None
+        return Rewrite(
+            kept=self._read_folders(newer, before & after),
+            removed=self._read_folders(older, before - after),
+            added=self._read_folders(newer, after - before),
         )
 
-    def replace(self, rows: DataFrame, comment: str | None = None, by_month: bool = False) -> None:
+    def replace(
+        self, rows: DataFrame, comment: str | None = None, by_month: bool = False, progress: int | None = None
+    ) -> None:
         """Replace all rows and the schema. ``by_month`` divides the files by the column ``month_start``."""
         base = self.current()
-        self._publish(base, rows, self._write(rows, by_month), by_month=by_month, comment=comment or base.comment)
+        fresh = replace(_UNWRITTEN, number=base.number, by_month=by_month, comment=comment or base.comment)
+        self._write(fresh, rows, kept=[], progress=progress)
 
     def replace_months(self, rows: DataFrame, months: Iterable[date | None]) -> None:
         """Let ``rows`` take the place of the given months, also of one left empty. No other file is touched."""
-        base, months = self.current(), set(months)
-        kept = [folder for folder in base.folders if month_of_folder(folder) not in months]
-        self._publish(base, rows, kept + self._write(rows, by_month=True))
+        base, replaced = self.current(), {month and month.isoformat() for month in months}
+        if not base.by_month:
+            raise ValueError(f"The table in {self.folder.path} is not divided by month")
+        self._write(base, rows, kept=[name for name in base.folders if partition_value(name) not in replaced])
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add all of the rows or none. A stream passes its batch id, so that a replayed batch adds nothing."""
+    def append(self, rows: DataFrame, progress: int | None = None) -> None:
+        """Add all of the rows or none."""
         base = self.current()
-        if batch_id is None:
-            batch_id = base.batch_id
-        elif self.has_batch(batch_id):
-            # Spark commits the state behind a batch only once all of its rows have been read.
-            rows.write.format("noop").mode("append").save()
-            return
-        self._publish(base, rows, base.folders + self._write(rows, base.by_month), batch_id=batch_id)
+        self._write(replace(base, appends=base.appends + 1), rows, kept=base.folders, progress=progress)
 
-    def has_batch(self, batch_id: int) -> bool:
-        latest = self.current().batch_id
-        return latest is not None and batch_id <= latest
+    def compact(self, keep: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite all subfolders after the first ``keep`` as a single one, passing their rows through ``combine``."""
+        base = self.current()
+        self._write(base, combine(self._read_folders(base, base.folders[keep:])), kept=base.folders[:keep])
+
+    def has_reached(self, progress: int) -> bool:
+        reached = self.current().progress
+        return reached is not None and progress <= reached
 
     def unused_folders(self) -> list[str]:
         """The paths of superseded and abandoned writes, for a retention job to remove once no job uses them."""
-        used = {folder.partition("/")[0] for folder in self.current().folders}
-        writes = (name for name in self.folder.names() if name.startswith(_WRITE_PREFIX))
-        return [(self.folder / name).path for name in writes if name not in used]
+        used = set(self.current().folders)
+        partly_used = {name.partition("/")[0] for name in used} - used
+        writes = [name for name in self.folder.names() if name.startswith(WRITE_COLUMN) and name not in partly_used]
+        months = [name for write in partly_used for name in self._month_folders(write)]
+        return sorted((self.folder / name).path for name in writes + months if name not in used)
 
     def _is_published(self, number: int) -> bool:
         return self._notes.contains(f"{number}.json")
 
-    def _write(self, rows: DataFrame, by_month: bool) -> list[str]:
-        name = _WRITE_PREFIX + uuid.uuid4().hex
-        target = self.folder / name
-        rows.write.parquet(target.path, partitionBy=MONTH_COLUMN if by_month else None)
-        if not by_month:
-            return [name]
-        return [f"{name}/{month}" for month in target.names() if month.startswith(f"{MONTH_COLUMN}=")]
+    def _read_folders(self, version: Version, folders: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
+        rows = reader.parquet(*((self.folder / name).path for name in folders))
+        return rows.select(*map(quoted, schema.names))
+
+    def _month_folders(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in (self.folder / write).names() if name.startswith(f"{MONTH_COLUMN}=")]
+
+    def _write(self, base: Version, rows: DataFrame, kept: list[str], progress: int | None = None) -> None:
+        """Write the rows to a new subfolder, and publish it together with the ``kept`` ones as the next version."""
+        write = f"{WRITE_COLUMN}=w{uuid.uuid4().hex}"
+        rows.write.parquet((self.folder / write).path, partitionBy=MONTH_COLUMN if base.by_month else None)
+        version = replace(
+            base,
+            number=base.number + 1,
+            schema=rows.schema.jsonValue(),
+            folders=kept + (self._month_folders(write) if base.by_month else [write]),
+            progress=base.progress if progress is None else progress,
+        )
+        self._publish(version)
 
-    def _publish(self, base: Version, rows: DataFrame, folders: list[str], **changes: Any) -> None:
-        version = replace(base, number=base.number + 1, schema=rows.schema.jsonValue(), folders=folders, **changes)
+    def _publish(self, version: Version) -> None:
         self._notes.write_note(f"{version.number}.json", asdict(version))
 
 
 class RunningTable:
-    """A table that is kept up to date by small additions, without being rewritten for each of them.
+    """A table that grows by small additions, without being rewritten for each of them or drowning in small files.
 
     ``combine`` turns any mix of additions and earlier combined rows into the table's content, for example by
-    keeping the latest row per key or by summing. Reading applies it, and so does a rewrite every ``max_parts``
-    additions. An addition must itself be in combined form.
+    keeping the latest row per key or by summing. An addition must itself be in combined form.
+
+    Every ``parts_per_merge`` additions are merged into one part, that many such parts into a larger one, and so
+    on. A row is therefore rewritten only a few times, however long the table lives.
     """
 
-    def __init__(self, folder: Folder, combine: Callable[[DataFrame], DataFrame], max_parts: int = 32):
+    def __init__(
+        self, folder: Folder, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows, parts_per_merge: int = 16
+    ):
         self.parts = StoredTable(folder)
         self._combine = combine
-        self._max_parts = max_parts
+        self._parts_per_merge = parts_per_merge
+
+    def exists(self) -> bool:
+        return self.parts.exists()
+
+    def has_batch(self, batch_id: int) -> bool:
+        return self.parts.has_reached(batch_id)
 
     def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add all of the rows or none. A stream passes its batch id, so that a replayed batch adds nothing."""
+        if batch_id is not None and self.has_batch(batch_id):
+            discard(rows)
+            return
         self.parts.append(rows, batch_id)
-        if len(self.parts.current().folders) > self._max_parts:
-            self.parts.replace(self.read())
+        version = self.parts.current()
+        parts_due = _digit_sum(version.appends, self._parts_per_merge)
+        if len(version.folders) > parts_due:
+            self.parts.compact(parts_due - 1, self._combine)
 
     def read(self) -> DataFrame:
         version = self.parts.current()
         rows = self.parts.read(version)
         return self._combine(rows) if len(version.folders) > 1 else rows
+
+
+def discard(batch: DataFrame) -> None:
+    """Read a replayed batch without storing it. Spark commits the state behind a batch only once it has been read."""
+    batch.write.format("noop").mode("append").save()
+
+
+def _digit_sum(number: int, base: int) -> int:
+    """How many parts ``number`` additions leave, since merging them works like carrying in a counter."""
+    return number % base + _digit_sum(number // base, base) if number else 0

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from centavo.functions.columns import quoted
 from centavo.sources.folders import Folder
 from centavo.sources.scratch import scratch_folder
-from centavo.sources.tables import MONTH_COLUMN, StoredTable, Version, month_of_folder
+from centavo.sources.tables import MONTH_COLUMN, WRITE_COLUMN, StoredTable, Version, partition_value
 
 LAYERS = ("raw", "bronze", "silver", "gold")
 
@@ -41,6 +41,11 @@ class Warehouse:
     def table(self, name: str) -> StoredTable:
         return StoredTable(self.folder(name))
 
+    def table_names(self) -> list[str]:
+        """The names of all tables that have been written, layer by layer."""
+        names = (f"{layer}.{table}" for layer in LAYERS for table in (self.root / layer).names())
+        return [name for name in names if self.table(name).exists()]
+
     def catalog_name(self, name: str) -> str:
         layer, table = name.split(".")
         return f"{self._schema_name(layer)}.{quoted(table)}"
@@ -53,7 +58,7 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """The rows of a table, through the catalog."""
         self.register(name)
-        return self.spark.table(self.catalog_name(name))
+        return self.spark.table(self.catalog_name(name)).drop(WRITE_COLUMN)
 
     def register(self, name: str) -> None:
         """Point the table's catalog entry at its current files, creating the layer's schema if it is missing."""
@@ -81,22 +86,25 @@ class Warehouse:
         return ".".join(map(quoted, self.schemas[layer].split(".")))
 
     def _create_entry(self, listed_as: str, folder: Folder, version: Version, stamp: str) -> None:
-        if version.by_month:
-            layout = f"PARTITIONED BY ({MONTH_COLUMN}) LOCATION {_text(folder.path)}"
-        elif len(version.folders) == 1:
-            layout = f"LOCATION {_text((folder / version.folders[0]).path)}"
+        """A table in a single subfolder is listed with that location, any other with a partition per subfolder."""
+        schema = StructType.fromJson(version.schema).toNullable()
+        partition = MONTH_COLUMN if version.by_month else WRITE_COLUMN if version.appends else None
+        if partition == WRITE_COLUMN:
+            schema = schema.add(WRITE_COLUMN, "string")
+        if partition:
+            layout = f"PARTITIONED BY ({partition}) LOCATION {_text(folder.path)}"
         else:
-            raise ValueError(f"{folder.path} was appended to; read it with Warehouse.table(name).read()")
+            layout = f"LOCATION {_text((folder / version.folders[0]).path)}"
         self.spark.sql(
-            f"CREATE TABLE {listed_as} ({StructType.fromJson(version.schema).toNullable().toDDL()}) USING parquet "
-            f"{layout} COMMENT {_text(version.comment or '')} TBLPROPERTIES ('centavo.version' = {_text(stamp)})"
+            f"CREATE TABLE {listed_as} ({schema.toDDL()}) USING parquet {layout} "
+            f"COMMENT {_text(version.comment or '')} TBLPROPERTIES ('centavo.version' = {_text(stamp)})"
         )
-        if version.by_month and version.folders:
-            months = " ".join(
-                f"PARTITION ({MONTH_COLUMN} = {_text(month_of_folder(name))}) LOCATION {_text((folder / name).path)}"
+        if partition and version.folders:
+            partitions = " ".join(
+                f"PARTITION ({partition} = {_text(partition_value(name))}) LOCATION {_text((folder / name).path)}"
                 for name in version.folders
             )
-            self.spark.sql(f"ALTER TABLE {listed_as} ADD {months}")
+            self.spark.sql(f"ALTER TABLE {listed_as} ADD {partitions}")
 
 
 def _text(value: object) -> str:

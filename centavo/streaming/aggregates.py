@@ -11,7 +11,8 @@ from centavo.plans.gold import user_metrics
 from centavo.plans.silver import clean_transactions, one_row_per_user
 from centavo.sources.folders import Folder
 from centavo.sources.tables import RunningTable
-from centavo.streaming.job import LiveTable, StreamingJob, first_arrivals
+from centavo.streaming.arrivals import first_arrivals
+from centavo.streaming.job import LiveTable, StreamingJob
 
 OUTAGE_MIN_FAILURES = 3
 

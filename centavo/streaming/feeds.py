@@ -10,8 +10,9 @@ from centavo.plans.silver import clean_transactions
 from centavo.sources.folders import Folder
 from centavo.sources.schemas import TRANSACTION_COLUMNS
 from centavo.sources.scratch import cached
-from centavo.sources.tables import RunningTable, StoredTable
-from centavo.streaming.job import StreamingJob, first_arrivals
+from centavo.sources.tables import RunningTable
+from centavo.streaming.arrivals import first_arrivals
+from centavo.streaming.job import StreamingJob
 
 DAYS_UNTIL_CLOSED = 3
 
@@ -38,7 +39,7 @@ class LateUpdates(StreamingJob):
 
     def __init__(self, folder: Folder, days_until_closed: int = DAYS_UNTIL_CLOSED):
         super().__init__(folder)
-        self.late = StoredTable(folder / "late")
+        self.late = RunningTable(folder / "late")
         self._days = RunningTable(folder / "days", self._by_day)
         self._days_until_closed = days_until_closed
 
@@ -54,7 +55,7 @@ class LateUpdates(StreamingJob):
         with cached(batch):
             new_ids = batch.select(F.col("new_id").alias("update_id"))
             updates = batch.drop("new_id").dropDuplicates(["update_id"]).join(new_ids, "update_id")
-            self.late.append(updates.where(is_late).withColumn("delay_days", delay), batch_id)
+            self.late.add(updates.where(is_late).withColumn("delay_days", delay), batch_id)
             each_update = updates.select(
                 day_of("transaction_date").alias("transaction_day"),
                 F.lit(1).alias("updates"),

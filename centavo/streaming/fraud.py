@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from centavo.operators.skew import lookup
 from centavo.sources.folders import Folder
 from centavo.sources.scratch import cached
-from centavo.sources.tables import StoredTable
+from centavo.sources.tables import RunningTable
 from centavo.streaming.job import StreamingJob
 
 WITHHOLDING_PERIOD = timedelta(hours=168)
@@ -28,9 +28,9 @@ class FraudMatches(StreamingJob):
     def __init__(self, folder: Folder, period: timedelta = WITHHOLDING_PERIOD):
         super().__init__(folder)
         self._period = period
-        self._payments = StoredTable(folder / "payments")
-        self._verdicts = StoredTable(folder / "verdicts")
-        self._matches = StoredTable(folder / "matches")
+        self._payments = RunningTable(folder / "payments")
+        self._verdicts = RunningTable(folder / "verdicts")
+        self._matches = RunningTable(folder / "matches")
 
     def changes(self, raw_transactions: DataFrame, fraud_reviews: DataFrame) -> DataFrame:
         payments = raw_transactions.dropna(subset=["transaction_id", "transaction_date"]).select(*PAYMENT_COLUMNS)
@@ -42,9 +42,9 @@ class FraudMatches(StreamingJob):
             verdicts = batch.where(F.col("review_id").isNotNull()).select(*VERDICT_COLUMNS)
             # The matches go first, so whenever they are computed, the other two tables hold only earlier batches.
             if not self._matches.has_batch(batch_id):
-                self._matches.append(self._new_matches(payments, verdicts), batch_id)
-            self._payments.append(payments, batch_id)
-            self._verdicts.append(verdicts, batch_id)
+                self._matches.add(self._new_matches(payments, verdicts), batch_id)
+            self._payments.add(payments, batch_id)
+            self._verdicts.add(verdicts, batch_id)
 
     def result(self) -> DataFrame:
         return self._matches.read()

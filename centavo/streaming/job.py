@@ -71,21 +71,6 @@ class LiveTable:
         return self._table.read().drop("_batch_id")
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Every distinct row of a stream once, in the batch in which it first arrives.
-
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them where they are read,
-    and a row is new if the earliest and the latest batch that held it are the same one.
-    """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
-
-
 @contextmanager
 def _state_off_heap(spark: SparkSession) -> Iterator[None]:
     """Use RocksDB for a stream started in this block, unless the session has chosen a state store itself."""

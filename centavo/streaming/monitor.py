@@ -4,62 +4,59 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centavo.functions.money import count_total
+from centavo.operators.unions import union_all
 from centavo.plans import silver
-from centavo.quality.checks import Check, RowCheck
+from centavo.quality.checks import Check, RowCheck, Unique
 from centavo.quality.suites import SILVER_CHECKS
 from centavo.sources.folders import Folder
-from centavo.sources.tables import StoredTable
-from centavo.streaming.job import LiveTable, StreamingJob
-
-_ALL_ROWS = -1
+from centavo.sources.tables import StoredTable, discard
+from centavo.streaming.arrivals import singleton_changes
+from centavo.streaming.job import StreamingJob
 
 
 class QualityMonitor(StreamingJob):
     """Every check's count of unexpected rows over the whole stream so far, stored anew after each batch.
 
-    One aggregation holds all the counters: one for the rows seen, one for each row check, and one for each value
-    of a unique column. Of the last kind, only those of repeated values ever leave the state store.
+    A batch only adds to the counts, so its cost doesn't grow with the history. For a uniqueness check every value
+    is counted as it comes, and the stream's state takes back those that have come just once.
     """
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self._checks = SILVER_CHECKS[silver.TRANSACTIONS]
-        self._counters = LiveTable(folder / "counters", ["counter", "value"])
+        self._checks = {f"{check.name}_{check.column}": check for check in SILVER_CHECKS[silver.TRANSACTIONS]}
         self._results = StoredTable(folder / "results")
 
     def changes(self, raw_transactions: DataFrame) -> DataFrame:
-        marks = [_mark(_ALL_ROWS), *(_mark_for(number, check) for number, check in enumerate(self._checks))]
-        return (
-            silver.clean_transactions(raw_transactions)
-            .select(F.inline(F.array(*marks)))
-            .where(F.col("counter").isNotNull())
-            .groupBy("counter", "value")
-            .agg(F.count("*").alias("rows"))
-            .where(F.col("value").isNull() | (F.col("rows") > 1))
-        )
+        rows = silver.clean_transactions(raw_transactions)
+        counted = [_is_counted(check).cast("int").alias(counter) for counter, check in self._checks.items()]
+        taken_back = [
+            singleton_changes(rows.select(check.column).dropna()).select((-F.col("change")).alias(counter))
+            for counter, check in self._checks.items()
+            if isinstance(check, Unique)
+        ]
+        return union_all([rows.select(F.lit(1).alias("rows"), *counted), *taken_back])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        def counted(counter: int) -> Column:
-            return count_total(F.when(F.col("counter") == counter, F.col("rows")))
-
-        self._counters.upsert(batch, batch_id)
-        results = (
-            F.struct(*check.labels(), counted(_ALL_ROWS).alias("rows_seen"), counted(number).alias("unexpected_count"))
-            for number, check in enumerate(self._checks)
+        if self._results.has_reached(batch_id):
+            discard(batch)
+            return
+        rows_seen = count_total("rows").alias("rows_seen")
+        additions = [
+            F.struct(*check.labels(), rows_seen, count_total(counter).alias("unexpected_count"))
+            for counter, check in self._checks.items()
+        ]
+        added = batch.agg(F.array(*additions).alias("additions")).select(F.inline("additions"))
+        counts = union_all([added, self._results.read()]) if self._results.exists() else added
+        results = counts.groupBy("check_name", "column_name").agg(
+            F.sum("rows_seen").alias("rows_seen"),
+            F.sum("unexpected_count").alias("unexpected_count"),
+            (F.sum("unexpected_count") == 0).alias("success"),
         )
-        totals = self._counters.read().agg(F.array(*results).alias("results")).select(F.inline("results"))
-        self._results.replace(totals.withColumn("success", F.col("unexpected_count") == 0))
+        self._results.replace(results, progress=batch_id)
 
     def result(self) -> DataFrame:
         return self._results.read()
 
 
-def _mark_for(counter: int, check: Check) -> Column:
-    """Which counter a row adds to for this check, or null for none."""
-    if isinstance(check, RowCheck):
-        return F.when(check.is_broken(), _mark(counter))
-    return F.when(F.col(check.column).isNotNull(), _mark(counter, F.col(check.column)))
-
-
-def _mark(counter: int, value: Column | None = None) -> Column:
-    return F.struct(F.lit(counter).alias("counter"), F.lit(value).cast("bigint").alias("value"))
+def _is_counted(check: Check) -> Column:
+    return check.is_broken() if isinstance(check, RowCheck) else F.col(check.column).isNotNull()

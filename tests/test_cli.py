@@ -1,8 +1,11 @@
 """The commands, from raw files to exit codes."""
 
+from pyspark.sql import functions as F
+
 from centavo.cli import main
 from centavo.definitions import ready_made_queries
-from centavo.plans import extract, merges, silver
+from centavo.plans import extract, gold, silver
+from centavo.quality.gate import HISTORY
 from centavo.sources.warehouse import LAYERS, Warehouse
 from tests.messy_data import deliver, write_tables
 from tests.support import CLEAN_PAYMENT, CLEAN_USER, frame, rows_of
@@ -22,10 +25,13 @@ def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path):
     lake = ["--warehouse", str(tmp_path / "lake"), *(f"--schema={layer}=cli_{layer}" for layer in LAYERS)]
 
     assert main(["refresh", *data, *lake, "--as-of", "2025-08-24"]) == 0
-    assert main(["merge-transactions", *data, *lake]) == 0
-    assert warehouse.read(merges.USER_METRICS).first().total_transactions == 2
-    assert main(["merge-users", *data, *lake]) == 0
-    assert main(["gate", *lake]) == 1
+    assert main(["merge", *data, *lake, "--after-user-update", "1"]) == 0
+    assert rows_of(warehouse.read(gold.DIM_USERS).select("income_range", "total_transactions")) == [("MÉDIA", 2)]
+    assert main(["merge", *data, *lake, "--after-transaction-update", "1"]) == 1
+    assert rows_of(warehouse.read(gold.DIM_USERS).select("income_range", "total_transactions")) == [("UNKNOWN", 2)]
+    assert main(["gate", *lake, "--with-bronze"]) == 1
+    runs = warehouse.read(HISTORY).groupBy("checked_at").agg(F.count("*"), F.count_if(~F.col("success")))
+    assert [row[1:] for row in rows_of(runs)] == [(50, 0), (50, 0), (50, 1), (60, 1)]
     assert main(["export", *lake]) == 0
     assert rows_of(warehouse.read(extract.DASHBOARD_EXTRACT).select("income_range")) == [("UNKNOWN",)] * 2
     assert main(["stream", "active_users_by_income", *data, *lake]) == 0
@@ -43,11 +49,22 @@ def test_raw_tables_can_come_from_the_catalog(spark, tmp_path):
     assert spark.sql("SELECT state, total_transactions FROM gold.dim_users").first() == ("BA", 1)
 
 
-def test_files_are_loaded_once(spark, tmp_path):
-    (tmp_path / "users.json").write_text('{"id_usuario": 1}\n{"id_usuario": "one"}\n')
+def test_files_are_loaded_once_and_join_the_next_refresh(spark, tmp_path):
+    lake = ["--warehouse", str(tmp_path / "lake")]
+    (tmp_path / "users.json").write_text('{"id_usuario": 2}\n{"id_usuario": "three"}\n')
     for _ in range(2):
-        assert main(["load-files", "users", str(tmp_path / "*.json"), "--warehouse", str(tmp_path / "lake")]) == 0
-    assert Warehouse(spark, str(tmp_path / "lake")).table("raw.uploaded_users").read().count() == 1
+        assert main(["load-files", "users", str(tmp_path / "*.json"), *lake]) == 0
+    main(["refresh", "--data", write_tables(tmp_path / "data", {"raw_users": [CLEAN_USER]}, files=1), *lake])
+    stored = Warehouse(spark, str(tmp_path / "lake")).read(silver.USERS)
+    assert rows_of(stored.select("user_id")) == [(1,), (2,)] and len(stored.columns) == 14
+
+
+def test_superseded_folders_are_listed(spark, warehouse, capsys):
+    (old_file,) = warehouse.replace("gold.things", spark.range(1, numPartitions=1)).inputFiles()
+    warehouse.replace("gold.things", spark.range(2))
+    assert main(["unused-folders", "--warehouse", warehouse.root.path]) == 0
+    (listed,) = capsys.readouterr().out.splitlines()
+    assert listed.rpartition("/")[2] == old_file.split("/")[-2]
 
 
 def test_queries_are_listed_and_run(spark, tmp_path, sample_dir, capsys):

@@ -1,15 +1,20 @@
 """Merges end the same however the change feed is cut, ordered, repeated or interrupted."""
 
+import shutil
 from datetime import date
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from centavo.definitions import sql_definition
-from centavo.plans import merges, queries, silver
+from centavo.plans import gold, merges, queries, silver
 from centavo.plans.inputs import load_silver_users, transactions_in
-from centavo.plans.lineage import without_lineage
+from centavo.plans.lineage import LINEAGE_COLUMNS, without_lineage
+from centavo.plans.metrics import refresh_user_metrics
 from centavo.settings import AS_OF
-from centavo.sources.tables import MONTH_COLUMN, StoredTable
+from centavo.sources.folders import Folder
+from centavo.sources.tables import MONTH_COLUMN
 from tests.support import CLEAN_PAYMENT, assert_same_rows, frame, rows_of, run_sql
 
 
@@ -24,6 +29,25 @@ def change(number, **values):
     return CLEAN_PAYMENT | {"update_id": number, "updated_at": f"2025-01-{number:02d}", "is_deleted": False} | values
 
 
+def merge(warehouse, *changes):
+    return merges.merge_transactions(warehouse, frame(warehouse.spark, "transaction_updates", list(changes)))
+
+
+def store_fact(warehouse, payers):
+    """A fact with its metrics, in which the n-th of the payers made transaction n in month n."""
+    rows = [
+        CLEAN_PAYMENT | {"transaction_id": number, "user_id": payer, "transaction_date": f"2024-0{number}-10"}
+        for number, payer in enumerate(payers, 1)
+    ]
+    merges.load_monthly_fact(warehouse, silver.clean_transactions(frame(warehouse.spark, "raw_transactions", rows)))
+    return refresh_user_metrics(warehouse)
+
+
+def assert_refreshed_metrics_match_the_fact(warehouse):
+    expected = gold.user_metrics(warehouse.read(gold.FACT_TRANSACTIONS))
+    assert_same_rows(without_lineage(refresh_user_metrics(warehouse)), expected)
+
+
 def test_user_changes_in_any_batches(spark, warehouse, messy, messy_dir):
     load_silver_users(warehouse, messy_dir)
     expected = run_sql(sql_definition(queries.silver_users_merge), messy_dir)
@@ -35,45 +59,63 @@ def test_user_changes_in_any_batches(spark, warehouse, messy, messy_dir):
 
 def test_transaction_changes_in_any_batches(spark, warehouse, messy, messy_dir):
     merges.load_monthly_fact(warehouse, transactions_in(spark, messy_dir))
-    merges.load_user_metrics(warehouse)
+    refresh_user_metrics(warehouse)
     fact = run_sql(sql_definition(queries.fact_transactions_merge), messy_dir)
     metrics = run_sql(sql_definition(queries.user_metrics_incremental), messy_dir)
     for number, batch in enumerate(newest_first_and_again(messy["transaction_updates"])):
-        merges.merge_transactions(warehouse, frame(spark, "transaction_updates", batch))
+        merge(warehouse, *batch)
         if number:
-            assert_same_rows(without_lineage(warehouse.read(merges.MONTHLY_FACT)).drop(MONTH_COLUMN), fact)
-            assert_same_rows(without_lineage(warehouse.read(merges.USER_METRICS)), metrics)
-
+            assert_same_rows(without_lineage(warehouse.read(gold.FACT_TRANSACTIONS)).drop(MONTH_COLUMN), fact)
+            assert_same_rows(without_lineage(refresh_user_metrics(warehouse)), metrics)
 
-@pytest.fixture
-def three_months(spark, warehouse):
-    """A stored fact in which user n made transaction n in month n."""
-    rows = [CLEAN_PAYMENT | {"transaction_id": n, "user_id": n, "transaction_date": f"2024-0{n}-10"} for n in (1, 2, 3)]
-    merges.load_monthly_fact(warehouse, silver.clean_transactions(frame(spark, "raw_transactions", rows)))
-    merges.load_user_metrics(warehouse)
-    return warehouse
 
-
-def test_a_moved_payment_rewrites_both_of_its_months_and_no_other(spark, three_months):
-    moved = frame(spark, "transaction_updates", [change(1, transaction_date="2024-02-20")])
-    restatement = merges.merge_transactions(three_months, moved)
+def test_a_moved_payment_rewrites_both_of_its_months_and_no_other(warehouse):
+    store_fact(warehouse, [1, 2, 3])
+    restatement = merge(warehouse, change(1, transaction_date="2024-02-20"))
     assert restatement.months == {date(2024, 1, 1), date(2024, 2, 1)}
     kept_files = set(restatement.before.inputFiles()) & set(restatement.after.inputFiles())
     assert kept_files and all("2024-03-01" in name for name in kept_files)
     assert [row[1:3] for row in rows_of(restatement.report())] == [(1, 0), (1, 2), (1, 1)]
 
 
-def test_a_stopped_merge_leaves_the_fact_readable_and_can_be_retried_later(spark, three_months, monkeypatch):
-    def stop(*_):
-        raise KeyboardInterrupt
+def test_a_stopped_merge_leaves_the_fact_readable_and_can_be_retried_later(warehouse, monkeypatch):
+    write_note = Folder.write_note
+
+    def stop_before_publishing_the_fact(folder, *note):
+        if "fact_transactions" in folder.path:
+            raise KeyboardInterrupt
+        write_note(folder, *note)
 
-    to_user_8, to_user_9 = (frame(spark, "transaction_updates", [change(n, user_id=7 + n)]) for n in (1, 2))
+    store_fact(warehouse, [1, 2, 3])
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(StoredTable, "replace_months", stop)
-        merges.merge_transactions(three_months, to_user_8)
-    assert rows_of(three_months.read(merges.MONTHLY_FACT).select("user_id")) == [(1,), (2,), (3,)]
-
-    merges.merge_transactions(three_months, to_user_9)
-    merges.merge_transactions(three_months, to_user_8)
-    for table in (merges.MONTHLY_FACT, merges.USER_METRICS):
-        assert rows_of(three_months.read(table).select("user_id")) == [(2,), (3,), (9,)]
+        patch.setattr(Folder, "write_note", stop_before_publishing_the_fact)
+        merge(warehouse, change(1, user_id=8))
+    assert rows_of(warehouse.read(gold.FACT_TRANSACTIONS).select("user_id")) == [(1,), (2,), (3,)]
+
+    merge(warehouse, change(2, user_id=9))
+    merge(warehouse, change(1, user_id=8))
+    assert rows_of(warehouse.read(gold.FACT_TRANSACTIONS).select("user_id")) == [(2,), (3,), (9,)]
+    assert_refreshed_metrics_match_the_fact(warehouse)
+
+
+def test_a_lost_first_or_last_date_is_replaced_from_the_untouched_months(warehouse):
+    stamp = F.col(LINEAGE_COLUMNS["gold"])
+    stored = store_fact(warehouse, [1, 1, 1, 1, 2, 3, 2, 4])
+    merge(
+        warehouse,
+        change(1, transaction_id=1, is_deleted=True),
+        change(2, transaction_id=4, transaction_date=None),
+        change(3, transaction_id=7, user_id=2, transaction_date="2024-07-10", product_amount="5.00"),
+        change(4, transaction_id=8, is_deleted=True),
+    )
+    assert_refreshed_metrics_match_the_fact(warehouse)
+    left_alone = refresh_user_metrics(warehouse).where(stamp == stored.select(F.max(stamp)).scalar())
+    assert rows_of(left_alone.select("user_id")) == [(3,)]
+
+
+def test_metrics_are_rebuilt_once_the_files_they_reflect_are_gone(warehouse):
+    store_fact(warehouse, [1, 1, 2])
+    merge(warehouse, change(1, user_id=2))
+    (superseded_month,) = warehouse.table(gold.FACT_TRANSACTIONS).unused_folders()
+    shutil.rmtree(urlparse(superseded_month).path)
+    assert_refreshed_metrics_match_the_fact(warehouse)

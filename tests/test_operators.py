@@ -44,7 +44,7 @@ def test_a_salted_lookup_equals_the_join(spark, skewed, no_broadcast, how):
 
 def test_a_lookup_spreads_hot_keys(spark, skewed, no_broadcast):
     table = spark.range(500).groupBy(F.col("id").alias("key")).agg(F.count("*").alias("value"))
-    assert len(HotKeys.find(skewed, ["key"]).splits) == 2
+    assert len(HotKeys(skewed, ["key"]).splits) == 2
     with session_settings(spark, FIXED_PARTITIONS):
         assert largest_share(skewed.join(table, "key")) > 0.8
         assert largest_share(lookup(skewed, table, ["key"], "inner")) < 0.35
@@ -62,8 +62,9 @@ def events(spark):
 
 
 @pytest.mark.parametrize("backwards", [True, False])
-def test_a_sliced_timeline_equals_one_window(events, backwards):
-    timeline = Timeline(["key"], "time", ["id"], HotKeys.find(events.where("key < 2"), ["key"], 1.0), slice_seconds=900)
+def test_a_divided_timeline_equals_one_window(spark, events, backwards):
+    events = events.replace(1, None, "key")
+    timeline = Timeline(["key"], ["time", "id"], HotKeys(events.where("key = 0 OR key IS NULL"), ["key"], 1.0))
     look = timeline.look_back if backwards else timeline.look_ahead
     frame = (Window.unboundedPreceding, -1) if backwards else (1, Window.unboundedFollowing)
     window = Window.partitionBy("key").orderBy("time", "id").rowsBetween(*frame)
@@ -74,7 +75,17 @@ def test_a_sliced_timeline_equals_one_window(events, backwards):
         }
     )
     assert len(timeline.hot.splits) == 2
-    assert_same_rows(look(events, total=Sum(F.col("value")), nearest=Nearest(F.col("value"))), expected)
+    with session_settings(spark, FIXED_PARTITIONS):
+        assert_same_rows(look(events, total=Sum(F.col("value")), nearest=Nearest(F.col("value"))), expected)
+
+
+def test_a_timeline_spreads_a_key_whose_rows_are_all_identical(spark, skewed):
+    copies = skewed.select("key", F.lit(0).alias("time"))
+    place = F.row_number().over(Window.partitionBy("key").orderBy("time")).cast("bigint")
+    with session_settings(spark, FIXED_PARTITIONS):
+        counted = Timeline(["key"], ["time"]).look_back(copies, earlier=Sum(F.lit(1)))
+        assert_same_rows(counted, copies.withColumn("earlier", place - 1))
+        assert largest_share(counted.where("earlier >= 0")) < 0.35
 
 
 def test_a_recent_sum_equals_a_range_window(events):

@@ -95,6 +95,15 @@ def test_the_layers_run_side_by_side(spark, tmp_path):
             query.stop()
 
 
+def test_the_monitor_counts_a_repeated_id_whenever_its_copies_come(spark, tmp_path):
+    job = QualityMonitor(Folder(spark, str(tmp_path / "job")))
+    for ids, repeated_rows in (([1, 2, 2, 3], 2), ([1, 1, 2, 4], 6), ([1, 3], 9)):
+        deliver(tmp_path, "raw_transactions", [CLEAN_PAYMENT | {"transaction_id": number} for number in ids])
+        results = job.catch_up(stream_raw(spark, str(tmp_path), "raw_transactions"))
+        failed = results.where(~F.col("success")).select("check_name", "unexpected_count")
+        assert rows_of(failed) == [("unique", repeated_rows)]
+
+
 def test_a_late_row_joins_two_sessions(spark, tmp_path):
     job = UserSessions(Folder(spark, str(tmp_path / "job")))
     for times, sizes in ((["10:00", "11:00", "11:30:00.000001"], [1, 1, 1]), (["10:30"], [3, 1])):

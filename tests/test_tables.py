@@ -42,9 +42,10 @@ def test_a_failed_write_leaves_the_earlier_rows(spark, table):
     assert rows_of(table.read()) == [(0,), (1,)]
 
 
-def test_a_replayed_batch_adds_nothing(spark, table):
+def test_a_replayed_batch_adds_nothing(spark, tmp_path):
+    table = RunningTable(Folder(spark, str(tmp_path)))
     for batch_id in (0, 0, 1, 0, 1):
-        table.append(spark.range(batch_id, batch_id + 1), batch_id)
+        table.add(spark.range(batch_id, batch_id + 1), batch_id)
     assert rows_of(table.read()) == [(0,), (1,)]
 
 
@@ -60,13 +61,23 @@ def test_a_running_table_stays_right_and_compact(spark, tmp_path):
     def summed(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    counts = RunningTable(Folder(spark, str(tmp_path)), summed, max_parts=2)
+    counts = RunningTable(Folder(spark, str(tmp_path)), summed, parts_per_merge=2)
     for batch_id in (0, 1, 2, 2, 3):
         counts.add(spark.range(2).withColumn("n", F.lit(1).cast("bigint")), batch_id)
         assert rows_of(counts.read()) == [(0, batch_id + 1), (1, batch_id + 1)]
         assert len(counts.parts.current().folders) <= 2
 
 
+def test_merging_small_parts_leaves_the_large_ones_alone(spark, tmp_path):
+    table, parts = RunningTable(Folder(spark, str(tmp_path)), parts_per_merge=3), []
+    for number in range(9):
+        table.add(spark.range(number, number + 1, numPartitions=1))
+        parts.append(table.parts.current().folders)
+    assert list(map(len, parts)) == [1, 2, 1, 2, 3, 2, 3, 4, 1]
+    assert len({folders[0] for folders in parts[2:8]}) == 1
+    assert rows_of(table.read()) == [(number,) for number in range(9)]
+
+
 def test_a_note_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.write_note("a.json", {"writer": "ação"})

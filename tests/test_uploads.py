@@ -129,7 +129,8 @@ def test_lines_are_loaded_once_and_read_strictly(spark, warehouse, sample_dir, u
     expected = sorted((line["line_id"], line["file_name"], *read_line(line["line_text"])) for line in data)
     assert rows_of(upload.outcomes()) == expected
     texts = {line["line_id"]: line["line_text"] for line in data}
-    assert rows_of(upload.quarantine.read()) == [(*row[:2], texts[row[0]], row[-1]) for row in expected if row[-1]]
+    rejected = [(*row[:2], texts[row[0]], row[-1]) for row in expected if row[-1]]
+    assert rows_of(warehouse.read(upload.quarantine)) == rejected
 
 
 def test_lines_keep_their_numbers_however_a_file_is_split(spark, tmp_path):
