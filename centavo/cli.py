@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from centavo.definitions import ready_made_queries
 from centavo.plans import extract, gold, silver
 from centavo.plans.ingest import Upload
-from centavo.plans.merges import incremental_refresh
-from centavo.plans.refresh import full_refresh
+from centavo.plans.refresh import full_refresh, incremental_refresh
 from centavo.quality.gate import DataQualityError, QualityRun, run_gate
 from centavo.quality.suites import ALL_CHECKS, GATE_CHECKS
 from centavo.session import build_session

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from centavo.functions.columns import quoted
 from centavo.sources.folders import Folder
+from centavo.sources.running import RunningTable
 from centavo.sources.scratch import materialize
-from centavo.sources.tables import RunningTable
 
 # Of two changes to one record, the one made later wins, and then the one that arrived later.
 CHANGE_ORDER = ("updated_at", "update_id")

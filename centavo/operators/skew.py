@@ -21,6 +21,8 @@ SAMPLE_FRACTION = 0.01
 _SALT = "_salt"
 # A key that turns up less often than this in the sample may be there by chance.
 _MIN_SAMPLED_ROWS = 10
+# Hashing sends several splits of a hot key to the same task, so each is kept to this fraction of a partition.
+_SPLIT_SIZE = 1 / 16
 # Types whose values come out the same whenever a task is run again, which a floating-point sum need not.
 _REPEATABLE_TYPES = (IntegralType, StringType, TimestampNTZType)
 
@@ -37,14 +39,17 @@ class HotKeys:
 
     @cached_property
     def splits(self) -> dict[int, int]:
-        """The hash of each hot value, hottest first, with the number of tasks to spread it over.
+        """The hash of each hot value, hottest first, with the number of parts to split it into.
 
         There can't be more of them than twice the number of partitions, which bounds what is collected.
         """
         counts = self._sample.groupBy(self._key_hash().alias("key")).count()
-        half_partition = counts.select(F.sum("count") / (2 * shuffle_partitions(counts.sparkSession))).scalar()
-        splits = F.ceil(F.col("count") / F.greatest(half_partition, F.lit(_MIN_SAMPLED_ROWS)))
-        hot = counts.select("key", splits.alias("splits")).where(F.col("splits") > 1).collect()
+        partition_rows = counts.select(F.sum("count") / shuffle_partitions(counts.sparkSession)).scalar()
+        hot = (
+            counts.where(F.col("count") > F.greatest(partition_rows / 2, F.lit(_MIN_SAMPLED_ROWS)))
+            .select("key", F.ceil(F.col("count") / (partition_rows * _SPLIT_SIZE)).alias("splits"))
+            .collect()
+        )
         return dict(sorted(hot, key=lambda row: -row.splits))
 
     def __bool__(self) -> bool:

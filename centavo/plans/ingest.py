@@ -5,10 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from centavo.operators.skew import lookup
 from centavo.operators.unions import union_all
 from centavo.sources.schemas import LINE_COLUMNS
-from centavo.sources.scratch import cached
-from centavo.sources.tables import RunningTable
+from centavo.sources.scratch import cached, materialize
 from centavo.sources.uploads import parse_transaction_lines, parse_user_lines, read_lines
 from centavo.sources.warehouse import Warehouse
 
@@ -44,9 +44,11 @@ class Upload:
         Loading the same files again therefore adds nothing, and completes a load that stopped between the tables.
         """
         is_rejected = F.col("reject_reason").isNotNull()
-        with cached(self._parse(lines)) as parsed:
-            self._add_new_lines(self.accepted, parsed.where(~is_rejected).drop("line_text", "reject_reason"))
-            self._add_new_lines(self.quarantine, parsed.where(is_rejected).select(*LINE_COLUMNS, "reject_reason"))
+        with cached(self._parse(self._not_yet_loaded(lines))) as parsed:
+            records = parsed.where(~is_rejected).drop("line_text", "reject_reason")
+            rejects = parsed.where(is_rejected).select(*LINE_COLUMNS, "reject_reason")
+            self._warehouse.append(self.accepted, records, "Uploaded records, with the file and line they came from.")
+            self._warehouse.append(self.quarantine, rejects, "Uploaded lines that don't fit the schema, and why.")
 
     def outcomes(self) -> DataFrame:
         """Every line loaded so far, with either its record or its ``reject_reason``."""
@@ -58,7 +60,11 @@ class Upload:
             return delivery
         return union_all([delivery, self._warehouse.read(self.accepted).drop(*LINE_KEY, "extra_keys")])
 
-    def _add_new_lines(self, name: str, lines: DataFrame) -> None:
-        table = RunningTable(self._warehouse.folder(name))
-        table.add(lines.join(table.read(), LINE_KEY, "left_anti").select(*lines.columns) if table.exists() else lines)
-        self._warehouse.register(name)
+    def _not_yet_loaded(self, lines: DataFrame) -> DataFrame:
+        tables = map(self._warehouse.table, (self.accepted, self.quarantine))
+        loaded = [table.read().select(*LINE_KEY) for table in tables if table.exists()]
+        if not loaded:
+            return lines
+        # Of all that was ever loaded, only the lines of these very files need to be shuffled.
+        files = materialize(lines.select("file_name").distinct())
+        return lines.join(lookup(union_all(loaded), files, ["file_name"], "left_semi"), LINE_KEY, "left_anti")

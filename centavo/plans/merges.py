@@ -18,7 +18,6 @@ from centavo.operators.changes import ChangeLog
 from centavo.operators.skew import HotKeys, lookup
 from centavo.plans import gold, silver
 from centavo.plans.lineage import with_lineage
-from centavo.plans.metrics import refresh_user_metrics
 from centavo.sources.schemas import CHANGE_COLUMNS
 from centavo.sources.tables import MONTH_COLUMN
 from centavo.sources.warehouse import Warehouse
@@ -31,11 +30,17 @@ TRANSACTION_CHANGES = "bronze.transaction_changes"
 
 @dataclass(frozen=True)
 class Restatement:
-    """The stored fact before and after a merge, and the months that were rewritten. None is the undated month."""
+    """What a merge did to the stored fact."""
 
     before: DataFrame
     after: DataFrame
+    # A corrected transaction is among both of these, with its old and with its new values.
+    removed: DataFrame
+    added: DataFrame
+    # The rewritten months, with None for the undated rows.
     months: frozenset[date | None]
+    # The number of the version that the merge published.
+    version: int
 
     def report(self) -> DataFrame:
         """How the rows and the volume of each month moved."""
@@ -54,15 +59,6 @@ class Restatement:
         )
 
 
-def incremental_refresh(
-    warehouse: Warehouse, user_updates: DataFrame, transaction_updates: DataFrame, as_of: date
-) -> DataFrame:
-    """Bring both gold tables up to date from the two change feeds, and return the stored user dimension."""
-    merge_users(warehouse, user_updates, as_of)
-    merge_transactions(warehouse, transaction_updates)
-    return gold.load_dim_users(warehouse, refresh_user_metrics(warehouse))
-
-
 def merge_users(warehouse: Warehouse, user_updates: DataFrame, as_of: date) -> DataFrame:
     """Insert, replace and delete profiles in ``silver.users``, and return the stored rows.
 
@@ -82,7 +78,9 @@ def load_monthly_fact(warehouse: Warehouse, transactions: DataFrame, updates: Da
     """
     fact = _monthly_fact_rows(transactions)
     if updates is not None:
-        fact = _with_changes(fact, _transaction_log(warehouse).record_and_resolve(updates))
+        winners = _transaction_log(warehouse).record_and_resolve(updates)
+        kept = lookup(fact, winners.select("transaction_id"), ["transaction_id"], "left_anti")
+        fact = kept.unionByName(_new_fact_rows(winners))
     return warehouse.replace(gold.FACT_TRANSACTIONS, fact, gold.FACT_COMMENT, by_month=True)
 
 
@@ -96,35 +94,37 @@ def merge_transactions(warehouse: Warehouse, transaction_updates: DataFrame) ->
     if not table.current().by_month:
         table.replace(_with_month(table.read()), by_month=True)
     before = table.read()
-    hot_ids = HotKeys(before, ["transaction_id"])
     winners = _transaction_log(warehouse).record_and_resolve(transaction_updates)
+    added = _new_fact_rows(winners)
+    hot_ids = HotKeys(before, ["transaction_id"])
+
+    def join_changed_ids(rows: DataFrame, how: str) -> DataFrame:
+        return lookup(rows, winners.select("transaction_id"), ["transaction_id"], how, hot_ids)
 
-    months = _touched_months(before, winners, hot_ids)
-    table.replace_months(_with_changes(before.where(_in_months(months)), winners, hot_ids), months)
+    losing_rows = join_changed_ids(before.select("transaction_id", MONTH_COLUMN), "left_semi")
+    touched = losing_rows.select(MONTH_COLUMN).union(added.select(MONTH_COLUMN)).distinct()
+    months = frozenset(month for (month,) in touched.collect())
+
+    rewritten = before.where(_in_months(months))
+    table.replace_months(join_changed_ids(rewritten, "left_anti").unionByName(added), months)
     warehouse.register(gold.FACT_TRANSACTIONS)
     log.info("Rewrote %d months of the fact: %s", len(months), ", ".join(sorted(map(str, months))))
-    return Restatement(before, table.read(), months)
+
+    version = table.current()
+    removed = join_changed_ids(rewritten, "left_semi")
+    return Restatement(before, table.read(version), removed, added, months, version.number)
 
 
 def _transaction_log(warehouse: Warehouse) -> ChangeLog:
     return ChangeLog(warehouse.folder(TRANSACTION_CHANGES), "transaction_id")
 
 
-def _touched_months(fact: DataFrame, winners: DataFrame, hot_ids: HotKeys) -> frozenset[date | None]:
-    """The months from which the changes remove a row, or to which they add one."""
-    places = fact.select("transaction_id", MONTH_COLUMN)
-    removed = lookup(places, winners.select("transaction_id"), ["transaction_id"], "left_semi", hot_ids)
-    months = removed.select(MONTH_COLUMN).union(_with_month(_records(winners)).select(MONTH_COLUMN))
-    return frozenset(month for (month,) in months.distinct().collect())
-
-
-def _with_changes(fact: DataFrame, winners: DataFrame, hot_ids: HotKeys | None = None) -> DataFrame:
-    """Fact rows, with those of every changed id replaced by its new record, if any."""
-    kept = lookup(fact, winners.select("transaction_id"), ["transaction_id"], "left_anti", hot_ids)
-    return kept.unionByName(_monthly_fact_rows(silver.clean_transactions(_records(winners))))
+def _new_fact_rows(changes: DataFrame) -> DataFrame:
+    return _monthly_fact_rows(silver.clean_transactions(_records(changes)))
 
 
 def _records(changes: DataFrame) -> DataFrame:
+    """The records that the changes insert or correct, in the columns of the raw table."""
     return changes.where(~F.col("is_deleted")).drop(*CHANGE_COLUMNS)
 
 

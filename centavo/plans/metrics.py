@@ -1,79 +1,105 @@
 """Every payer's stored lifetime metrics, kept in step with the fact without adding up its whole history again.
 
-The table remembers which version of the fact it reflects. A refresh takes the months rewritten since then out of
-the sums and puts their new rows in. It can therefore follow any number of merges, and be repeated or stopped freely.
+After a merge, the rows that it removed are taken out of their owners' sums and the rows that it added are put in.
+The table remembers which version of the fact it reflects, so no merge is ever counted twice or silently missed.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centavo.functions.money import MONEY_TOTAL, or_zero, ratio
 from centavo.plans import gold
 from centavo.plans.lineage import with_lineage
+from centavo.plans.merges import Restatement
 from centavo.sources.scratch import materialize
-from centavo.sources.tables import Rewrite
 from centavo.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 USER_METRICS = "gold.user_metrics"
 
 _FIRST = "first_transaction_date"
 _LAST = "last_transaction_date"
 
 
-def refresh_user_metrics(warehouse: Warehouse) -> DataFrame:
-    """Bring ``gold.user_metrics`` up to date with the stored fact, and return the stored rows.
+def load_user_metrics(warehouse: Warehouse) -> DataFrame:
+    """Replace ``gold.user_metrics`` from the whole stored fact, and return the stored rows."""
+    fact = warehouse.table(gold.FACT_TRANSACTIONS)
+    version = fact.current()
+    return _store(warehouse, with_lineage(_payer_metrics(fact.read(version)), "gold"), version.number)
 
-    They are computed from the whole fact only the first time, or if the files they last reflected are gone.
-    """
-    fact, metrics = warehouse.table(gold.FACT_TRANSACTIONS), warehouse.table(USER_METRICS)
-    latest, reflected = fact.current(), metrics.current().progress
-    if reflected != latest.number:
-        rewrite = fact.rewrite_between(fact.version(reflected), latest) if reflected else None
-        rows = _adjusted(metrics.read(), rewrite) if rewrite else with_lineage(_of_payers(fact.read(latest)), "gold")
-        metrics.replace(rows, "Lifetime metrics of every payer in the fact.", progress=latest.number)
-    return warehouse.read(USER_METRICS)
 
+def refresh_user_metrics(warehouse: Warehouse, merge: Restatement) -> DataFrame:
+    """Update the stored metrics of the users whom a merge touched, old and new owners alike, and return all rows.
 
-def _adjusted(stored: DataFrame, rewrite: Rewrite) -> DataFrame:
-    """The stored metrics after a rewrite. The rows of the users whom it didn't affect stay as they are."""
-    was, old, new = F.col("was"), F.col("old"), F.col("new")
-    affected = materialize(
-        _packed(_of_payers(rewrite.removed), "old")
-        .join(_packed(_of_payers(rewrite.added), "new"), "user_id", "full")
-        .where(~old.eqNullSafe(new))
+    If the metrics don't reflect the fact as the merge found it, say after a stop between an earlier merge and its
+    refresh, they are rebuilt instead.
+    """
+    metrics = warehouse.table(USER_METRICS)
+    if metrics.has_reached(merge.version):
+        return warehouse.read(USER_METRICS)
+    if not metrics.has_reached(merge.version - 1):
+        log.info("%s is missing or behind the fact, and is rebuilt", USER_METRICS)
+        return load_user_metrics(warehouse)
+
+    stored = metrics.read()
+    touched = materialize(_touched_users(stored, merge))
+    untouched = stored.join(touched, "user_id", "left_anti")
+    adjusted = with_lineage(_adjusted(touched, merge.after), "gold")
+    return _store(warehouse, untouched.unionByName(adjusted), merge.version)
+
+
+def _touched_users(stored: DataFrame, merge: Restatement) -> DataFrame:
+    """Each user whose metrics change, with those ``stored`` and those of their ``removed`` and ``added`` rows."""
+
+    def packed(metrics: DataFrame, name: str) -> DataFrame:
+        return metrics.select("user_id", F.struct(*gold.METRIC_COLUMNS).alias(name))
+
+    return (
+        packed(_payer_metrics(merge.removed), "removed")
+        .join(packed(_payer_metrics(merge.added), "added"), "user_id", "full")
+        .where(~F.col("removed").eqNullSafe(F.col("added")))
+        .join(packed(stored, "stored"), "user_id", "left")
     )
 
-    # A date can't be subtracted. Only for a user who may have lost their first or last one are the other months read.
-    still_covered = (new[_FIRST] <= old[_FIRST]) & (new[_LAST] >= old[_LAST])
-    lost_a_date = old[_FIRST].isNotNull() & ~still_covered.eqNullSafe(True)
-    kept_dates = _of_payers(rewrite.kept).select("user_id", _FIRST, _LAST)
-    needed_dates = kept_dates.join(affected.where(lost_a_date), "user_id", "left_semi")
 
-    def summed(name: str) -> Column:
-        return or_zero(was[name]) - or_zero(old[name]) + or_zero(new[name])
+def _adjusted(touched: DataFrame, fact: DataFrame) -> DataFrame:
+    """The new metrics of the touched users who still have a transaction."""
+    stored, removed, added = F.col("stored"), F.col("removed"), F.col("added")
+
+    # A date can't be subtracted. It is looked up in the fact again, but only for those who lost their first or last.
+    lost_first = (removed[_FIRST] == stored[_FIRST]) & ~(added[_FIRST] <= stored[_FIRST]).eqNullSafe(True)
+    lost_last = (removed[_LAST] == stored[_LAST]) & ~(added[_LAST] >= stored[_LAST]).eqNullSafe(True)
+    lost_a_date = lost_first | lost_last
+    dates = _payer_metrics(fact).select("user_id", _FIRST, _LAST)
+    looked_up = dates.join(touched.where(lost_a_date), "user_id", "left_semi")
 
-    def date_elsewhere(name: str) -> Column:
-        return F.when(lost_a_date, F.col(name)).otherwise(was[name])
+    def new_sum(name: str) -> Column:
+        return or_zero(stored[name]) - or_zero(removed[name]) + or_zero(added[name])
 
-    refreshed = (
-        affected.join(_packed(stored, "was"), "user_id", "left")
-        .join(needed_dates, "user_id", "left")
-        .where(summed("total_transactions") > 0)
+    return (
+        touched.where(new_sum("total_transactions") > 0)
+        .join(looked_up, "user_id", "left")
         .select(
             "user_id",
-            *(summed(name).cast(MONEY_TOTAL).alias(name) for name in ("tpv_lifetime", "total_cashback")),
-            *(summed(name).alias(name) for name in ("total_loyalty_points", "total_transactions")),
-            ratio(summed("tpv_lifetime"), summed("total_transactions")).alias("ticket_medio"),
-            F.least(date_elsewhere(_FIRST), new[_FIRST]).alias(_FIRST),
-            F.greatest(date_elsewhere(_LAST), new[_LAST]).alias(_LAST),
+            new_sum("tpv_lifetime").cast(MONEY_TOTAL).alias("tpv_lifetime"),
+            new_sum("total_cashback").cast(MONEY_TOTAL).alias("total_cashback"),
+            new_sum("total_loyalty_points").alias("total_loyalty_points"),
+            ratio(new_sum("tpv_lifetime"), new_sum("total_transactions")).alias("ticket_medio"),
+            new_sum("total_transactions").alias("total_transactions"),
+            F.when(lost_a_date, F.col(_FIRST)).otherwise(F.least(stored[_FIRST], added[_FIRST])).alias(_FIRST),
+            F.when(lost_a_date, F.col(_LAST)).otherwise(F.greatest(stored[_LAST], added[_LAST])).alias(_LAST),
         )
     )
-    return stored.join(affected, "user_id", "left_anti").unionByName(with_lineage(refreshed, "gold"))
 
 
-def _of_payers(fact: DataFrame) -> DataFrame:
-    return gold.user_metrics(fact.dropna(subset=["user_id"]))
+def _payer_metrics(fact: DataFrame) -> DataFrame:
+    return gold.user_metrics(fact.where(F.col("user_id").isNotNull()))
 
 
-def _packed(metrics: DataFrame, name: str) -> DataFrame:
-    return metrics.select("user_id", F.struct(*gold.METRIC_COLUMNS).alias(name))
+def _store(warehouse: Warehouse, metrics: DataFrame, fact_version: int) -> DataFrame:
+    comment = "Lifetime metrics of every payer in the fact."
+    warehouse.table(USER_METRICS).replace(metrics, comment, progress=fact_version)
+    return warehouse.read(USER_METRICS)

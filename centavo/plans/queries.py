@@ -168,9 +168,9 @@ def user_metrics_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lifetime metrics after those of the users touched by the change feed have been refreshed."""
     warehouse = Warehouse.temporary(spark)
     merges.load_monthly_fact(warehouse, transactions_in(spark, data_dir))
-    metrics.refresh_user_metrics(warehouse)
-    merges.merge_transactions(warehouse, read_raw(spark, data_dir, "transaction_updates"))
-    return without_lineage(metrics.refresh_user_metrics(warehouse))
+    metrics.load_user_metrics(warehouse)
+    restatement = merges.merge_transactions(warehouse, read_raw(spark, data_dir, "transaction_updates"))
+    return without_lineage(metrics.refresh_user_metrics(warehouse, restatement))
 
 
 def dim_users_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +179,7 @@ def dim_users_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     load_silver_users(warehouse, data_dir)
     merges.load_monthly_fact(warehouse, transactions_in(spark, data_dir))
     feeds = (read_raw(spark, data_dir, feed) for feed in ("user_updates", "transaction_updates"))
-    return without_lineage(merges.incremental_refresh(warehouse, *feeds, AS_OF))
+    return without_lineage(refresh.incremental_refresh(warehouse, *feeds, AS_OF))
 
 
 def fact_month_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

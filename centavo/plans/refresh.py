@@ -1,6 +1,7 @@
-"""The full refresh: rebuild all six tables from raw, layer by layer, and then run the quality gate."""
+"""The two ways of refreshing the warehouse: rebuilding all six tables from raw, or merging the change feeds in."""
 
 import logging
+import time
 import uuid
 from dataclasses import dataclass
 from datetime import date
@@ -13,6 +14,8 @@ from centavo.functions.money import MONEY_TOTAL, or_zero, total
 from centavo.operators.unions import union_all
 from centavo.plans import bronze, gold, silver
 from centavo.plans.load_reports import row_counts
+from centavo.plans.merges import merge_transactions, merge_users
+from centavo.plans.metrics import refresh_user_metrics
 from centavo.quality.gate import QualityRun, run_gate
 from centavo.sources.schemas import checked
 from centavo.sources.warehouse import Warehouse
@@ -21,6 +24,14 @@ log = logging.getLogger(__name__)
 
 TABLES = (bronze.USERS, bronze.TRANSACTIONS, silver.USERS, silver.TRANSACTIONS, gold.DIM_USERS, gold.FACT_TRANSACTIONS)
 
+# The tables that hold money, with the column that their control total sums.
+_CONTROLLED_AMOUNTS = {
+    bronze.TRANSACTIONS: "product_amount",
+    silver.TRANSACTIONS: "product_amount",
+    gold.DIM_USERS: "tpv_lifetime",
+    gold.FACT_TRANSACTIONS: "product_amount",
+}
+
 
 class RunRecord:
     """The lasting record of one refresh: its attempts, and which of them finished each table."""
@@ -30,21 +41,22 @@ class RunRecord:
         self._folder = warehouse.root / "_runs" / run_id
 
     def start_attempt(self, as_of: date) -> int:
-        """Note a new attempt and return its number. All attempts of a run must be for the same day."""
+        """Record a new attempt and return its number. All attempts of a run must be for the same day."""
         attempt = 1 + sum(name.startswith("attempt-") for name in self._folder.names())
-        note = {"as_of": as_of.isoformat()}
-        if attempt > 1 and self._folder.read_note("attempt-1.json") != note:
+        parameters = {"as_of": as_of.isoformat()}
+        if attempt > 1 and self._folder.read_json("attempt-1.json") != parameters:
             raise ValueError(f"The run in {self._folder.path} was started for another day than {as_of}")
-        self._folder.write_note(f"attempt-{attempt}.json", note)
+        self._folder.write_json(f"attempt-{attempt}.json", parameters)
         return attempt
 
     def finish(self, table: str, attempt: int) -> None:
-        self._folder.write_note(f"{table}.json", {"attempt": attempt})
+        """Record that an attempt has published the table."""
+        self._folder.write_json(f"{table}.json", {"attempt": attempt})
 
     def finished_in(self, table: str) -> int | None:
         """The attempt that finished the table, if any has."""
         name = f"{table}.json"
-        return self._folder.read_note(name)["attempt"] if self._folder.contains(name) else None
+        return self._folder.read_json(name)["attempt"] if self._folder.contains(name) else None
 
     def control_totals(self) -> DataFrame:
         """Each table's finishing attempt, rows and summed amounts, to show that a restart lost and added nothing."""
@@ -52,12 +64,12 @@ class RunRecord:
 
     def _control_total(self, table: str) -> DataFrame:
         stored = self._warehouse.read(table)
-        amounts = (total(name) for name in ("product_amount", "tpv_lifetime") if name in stored.columns)
+        amount = _CONTROLLED_AMOUNTS.get(table)
         return stored.select(
             F.lit(table).alias("table_name"),
             F.lit(self.finished_in(table)).alias("finished_in_attempt"),
             F.count("*").alias("row_count"),
-            next(amounts, F.lit(None).cast(MONEY_TOTAL)).alias("amount_total"),
+            (total(amount) if amount else F.lit(None).cast(MONEY_TOTAL)).alias("amount_total"),
         )
 
 
@@ -69,9 +81,12 @@ def load_layers(
     Calling this again with the same ``run_id`` restarts a stopped run, and leaves the tables it finished alone. A
     table counts as finished only once it is published, and until then its readers see the rows it had before.
     """
+    # Both deliveries are checked before the first write, so that a bad one leaves every table as it was.
+    checked(raw_users, "raw_users")
+    checked(raw_transactions, "raw_transactions")
     loads = {
-        bronze.USERS: partial(bronze.load_users, raw_users=checked(raw_users, "raw_users")),
-        bronze.TRANSACTIONS: partial(bronze.load_transactions, raw_transactions=checked(raw_transactions, "raw_transactions")),
+        bronze.USERS: partial(bronze.load_users, raw_users=raw_users),
+        bronze.TRANSACTIONS: partial(bronze.load_transactions, raw_transactions=raw_transactions),
         silver.USERS: partial(silver.load_users, as_of=as_of),
         silver.TRANSACTIONS: silver.load_transactions,
         gold.DIM_USERS: gold.load_dim_users,
@@ -82,9 +97,13 @@ def load_layers(
     attempt = record.start_attempt(as_of)
     log.info("Attempt %d of run %s", attempt, run_id)
     for table in TABLES:
-        if record.finished_in(table) is None:
-            loads[table](warehouse)
-            record.finish(table, attempt)
+        if earlier_attempt := record.finished_in(table):
+            log.info("%s was finished in attempt %d, and is left as it is", table, earlier_attempt)
+            continue
+        started = time.monotonic()
+        loads[table](warehouse)
+        record.finish(table, attempt)
+        log.info("Loaded %s in %.1f s", table, time.monotonic() - started)
     return record
 
 
@@ -118,3 +137,15 @@ def full_refresh(
     """Rebuild every layer and then check it. The checks come last, so a failed one never prevents a write."""
     load_layers(warehouse, raw_users, raw_transactions, as_of, run_id)
     return Refresh({name: warehouse.read(name) for name in TABLES}, run_gate(warehouse))
+
+
+def incremental_refresh(
+    warehouse: Warehouse, user_updates: DataFrame, transaction_updates: DataFrame, as_of: date
+) -> DataFrame:
+    """Bring the silver users and both gold tables up to date from the change feeds, and return the user dimension.
+
+    Bronze and the silver transactions go on showing the last full delivery.
+    """
+    merge_users(warehouse, user_updates, as_of)
+    restatement = merge_transactions(warehouse, transaction_updates)
+    return gold.load_dim_users(warehouse, refresh_user_metrics(warehouse, restatement))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from centavo.functions.money import count_total
 from centavo.operators.unions import union_all
+from centavo.sources.schemas import SchemaError
 
 
 @dataclass(frozen=True)
@@ -21,6 +22,7 @@ class Check:
     optional: bool = field(default=False, kw_only=True)
 
     def labels(self) -> list[Column]:
+        """The two columns by which a result names this check."""
         return [F.lit(self.name).alias("check_name"), F.lit(self.column).alias("column_name")]
 
 
@@ -90,8 +92,11 @@ class AtLeastColumn(RowCheck):
 
 
 def applicable(checks: Sequence[Check], rows: DataFrame) -> list[Check]:
-    """The checks without those optional ones whose column the rows lack."""
-    return [check for check in checks if not check.optional or check.column in rows.columns]
+    """The checks without the optional ones whose column the rows lack. Raises ``SchemaError`` for any other such."""
+    columns = set(rows.columns)
+    if missing := {check.column for check in checks if not check.optional} - columns:
+        raise SchemaError(f"Checked columns are missing: {', '.join(sorted(missing))}")
+    return [check for check in checks if check.column in columns]
 
 
 def evaluate(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:

@@ -13,8 +13,8 @@ from centavo.functions.money import ratio
 from centavo.operators.unions import union_all
 from centavo.quality.checks import Check, evaluate
 from centavo.quality.suites import GATE_CHECKS, Suite
+from centavo.sources.schemas import SchemaError
 from centavo.sources.scratch import materialize
-from centavo.sources.tables import RunningTable
 from centavo.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -63,6 +63,7 @@ class QualityRun:
         )
 
     def passed(self) -> bool:
+        """Whether every table was checked and every check passed."""
         return self.results.where(~F.col("success")).isEmpty()
 
     def enforce(self) -> None:
@@ -76,8 +77,8 @@ class QualityRun:
 
     def add_to_history(self, warehouse: Warehouse) -> None:
         """Keep the results with their ``checked_at`` time, so that one can look up when a check began to fail."""
-        RunningTable(warehouse.folder(HISTORY)).add(self.results.withColumn("checked_at", F.current_timestamp()))
-        warehouse.register(HISTORY)
+        dated = self.results.withColumn("checked_at", F.current_timestamp())
+        warehouse.append(HISTORY, dated, "The result of every quality check in every run of the gate.")
 
     def log_results(self) -> None:
         """Log every check by table: failures and errors as warnings, the rest as information."""
@@ -104,7 +105,7 @@ def _check_table(warehouse: Warehouse, name: str, checks: Sequence[Check]) -> Da
         # Written out at once, so that a damaged file shows up here and not in the middle of the whole report.
         results = materialize(evaluate(warehouse.read(name), checks))
         return results.select(table_name, "*", no_text.alias("error_message"))
-    except (FileNotFoundError, PySparkException, Py4JJavaError) as error:
+    except (FileNotFoundError, SchemaError, PySparkException, Py4JJavaError) as error:
         return warehouse.spark.range(1).select(
             table_name,
             F.lit("error").alias("check_name"),

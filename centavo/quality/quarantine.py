@@ -7,12 +7,13 @@ from centavo.operators.skew import lookup
 from centavo.plans import silver
 from centavo.quality.checks import Check, RowCheck, Unique, applicable
 from centavo.quality.suites import SILVER_CHECKS
-from centavo.sources.scratch import cached, materialize
+from centavo.sources.scratch import materialize
 from centavo.sources.warehouse import Warehouse
 
 ACCEPTED = "silver.transactions_accepted"
 QUARANTINE = "silver.transactions_quarantine"
 
+# The short names of the checks, by kind and column. A check that isn't listed is named after these two.
 REASONS = {
     ("not_null", "transaction_id"): "id_null",
     ("unique", "transaction_id"): "id_repeated",
@@ -37,10 +38,11 @@ def with_reasons(transactions: DataFrame) -> DataFrame:
 
 def quarantine_transactions(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
     """Store every silver transaction in either the accepted table or the quarantine, and return the quarantine."""
+    # The transactions are read once for each table, which costs less than caching them all.
+    judged = with_reasons(transactions)
     passes = F.col("reasons") == ""
-    with cached(with_reasons(transactions)) as judged:
-        warehouse.replace(ACCEPTED, judged.where(passes).drop("reasons"), "Transactions that pass the silver checks.")
-        return warehouse.replace(QUARANTINE, judged.where(~passes), "Transactions that break a silver check, and why.")
+    warehouse.replace(ACCEPTED, judged.where(passes).drop("reasons"), "Transactions that pass the silver checks.")
+    return warehouse.replace(QUARANTINE, judged.where(~passes), "Transactions that break a silver check, and why.")
 
 
 def _reason(check: Check) -> Column:

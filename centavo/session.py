@@ -1,6 +1,7 @@
 """A Spark session with the settings that the jobs are tuned for, and what the jobs ask of any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, except those that the session has chosen itself."""
+    applied = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in applied:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is divided into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

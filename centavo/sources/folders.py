@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Folder:
-    """A folder that the whole cluster can reach. Rows go through Spark; only small notes are written from here."""
+    """A folder that the whole cluster can reach. Rows go through Spark; only small JSON files are handled here."""
 
     spark: SparkSession
     path: str
@@ -20,48 +20,53 @@ class Folder:
 
     def absolute(self) -> "Folder":
         """The same folder by its full address, which means the same to every process."""
-        files, path = self._locate()
-        return Folder(self.spark, files.makeQualified(path).toString())
+        file_system, path = self._locate()
+        return Folder(self.spark, file_system.makeQualified(path).toString())
 
     def contains(self, name: str) -> bool:
-        files, path = (self / name)._locate()
-        return files.exists(path)
+        """Whether a file or subfolder of that name exists."""
+        file_system, path = (self / name)._locate()
+        return file_system.exists(path)
 
     def names(self) -> list[str]:
         """The names of what lies directly in the folder, none if it doesn't exist."""
-        files, path = self._locate()
-        return sorted(entry.getPath().getName() for entry in files.listStatus(path)) if files.exists(path) else []
+        file_system, path = self._locate()
+        if not file_system.exists(path):
+            return []
+        return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
-    def read_note(self, name: str) -> dict[str, Any]:
-        files, path = (self / name)._locate()
-        stream = files.open(path)
+    def read_json(self, name: str) -> dict[str, Any]:
+        """The content of a file written by ``write_json``."""
+        file_system, path = (self / name)._locate()
+        stream = file_system.open(path)
         try:
             return json.loads(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_note(self, name: str, note: dict[str, Any]) -> None:
-        """Write a small JSON file that appears whole or not at all, and never replaces another."""
-        files, path = (self / name)._locate()
+    def write_json(self, name: str, content: dict[str, Any]) -> None:
+        """Write a small file that appears whole or not at all. Raises ``FileExistsError`` rather than replace one."""
+        file_system, path = (self / name)._locate()
         _, draft = (self / f".draft-{uuid.uuid4().hex}")._locate()
-        stream = files.create(draft, False)
+        stream = file_system.create(draft, False)
         try:
-            stream.write(json.dumps(note).encode())
+            stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if files.exists(path) or not files.rename(draft, path):
-            files.delete(draft, False)
+        if file_system.exists(path) or not file_system.rename(draft, path):
+            file_system.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
     def new_temporary_folder(self, label: str) -> "Folder":
         """Make a subfolder under a fresh name, which is removed again when this Spark application ends."""
         folder = self / f"{label}-{uuid.uuid4().hex}"
-        files, path = folder._locate()
-        files.mkdirs(path)
-        files.deleteOnExit(path)
+        file_system, path = folder._locate()
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
         return folder
 
     def _locate(self) -> tuple[Any, Any]:
+        """Hadoop's file system and path objects. PySpark has no file calls of its own, so they come from the JVM."""
         context = self.spark.sparkContext
         path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path

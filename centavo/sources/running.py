@@ -1,0 +1,66 @@
+"""Tables that grow by many small additions, such as the batches of a stream."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from centavo.sources.folders import Folder
+from centavo.sources.tables import StoredTable
+
+PARTS_PER_MERGE = 16
+
+
+class RunningTable:
+    """A table that is neither rewritten for every addition nor left to drown in small files.
+
+    ``combine`` turns any mix of additions and earlier combined rows into the table's content, for example by
+    keeping the latest row per key or by summing. An addition must itself be in combined form.
+
+    Every ``parts_per_merge`` additions are merged into one part, that many such parts into a larger one, and so
+    on. A row is therefore rewritten only a few times, however long the table lives.
+    """
+
+    def __init__(
+        self,
+        folder: Folder,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        parts_per_merge: int = PARTS_PER_MERGE,
+    ):
+        self.parts = StoredTable(folder)
+        self._combine = combine
+        self._parts_per_merge = parts_per_merge
+
+    def exists(self) -> bool:
+        """Whether anything has been added, even if it had no rows."""
+        return self.parts.exists()
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether this batch of a stream has been added."""
+        return self.parts.has_reached(batch_id)
+
+    def add(self, rows: DataFrame, batch_id: int | None = None, comment: str | None = None) -> None:
+        """Add all of the rows or none. A stream passes its batch id, so that a replayed batch adds nothing."""
+        if batch_id is not None and self.has_batch(batch_id):
+            discard(rows)
+            return
+        self.parts.append(rows, comment, batch_id)
+        version = self.parts.current()
+        parts_due = self._parts_after(version.appends)
+        if len(version.folders) > parts_due:
+            self.parts.compact(parts_due - 1, self._combine)
+
+    def read(self) -> DataFrame:
+        """The combined content of all additions."""
+        version = self.parts.current()
+        rows = self.parts.read(version)
+        return self._combine(rows) if len(version.folders) > 1 else rows
+
+    def _parts_after(self, additions: int) -> int:
+        """How many parts that many additions leave once every full set of equal parts is merged."""
+        merged, left_over = divmod(additions, self._parts_per_merge)
+        return left_over + (self._parts_after(merged) if merged else 0)
+
+
+def discard(batch: DataFrame) -> None:
+    """Read a replayed batch without storing it. Spark commits the state behind a batch only once it has been read."""
+    batch.write.format("noop").mode("append").save()

@@ -1,16 +1,16 @@
 """Parquet tables that are written first and published afterwards.
 
 Overwriting a Parquet folder deletes the old rows before the new ones exist, so a job that stops halfway leaves
-nothing to read. Here Spark always writes into a new subfolder. Only when it has finished does a small numbered
-note name the subfolders that make up the table, and readers follow the highest note. Nothing is ever deleted.
+nothing to read. Here Spark always writes into a new subfolder. Only when it has finished does a small numbered JSON
+file name the subfolders that make up the table, and readers follow the highest number. Nothing is ever deleted.
 """
 
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -26,102 +26,85 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table."""
+    """One published state of a table. Number 0 stands for a table that has never been written."""
 
-    number: int
-    schema: dict[str, Any]
-    folders: list[str]
+    number: int = 0
+    schema: dict[str, Any] = field(default_factory=dict)
+    folders: list[str] = field(default_factory=list)
     by_month: bool = False
     comment: str | None = None
+    # How many times rows were added since the table was last replaced.
     appends: int = 0
     # How far the table has got in its source: a stream's batch id, or the version of the table that it follows.
     progress: int | None = None
 
 
-_UNWRITTEN = Version(0, {}, [])
-
-
-class Rewrite(NamedTuple):
-    """The rows of two versions of a table: in the files they share, only in the older one and only in the newer."""
-
-    kept: DataFrame
-    removed: DataFrame
-    added: DataFrame
-
-
-def partition_value(folder: str) -> str | None:
-    """The month or the write that a subfolder is named after, None for the undated rows."""
-    value = folder.rpartition("=")[2]
-    return None if value == _NULL_PARTITION else value
-
-
 class StoredTable:
     """A table in a folder. It takes one writer at a time, and readers never see a write in progress."""
 
     def __init__(self, folder: Folder):
         self.folder = folder
-        self._notes = folder / "_versions"
+        self._versions = folder / "_versions"
 
     def exists(self) -> bool:
+        """Whether any write has been published."""
         return self._is_published(1)
 
     def current(self) -> Version:
-        """The latest published version; its number is 0 while the table has never been written."""
-        # A stream leaves a note for every batch, far too many to list, so the last one is found by bisection.
+        """The latest published version."""
+        # A stream publishes a version for every batch, far too many to list, so the last one is found by bisection.
         beyond = 1
         while self._is_published(beyond):
             beyond *= 2
-        return self.version(bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not self._is_published(n)))
+        number = bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not self._is_published(n))
+        return Version(**self._versions.read_json(f"{number}.json")) if number else Version()
 
-    def version(self, number: int) -> Version:
-        return Version(**self._notes.read_note(f"{number}.json")) if number else _UNWRITTEN
+    def has_reached(self, progress: int) -> bool:
+        """Whether a write with this or a later ``progress`` has been published."""
+        reached = self.current().progress
+        return reached is not None and progress <= reached
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of the current or the given version. The DataFrame keeps showing them after later writes."""
         version = version or self.current()
         if not version.number:
             raise FileNotFoundError(f"No table has been published in {self.folder.path}")
-        return self._read_folders(version, version.folders)
-
-    def rewrite_between(self, older: Version, newer: Version) -> Rewrite | None:
-        """What was rewritten from one version to another, or None if the older one's files have been removed."""
-        before, after = set(older.folders), set(newer.folders)
-        if not all(map(self.folder.contains, before - after)):
-            return None
-        return Rewrite(
-            kept=self._read_folders(newer, before & after),
-            removed=self._read_folders(older, before - after),
-            added=self._read_folders(newer, after - before),
-        )
+        schema = StructType.fromJson(version.schema)
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
+        rows = reader.parquet(*((self.folder / name).path for name in version.folders))
+        return rows.select(*map(quoted, schema.names))
 
     def replace(
         self, rows: DataFrame, comment: str | None = None, by_month: bool = False, progress: int | None = None
     ) -> None:
         """Replace all rows and the schema. ``by_month`` divides the files by the column ``month_start``."""
-        base = self.current()
-        fresh = replace(_UNWRITTEN, number=base.number, by_month=by_month, comment=comment or base.comment)
-        self._write(fresh, rows, kept=[], progress=progress)
+        old = self.current()
+        self._write(rows, Version(old.number, by_month=by_month, comment=comment or old.comment, progress=progress))
 
     def replace_months(self, rows: DataFrame, months: Iterable[date | None]) -> None:
         """Let ``rows`` take the place of the given months, also of one left empty. No other file is touched."""
-        base, replaced = self.current(), {month and month.isoformat() for month in months}
-        if not base.by_month:
+        old = self.current()
+        if not old.by_month:
             raise ValueError(f"The table in {self.folder.path} is not divided by month")
-        self._write(base, rows, kept=[name for name in base.folders if partition_value(name) not in replaced])
+        replaced = {month.isoformat() if month else None for month in months}
+        kept = [name for name in old.folders if partition_value(name) not in replaced]
+        self._write(rows, replace(old, folders=kept))
 
-    def append(self, rows: DataFrame, progress: int | None = None) -> None:
+    def append(self, rows: DataFrame, comment: str | None = None, progress: int | None = None) -> None:
         """Add all of the rows or none."""
-        base = self.current()
-        self._write(replace(base, appends=base.appends + 1), rows, kept=base.folders, progress=progress)
+        old = self.current()
+        progress = old.progress if progress is None else progress
+        self._write(rows, replace(old, appends=old.appends + 1, comment=comment or old.comment, progress=progress))
 
     def compact(self, keep: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite all subfolders after the first ``keep`` as a single one, passing their rows through ``combine``."""
-        base = self.current()
-        self._write(base, combine(self._read_folders(base, base.folders[keep:])), kept=base.folders[:keep])
+        old = self.current()
+        recent_rows = self.read(replace(old, folders=old.folders[keep:]))
+        self._write(combine(recent_rows), replace(old, folders=old.folders[:keep]))
 
-    def has_reached(self, progress: int) -> bool:
-        reached = self.current().progress
-        return reached is not None and progress <= reached
+    def publish(self, version: Version) -> None:
+        """The last step of every write. It fails if another job has published the same number in the meantime."""
+        self._versions.write_json(f"{version.number}.json", asdict(version))
 
     def unused_folders(self) -> list[str]:
         """The paths of superseded and abandoned writes, for a retention job to remove once no job uses them."""
@@ -131,80 +114,21 @@ class StoredTable:
         months = [name for write in partly_used for name in self._month_folders(write)]
         return sorted((self.folder / name).path for name in writes + months if name not in used)
 
-    def _is_published(self, number: int) -> bool:
-        return self._notes.contains(f"{number}.json")
+    def _write(self, rows: DataFrame, kept: Version) -> None:
+        """Write the rows to a new subfolder, and publish it together with what is ``kept`` as the next version."""
+        write = f"{WRITE_COLUMN}=w{uuid.uuid4().hex}"
+        rows.write.parquet((self.folder / write).path, partitionBy=MONTH_COLUMN if kept.by_month else None)
+        folders = kept.folders + (self._month_folders(write) if kept.by_month else [write])
+        self.publish(replace(kept, number=kept.number + 1, schema=rows.schema.jsonValue(), folders=folders))
 
-    def _read_folders(self, version: Version, folders: Iterable[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-        rows = reader.parquet(*((self.folder / name).path for name in folders))
-        return rows.select(*map(quoted, schema.names))
+    def _is_published(self, number: int) -> bool:
+        return self._versions.contains(f"{number}.json")
 
     def _month_folders(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in (self.folder / write).names() if name.startswith(f"{MONTH_COLUMN}=")]
 
-    def _write(self, base: Version, rows: DataFrame, kept: list[str], progress: int | None = None) -> None:
-        """Write the rows to a new subfolder, and publish it together with the ``kept`` ones as the next version."""
-        write = f"{WRITE_COLUMN}=w{uuid.uuid4().hex}"
-        rows.write.parquet((self.folder / write).path, partitionBy=MONTH_COLUMN if base.by_month else None)
-        version = replace(
-            base,
-            number=base.number + 1,
-            schema=rows.schema.jsonValue(),
-            folders=kept + (self._month_folders(write) if base.by_month else [write]),
-            progress=base.progress if progress is None else progress,
-        )
-        self._publish(version)
-
-    def _publish(self, version: Version) -> None:
-        self._notes.write_note(f"{version.number}.json", asdict(version))
-
-
-class RunningTable:
-    """A table that grows by small additions, without being rewritten for each of them or drowning in small files.
-
-    ``combine`` turns any mix of additions and earlier combined rows into the table's content, for example by
-    keeping the latest row per key or by summing. An addition must itself be in combined form.
-
-    Every ``parts_per_merge`` additions are merged into one part, that many such parts into a larger one, and so
-    on. A row is therefore rewritten only a few times, however long the table lives.
-    """
-
-    def __init__(
-        self, folder: Folder, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows, parts_per_merge: int = 16
-    ):
-        self.parts = StoredTable(folder)
-        self._combine = combine
-        self._parts_per_merge = parts_per_merge
-
-    def exists(self) -> bool:
-        return self.parts.exists()
-
-    def has_batch(self, batch_id: int) -> bool:
-        return self.parts.has_reached(batch_id)
-
-    def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add all of the rows or none. A stream passes its batch id, so that a replayed batch adds nothing."""
-        if batch_id is not None and self.has_batch(batch_id):
-            discard(rows)
-            return
-        self.parts.append(rows, batch_id)
-        version = self.parts.current()
-        parts_due = _digit_sum(version.appends, self._parts_per_merge)
-        if len(version.folders) > parts_due:
-            self.parts.compact(parts_due - 1, self._combine)
-
-    def read(self) -> DataFrame:
-        version = self.parts.current()
-        rows = self.parts.read(version)
-        return self._combine(rows) if len(version.folders) > 1 else rows
-
-
-def discard(batch: DataFrame) -> None:
-    """Read a replayed batch without storing it. Spark commits the state behind a batch only once it has been read."""
-    batch.write.format("noop").mode("append").save()
 
-
-def _digit_sum(number: int, base: int) -> int:
-    """How many parts ``number`` additions leave, since merging them works like carrying in a counter."""
-    return number % base + _digit_sum(number // base, base) if number else 0
+def partition_value(folder: str) -> str | None:
+    """The month or the write that a subfolder is named after, None for the undated rows."""
+    value = folder.rpartition("=")[2]
+    return None if value == _NULL_PARTITION else value

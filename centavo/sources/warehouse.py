@@ -1,15 +1,16 @@
 """The bronze, silver and gold tables: their files under one root folder, and their names in Spark's catalog."""
 
+import atexit
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from centavo.functions.columns import quoted
+from centavo.sources.catalog import CatalogSchema
 from centavo.sources.folders import Folder
+from centavo.sources.running import RunningTable
 from centavo.sources.scratch import scratch_folder
-from centavo.sources.tables import MONTH_COLUMN, WRITE_COLUMN, StoredTable, Version, partition_value
+from centavo.sources.tables import WRITE_COLUMN, StoredTable
 
 LAYERS = ("raw", "bronze", "silver", "gold")
 
@@ -17,9 +18,9 @@ LAYERS = ("raw", "bronze", "silver", "gold")
 class Warehouse:
     """Tables named ``<layer>.<table>``, such as ``silver.users``.
 
-    The files are the lasting record. The catalog lists each table as an external one with its comment, for SQL
-    and BI users, and is brought up to date from the files whenever a table is written or read. The warehouse
-    therefore works the same with a shared metastore and without one.
+    The files are the lasting record. The catalog lists each table as an external one with its comment, and is
+    brought up to date from the files whenever a table is written or read. The warehouse therefore works the same
+    with a shared metastore and without one.
 
     ``schemas`` says which catalog schema holds a layer, where that isn't the layer's own name.
     """
@@ -28,17 +29,52 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, str(root)).absolute()
         self.schemas = {layer: layer for layer in LAYERS} | dict(schemas or {})
+        if unknown := self.schemas.keys() - LAYERS:
+            raise ValueError(f"Unknown layer {', '.join(sorted(unknown))}; the layers are {', '.join(LAYERS)}")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in scratch space, under schema names that can't collide with real ones."""
+        """An empty warehouse in scratch space, under schema names of its own. Both end with the application."""
         suffix = uuid.uuid4().hex[:12]
-        return cls(spark, scratch_folder(spark).path, {layer: f"{layer}_{suffix}" for layer in LAYERS})
+        schemas = {layer: f"{layer}_{suffix}" for layer in LAYERS}
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(_drop_temporary_schemas, schemas.values())
+        return cls(spark, scratch_folder(spark).path, schemas)
+
+    def read(self, name: str) -> DataFrame:
+        """The rows of a table, through the catalog. Raises ``FileNotFoundError`` if it has never been written."""
+        self.register(name)
+        return self.spark.table(self.catalog_name(name)).drop(WRITE_COLUMN)
+
+    def replace(self, name: str, rows: DataFrame, comment: str | None = None, by_month: bool = False) -> DataFrame:
+        """Replace a table fully, schema included, and return the stored rows. Until then the old rows stay."""
+        self.table(name).replace(rows, comment, by_month)
+        return self.read(name)
+
+    def append(self, name: str, rows: DataFrame, comment: str | None = None) -> None:
+        """Add all of the rows to a table or none, creating it if it is missing."""
+        RunningTable(self.folder(name)).add(rows, comment=comment)
+        self.register(name)
+
+    def register(self, name: str) -> None:
+        """Point the table's catalog entry at its current files, creating the layer's schema if it is missing."""
+        version = self.table(name).current()
+        if not version.number:
+            raise FileNotFoundError(f"Table {name} has not been written in {self.root.path}")
+        layer, table = name.split(".")
+        self._catalog_schema(layer).list_table(table, self.folder(name), version)
+
+    def catalog_name(self, name: str) -> str:
+        """The name under which SQL finds a table."""
+        layer, table = name.split(".")
+        return self._catalog_schema(layer).full_name(table)
 
     def folder(self, name: str) -> Folder:
+        """The folder that holds a table's files."""
         return self.root / name.replace(".", "/")
 
     def table(self, name: str) -> StoredTable:
+        """A table's files and versions. After writing through it, call ``register`` to update the catalog."""
         return StoredTable(self.folder(name))
 
     def table_names(self) -> list[str]:
@@ -46,67 +82,13 @@ class Warehouse:
         names = (f"{layer}.{table}" for layer in LAYERS for table in (self.root / layer).names())
         return [name for name in names if self.table(name).exists()]
 
-    def catalog_name(self, name: str) -> str:
-        layer, table = name.split(".")
-        return f"{self._schema_name(layer)}.{quoted(table)}"
+    def _catalog_schema(self, layer: str) -> CatalogSchema:
+        return CatalogSchema(self.schemas[layer], self.root / "_schemas" / layer)
 
-    def replace(self, name: str, rows: DataFrame, comment: str | None = None, by_month: bool = False) -> DataFrame:
-        """Replace a table fully, schema included, and return the stored rows. Until then the old rows stay."""
-        self.table(name).replace(rows, comment, by_month)
-        return self.read(name)
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of a table, through the catalog."""
-        self.register(name)
-        return self.spark.table(self.catalog_name(name)).drop(WRITE_COLUMN)
-
-    def register(self, name: str) -> None:
-        """Point the table's catalog entry at its current files, creating the layer's schema if it is missing."""
-        table, listed_as = self.table(name), self.catalog_name(name)
-        version = table.current()
-        if not version.number:
-            raise FileNotFoundError(f"Table {name} has not been written in {self.root.path}")
-        stamp = f"{table.folder.path}@{version.number}"
-        if self.spark.catalog.tableExists(listed_as):
-            if self.spark.sql(f"SHOW TBLPROPERTIES {listed_as} ('centavo.version')").first().value == stamp:
-                return
-            if self.spark.catalog.getTable(listed_as).tableType != "EXTERNAL":
-                raise ValueError(f"{listed_as} is not an external table; replacing it would delete its content")
-        layer = name.partition(".")[0]
-        # Dropping a schema deletes its folder, so that folder must not be the one that holds the tables.
-        home = self.root / "_schemas" / layer
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema_name(layer)} LOCATION {_text(home.path)}")
-        # The entry is completed under another name, so that nobody sees it without its months.
-        draft = self.catalog_name(f"{name}_{uuid.uuid4().hex}")
-        self._create_entry(draft, table.folder, version, stamp)
-        self.spark.sql(f"DROP TABLE IF EXISTS {listed_as}")
-        self.spark.sql(f"ALTER TABLE {draft} RENAME TO {listed_as}")
-
-    def _schema_name(self, layer: str) -> str:
-        return ".".join(map(quoted, self.schemas[layer].split(".")))
-
-    def _create_entry(self, listed_as: str, folder: Folder, version: Version, stamp: str) -> None:
-        """A table in a single subfolder is listed with that location, any other with a partition per subfolder."""
-        schema = StructType.fromJson(version.schema).toNullable()
-        partition = MONTH_COLUMN if version.by_month else WRITE_COLUMN if version.appends else None
-        if partition == WRITE_COLUMN:
-            schema = schema.add(WRITE_COLUMN, "string")
-        if partition:
-            layout = f"PARTITIONED BY ({partition}) LOCATION {_text(folder.path)}"
-        else:
-            layout = f"LOCATION {_text((folder / version.folders[0]).path)}"
-        self.spark.sql(
-            f"CREATE TABLE {listed_as} ({schema.toDDL()}) USING parquet {layout} "
-            f"COMMENT {_text(version.comment or '')} TBLPROPERTIES ('centavo.version' = {_text(stamp)})"
-        )
-        if partition and version.folders:
-            partitions = " ".join(
-                f"PARTITION ({partition} = {_text(partition_value(name))}) LOCATION {_text((folder / name).path)}"
-                for name in version.folders
-            )
-            self.spark.sql(f"ALTER TABLE {listed_as} ADD {partitions}")
-
-
-def _text(value: object) -> str:
-    """A value as a SQL literal."""
-    return "null" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _drop_temporary_schemas(schemas: Iterable[str]) -> None:
+    """Keep a shared metastore from filling up with entries whose scratch files are gone."""
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        for schema in schemas:
+            spark.sql(f"DROP SCHEMA IF EXISTS {schema} CASCADE")

@@ -10,7 +10,8 @@ from centavo.functions.money import count_total, is_loss, is_purchase, net_reven
 from centavo.plans.gold import user_metrics
 from centavo.plans.silver import clean_transactions, one_row_per_user
 from centavo.sources.folders import Folder
-from centavo.sources.tables import RunningTable
+from centavo.sources.running import RunningTable
+from centavo.sources.scratch import materialize
 from centavo.streaming.arrivals import first_arrivals
 from centavo.streaming.job import LiveTable, StreamingJob
 
@@ -89,7 +90,7 @@ class ActiveUsersByIncome(StreamingJob):
 
     def __init__(self, folder: Folder, users: DataFrame):
         super().__init__(folder)
-        self._incomes = one_row_per_user(users, "income_range")
+        self._incomes = materialize(one_row_per_user(users, "income_range"))
         self._figures = RunningTable(folder / "figures", lambda rows: self._summed(rows, "income_range"))
 
     def changes(self, raw_transactions: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from centavo.functions.money import total
 from centavo.operators.changes import ChangeLog
 from centavo.plans.silver import clean_transactions
 from centavo.sources.folders import Folder
+from centavo.sources.running import RunningTable
 from centavo.sources.schemas import TRANSACTION_COLUMNS
 from centavo.sources.scratch import cached
-from centavo.sources.tables import RunningTable
 from centavo.streaming.arrivals import first_arrivals
 from centavo.streaming.job import StreamingJob
 

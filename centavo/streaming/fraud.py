@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from centavo.operators.skew import lookup
 from centavo.sources.folders import Folder
+from centavo.sources.running import RunningTable
 from centavo.sources.scratch import cached
-from centavo.sources.tables import RunningTable
 from centavo.streaming.job import StreamingJob
 
 WITHHOLDING_PERIOD = timedelta(hours=168)

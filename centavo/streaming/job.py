@@ -1,21 +1,30 @@
 """What all streaming jobs share: starting, resuming, and storing each batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from centavo.operators.changes import latest_per_key
+from centavo.session import default_settings
 from centavo.sources.folders import Folder
-from centavo.sources.tables import RunningTable
+from centavo.sources.running import RunningTable
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Counting the keys for the progress report would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_CHECKPOINT = "checkpoint"
+# Spark numbers its batches from 0.
+_BEFORE_FIRST_BATCH = -1
 
 
 class StreamingJob(ABC):
@@ -45,16 +54,19 @@ class StreamingJob(ABC):
         writer = (
             self.changes(*streams)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", (self.folder / "checkpoint").path)
+            .option("checkpointLocation", (self.folder / _CHECKPOINT).path)
             .foreachBatch(self.store)
             .trigger(**trigger)
         )
-        with _state_off_heap(streams[0].sparkSession):
+        with default_settings(streams[0].sparkSession, STATE_STORE_SETTINGS):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Work off everything that has arrived since the last run, stop, and return the result."""
         self.start(*streams, availableNow=True).awaitTermination()
+        if self.folder.names() == [_CHECKPOINT]:
+            # Spark runs no batch until the first file arrives, so the tables are created from an empty one.
+            self.store(self.folder.spark.createDataFrame([], self.changes(*streams).schema), _BEFORE_FIRST_BATCH)
         return self.result()
 
 
@@ -65,20 +77,9 @@ class LiveTable:
         self._table = RunningTable(folder, partial(latest_per_key, keys=keys, order=["_batch_id"]))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Let the rows of a batch take the place of earlier ones with the same keys."""
         self._table.add(rows.withColumn("_batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     def read(self) -> DataFrame:
+        """The latest row of every key."""
         return self._table.read().drop("_batch_id")
-
-
-@contextmanager
-def _state_off_heap(spark: SparkSession) -> Iterator[None]:
-    """Use RocksDB for a stream started in this block, unless the session has chosen a state store itself."""
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
-    try:
-        yield
-    finally:
-        spark.conf.unset(STATE_STORE_SETTING)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from centavo.plans import gold, silver
 from centavo.plans.lineage import with_lineage
 from centavo.sources.folders import Folder
+from centavo.sources.schemas import TRANSACTION_COLUMNS, ddl
 
 # What each layer does to the rows of the one before: the same as in the full refresh.
 LAYER_STEPS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -39,8 +40,11 @@ class TransactionLayers:
         return self.read("gold")
 
     def read(self, layer: str) -> DataFrame:
-        """The stored transactions of a layer, with its lineage timestamp."""
-        return self.folder.spark.read.parquet((self.folder / layer).path)
+        """The stored transactions of a layer, with its lineage timestamp. None before the first have arrived."""
+        spark = self.folder.spark
+        no_rows = spark.createDataFrame([], ddl(TRANSACTION_COLUMNS))
+        schema = with_lineage(LAYER_STEPS[layer](no_rows), layer).schema
+        return spark.read.schema(schema).parquet((self.folder / layer).path)
 
     def _start_in_turn(self, arriving: DataFrame, trigger: dict[str, Any]) -> Iterator[StreamingQuery]:
         for layer, step in LAYER_STEPS.items():

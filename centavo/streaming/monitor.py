@@ -9,7 +9,8 @@ from centavo.plans import silver
 from centavo.quality.checks import Check, RowCheck, Unique
 from centavo.quality.suites import SILVER_CHECKS
 from centavo.sources.folders import Folder
-from centavo.sources.tables import StoredTable, discard
+from centavo.sources.running import discard
+from centavo.sources.tables import StoredTable
 from centavo.streaming.arrivals import singleton_changes
 from centavo.streaming.job import StreamingJob
 

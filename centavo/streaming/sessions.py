@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from centavo.functions.dates import period_number, seconds_between
 from centavo.functions.money import total
 from centavo.sources.folders import Folder
-from centavo.sources.tables import RunningTable
+from centavo.sources.running import RunningTable
 from centavo.streaming.job import StreamingJob
 
 SESSION_GAP_SECONDS = 30 * 60

@@ -116,7 +116,7 @@ def test_fact_margins(spark):
 def test_metrics_are_zero_for_null_amounts_but_null_without_transactions(spark):
     users = silver.clean_users(frame(spark, "raw_users", [{"id_usuario": number} for number in (1, 2, 3, None)]), AS_OF)
     payments = [{"user_id": 1, "product_amount": "10.50"}, {"user_id": 1, "product_amount": "2.25"}, {"user_id": 2}, {}]
-    dimension = gold.dim_users(users, frame(spark, "raw_transactions", payments))
+    dimension = gold.dim_users(users, gold.user_metrics(frame(spark, "raw_transactions", payments)))
     metrics = dimension.select("user_id", "tpv_lifetime", "total_cashback", "total_transactions", "ticket_medio")
     assert {row[0]: row[1:] for row in metrics.collect()} == {
         1: (Decimal("12.75"), 0, 2, 6.375),

@@ -11,10 +11,9 @@ from centavo.definitions import sql_definition
 from centavo.plans import gold, merges, queries, silver
 from centavo.plans.inputs import load_silver_users, transactions_in
 from centavo.plans.lineage import LINEAGE_COLUMNS, without_lineage
-from centavo.plans.metrics import refresh_user_metrics
+from centavo.plans.metrics import load_user_metrics, refresh_user_metrics
 from centavo.settings import AS_OF
-from centavo.sources.folders import Folder
-from centavo.sources.tables import MONTH_COLUMN
+from centavo.sources.tables import MONTH_COLUMN, StoredTable
 from tests.support import CLEAN_PAYMENT, assert_same_rows, frame, rows_of, run_sql
 
 
@@ -40,12 +39,12 @@ def store_fact(warehouse, payers):
         for number, payer in enumerate(payers, 1)
     ]
     merges.load_monthly_fact(warehouse, silver.clean_transactions(frame(warehouse.spark, "raw_transactions", rows)))
-    return refresh_user_metrics(warehouse)
+    return load_user_metrics(warehouse)
 
 
-def assert_refreshed_metrics_match_the_fact(warehouse):
+def assert_refreshed_metrics_match_the_fact(warehouse, restatement):
     expected = gold.user_metrics(warehouse.read(gold.FACT_TRANSACTIONS))
-    assert_same_rows(without_lineage(refresh_user_metrics(warehouse)), expected)
+    assert_same_rows(without_lineage(refresh_user_metrics(warehouse, restatement)), expected)
 
 
 def test_user_changes_in_any_batches(spark, warehouse, messy, messy_dir):
@@ -59,14 +58,14 @@ def test_user_changes_in_any_batches(spark, warehouse, messy, messy_dir):
 
 def test_transaction_changes_in_any_batches(spark, warehouse, messy, messy_dir):
     merges.load_monthly_fact(warehouse, transactions_in(spark, messy_dir))
-    refresh_user_metrics(warehouse)
+    load_user_metrics(warehouse)
     fact = run_sql(sql_definition(queries.fact_transactions_merge), messy_dir)
     metrics = run_sql(sql_definition(queries.user_metrics_incremental), messy_dir)
     for number, batch in enumerate(newest_first_and_again(messy["transaction_updates"])):
-        merge(warehouse, *batch)
+        refreshed = refresh_user_metrics(warehouse, merge(warehouse, *batch))
         if number:
             assert_same_rows(without_lineage(warehouse.read(gold.FACT_TRANSACTIONS)).drop(MONTH_COLUMN), fact)
-            assert_same_rows(without_lineage(refresh_user_metrics(warehouse)), metrics)
+            assert_same_rows(without_lineage(refreshed), metrics)
 
 
 def test_a_moved_payment_rewrites_both_of_its_months_and_no_other(warehouse):
@@ -79,43 +78,50 @@ def test_a_moved_payment_rewrites_both_of_its_months_and_no_other(warehouse):
 
 
 def test_a_stopped_merge_leaves_the_fact_readable_and_can_be_retried_later(warehouse, monkeypatch):
-    write_note = Folder.write_note
+    publish = StoredTable.publish
 
-    def stop_before_publishing_the_fact(folder, *note):
-        if "fact_transactions" in folder.path:
+    def stop_before_publishing_the_fact(table, version):
+        if "fact_transactions" in table.folder.path:
             raise KeyboardInterrupt
-        write_note(folder, *note)
+        publish(table, version)
 
     store_fact(warehouse, [1, 2, 3])
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Folder, "write_note", stop_before_publishing_the_fact)
+        patch.setattr(StoredTable, "publish", stop_before_publishing_the_fact)
         merge(warehouse, change(1, user_id=8))
     assert rows_of(warehouse.read(gold.FACT_TRANSACTIONS).select("user_id")) == [(1,), (2,), (3,)]
 
     merge(warehouse, change(2, user_id=9))
-    merge(warehouse, change(1, user_id=8))
+    retried = merge(warehouse, change(1, user_id=8))
     assert rows_of(warehouse.read(gold.FACT_TRANSACTIONS).select("user_id")) == [(2,), (3,), (9,)]
-    assert_refreshed_metrics_match_the_fact(warehouse)
+    assert_refreshed_metrics_match_the_fact(warehouse, retried)
 
 
 def test_a_lost_first_or_last_date_is_replaced_from_the_untouched_months(warehouse):
     stamp = F.col(LINEAGE_COLUMNS["gold"])
     stored = store_fact(warehouse, [1, 1, 1, 1, 2, 3, 2, 4])
-    merge(
+    restatement = merge(
         warehouse,
         change(1, transaction_id=1, is_deleted=True),
         change(2, transaction_id=4, transaction_date=None),
         change(3, transaction_id=7, user_id=2, transaction_date="2024-07-10", product_amount="5.00"),
         change(4, transaction_id=8, is_deleted=True),
     )
-    assert_refreshed_metrics_match_the_fact(warehouse)
-    left_alone = refresh_user_metrics(warehouse).where(stamp == stored.select(F.max(stamp)).scalar())
+    assert_refreshed_metrics_match_the_fact(warehouse, restatement)
+    left_alone = refresh_user_metrics(warehouse, restatement).where(stamp == stored.select(F.max(stamp)).scalar())
     assert rows_of(left_alone.select("user_id")) == [(3,)]
 
 
-def test_metrics_are_rebuilt_once_the_files_they_reflect_are_gone(warehouse):
+def test_a_merge_counts_once_in_the_metrics_of_the_old_and_the_new_owner(warehouse):
+    store_fact(warehouse, [1, 1, 2])
+    restatement = merge(warehouse, change(1, user_id=2), change(2, transaction_id=3, user_id=7))
+    for _ in range(2):
+        assert_refreshed_metrics_match_the_fact(warehouse, restatement)
+
+
+def test_metrics_that_missed_a_merge_are_rebuilt_without_the_files_it_superseded(warehouse):
     store_fact(warehouse, [1, 1, 2])
     merge(warehouse, change(1, user_id=2))
     (superseded_month,) = warehouse.table(gold.FACT_TRANSACTIONS).unused_folders()
     shutil.rmtree(urlparse(superseded_month).path)
-    assert_refreshed_metrics_match_the_fact(warehouse)
+    assert_refreshed_metrics_match_the_fact(warehouse, merge(warehouse, change(2, transaction_id=9, user_id=5)))

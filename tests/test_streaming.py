@@ -45,16 +45,17 @@ def then_stop(method):
 
 
 @pytest.mark.parametrize("job_class, query, tables", JOBS, ids=[job[0].__name__ for job in JOBS])
-def test_three_deliveries_with_a_batch_replayed_twice(
-    spark, tmp_path, monkeypatch, messy, messy_dir, job_class, query, tables
+def test_no_delivery_and_then_three_with_a_batch_replayed_twice(
+    spark, tmp_path, monkeypatch, messy, messy_dir, empty_dir, job_class, query, tables
 ):
     def run():
         fixed_tables = [users_in(spark, messy_dir)] if job_class is ActiveUsersByIncome else []
         job = job_class(Folder(spark, str(tmp_path / "job")), *fixed_tables)
         return job.catch_up(*(stream_raw(spark, str(tmp_path), table) for table in tables))
 
+    assert_same_rows(run(), run_sql(sql_definition(query), empty_dir))
     # The second batch is stopped once after its first table, and once after all of them but before Spark notes it.
-    stops = [[], [(StoredTable, "append"), (job_class, "store")], []]
+    stops = [[], [(StoredTable, "publish"), (job_class, "store")], []]
     for part, methods in enumerate(stops):
         for table in tables:
             deliver(tmp_path, table, messy[table][part :: len(stops)])
@@ -68,6 +69,7 @@ def test_three_deliveries_with_a_batch_replayed_twice(
 
 def test_the_layers_take_every_row_once_across_a_replay(spark, tmp_path, messy, messy_dir):
     layers = TransactionLayers(Folder(spark, str(tmp_path / "job")))
+    assert layers.catch_up(stream_raw(spark, str(tmp_path), "raw_transactions")).isEmpty()
     for part in range(2):
         deliver(tmp_path, "raw_transactions", messy["raw_transactions"][part::2])
         fact = layers.catch_up(stream_raw(spark, str(tmp_path), "raw_transactions"))

@@ -1,6 +1,8 @@
 """Stored tables, their catalog entries, and scratch space."""
 
+import atexit
 from datetime import date
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,10 +10,12 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.conf import RuntimeConfig
 
 from centavo.sources.folders import Folder
+from centavo.sources.running import RunningTable
 from centavo.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
-from centavo.sources.tables import RunningTable, StoredTable
+from centavo.sources.tables import StoredTable
 from centavo.sources.warehouse import Warehouse
 from tests.support import rows_of
 
@@ -78,12 +82,12 @@ def test_merging_small_parts_leaves_the_large_ones_alone(spark, tmp_path):
     assert rows_of(table.read()) == [(number,) for number in range(9)]
 
 
-def test_a_note_is_never_replaced(spark, tmp_path):
+def test_a_json_file_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
-    folder.write_note("a.json", {"writer": "ação"})
+    folder.write_json("a.json", {"writer": "ação"})
     with pytest.raises(FileExistsError):
-        folder.write_note("a.json", {"writer": "other"})
-    assert (folder.names(), folder.read_note("a.json")) == (["a.json"], {"writer": "ação"})
+        folder.write_json("a.json", {"writer": "other"})
+    assert (folder.names(), folder.read_json("a.json")) == (["a.json"], {"writer": "ação"})
 
 
 def test_the_catalog_shows_rows_schema_and_comment(spark, warehouse):
@@ -112,6 +116,34 @@ def test_someone_elses_managed_table_is_not_dropped(spark, warehouse):
     assert spark.table(warehouse.catalog_name("gold.things")).count() == 1
 
 
+def test_appended_rows_show_in_the_catalog(spark, warehouse):
+    for number in range(2):
+        warehouse.append("gold.things", spark.range(number, number + 1), "Growing.")
+    name = warehouse.catalog_name("gold.things")
+    assert rows_of(spark.sql(f"SELECT id FROM {name}")) == [(0,), (1,)]
+    assert spark.catalog.getTable(name).description == "Growing."
+
+
+def test_a_misspelled_layer_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="Unknown layer sliver"):
+        Warehouse(spark, str(tmp_path), {"sliver": "clean"})
+
+
+def test_a_temporary_warehouse_leaves_a_shared_metastore_when_the_application_ends(spark, monkeypatch):
+    at_exit, get_setting = [], RuntimeConfig.get
+
+    def with_a_metastore(settings, name, *default):
+        return "hive" if name == "spark.sql.catalogImplementation" else get_setting(settings, name, *default)
+
+    monkeypatch.setattr(RuntimeConfig, "get", with_a_metastore)
+    monkeypatch.setattr(atexit, "register", lambda *call: at_exit.append(partial(*call)))
+    warehouse = Warehouse.temporary(spark)
+    warehouse.replace("gold.things", spark.range(1))
+    assert spark.catalog.databaseExists(warehouse.schemas["gold"])
+    at_exit.pop()()
+    assert not spark.catalog.databaseExists(warehouse.schemas["gold"])
+
+
 def test_scratch_files_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
