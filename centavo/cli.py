@@ -8,12 +8,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from centavo.definitions import ready_made_queries
-from centavo.plans import extract, gold, silver
+from centavo.plans import bronze, extract, gold, history, merchants, silver
 from centavo.plans.ingest import Upload
+from centavo.plans.load_reports import row_counts
 from centavo.plans.refresh import full_refresh, incremental_refresh
 from centavo.quality.gate import DataQualityError, QualityRun, run_gate
+from centavo.quality.quarantine import quarantine_transactions
 from centavo.quality.suites import ALL_CHECKS, GATE_CHECKS
+from centavo.reports.dashboards import DASHBOARDS, publish_dashboard
 from centavo.session import build_session
+from centavo.sketches.active_users import load_daily_sketches
 from centavo.sources.raw import read_raw, read_raw_from_catalog, stream_raw
 from centavo.sources.warehouse import Warehouse
 from centavo.streaming.aggregates import ActiveUsersByIncome, FailureRates, HourlyFigures, UserMetrics
@@ -92,6 +96,39 @@ def _export(options: Namespace) -> None:
     extract.export_transactions(warehouse, warehouse.read(gold.FACT_TRANSACTIONS), warehouse.read(silver.USERS))
 
 
+def _dashboards(options: Namespace) -> None:
+    """Replace the tables behind the dashboards from the stored fact and user dimension."""
+    warehouse = _warehouse(options)
+    for dashboard in options.only or DASHBOARDS:
+        row_counts(publish_dashboard(warehouse, dashboard, options.as_of)).show(truncate=False)
+
+
+def _quarantine(options: Namespace) -> None:
+    """Split the stored silver transactions into an accepted table and a quarantine."""
+    warehouse = _warehouse(options)
+    quarantine = quarantine_transactions(warehouse, warehouse.read(silver.TRANSACTIONS))
+    quarantine.groupBy("reasons").count().orderBy("count", ascending=False).show(truncate=False)
+
+
+def _history(options: Namespace) -> None:
+    """Replace the history of user attributes, from the bronze users and the whole feed of their changes."""
+    warehouse = _warehouse(options)
+    users = silver.clean_users(warehouse.read(bronze.USERS), options.as_of)
+    history.load_user_history(warehouse, users, silver.clean_users(_input(options, "user_updates"), options.as_of))
+
+
+def _merchants(options: Namespace) -> None:
+    """Replace the merchant dimension from the stored fact."""
+    warehouse = _warehouse(options)
+    merchants.load_dim_merchants(warehouse, warehouse.read(gold.FACT_TRANSACTIONS))
+
+
+def _sketches(options: Namespace) -> None:
+    """Replace the daily sketches of active users from the stored fact."""
+    warehouse = _warehouse(options)
+    load_daily_sketches(warehouse, warehouse.read(gold.FACT_TRANSACTIONS))
+
+
 def _unused_folders(options: Namespace) -> None:
     """List the folders that no table uses any more, for a retention job to remove while no other job runs."""
     warehouse = _warehouse(options)
@@ -159,7 +196,7 @@ def _parser() -> ArgumentParser:
     source.add_argument("--data", help=data_help)
     source.add_argument("--data-schema", help="catalog schema that holds the input tables")
     folder.add_argument("--data", required=True, help=data_help)
-    day.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="day of the age brackets (today)")
+    day.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="day to report on (today)")
 
     parser = ArgumentParser(prog="centavo", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -180,6 +217,12 @@ def _parser() -> ArgumentParser:
     load_files.add_argument("kind", choices=UPLOADS)
     load_files.add_argument("files", help="file, folder or pattern of the uploads")
     command("export", _export, warehouse)
+    dashboards = command("dashboards", _dashboards, warehouse, day)
+    dashboards.add_argument("--only", action="append", choices=DASHBOARDS, help="a dashboard to publish (all)")
+    command("quarantine", _quarantine, warehouse)
+    command("history", _history, warehouse, inputs, day)
+    command("merchants", _merchants, warehouse)
+    command("sketches", _sketches, warehouse)
     command("unused-folders", _unused_folders, warehouse)
     stream = command("stream", _stream, warehouse, folder)
     stream.add_argument("job", choices=STREAMS)

@@ -35,7 +35,12 @@ SHARED_VIEWS = (
     "quality/sql/dq_bronze.sql",
     "quality/sql/dq_silver.sql",
     "quality/sql/dq_gold.sql",
+    "quality/sql/spelling_variants.sql",
     "reports/sql/payments.sql",
+    "reports/sql/kpi_overall.sql",
+    "reports/sql/kpi_monthly_trend.sql",
+    "reports/sql/kpi_new_users.sql",
+    "reports/sql/kpi_rolling_active_users.sql",
     "risk/sql/fraud_verdicts.sql",
 )
 

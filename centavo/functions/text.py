@@ -22,8 +22,17 @@ def upper_strings(rows: DataFrame) -> DataFrame:
 
 def fold_letters(text: ColumnOrName) -> Column:
     """Reduce a text to the letters A-Z, so that case, accents, spaces and punctuation stop mattering."""
+    return F.regexp_replace(_plain_capitals(text), "[^A-Z]+", "")
+
+
+def fold_spelling(text: ColumnOrName) -> Column:
+    """Like ``fold_letters``, but digits and other alphabets stay, since they can be all that tells two shops apart."""
+    return F.regexp_replace(_plain_capitals(text), r"[^\p{L}\p{N}]+", "")
+
+
+def _plain_capitals(text: ColumnOrName) -> Column:
     accented, plain = _accented_capitals()
-    return F.regexp_replace(F.translate(F.upper(text), accented, plain), "[^A-Z]+", "")
+    return F.translate(F.upper(text), accented, plain)
 
 
 @cache

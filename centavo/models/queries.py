@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from centavo.models import anomalies, categories, churn, forecast, fraud, offers, segments, uplift
+from centavo.models import anomalies, backtests, categories, churn, forecast, fraud, offers, segments, uplift
 from centavo.plans.inputs import transactions_in, users_in
 from centavo.settings import AS_OF
 from centavo.sources.raw import read_raw
@@ -53,3 +53,19 @@ def cashback_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual every transaction is for its user and its merchant, and why."""
     return anomalies.anomaly_scores(transactions_in(spark, data_dir), users_in(spark, data_dir))
+
+
+def fraud_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fraud scores against the verdicts given since, with the precision and recall of every threshold."""
+    reviews = read_raw(spark, data_dir, "fraud_reviews")
+    return backtests.fraud_backtest(transactions_in(spark, data_dir), reviews, FRAUD_CUTOFF)
+
+
+def churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The churn probabilities against who really stayed away, with the precision and recall of every threshold."""
+    return backtests.churn_backtest(transactions_in(spark, data_dir), TRAINING_CUTOFF)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's forecast error, beside that of simply repeating the week before."""
+    return backtests.forecast_backtest(transactions_in(spark, data_dir), FORECAST_START)

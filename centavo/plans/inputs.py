@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from centavo.plans import bronze, silver
+from centavo.plans.refresh import load_layers
 from centavo.settings import AS_OF
 from centavo.sources.raw import read_raw
 from centavo.sources.warehouse import Warehouse
@@ -38,3 +39,10 @@ def load_silver_transactions(warehouse: Warehouse, data_dir: str) -> DataFrame:
     """Store the transactions in bronze and silver, and return the silver rows."""
     bronze.load_transactions(warehouse, read_raw(warehouse.spark, data_dir, "raw_transactions"))
     return silver.load_transactions(warehouse)
+
+
+def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A temporary warehouse with all six bronze, silver and gold tables."""
+    warehouse = Warehouse.temporary(spark)
+    load_layers(warehouse, *raw_tables(spark, data_dir), AS_OF)
+    return warehouse

@@ -10,7 +10,7 @@ from centavo.functions.demographics import age_bracket, plain_marital_status, st
 from centavo.functions.phones import digits_of, phone_rule_name, standard_phone
 from centavo.functions.states import with_state_codes
 from centavo.functions.text import upper_strings
-from centavo.plans import bronze, extract, gold, history, merges, metrics, refresh
+from centavo.plans import bronze, extract, gold, history, merchants, merges, metrics, refresh
 from centavo.plans.ingest import Upload
 from centavo.plans.inputs import (
     load_silver_transactions,
@@ -81,6 +81,11 @@ def gold_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_lineage(gold.load_fact_transactions(warehouse))
 
 
+def gold_dim_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored merchant dimension: every merchant with its main category, lifetime metrics and customers."""
+    return without_lineage(merchants.load_dim_merchants(Warehouse.temporary(spark), transactions_in(spark, data_dir)))
+
+
 def gold_user_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime metrics of every payer, also of those that the dimension doesn't know."""
     return gold.user_metrics(transactions_in(spark, data_dir))

@@ -45,6 +45,10 @@ class RowCheck(Check, ABC):
     def is_broken(self) -> Column:
         """True for a row that breaks the check; false or null otherwise."""
 
+    def counter(self) -> Column:
+        """An aggregate: the check's labels with the ``unexpected_count`` of the rows that break it."""
+        return F.struct(*self.labels(), F.count_if(self.is_broken()).alias("unexpected_count"))
+
 
 @dataclass(frozen=True)
 class NotNull(RowCheck):
@@ -110,11 +114,7 @@ def evaluate(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
         for check in checks
         if isinstance(check, Unique)
     ]
-    counters = [
-        F.struct(*check.labels(), F.count_if(check.is_broken()).alias("unexpected_count"))
-        for check in checks
-        if isinstance(check, RowCheck)
-    ]
+    counters = [check.counter() for check in checks if isinstance(check, RowCheck)]
     if counters:
         results.append(rows.agg(F.array(*counters).alias("counters")).select(F.inline("counters")))
     return union_all(results).select(

@@ -9,7 +9,7 @@ from centavo.functions.columns import as_column
 from centavo.functions.money import difference, or_zero, ratio, total
 from centavo.functions.phones import COUNTRY_CODE, digits_of, has_full_length, phone_rule_name, standard_phone
 from centavo.operators.skew import lookup
-from centavo.quality.checks import Check, InSet, Unique, applicable
+from centavo.quality.checks import Check, InSet, RowCheck, Unique, applicable
 from centavo.sources.scratch import materialize
 
 
@@ -37,6 +37,18 @@ def unexpected_values(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     )
 
 
+def failures_by(rows: DataFrame, checks: Sequence[Check], *groups: str) -> DataFrame:
+    """How many rows of each group break each row check, to show when a failure began or where it comes from."""
+    counters = [check.counter() for check in applicable(checks, rows) if isinstance(check, RowCheck)]
+    return (
+        rows.groupBy(*groups)
+        .agg(F.count("*").alias("row_count"), F.array(*counters).alias("counters"))
+        .select(*groups, "row_count", F.inline("counters"))
+        .select(*groups, "check_name", "column_name", "row_count", "unexpected_count")
+        .withColumn("unexpected_share", ratio("unexpected_count", "row_count"))
+    )
+
+
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """Each value of ``key`` that occurs more than once, how many different rows it has, and where they differ.
 

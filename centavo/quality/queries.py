@@ -2,15 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from centavo.functions.dates import month_of
 from centavo.operators.unions import by_table
 from centavo.plans import bronze, silver
-from centavo.plans.inputs import load_silver_transactions, load_silver_users, raw_tables, transactions_in, users_in
-from centavo.plans.refresh import load_layers
-from centavo.quality import diagnostics, drift, matching
+from centavo.plans.inputs import (
+    load_silver_transactions,
+    load_silver_users,
+    loaded_warehouse,
+    raw_tables,
+    transactions_in,
+    users_in,
+)
+from centavo.quality import diagnostics, drift, matching, spellings
 from centavo.quality.gate import run_checks, run_gate
 from centavo.quality.quarantine import quarantine_transactions
 from centavo.quality.suites import ALL_CHECKS, BRONZE_CHECKS, GOLD_CHECKS, SILVER_CHECKS
-from centavo.settings import AS_OF
 from centavo.sources.raw import read_raw
 from centavo.sources.warehouse import Warehouse
 
@@ -34,17 +40,17 @@ def dq_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks of the gold layer, with the number of rows that break each."""
-    return run_checks(_loaded_warehouse(spark, data_dir), GOLD_CHECKS).checks()
+    return run_checks(loaded_warehouse(spark, data_dir), GOLD_CHECKS).checks()
 
 
 def dq_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of the silver and gold checks, and whether they let the run pass."""
-    return run_gate(_loaded_warehouse(spark, data_dir)).summary()
+    return run_gate(loaded_warehouse(spark, data_dir)).summary()
 
 
 def dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of the checks for each of the six tables, to show in which layer the failures begin."""
-    run = run_checks(_loaded_warehouse(spark, data_dir), ALL_CHECKS)
+    run = run_checks(loaded_warehouse(spark, data_dir), ALL_CHECKS)
     return run.table_outcomes().drop("error_message")
 
 
@@ -60,6 +66,12 @@ def dq_unexpected_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_table({name: diagnostics.unexpected_values(rows, SILVER_CHECKS[name]) for name, rows in tables.items()})
 
 
+def dq_monthly_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that break each silver transaction check, month by month, to show when a failure began."""
+    transactions = transactions_in(spark, data_dir).withColumn("month_start", month_of("transaction_date"))
+    return diagnostics.failures_by(transactions, SILVER_CHECKS[silver.TRANSACTIONS], "month_start")
+
+
 def dq_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that repeat in the raw tables, and whether their rows are copies or conflict."""
     keys = {"raw_users": "id_usuario", "raw_transactions": "transaction_id"}
@@ -82,6 +94,12 @@ def state_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.propose_state_codes(read_raw(spark, data_dir, "raw_users"), states)
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rarer spellings of each category, payment method and merchant, with the common one that they stand for."""
+    columns = ["product_category", "payment_method", "merchant_name"]
+    return spellings.spelling_variants(transactions_in(spark, data_dir), columns)
+
+
 def duplicate_user_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of ids that are probably one person: equal birth date and nearly equal name."""
     return matching.duplicate_users(users_in(spark, data_dir))
@@ -90,9 +108,3 @@ def duplicate_user_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each category's distribution of amounts moved from one month to the next."""
     return drift.amount_drift(transactions_in(spark, data_dir))
-
-
-def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
-    load_layers(warehouse, *raw_tables(spark, data_dir), AS_OF)
-    return warehouse

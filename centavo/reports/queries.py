@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from centavo.plans.inputs import transactions_in, user_updates_in, users_in
-from centavo.reports import activity, customers, finance, incentives, kpis
+from centavo.plans.inputs import loaded_warehouse, transactions_in, user_updates_in, users_in
+from centavo.plans.load_reports import row_counts
+from centavo.quality.spellings import with_standard_spelling
+from centavo.reports import activity, cashback_policy, customers, dashboards, finance, incentives, kpis
 from centavo.settings import AS_OF
 from centavo.sources.raw import read_raw
 
@@ -18,6 +20,12 @@ def kpi_by_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.figures_by(transactions_in(spark, data_dir), "product_category")
 
 
+def kpi_by_standard_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Financial and incentive figures by category, with all spellings of a category counted together."""
+    transactions = with_standard_spelling(transactions_in(spark, data_dir), "product_category")
+    return kpis.figures_by(transactions, "product_category")
+
+
 def kpi_by_income_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Financial and incentive figures by the payer's income range."""
     return kpis.figures_by_payer(transactions_in(spark, data_dir), users_in(spark, data_dir), "income_range")
@@ -90,6 +98,16 @@ def cashback_cap_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     return incentives.cashback_cap_savings(transactions_in(spark, data_dir))
 
 
+def cashback_break_even(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cap on the cashback rate at which each loss-making category would break even."""
+    return cashback_policy.break_even_rates(transactions_in(spark, data_dir))
+
+
+def promotion_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a promotion evidently ran, with the volume it added and the net revenue it cost."""
+    return cashback_policy.promotion_days(transactions_in(spark, data_dir))
+
+
 def loyalty_points_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's daily statement of loyalty points."""
     return incentives.loyalty_statements(transactions_in(spark, data_dir))
@@ -128,3 +146,8 @@ def monthly_user_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of two to four categories that users often buy in the same month."""
     return incentives.category_bundles(transactions_in(spark, data_dir))
+
+
+def executive_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the layers, publish the executive dashboard's tables from the gold ones, and count their rows."""
+    return row_counts(dashboards.publish_dashboard(loaded_warehouse(spark, data_dir), "executive", AS_OF))

@@ -1,17 +1,25 @@
 """What the analysts' reviews say, and what the fraud they found has cost."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from centavo.functions.dates import SECONDS_PER_DAY, month_of, seconds_between
 from centavo.functions.money import ratio, total
 from centavo.operators.changes import latest_per_key
 from centavo.operators.skew import lookup
 
+# The reviews of one transaction, from its first to its latest.
+REVIEW_ORDER = ("reviewed_at", "review_id")
+# For this long after a payment, its cashback can still be withheld.
+WITHHOLDING_PERIOD = timedelta(hours=168)
+
 
 def verdicts(reviews: DataFrame) -> DataFrame:
     """``is_fraud`` of every reviewed transaction id, from its latest review that came to a decision."""
     decided = reviews.dropna(subset=["is_fraud"])
-    latest = latest_per_key(decided, ["transaction_id"], ["reviewed_at", "review_id"])
+    latest = latest_per_key(decided, ["transaction_id"], REVIEW_ORDER)
     return latest.select("transaction_id", "is_fraud")
 
 
@@ -31,3 +39,36 @@ def fraud_losses(transactions: DataFrame, reviews: DataFrame) -> DataFrame:
             total(F.when(is_fraud, F.col("cashback"))).alias("fraud_cashback"),
         )
     )
+
+
+def review_turnaround(transactions: DataFrame, reviews: DataFrame, period: timedelta = WITHHOLDING_PERIOD) -> DataFrame:
+    """By month of payment: how soon the reviewed cases were decided, and how often the decision was overturned.
+
+    A case is a transaction id, dated by its earliest row. ``share_caught_in_time`` is the share of the fraud cases
+    that were first called fraud no later than ``period`` after the payment.
+    """
+    is_decided = F.col("is_fraud").isNotNull()
+    order_of_decisions = F.when(is_decided, F.struct(*REVIEW_ORDER))
+    cases = reviews.groupBy("transaction_id").agg(
+        F.min(F.when(is_decided, F.col("reviewed_at"))).alias("decided_at"),
+        F.min(F.when(F.col("is_fraud"), F.col("reviewed_at"))).alias("flagged_at"),
+        F.min_by("is_fraud", order_of_decisions).alias("first_verdict"),
+        F.max_by("is_fraud", order_of_decisions).alias("verdict"),
+    )
+    verdict, wait = F.col("verdict"), seconds_between("paid_at", "decided_at")
+    caught_in_time = verdict & (F.col("flagged_at") <= F.col("paid_at") + period)
+    return (
+        transactions.where(F.col("transaction_date").isNotNull())
+        .groupBy("transaction_id")
+        .agg(F.min("transaction_date").alias("paid_at"))
+        .join(cases, "transaction_id")
+        .groupBy(month_of("paid_at").alias("month_start"))
+        .agg(
+            F.count("*").alias("cases"),
+            F.count_if(verdict.isNull()).alias("undecided_cases"),
+            F.count_if(verdict != F.col("first_verdict")).alias("overturned_cases"),
+            ratio(F.sum(wait), F.count(wait) * SECONDS_PER_DAY).alias("mean_days_to_decision"),
+            F.count_if(verdict).alias("fraud_cases"),
+            ratio(F.count_if(caught_in_time), F.count_if(verdict)).alias("share_caught_in_time"),
+        )
+    )

@@ -47,6 +47,11 @@ def fraud_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud.fraud_losses(transactions_in(spark, data_dir), read_raw(spark, data_dir, "fraud_reviews"))
 
 
+def review_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon each month's reviews were decided, how many were overturned, and how much fraud was caught in time."""
+    return fraud.review_turnaround(transactions_in(spark, data_dir), read_raw(spark, data_dir, "fraud_reviews"))
+
+
 def linked_account_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts linked by chains of shared phones or e-mails, with the cashback that each group collected."""
     return rings.account_rings(users_in(spark, data_dir), transactions_in(spark, data_dir))

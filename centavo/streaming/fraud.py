@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centavo.operators.skew import lookup
+from centavo.risk.fraud import WITHHOLDING_PERIOD
 from centavo.sources.folders import Folder
 from centavo.sources.running import RunningTable
 from centavo.sources.scratch import cached
 from centavo.streaming.job import StreamingJob
 
-WITHHOLDING_PERIOD = timedelta(hours=168)
-
 PAYMENT_COLUMNS = ("transaction_id", "user_id", "transaction_date", "product_amount", "cashback")
 VERDICT_COLUMNS = ("review_id", "transaction_id", "reviewed_at")
 

@@ -4,8 +4,10 @@ from pyspark.sql import functions as F
 
 from centavo.cli import main
 from centavo.definitions import ready_made_queries
-from centavo.plans import extract, gold, silver
+from centavo.plans import extract, gold, history, merchants, silver
 from centavo.quality.gate import HISTORY
+from centavo.quality.quarantine import QUARANTINE
+from centavo.sketches.active_users import DAILY_SKETCHES
 from centavo.sources.warehouse import LAYERS, Warehouse
 from tests.messy_data import deliver, write_tables
 from tests.support import CLEAN_PAYMENT, CLEAN_USER, frame, rows_of
@@ -18,7 +20,7 @@ def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path):
         "raw_users": [CLEAN_USER],
         "raw_transactions": [CLEAN_PAYMENT],
         "user_updates": [CLEAN_USER | CHANGE | {"faixa_renda": "unknown"}],
-        "transaction_updates": [CLEAN_PAYMENT | CHANGE | {"transaction_id": 2}],
+        "transaction_updates": [CLEAN_PAYMENT | CHANGE | {"transaction_id": 2, "merchant_name": "Loja"}],
     }
     data = ["--data", write_tables(tmp_path / "data", tables, files=1)]
     warehouse = Warehouse(spark, str(tmp_path / "lake"), {layer: f"cli_{layer}" for layer in LAYERS})
@@ -36,9 +38,19 @@ def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path):
     assert rows_of(warehouse.read(extract.DASHBOARD_EXTRACT).select("income_range")) == [("UNKNOWN",)] * 2
     assert main(["stream", "active_users_by_income", *data, *lake]) == 0
 
+    for command in (["dashboards", "--only", "executive"], ["history", *data], ["merchants"], ["sketches"]):
+        assert main([*command, *lake]) == 0
+    assert rows_of(warehouse.read("gold.kpi_overall").select("tpv")) == [(200,)]
+    periods = warehouse.read(history.USER_HISTORY).select("income_range", "is_current")
+    assert rows_of(periods) == [("MÉDIA", False), ("UNKNOWN", True)]
+    assert rows_of(warehouse.read(merchants.DIM_MERCHANTS).select("merchant_name", "customers")) == [("LOJA", 1)]
+    assert warehouse.read(DAILY_SKETCHES).count() == 1
+
     deliver(tmp_path / "data", "raw_transactions", [CLEAN_PAYMENT])
     assert main(["refresh", *data, *lake]) == 1
     assert warehouse.read(silver.TRANSACTIONS).count() == 2
+    assert main(["quarantine", *lake]) == 0
+    assert rows_of(warehouse.read(QUARANTINE).select("reasons")) == [("id_repeated",)] * 2
 
 
 def test_raw_tables_can_come_from_the_catalog(spark, tmp_path):

@@ -14,16 +14,12 @@ from centavo.plans.inputs import transactions_in
 from centavo.risk.fraud import verdicts
 from centavo.settings import AS_OF
 from centavo.sources.raw import read_raw
-from tests.support import CLEAN_PAYMENT, CLEAN_USER, assert_same_rows, frame
+from tests.support import CLEAN_PAYMENT, CLEAN_USER, assert_same_rows, frame, pandas_of
 
 CUTOFF = pd.Timestamp(queries.TRAINING_CUTOFF)
 NO_VALUE = "(null)"
 
 
-def pandas_of(rows):
-    return rows.toArrow().to_pandas()
-
-
 def ranking_quality(scores, outcomes):
     """The share of pairs of a true and a false case in which the true one scores higher, ties counting half."""
     outcomes = np.asarray(outcomes, dtype=bool)
