@@ -28,7 +28,7 @@ _DAY_PARTS = range(24 // HOURS_PER_DAY_PART)
 
 
 def anomaly_scores(transactions: DataFrame, users: DataFrame) -> DataFrame:
-    """Every transaction with an ``anomaly_score`` from 0 to 1, and the ``main_reason`` for it, null if there is none."""
+    """Every transaction with an ``anomaly_score`` from 0 to 1, and the ``main_reason`` for it, if any."""
     measured = transactions.select(
         *SHOWN_COLUMNS,
         log_size("product_amount").alias("size"),

@@ -7,7 +7,7 @@ a table with a row per clue, so it can grow with the vocabulary without ever hav
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centavo.functions.dates import midnight
@@ -15,6 +15,7 @@ from centavo.operators.skew import lookup
 from centavo.sources.scratch import materialize
 
 NAMES = ("product_name", "merchant_name")
+WORD = r"[\p{L}\p{M}\p{N}]+"
 # Every clue is treated as if it had also been wrong this often, so that a rare one can't look certain.
 ASSUMED_MISSES = 2
 
@@ -26,16 +27,52 @@ def impute_categories(transactions: DataFrame, trained_before: date) -> DataFram
     best clue, lowered by the share of votes against it.
     """
     label = F.when(F.col("transaction_date") < midnight(trained_before), F.col("product_category"))
+    model = materialize(learn_clues(transactions.where(label.isNotNull())))
+    return predict_categories(transactions.where(label.isNull()), model)
+
+
+def learn_clues(examples: DataFrame) -> DataFrame:
+    """The model: each ``clue`` in some categorised transactions, its usual ``category`` and that one's reliability."""
+    # Names repeat far more than pairs of them do, so each is counted by itself before it is split into words.
+    names = (
+        _one_row_per_name(examples, "product_category")
+        .groupBy("field", "name", "product_category")
+        .agg(F.count("*").alias("rows"))
+    )
+    return (
+        _with_clues(names)
+        .groupBy("clue", "product_category")
+        .agg(F.sum("rows").alias("rows"))
+        .groupBy("clue")
+        .agg(
+            F.max_by("product_category", F.struct("rows", "product_category")).alias("category"),
+            (F.max("rows") / (F.sum("rows") + ASSUMED_MISSES)).alias("reliability"),
+        )
+    )
+
+
+def predict_categories(transactions: DataFrame, model: DataFrame) -> DataFrame:
+    """Each distinct pair of names with its number of ``transactions``, ``predicted_category`` and ``confidence``."""
+    # A long name has many clues, so they travel with a number for their pair instead of its names.
     pairs = materialize(
-        transactions.groupBy(*NAMES, label.alias("category"))
+        transactions.groupBy(*NAMES)
         .agg(F.count("*").alias("transactions"))
         .withColumn("pair", F.monotonically_increasing_id())
     )
-    model = _learn(pairs.where(F.col("category").isNotNull()))
-    unknown = pairs.where(F.col("category").isNull())
-    # A long name has many clues, so they travel with the number of their pair instead of its names.
-    clues = lookup(unknown.select("pair", F.explode(_clues()).alias("clue")), model, ["clue"])
-    return unknown.join(_vote(clues), "pair").select(*NAMES, "transactions", "predicted_category", "confidence")
+    clues = _with_clues(_one_row_per_name(pairs, "pair")).select("pair", "clue")
+    predictions = _vote(lookup(clues, model, ["clue"]))
+    return pairs.join(predictions, "pair").select(*NAMES, "transactions", "predicted_category", "confidence")
+
+
+def _one_row_per_name(rows: DataFrame, kept: str) -> DataFrame:
+    """Each ``field`` with its ``name``. An empty third name, common to all rows, learns the most common category."""
+    return rows.unpivot(kept, [*NAMES, F.lit("").alias("anything")], "field", "name")
+
+
+def _with_clues(names: DataFrame) -> DataFrame:
+    """Repeat each name for every ``clue`` in it, which is a hash of the field and of a word or the whole name."""
+    parts = F.array_union(F.regexp_extract_all("name", F.lit(WORD), 0), F.array("name"))
+    return names.withColumn("part", F.explode(parts)).withColumn("clue", F.xxhash64("field", "part"))
 
 
 def _vote(clues: DataFrame) -> DataFrame:
@@ -50,27 +87,3 @@ def _vote(clues: DataFrame) -> DataFrame:
             F.coalesce(F.max_by(reliability * vote, winning) / F.sum(vote), F.lit(0.0)).alias("confidence"),
         )
     )
-
-
-def _clues() -> Column:
-    """The clues of a pair of names, as hashes. One clue is common to all pairs, and so learns the most common category."""
-
-    def clues_in(name: str) -> Column:
-        words = F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-        parts = F.coalesce(F.array_union(words, F.array(name)), F.array())
-        return F.transform(parts, lambda part: F.xxhash64(F.lit(name), part))
-
-    return F.concat(F.array(F.lit(0).cast("bigint")), *map(clues_in, NAMES))
-
-
-def _learn(examples: DataFrame) -> DataFrame:
-    return materialize(
-        examples.select(F.explode(_clues()).alias("clue"), "category", "transactions")
-        .groupBy("clue", "category")
-        .agg(F.sum("transactions").alias("rows"))
-        .groupBy("clue")
-        .agg(
-            F.max_by("category", F.struct("rows", "category")).alias("category"),
-            (F.max("rows") / (F.sum("rows") + ASSUMED_MISSES)).alias("reliability"),
-        )
-    )

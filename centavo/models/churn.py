@@ -26,33 +26,38 @@ def churn_probabilities(transactions: DataFrame, cutoff: date, horizon_days: int
     known = transactions.where(F.col("transaction_date") < midnight(cutoff)).dropna(subset=["user_id"])
     features = _features()
     users = materialize(_user_snapshots(known, snapshots, horizon_days).withColumns(features))
-    is_today = F.col("snapshot") == cutoff
-    scored = with_probability(users.where(is_today), users.where(~is_today), list(features), "churned", "churn_probability")
+    today, past = users.where(F.col("snapshot") == cutoff), users.where(F.col("snapshot") < cutoff)
+    scored = with_probability(today, past, list(features), "churned", "churn_probability")
     return scored.select("user_id", "last_transaction_date", "churn_probability")
 
 
 def _user_snapshots(transactions: DataFrame, snapshots: Sequence[date], horizon_days: int) -> DataFrame:
-    """Each user's activity as it looked on each snapshot day, and whether the horizon after it stayed empty."""
-    days_ago = F.col("days_ago")
-    is_past = days_ago > 0
+    """One row for each user and each snapshot day by which they had been active."""
     return (
         transactions.groupBy("user_id", day_of("transaction_date").alias("day"))
         .agg(F.max("transaction_date").alias("latest"))
-        .withColumn("snapshot", F.explode(F.lit(list(snapshots))))
-        .withColumn("days_ago", F.datediff("snapshot", "day"))
-        .groupBy("user_id", "snapshot")
-        .agg(
-            F.max(F.when(is_past, F.col("latest"))).alias("last_transaction_date"),
-            F.min(F.when(is_past, days_ago)).alias("silent_days"),
-            F.max(days_ago).alias("tenure_days"),
-            F.count_if(is_past).alias("active_days"),
-            *(F.count_if(days_ago.between(1, span)).alias(f"active_days_{span}") for span in RECENT_SPANS),
-            (F.count_if(days_ago.between(1 - horizon_days, 0)) == 0).alias("churned"),
-        )
+        .groupBy("user_id")
+        .agg(F.array(*(_snapshot(day, horizon_days) for day in snapshots)).alias("snapshots"))
+        .select("user_id", F.inline("snapshots"))
         .where(F.col("active_days") > 0)
     )
 
 
+def _snapshot(day: date, horizon_days: int) -> Column:
+    """From a user's active days: their activity as it looked on ``day``, and whether the horizon stayed empty."""
+    days_ago = F.datediff(F.lit(day), "day")
+    is_past = days_ago > 0
+    return F.struct(
+        F.lit(day).alias("snapshot"),
+        F.max(F.when(is_past, F.col("latest"))).alias("last_transaction_date"),
+        F.min(F.when(is_past, days_ago)).alias("silent_days"),
+        F.max(days_ago).alias("tenure_days"),
+        F.count_if(is_past).alias("active_days"),
+        *(F.count_if(days_ago.between(1, span)).alias(f"active_days_{span}") for span in RECENT_SPANS),
+        (F.count_if(days_ago.between(1 - horizon_days, 0)) == 0).alias("churned"),
+    )
+
+
 def _features() -> dict[str, Column]:
     counts = ("silent_days", "tenure_days", "active_days", *(f"active_days_{span}" for span in RECENT_SPANS))
     # The month added to the active span keeps a single visit from looking like a daily habit.

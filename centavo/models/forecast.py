@@ -15,12 +15,14 @@ from centavo.functions.money import or_zero, total
 from centavo.sources.scratch import materialize
 
 HORIZON_DAYS = 28
+# How far back the weekly rhythm and the trend are learned from, and how far a category's level.
 PATTERN_DAYS = 26 * 7
 LEVEL_DAYS = 8 * 7
 
 
 def forecast_volume(transactions: DataFrame, start: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """``forecast_tpv`` for every category seen before ``start``, on each of the ``horizon_days`` from it."""
+    # Days are counted from ``start``, so those of the past are negative.
     daily = materialize(
         transactions.where(F.col("transaction_date") < midnight(start))
         .groupBy("product_category", F.datediff(day_of("transaction_date"), F.lit(start)).alias("day"))
@@ -50,18 +52,22 @@ def forecast_volume(transactions: DataFrame, start: date, horizon_days: int = HO
 
 def _business_pattern(daily: DataFrame, horizon_days: int) -> DataFrame:
     """The ``expected`` volume of all categories together on each day: its weekday's mean, scaled by a linear trend."""
-    day, volume, everything = F.col("day"), F.col("volume"), Window.partitionBy()
-    first_day = F.greatest(F.min(day), F.lit(-PATTERN_DAYS))
-    calendar = daily.agg(first_day.alias("first")).select(F.explode(F.sequence("first", F.lit(horizon_days - 1))).alias("day"))
+    day, volume = F.col("day"), F.col("volume")
+    first_day = daily.agg(F.greatest(F.min(day), F.lit(-PATTERN_DAYS)).alias("first_day"))
     totals = (
-        calendar.join(daily.groupBy(day).agg(F.sum(volume).alias("volume")), "day", "left")
+        first_day.select(F.explode(F.sequence("first_day", F.lit(horizon_days - 1))).alias("day"))
+        .join(daily.groupBy(day).agg(F.sum(volume).alias("volume")), "day", "left")
         .withColumn("volume", F.when(day < 0, F.greatest(volume, F.lit(0.0))))
     )
-    on_trend = F.regr_intercept(volume, day).over(everything) + F.regr_slope(volume, day).over(everything) * day
-    growth = F.coalesce(F.try_divide(on_trend, F.avg(volume).over(everything)), F.lit(1.0))
+
+    # These windows hold one row per day.
+    all_days, same_weekday = Window.partitionBy(), Window.partitionBy(F.pmod(day, F.lit(7)))
+    mean = F.avg(volume).over(all_days)
+    on_trend = F.regr_intercept(volume, day).over(all_days) + F.regr_slope(volume, day).over(all_days) * day
+    growth = F.coalesce(F.try_divide(on_trend, mean), F.lit(1.0))
     # A short or erratic history can give a steep line; it is not followed beyond half or twice the mean.
     damped_growth = F.least(F.greatest(growth, F.lit(0.5)), F.lit(2.0))
-    weekday_mean = F.coalesce(F.avg(volume).over(Window.partitionBy(F.pmod(day, F.lit(7)))), F.avg(volume).over(everything))
+    weekday_mean = F.coalesce(F.avg(volume).over(same_weekday), mean)
     return totals.select(day, (weekday_mean * damped_growth).alias("expected"))
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from centavo.functions.dates import midnight, seconds_between
 from centavo.functions.money import log_size
-from centavo.functions.text import fold_letters
 from centavo.models.classifier import with_probability
 from centavo.operators.skew import lookup
 from centavo.operators.timelines import Nearest, Sum, Timeline
@@ -34,7 +33,8 @@ def fraud_scores(transactions: DataFrame, reviews: DataFrame, since: date) -> Da
     features = _features()
     described = materialize(_with_payer_past(cases, transactions).withColumns(features).drop(*_TEXT_COLUMNS))
     new, judged = described.where(is_new), described.where(~is_new)
-    return with_probability(new, judged, list(features), "is_fraud", "fraud_score").select(*SHOWN_COLUMNS, "fraud_score")
+    scored = with_probability(new, judged, list(features), "is_fraud", "fraud_score")
+    return scored.select(*SHOWN_COLUMNS, "fraud_score")
 
 
 def _with_payer_past(cases: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def _features() -> dict[str, Column]:
         # Risk doesn't rise steadily with these two, so each band of them gets a weight of its own.
         "pause_band": F.coalesce(F.floor(pause / 2).cast("string"), F.lit("first")),
         "time_of_day": F.floor(F.hour("transaction_date") / 3).cast("string"),
-        "category": fold_letters("product_category"),
-        "method": fold_letters("payment_method"),
+        "category": F.trim("product_category"),
+        "method": F.trim("payment_method"),
         "outcome": F.trim("status"),
     }

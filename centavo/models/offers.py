@@ -24,6 +24,7 @@ CUSTOMER_SMOOTHING = 20
 # A merchant that everyone uses counts like this many customers from the user's own community.
 POPULARITY_WEIGHT = 5
 
+# The community that all users also belong to. Real ones are named by hashes, which are never negative.
 _EVERYONE = -1
 _LARGEST_TIER = 2**16
 
@@ -40,20 +41,12 @@ def merchant_offers(transactions: DataFrame, before: date, offers: int = OFFERS_
         .agg(F.count("*").alias("purchases"))
     )
     merchants = materialize(visits.groupBy("merchant_name").agg(F.count("*").alias("customers")))
-    members, custom = _communities(visits, merchants)
+    members, community_sales = _propagate_communities(visits, merchants)
+    rankings = _rankings(community_sales, merchants, members.count())
 
-    # Of a ranking's first places, at most as many as the user has merchants can be taken, so no later place matters.
-    wishes = members.select(
-        "user_id",
-        (F.col("merchants") + offers).alias("depth"),
-        F.explode(F.array("community", F.lit(_EVERYONE))).alias("community"),
-    ).withColumn("tier", F.explode(F.sequence(F.lit(1), _tier("depth"))))
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "merchant_name")
     return (
-        lookup(wishes, _rankings(custom, merchants, members.count()), ["community", "tier"], "inner")
-        .where(F.col("place") <= F.col("depth"))
-        .groupBy("user_id", "merchant_name")
-        .agg(F.max("score").alias("score"))
+        _candidates(members, rankings, offers)
         .join(visits, ["user_id", "merchant_name"], "left_anti")
         .select("user_id", F.row_number().over(best_first).alias("offer_rank"), "merchant_name", "score")
         # Spark applies this limit in every task before the shuffle, so no user's candidates are gathered whole.
@@ -61,39 +54,41 @@ def merchant_offers(transactions: DataFrame, before: date, offers: int = OFFERS_
     )
 
 
-def _communities(visits: DataFrame, merchants: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``_members`` and the ``_custom`` of the communities. At first, every merchant is a community of its own."""
+def _propagate_communities(visits: DataFrame, merchants: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The final ``_user_communities`` and ``_sales_by_community``. At first, every merchant is a community."""
     own_community = F.shiftrightunsigned(F.xxhash64("merchant_name"), 1).alias("community")
-    homes = merchants.select("merchant_name", own_community, _weight(F.col("customers")))
+    labelled_merchants = merchants.select("merchant_name", own_community, _weight(F.col("customers")))
     with repeated_lookups(visits, ["merchant_name"]) as visits_to, repeated_lookups(visits, ["user_id"]) as visits_by:
         for _ in range(PROPAGATION_PASSES + 1):
-            members = materialize(_members(visits_to(homes)))
-            custom = _custom(visits_by(members))
-            homes = _homes(custom)
-        return members, materialize(custom)
+            members = materialize(_user_communities(visits_to(labelled_merchants)))
+            community_sales = _sales_by_community(visits_by(members))
+            labelled_merchants = _merchant_communities(community_sales)
+        return members, materialize(community_sales)
 
 
-def _members(visits: DataFrame) -> DataFrame:
+def _user_communities(visits: DataFrame) -> DataFrame:
     """Each user's number of ``merchants``, and the ``community`` whose merchants weigh most among their purchases."""
     return (
         visits.groupBy("user_id", "community")
-        .agg(F.sum(F.col("purchases") * F.col("weight")).alias("pull"), F.count("*").alias("merchants"))
+        .agg(F.sum(F.col("purchases") * F.col("weight")).alias("weight"), F.count("*").alias("merchants"))
         .groupBy("user_id")
-        .agg(_community_with_most("pull"), F.sum("merchants").alias("merchants"))
+        .agg(_community_with_most("weight"), F.sum("merchants").alias("merchants"))
     )
 
 
-def _custom(visits: DataFrame) -> DataFrame:
+def _sales_by_community(visits: DataFrame) -> DataFrame:
     """How many ``customers`` and ``purchases`` each merchant has from each community."""
     return visits.groupBy("merchant_name", "community").agg(
         F.count("*").alias("customers"), F.sum("purchases").alias("purchases")
     )
 
 
-def _homes(custom: DataFrame) -> DataFrame:
+def _merchant_communities(community_sales: DataFrame) -> DataFrame:
     """The ``community`` that buys most from each merchant, and the merchant's ``weight``."""
     loyalty = F.max("purchases") / F.sum("purchases")
-    return custom.groupBy("merchant_name").agg(_community_with_most("purchases"), _weight(F.sum("customers"), loyalty))
+    return community_sales.groupBy("merchant_name").agg(
+        _community_with_most("purchases"), _weight(F.sum("customers"), loyalty)
+    )
 
 
 def _community_with_most(measure: str) -> Column:
@@ -105,15 +100,34 @@ def _weight(customers: Column, loyalty: Column | float = 1.0) -> Column:
     return (loyalty / (customers + CUSTOMER_SMOOTHING)).cast("decimal(18,17)").alias("weight")
 
 
-def _rankings(custom: DataFrame, merchants: DataFrame, users: int) -> DataFrame:
+def _rankings(community_sales: DataFrame, merchants: DataFrame, users: int) -> DataFrame:
     """The ``place`` and ``score`` of the merchants used in each community, and of all merchants for everyone."""
     reach = merchants.select("merchant_name", (POPULARITY_WEIGHT * F.col("customers") / users).alias("score"))
-    local = lookup(custom, reach, ["merchant_name"], "inner").select(
+    local = lookup(community_sales, reach, ["merchant_name"], "inner").select(
         "merchant_name", (F.col("customers") + F.col("score")).alias("score"), "community"
     )
     scores = local.unionByName(reach.withColumn("community", F.lit(_EVERYONE)))
-    ranked = with_rank(scores, ["community"], [F.desc("score"), F.asc("merchant_name")], "place")
-    return ranked.withColumn("tier", _tier("place"))
+    return with_rank(scores, ["community"], [F.desc("score"), F.asc("merchant_name")], "place")
+
+
+def _candidates(members: DataFrame, rankings: DataFrame, offers: int) -> DataFrame:
+    """The merchants at the top of each user's two rankings, with the better ``score`` of the two.
+
+    A user can have visited at most as many of them as they have merchants. Going ``offers`` places deeper than that
+    therefore finds the same offers as going through the whole ranking.
+    """
+    wanted_tiers = members.select(
+        "user_id",
+        (F.col("merchants") + offers).alias("depth"),
+        F.explode(F.array("community", F.lit(_EVERYONE))).alias("community"),
+    ).withColumn("tier", F.explode(F.sequence(F.lit(1), _tier("depth"))))
+    tiers = materialize(rankings.withColumn("tier", _tier("place")))
+    return (
+        lookup(wanted_tiers, tiers, ["community", "tier"], "inner")
+        .where(F.col("place") <= F.col("depth"))
+        .groupBy("user_id", "merchant_name")
+        .agg(F.max("score").alias("score"))
+    )
 
 
 def _tier(place: str) -> Column:

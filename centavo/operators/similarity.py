@@ -34,6 +34,7 @@ def near_pairs(texts: DataFrame) -> DataFrame:
     Each pair is returned once, as ``block``, ``text``, ``other_text`` and their edit ``distance``.
     """
     segments, probes = _with_segment_keys(texts, _OWN_SEGMENTS), _with_segment_keys(texts, _PROBES)
+    # A segment is crowded if more texts share it than the longest of them has ways of losing up to two letters.
     length = F.max(F.length("text")).cast("bigint")
     crowded = materialize(
         segments.groupBy("key")
@@ -46,8 +47,9 @@ def near_pairs(texts: DataFrame) -> DataFrame:
 
     in_crowds = materialize(lookup(probes, crowded, ["key"], "left_semi").select("block", "text").distinct())
     variants = _with_deletion_keys(in_crowds)
-    by_segment = _verified(lookup(segments, crowded, ["key"], "left_anti"), lookup(probes, crowded, ["key"], "left_anti"))
-    return by_segment.unionByName(_verified(variants, variants)).distinct()
+    rare_segments = lookup(segments, crowded, ["key"], "left_anti")
+    rare_probes = lookup(probes, crowded, ["key"], "left_anti")
+    return _verified(rare_segments, rare_probes).unionByName(_verified(variants, variants)).distinct()
 
 
 def _with_segment_keys(texts: DataFrame, places: list[tuple[int, int, int]]) -> DataFrame:

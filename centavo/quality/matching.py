@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from centavo.functions.text import fold_letters
 from centavo.operators.similarity import near_pairs
 from centavo.operators.skew import lookup
+from centavo.session import shuffle_partitions
 from centavo.sources.scratch import materialize
 
 # The ids that share one name and birth date are paired up in portions of about this many.
@@ -63,37 +64,35 @@ def duplicate_users(users: DataFrame) -> DataFrame:
         "block", "text", F.col("text").alias("other_text"), F.lit(0).alias("distance")
     )
     matches = near_pairs(spellings.drop("ids")).unionByName(shared)
+    ids = ("user_id", "other_id")
     return (
-        _pair_ids(matches, holders, spellings)
+        _pair_ids(materialize(matches), holders, spellings)
         .where(F.col("user_id") != F.col("other_id"))
-        .groupBy(F.least("user_id", "other_id").alias("user_id_a"), F.greatest("user_id", "other_id").alias("user_id_b"))
+        .groupBy(F.least(*ids).alias("user_id_a"), F.greatest(*ids).alias("user_id_b"))
         .agg(F.min("distance").alias("name_distance"))
     )
 
 
 def _pair_ids(matches: DataFrame, holders: DataFrame, spellings: DataFrame) -> DataFrame:
-    """Replace both spellings of each match by their ids. A much-used spelling is paired portion by portion."""
-    large = spellings.where(F.col("ids") > IDS_PER_PORTION)
-    portions = large.select("block", "text", F.ceil(F.col("ids") / IDS_PER_PORTION).alias("portions"))
-    count = F.coalesce("portions", F.lit(1))
+    """Replace the two spellings of each match by the ids that hold them, as ``user_id`` and ``other_id``.
 
-    def with_portion(rows: DataFrame, text: str, name: str, portion) -> DataFrame:
-        sized = lookup(rows, portions.withColumnRenamed("text", text), ["block", text])
-        return sized.withColumn(name, portion).drop("portions")
-
-    every_portion = F.explode(F.sequence(F.lit(0), count - 1))
-    tiles = with_portion(materialize(matches), "text", "portion", every_portion)
-    tiles = with_portion(tiles, "other_text", "other_portion", every_portion)
-    id_lists = (
-        with_portion(holders, "text", "portion", F.pmod(F.xxhash64("user_id"), count))
-        .groupBy("block", "text", "portion")
-        .agg(F.collect_list("user_id").alias("ids"))
+    Every such pair of different ids belongs to the result. The holders of a much-used spelling are divided into
+    portions, so that many tasks share the work of listing its pairs.
+    """
+    as_other = {"text": "other_text", "user_id": "other_id"}
+    other_spelling = ["block", "other_text"]
+    portions = materialize(
+        spellings.withColumnsRenamed(as_other)
+        .join(matches, other_spelling, "left_semi")
+        .select(*other_spelling, F.ceil(F.col("ids") / IDS_PER_PORTION).alias("portions"))
+    )
+    others = lookup(holders.withColumnsRenamed(as_other), portions, other_spelling, "inner").select(
+        *other_spelling, "other_id", F.pmod(F.xxhash64("other_id"), "portions").alias("portion")
     )
-    other_lists = id_lists.toDF("block", "other_text", "other_portion", "other_ids")
     return (
-        tiles.join(id_lists, ["block", "text", "portion"])
-        .join(other_lists, ["block", "other_text", "other_portion"])
-        .repartition(matches.sparkSession.sparkContext.defaultParallelism, "text", "portion", "other_portion")
-        .select("distance", "other_ids", F.explode("ids").alias("user_id"))
-        .select("distance", "user_id", F.explode("other_ids").alias("other_id"))
+        lookup(holders, matches.join(portions, other_spelling), ["block", "text"], "inner")
+        .withColumn("portion", F.explode(F.sequence(F.lit(0), F.col("portions") - 1)))
+        # With a stated number of partitions, Spark doesn't merge them for being small before the join multiplies them.
+        .repartition(shuffle_partitions(matches.sparkSession), *other_spelling, "portion")
+        .join(others.hint("merge"), [*other_spelling, "portion"])
     )

@@ -22,16 +22,22 @@ def rolling_active_users(transactions: DataFrame) -> DataFrame:
     entries and exits along the calendar replaces a distinct count over thirty copies of every row.
     """
     day = F.col("activity_date")
-    steps = [F.struct(day, *(F.lit(1).alias(f"step_{span}") for span in ROLLING_SPANS))]
-    for ending in ROLLING_SPANS:
-        exit_day = F.least(F.date_add(day, ending), F.col("next_day")).alias("activity_date")
-        steps.append(F.struct(exit_day, *(F.lit(-int(span == ending)).alias(f"step_{span}") for span in ROLLING_SPANS)))
+
+    def step(on: Column, changes: dict[int, int]) -> Column:
+        sizes = (F.lit(changes.get(span, 0)).alias(f"step_{span}") for span in ROLLING_SPANS)
+        return F.struct(on.alias("activity_date"), *sizes)
+
+    def active_within(span: int) -> Column:
+        return F.sum(F.sum(f"step_{span}")).over(Window.orderBy(day)).alias(f"active_{span}d")
+
+    entry = step(day, dict.fromkeys(ROLLING_SPANS, 1))
+    exits = [step(F.least(F.date_add(day, span), F.col("next_day")), {span: -1}) for span in ROLLING_SPANS]
     return (
         _active_periods(transactions, day_of("transaction_date").alias("activity_date"))
         .withColumn("next_day", F.lead(day).over(Window.partitionBy("user_id").orderBy(day)))
-        .select(F.inline(F.array(*steps)))
+        .select(F.inline(F.array(entry, *exits)))
         .groupBy(day)
-        .agg(*(F.sum(F.sum(f"step_{span}")).over(Window.orderBy(day)).alias(f"active_{span}d") for span in ROLLING_SPANS))
+        .agg(*map(active_within, ROLLING_SPANS))
         .where(F.col("active_1d") > 0)
         .withColumn("stickiness", ratio("active_1d", "active_30d"))
     )

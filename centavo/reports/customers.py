@@ -48,7 +48,11 @@ def value_deciles(transactions: DataFrame) -> DataFrame:
     payers = materialize(
         transactions.dropna(subset=["user_id"])
         .groupBy("user_id")
-        .agg(total("product_amount").alias("volume"), total("cashback").alias("paid_out"), net_revenue_total().alias("net"))
+        .agg(
+            total("product_amount").alias("volume"),
+            total("cashback").alias("paid_out"),
+            net_revenue_total().alias("net"),
+        )
     )
     own_standing = standing(F.col("volume"), F.col("user_id"))
     cuts = cut_points(payers, [], own_standing, 10).select(F.explode("cuts")).collect()
@@ -96,8 +100,9 @@ def rfm_scores(transactions: DataFrame, as_of: date) -> DataFrame:
         "frequency_score": F.col("frequency"),
         "monetary_score": F.col("monetary"),
     }
-    observed = buyers.unpivot([], [merit.cast(MONEY_TOTAL).alias(name) for name, merit in merits.items()], "score", "merit")
-    cuts = dict(cut_points(observed, ["score"], F.col("merit"), 5).collect())
+    comparable = [merit.cast(MONEY_TOTAL).alias(score) for score, merit in merits.items()]
+    # Four cut points for each of the three scores are all that is collected.
+    cuts = dict(cut_points(buyers.unpivot([], comparable, "score", "merit"), ["score"], F.col("merit"), 5).collect())
     return buyers.withColumns(
         {score: part_number(merit, [F.lit(cut) for cut in cuts.get(score, [])]) for score, merit in merits.items()}
     )

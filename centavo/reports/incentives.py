@@ -3,7 +3,7 @@
 from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from centavo.functions.dates import day_of, month_of
@@ -21,28 +21,14 @@ MAX_BUNDLE_SIZE = 4
 
 def repeat_purchases(transactions: DataFrame, within_days: int = RETURN_WITHIN_DAYS) -> DataFrame:
     """By category and cashback band: how often the buyer came back to the merchant on a later day, and the cost."""
-    rate_exceeds = (
-        F.when(F.col("cashback") > F.col("product_amount") * rate, band) for band, rate in CASHBACK_BANDS.items()
-    )
-    # Summed per day first, the window of a buyer and merchant is bounded by the calendar, not by their purchases.
-    days = (
+    purchases = (
         transactions.where(is_purchase())
         .dropna(subset=["user_id", "merchant_name", "transaction_date"])
-        .groupBy(
-            "user_id",
-            "merchant_name",
-            F.unix_date(day_of("transaction_date")).alias("day"),
-            "product_category",
-            F.coalesce(*rate_exceeds, F.lit("none")).alias("cashback_band"),
-        )
-        .agg(F.count("*").alias("rows"), *(F.sum(name).alias(name) for name in ("transaction_fee", "cashback")))
-    )
-    later_days = (
-        Window.partitionBy("user_id", "merchant_name").orderBy(F.desc("day")).rangeBetween(Window.unboundedPreceding, -1)
+        .withColumns({"day": F.unix_date(day_of("transaction_date")), "cashback_band": _cashback_band()})
     )
     followed = count_total(F.when(F.col("next_day") - F.col("day") <= within_days, F.col("rows")))
     return (
-        days.withColumn("next_day", F.min("day").over(later_days))
+        _visits_with_next_day(purchases)
         .groupBy("product_category", "cashback_band")
         .agg(
             F.sum("rows").alias("purchases"),
@@ -117,3 +103,20 @@ def category_bundles(
         "support",
         "lift",
     )
+
+
+def _cashback_band() -> Column:
+    cashback, amount = F.col("cashback"), F.col("product_amount")
+    bands = (F.when(cashback > amount * rate, band) for band, rate in CASHBACK_BANDS.items())
+    return F.coalesce(*bands, F.lit("none"))
+
+
+def _visits_with_next_day(purchases: DataFrame) -> DataFrame:
+    """Sum the purchases by day, and add the ``next_day`` on which the buyer came to the same merchant."""
+    # Summed first, the window of a buyer and merchant is bounded by the calendar and not by their purchases.
+    latest_first = Window.partitionBy("user_id", "merchant_name").orderBy(F.desc("day"))
+    return (
+        purchases.groupBy("user_id", "merchant_name", "day", "product_category", "cashback_band")
+        .agg(F.count("*").alias("rows"), *(F.sum(name).alias(name) for name in ("transaction_fee", "cashback")))
+        .withColumn("next_day", F.min("day").over(latest_first.rangeBetween(Window.unboundedPreceding, -1)))
+    )

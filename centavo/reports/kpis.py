@@ -56,6 +56,7 @@ def monthly_trend(transactions: DataFrame) -> DataFrame:
     """Volume, net revenue, active users and ticket by month, with growth on the month and on the year before."""
 
     def growth_over(months: int) -> Column:
+        # The window holds one row per month.
         earlier = F.first("tpv").over(Window.orderBy(month_number("month_start")).rangeBetween(-months, -months))
         return ratio(F.col("tpv") - earlier, earlier)
 
@@ -75,31 +76,36 @@ def segment_cube(transactions: DataFrame, users: DataFrame) -> DataFrame:
     methods and 1 for income ranges.
     """
     category, method, income = "product_category", "payment_method", "income_range"
-    # A user has one income range, so distinct users add up over ranges: four of the eight subsets need counting.
-    # Exploding them, unlike grouping sets, keeps the rows partitioned by user, so counting needs no further shuffle.
-    subsets = {0: (category, method), 2: (category,), 4: (method,), 6: ()}
-    cells = [
-        F.struct(
-            F.lit(level).alias("level"),
-            *(F.when(F.lit(name in kept), F.col(name)).alias(name) for name in (category, method)),
-        )
-        for level, kept in subsets.items()
-    ]
-    sums = ("rows", "amounts", "fees", "cashbacks")
-    cell = ("level", category, method)
-    by_income = (
+    is_active = F.col("active_user").isNotNull()
+
+    def first_active_row(*cell: str) -> Column:
+        active_first = Window.partitionBy("user_id", *cell).orderBy(F.desc("active_user"))
+        return is_active & (F.row_number().over(active_first) == 1)
+
+    # A user has one income range, so distinct users add up over ranges, but not over categories or methods. For
+    # each way of totalling over these two, in the order of ``rolled_up``, one row is marked to count the user.
+    marks = {
+        "users_by_both": is_active,
+        "users_by_category": first_active_row(category),
+        "users_by_method": first_active_row(method),
+        "users_in_all": first_active_row(),
+    }
+    cells = (
         _subtotals(transactions, "user_id", category, method)
         .repartition("user_id")
         .join(one_row_per_user(users, income), "user_id", "left")
-        .select("user_id", income, "active_user", *sums, F.inline(F.array(*cells)))
-        .groupBy("user_id", *cell, income)
-        .agg(F.max("active_user").alias("active_user"), *(F.sum(name).alias(name) for name in sums))
-        .groupBy(*cell, income)
-        .agg(*_volume_figures(), F.count("active_user").alias("active_users"))
+        .withColumns(marks)
+        .groupBy(category, method, income)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("rows", "amounts", "fees", "cashbacks")),
+            *(F.count_if(name).alias(name) for name in marks),
+        )
     )
+    rolled_up = F.grouping_id().cast("int")
+    active_users = F.array(*map(F.sum, marks))[F.shiftright(rolled_up, 1)]
     return (
-        by_income.groupingSets([(*cell, income), cell], *cell, income)
-        .agg((F.col("level") + F.grouping(income)).cast("int").alias("rolled_up"), *_added_up())
+        cells.cube(category, method, income)
+        .agg(rolled_up.alias("rolled_up"), *_volume_figures(), active_users.alias("active_users"))
         .select("rolled_up", category, method, income, "transactions", "tpv", "net_revenue", "active_users")
     )
 

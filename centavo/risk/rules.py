@@ -22,7 +22,9 @@ SPIKE_FACTOR = 5
 
 def amount_outliers(transactions: DataFrame, spreads: int = OUTLIER_SPREADS) -> DataFrame:
     """Purchases more than ``spreads`` interquartile ranges above the exact upper quartile of their category."""
-    purchases = transactions.where(is_purchase()).select("transaction_id", "user_id", "product_category", "product_amount")
+    purchases = transactions.where(is_purchase()).select(
+        "transaction_id", "user_id", "product_category", "product_amount"
+    )
     quartiles = cut_points(purchases, ["product_category"], F.col("product_amount"), 4).select(
         "product_category", F.col("cuts")[0].alias("lower_quartile"), F.col("cuts")[2].alias("upper_quartile")
     )
@@ -105,5 +107,6 @@ def merchant_spikes(
         )
         .where((count >= min_transactions) & (count * baseline_days > factor * F.col("recent")))
         .where(day - F.col("first_day") >= baseline_days)
-        .select("merchant_name", "spike_date", count, (F.col("recent") / baseline_days).alias("baseline"), "users", "cashback")
+        .withColumn("baseline", F.col("recent") / baseline_days)
+        .select("merchant_name", "spike_date", "transactions", "baseline", "users", "cashback")
     )

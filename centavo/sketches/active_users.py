@@ -32,9 +32,9 @@ def load_daily_sketches(warehouse: Warehouse, transactions: DataFrame) -> DataFr
 def active_users_by_period(sketches: DataFrame) -> DataFrame:
     """Each category's estimated active users by 'day', by 'month' and over 'all' time, from the sketches alone."""
     starts = {"day": F.col("day"), "month": month_of("day"), "all": F.lit(None).cast("date")}
-    periods = (F.struct(F.lit(kind).alias("period_kind"), start.alias("period_start")) for kind, start in starts.items())
     return (
-        sketches.select("product_category", "buyers", F.inline(F.array(*periods)))
+        sketches.withColumns(starts)
+        .unpivot(["product_category", "buyers"], list(starts), "period_kind", "period_start")
         .groupBy("product_category", "period_kind", "period_start")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("active_users"))
     )

@@ -76,7 +76,8 @@ def column_profile(rows: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg(f"values_{index}")).alias("distinct_values"),
         )
         totals.append(profile)
-    return rows.groupBy(_merge_group()).agg(*partials).agg(F.array(*totals).alias("columns")).select(F.inline("columns"))
+    summaries = rows.groupBy(_merge_group()).agg(*partials)
+    return summaries.agg(F.array(*totals).alias("columns")).select(F.inline("columns"))
 
 
 def _merge_group() -> Column:

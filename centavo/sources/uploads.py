@@ -21,14 +21,18 @@ WRITTEN_FORMS = {
     "timestamp_ntz": _DAY + " [0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
 
-# A quoted or a bare CSV field with its comma, starting where the last one ended. The quantifiers are possessive,
-# so a line of any length is matched in one pass and without deep recursion.
-_CSV_FIELD = r'\G(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
+# The text of a quoted and of a bare CSV field. The quantifiers are possessive, so a line of any length is matched
+# in one pass and without deep recursion.
+_QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
+_BARE_TEXT = '[^",]*+'
+_CSV_FIELD = f'(?:"{_QUOTED_TEXT}"|{_BARE_TEXT}),'
+# The same for a line known to be well-formed, with the text of either kind of field in one group.
+_CSV_FIELD_TEXT = rf'\G"?+((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?+,'
 _CSV_HEADER_START = "transaction_id,"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The text files under a path as rows of ``line_id``, the line's number in its file, ``file_name`` and ``line_text``.
+    """The text files under a path as rows of ``line_id``, counted within the file, ``file_name`` and ``line_text``.
 
     A large file is read in blocks by many tasks. Each block's lines are numbered on from those of the blocks before.
     """
@@ -52,18 +56,20 @@ def parse_transaction_lines(lines: DataFrame) -> DataFrame:
     ``reject_reason`` is 'shape' for a misplaced quote or a wrong number of fields, and 'value' for a number or
     time that isn't valid. The data columns of a rejected line are null.
     """
-    line, fields = F.col("line_text"), F.col("_fields")
+    line = F.col("line_text")
     most = len(TRANSACTION_COLUMNS)
-    reaches_end = F.octet_length(F.concat_ws("", fields)) == F.octet_length(line) + 1
+    fewest = most - len(OPTIONAL_COLUMNS)
+    # With one more comma at its end, all fields of a line look alike.
+    fields = F.concat(line, F.lit(","))
+    is_well_formed = fields.rlike(rf"\A(?:{_CSV_FIELD}){{{fewest},{most}}}\z")
+    texts = F.regexp_extract_all(fields, F.lit(_CSV_FIELD_TEXT))
     return (
         lines.where((line != "") & ~line.startswith(_CSV_HEADER_START))
-        .withColumn("_fields", F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 0))
+        .withColumn("_texts", F.transform(texts, _unescaped))
         .select(
             *LINE_COLUMNS,
-            *(_csv_text(F.get(fields, index)).alias(name) for index, name in enumerate(TRANSACTION_COLUMNS)),
-            F.when(~(reaches_end & F.size(fields).between(most - len(OPTIONAL_COLUMNS), most)), "shape").alias(
-                "reject_reason"
-            ),
+            *(F.get("_texts", index).alias(name) for index, name in enumerate(TRANSACTION_COLUMNS)),
+            F.when(~is_well_formed, "shape").alias("reject_reason"),
         )
         .transform(_typed, TRANSACTION_COLUMNS)
     )
@@ -93,11 +99,9 @@ def parse_user_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _csv_text(field: Column) -> Column:
-    """The text of a field that still has its comma and quotes, null if it is empty."""
-    unquoted = F.replace(F.substr(field, F.lit(2), F.length(field) - 3), F.lit('""'), F.lit('"'))
-    bare = F.substr(field, F.lit(1), F.length(field) - 1)
-    return F.when(field.isin(",", '"",'), None).when(field.startswith('"'), unquoted).otherwise(bare)
+def _unescaped(text: Column) -> Column:
+    """The text of a CSV field with its doubled quotes made single, or null if it is empty."""
+    return F.when(text != "", F.replace(text, F.lit('""'), F.lit('"')))
 
 
 def _with_json_object(lines: DataFrame) -> DataFrame:
@@ -106,11 +110,12 @@ def _with_json_object(lines: DataFrame) -> DataFrame:
     The parser stops after the first value. So the line is put into an array and followed by its own checksum: if
     that comes back as the second element, nothing stood behind the object.
     """
-    checksum, first = F.md5("line_text"), F.variant_get("_pair", "$[0]", "variant")
+    line = F.col("line_text")
+    checksum = F.xxhash64(line).cast("string")
     is_alone = F.try_variant_get("_pair", "$[1]", "string") == checksum
     return (
-        lines.withColumn("_pair", F.try_parse_json(F.format_string('[%s,"%s"]', "line_text", checksum)))
-        .withColumn("_object", F.when(is_alone & F.col("line_text").rlike(r"^\s*\{"), first))
+        lines.withColumn("_pair", F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), checksum, F.lit("]"))))
+        .withColumn("_object", F.when(is_alone & line.rlike(r"^\s*\{"), F.variant_get("_pair", "$[0]", "variant")))
         .drop("_pair")
     )
 
