@@ -23,7 +23,7 @@ USER_IDS = [*range(HOT_USER + 1, HOT_USER + 400), -7, 0]
 
 CATEGORIES = ["Farmácia", "FARMÁCIA", "Farmacia", "farmácia", "Jogos", "Jogos ", "Mercado", "", "😀", "ｚ"]
 MERCHANTS = ["Loja Azul", "LOJA AZUL", "Bazar Ação", "", *(f"Quitanda {number}" for number in range(25))]
-AMOUNTS = ["-25.00", "0.00", "0.01", "10.00", "10.00", "10.01", "25.00", "32.00", "50.00", "100.00", "500.00", "9000.55"]
+AMOUNTS = ["-25", "0", "0.01", "10", "10", "10.01", "25", "32", "50", "100", "500", "9000.55"]
 CASHBACKS = ["-1.00", "0.00", "0.01", "0.20", "0.50", "1.00", "2.00", "5.00", "19.99", "20.00", "70.00"]
 STATUSES = ["paid", "paid", "paid", "PAID", "failed", "Failed", "pending", "paid ", "", "refunded"]
 # Among them the day before 1970, a leap day, a year's end, and the hour that New York's clocks skip.
@@ -45,13 +45,14 @@ def messy_tables(seed: int = 1) -> dict[str, Rows]:
     payments = [_payment(rng, number) for number in range(9000)]
     payments += [_payment(rng, rng.randrange(9000)) for _ in range(300)] + rng.choices(payments, k=300)
     copied = {"user_id": HOT_USER, "transaction_date": ANCHORS[1], "product_amount": "10.00", "cashback": "0.03"}
-    payments += [_payment(rng, 7) | copied | {"transaction_id": 7, "merchant_name": "Loja Azul", "status": "paid"}] * 3000
+    copied |= {"transaction_id": 7, "merchant_name": "Loja Azul", "status": "paid"}
+    payments += [_payment(rng, 7) | copied] * 3000
     rng.shuffle(payments)
 
     changed_users = rng.choices([HOT_USER] * 800 + [*USER_IDS[:150], None], k=2500)
     changed_payments = rng.choices([*range(8500, 9200), *[11] * 200, None], k=1500)
     reviewed = [row for row in rng.choices(payments, k=1500) if row["transaction_id"] not in (None, 7)]
-    reviewed += [copied | {"transaction_id": 7}] * 3
+    reviewed += [copied] * 3
     return {
         "raw_users": users,
         "raw_transactions": payments,
@@ -103,10 +104,11 @@ def _with_nulls(rng: random.Random, row: dict[str, Any]) -> dict[str, Any]:
 
 def _user(rng: random.Random, user_id: int | None) -> dict[str, Any]:
     line = f"9{rng.randrange(500):08d}"
+    phones = [f"+55 11 {line}", f"550 11 {line}", f"011{line[1:]}", f"011{line}", f"11{line}", "n/a"]
     profile = {
         "nome": rng.choice(["", "Zé ", "ZE", "Ana-Lúcia "]) + "".join(rng.choices("abç", k=rng.randrange(7))),
         "email": rng.choice([f"p{rng.randrange(400)}@example.test", f"P{rng.randrange(400)}@EXAMPLE.TEST", "", "none"]),
-        "telefone": rng.choice([f"+55 11 {line}", f"550 11 {line}", f"011{line[1:]}", f"011{line}", f"11{line}", "n/a"]),
+        "telefone": rng.choice(phones),
         "data_nascimento": rng.choice([date(1900, 1, 1), date(2007, 3, 1), date(2000, 8, 23), date(2031, 1, 1)]),
         "genero": rng.choice(["f", "FEM", "m", "Masc", "Feminino", "F ", ""]),
         "estado_civil": rng.choice(["solteiro/a", "CASADO/A", "viúvo/a/a"]),

@@ -57,7 +57,8 @@ def test_fraud_scores_cover_every_row_and_ignore_later_reviews(spark, messy_dir,
     shown = scored.drop("fraud_score")
     assert_same_rows(shown, transactions.where(F.col("transaction_date") >= cutoff).select(*shown.columns))
     assert pandas_of(scored).fraud_score.between(0, 1).all()
-    assert_same_rows(scored, fraud.fraud_scores(transactions, reviews.where(F.col("reviewed_at") < cutoff), queries.FRAUD_CUTOFF))
+    earlier_reviews = reviews.where(F.col("reviewed_at") < cutoff)
+    assert_same_rows(scored, fraud.fraud_scores(transactions, earlier_reviews, queries.FRAUD_CUTOFF))
 
 
 def test_fraud_scores_without_any_verdict(spark):
@@ -118,8 +119,8 @@ def test_the_forecast_continues_a_weekly_rhythm_and_is_never_negative(spark):
 
 
 def test_offers_are_new_complete_and_ordered(spark, data_dir):
-    transactions = pandas_of(before(transactions_in(spark, data_dir), queries.TRAINING_CUTOFF).where("product_amount > 0"))
-    visits = transactions[["user_id", "merchant_name"]].dropna().drop_duplicates()
+    purchases = before(transactions_in(spark, data_dir), queries.TRAINING_CUTOFF).where("product_amount > 0")
+    visits = pandas_of(purchases)[["user_id", "merchant_name"]].dropna().drop_duplicates()
     offered = pandas_of(queries.merchant_offer_targeting(spark, data_dir)).sort_values(["user_id", "offer_rank"])
     left_to_offer = (visits.merchant_name.nunique() - visits.groupby("user_id").size()).clip(upper=5)
     assert offered.groupby("user_id").merchant_name.nunique().to_dict() == left_to_offer[left_to_offer > 0].to_dict()
@@ -189,7 +190,8 @@ def test_uplift_gives_no_advice_without_evidence(spark, data_dir):
 
 def test_anomaly_scores_cover_every_row(spark, messy_dir, no_broadcast):
     scored = queries.transaction_anomaly_scores(spark, messy_dir)
-    assert_same_rows(scored.select(*anomalies.SHOWN_COLUMNS), transactions_in(spark, messy_dir).select(*anomalies.SHOWN_COLUMNS))
+    shown = anomalies.SHOWN_COLUMNS
+    assert_same_rows(scored.select(*shown), transactions_in(spark, messy_dir).select(*shown))
     assert pandas_of(scored).anomaly_score.between(0, 1).all()
 
 

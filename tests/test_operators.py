@@ -91,7 +91,8 @@ def test_a_timeline_spreads_a_key_whose_rows_are_all_identical(spark, skewed):
 def test_a_recent_sum_equals_a_range_window(events):
     events = events.fillna(1)
     recent = F.expr("sum(value) OVER (PARTITION BY key ORDER BY time RANGE INTERVAL 600 SECONDS PRECEDING)")
-    assert_same_rows(with_recent_sum(events, ["key"], "time", "value", 600, "recent"), events.withColumn("recent", recent))
+    found = with_recent_sum(events, ["key"], "time", "value", 600, "recent")
+    assert_same_rows(found, events.withColumn("recent", recent))
 
 
 @pytest.fixture
@@ -114,7 +115,8 @@ def test_cut_points_are_exact(spark, grouped_values, parts):
 
 def test_ranks_are_exact(spark, grouped_values):
     rows = spark.createDataFrame(grouped_values, "name string, value int")
-    expected = rows.withColumn("rank", F.row_number().over(Window.partitionBy("name").orderBy(F.desc("value"))).cast("bigint"))
+    rank = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("value")))
+    expected = rows.withColumn("rank", rank.cast("bigint"))
     with session_settings(spark, FIXED_PARTITIONS):
         assert_same_rows(with_rank(rows, ["name"], [F.desc("value")], "rank"), expected)
 
@@ -152,7 +154,7 @@ def test_near_pairs_equal_comparing_all_pairs(spark, alphabet, longest):
 def test_ids_that_share_a_name_are_all_paired_across_portions(spark, monkeypatch):
     monkeypatch.setattr(matching, "IDS_PER_PORTION", 4)
     names = ["Zé Lima"] * 15 + ["ze lina"] * 9
-    users = spark.createDataFrame(list(enumerate(names)), "user_id bigint, name string").withColumn("birth_date", F.curdate())
+    users = spark.createDataFrame(list(enumerate(names)), ["user_id", "name"]).withColumn("birth_date", F.curdate())
     expected = [(a, b, int(names[a] != names[b])) for a, b in combinations(range(len(names)), 2)]
     assert rows_of(matching.duplicate_users(users)) == expected
 
@@ -161,7 +163,8 @@ def test_itemsets_equal_counting_every_subset(spark):
     rng = random.Random(0)
     baskets = [sorted(set(rng.choices("ABCDEFGHIJ", range(10, 0, -1), k=rng.randint(1, 8)))) for _ in range(200)]
     counts = Counter(subset for basket in baskets for size in (2, 3) for subset in combinations(basket, size))
-    contents = spark.createDataFrame([(n, item) for n, basket in enumerate(baskets) for item in basket * 2], ["basket", "item"])
+    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket * 2]
+    contents = spark.createDataFrame(rows, ["basket", "item"])
     found = frequent_itemsets(contents, Fraction(5, 100), 3).collect()
     assert {tuple(row["items"]): row.baskets for row in found} == {items: n for items, n in counts.items() if n >= 10}
 

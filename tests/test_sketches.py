@@ -41,12 +41,13 @@ def test_active_users(spark, data_dir, transactions):
 
 def test_amount_percentiles(spark, data_dir, transactions):
     amounts = defaultdict(list)
-    for row in sorted((row for row in transactions if row["product_amount"] is not None), key=lambda r: r["product_amount"]):
-        amounts[row["product_category"], row["payment_method"]].append(row["product_amount"])
+    for row in transactions:
+        if row["product_amount"] is not None:
+            amounts[row["product_category"], row["payment_method"]].append(row["product_amount"])
     estimates = rows_of(queries.approx_amount_quantiles(spark, data_dir))
     assert len(estimates) == 3 * len(amounts)
     for category, method, percentile, count, amount in estimates:
-        ordered = amounts[category, method]
+        ordered = sorted(amounts[category, method])
         first, last, slack = bisect_left(ordered, amount) + 1, bisect_right(ordered, amount), count / 1000 + 1
         assert count == len(ordered) and first <= last
         assert first - slack <= count * percentile / 100 <= last + slack
@@ -57,7 +58,8 @@ def test_heavy_hitters(spark, data_dir, transactions):
     exact = Counter((name, str(row[name])) for row in transactions for name in columns if row[name] is not None)
     found = {row[:2]: row[2] for row in rows_of(queries.approx_heavy_hitters(spark, data_dir))}
     assert {value for value, count in exact.items() if count >= 0.005 * size} <= found.keys()
-    assert all(exact[value] >= 0.004 * size and abs(count - exact[value]) <= size / 1000 for value, count in found.items())
+    for value, count in found.items():
+        assert exact[value] >= 0.004 * size and abs(count - exact[value]) <= size / 1000
 
 
 def test_heavy_hitters_among_more_values_than_the_sketch_tracks(spark):
@@ -90,5 +92,6 @@ def test_audit_sample_is_repeatable_and_representative(spark, data_dir):
         stratum, picks = ([row for row in rows if row[0] == category] for rows in (everyone, drawn))
         assert [row[-1] for row in picks] == [size / min(size, 200)] * min(size, 200)
         for column in (3, 4):
-            values, picked = (sorted(row[column] for row in rows if row[column] is not None) for rows in (stratum, picks))
+            values = sorted(row[column] for row in stratum if row[column] is not None)
+            picked = sorted(row[column] for row in picks if row[column] is not None)
             assert all(abs(bisect_left(values, x) / size - bisect_left(picked, x) / len(picks)) <= 0.2 for x in values)

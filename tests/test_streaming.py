@@ -116,7 +116,8 @@ def test_a_late_row_joins_two_sessions(spark, tmp_path):
 
 def test_a_late_update_is_set_aside_once(spark, tmp_path):
     job = LateUpdates(Folder(spark, str(tmp_path / "job")))
-    updates = [CLEAN_PAYMENT | {"update_id": day, "updated_at": f"2024-01-{day}", "is_deleted": False} for day in (13, 14)]
+    correction = CLEAN_PAYMENT | {"is_deleted": False}
+    updates = [correction | {"update_id": day, "updated_at": f"2024-01-{day}"} for day in (13, 14)]
     for _ in range(2):
         deliver(tmp_path, "transaction_updates", updates * 2)
         job.catch_up(stream_raw(spark, str(tmp_path), "transaction_updates"))

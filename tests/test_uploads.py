@@ -15,7 +15,9 @@ from centavo.sources.uploads import read_lines
 from tests.support import frame, rows_of, session_settings
 
 CSV_LINE = '1,2,2024-02-29 10:00:00,Jogos,"Monitor 24"", preto", Loja ,pix,10.5,-0.25,,7,paid'
-JSON_LINE = '{"id_usuario": 12, "nome": "Z\\u00e9 \\"Z\\"", "telefone": 119, "data_ativacao": "2024-02-29", "x": {"a": [1]}}'
+JSON_LINE = (
+    '{"id_usuario": 12, "nome": "Z\\u00e9 \\"Z\\"", "telefone": 119, "data_ativacao": "2024-02-29", "x": {"a": [1]}}'
+)
 
 CSV_EDITS = [
     (",paid", ""),
@@ -27,7 +29,9 @@ CSV_EDITS = [
     ("paid", '"paid" '),
     ("paid", "back\\slash\n"),
     ("paid", '"' + 'long, ""text"" 😀' * 5000 + '"'),
-    *(("10.5", amount) for amount in ('"10,5"', '"10.5"', "10.555", "R$10", ".5", "5.", "+5", " 5", "1" * 16, "1" * 17)),
+    *(("Jogos", '"' * count) for count in range(1, 7)),
+    ("Jogos", '""","""'),
+    *(("10.5", text) for text in ('"10,5"', '"10.5"', "10.555", "R$10", ".5", "5.", "+5", " 5", "1" * 16, "1" * 17)),
     *((",7,", f",{points},") for points in ("7e1", "7.0", "007", "٧", "7\n", "-", 2**63 - 1, 2**63, -(2**63))),
     *(("2024-02-29", day) for day in ("2023-02-29", "29/02/2024", "2024-2-29", "0000-01-01", "0001-01-01")),
     *((" 10:00:00", time) for time in ("", "T10:00:00", " 24:00:00", " 23:59:60", " 10:00:00.5")),
@@ -107,7 +111,8 @@ def variants(line, edits):
     """The line itself, edited by hand, cut short at every place, and with random characters dropped."""
     rng = random.Random(0)
     thinned = ["".join(character for character in line if rng.random() > 0.02) for _ in range(300)]
-    texts = [line, line, None, *(line.replace(*edit, 1) for edit in edits), *(line[:n] for n in range(len(line))), *thinned]
+    edited = [line.replace(*edit, 1) for edit in edits]
+    texts = [line, line, None, *edited, *(line[:length] for length in range(len(line))), *thinned]
     return [{"line_id": number, "file_name": "made_up", "line_text": text} for number, text in enumerate(texts)]
 
 
