@@ -1,11 +1,12 @@
 """The jobs as commands, for a scheduler or for ``spark-submit``. A failed quality gate gives exit code 1."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from centavo.definitions import ready_made_queries
 from centavo.plans import bronze, extract, gold, history, merchants, silver
@@ -18,8 +19,10 @@ from centavo.quality.suites import ALL_CHECKS, GATE_CHECKS
 from centavo.reports.dashboards import DASHBOARDS, publish_dashboard
 from centavo.session import build_session
 from centavo.sketches.active_users import load_daily_sketches
+from centavo.sources.folders import Folder
 from centavo.sources.raw import read_raw, read_raw_from_catalog, stream_raw
-from centavo.sources.warehouse import Warehouse
+from centavo.sources.tables import StoredTable
+from centavo.sources.warehouse import LAYERS, Warehouse
 from centavo.streaming.aggregates import ActiveUsersByIncome, FailureRates, HourlyFigures, UserMetrics
 from centavo.streaming.feeds import LateUpdates, TransactionUpserts
 from centavo.streaming.fraud import FraudMatches
@@ -47,6 +50,7 @@ STREAMS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the command that the arguments name, and return the exit code."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -74,6 +78,10 @@ def _merge(options: Namespace) -> None:
     user_updates = _feed(options, "user_updates", options.after_user_update)
     transaction_updates = _feed(options, "transaction_updates", options.after_transaction_update)
     incremental_refresh(warehouse, user_updates, transaction_updates, options.as_of)
+    for kind, updates in (("user", user_updates), ("transaction", transaction_updates)):
+        last_merged = updates.agg(F.max("update_id")).first()[0]
+        if last_merged is not None:
+            log.info("The next merge can start with --after-%s-update %d", kind, last_merged)
     _conclude(warehouse, run_gate(warehouse))
 
 
@@ -132,8 +140,12 @@ def _sketches(options: Namespace) -> None:
 def _unused_folders(options: Namespace) -> None:
     """List the folders that no table uses any more, for a retention job to remove while no other job runs."""
     warehouse = _warehouse(options)
-    for name in warehouse.table_names():
-        for path in warehouse.table(name).unused_folders():
+    tables = [warehouse.table(name) for name in warehouse.table_names()]
+    for job in STREAMS:
+        folder = _stream_folder(warehouse, job)
+        tables += filter(StoredTable.exists, (StoredTable(folder / name) for name in folder.names()))
+    for table in tables:
+        for path in table.unused_folders():
             print(path)
 
 
@@ -142,7 +154,7 @@ def _stream(options: Namespace) -> None:
     warehouse = _warehouse(options)
     job_class, tables = STREAMS[options.job]
     fixed_tables = [warehouse.read(silver.USERS)] if job_class is ActiveUsersByIncome else []
-    job = job_class(warehouse.root / "streams" / options.job, *fixed_tables)
+    job = job_class(_stream_folder(warehouse, options.job), *fixed_tables)
     streams = [stream_raw(warehouse.spark, options.data, table) for table in tables]
     if options.every:
         job.start(*streams, processingTime=options.every)
@@ -173,7 +185,18 @@ def _conclude(warehouse: Warehouse, quality: QualityRun) -> None:
 
 
 def _warehouse(options: Namespace) -> Warehouse:
-    return Warehouse(build_session(), options.warehouse, dict(pair.split("=", 1) for pair in options.schema))
+    return Warehouse(build_session(), options.warehouse, dict(options.schema))
+
+
+def _layer_and_schema(text: str) -> tuple[str, str]:
+    layer, _, schema = text.partition("=")
+    if layer not in LAYERS or not schema:
+        raise ArgumentTypeError(f"expected LAYER=NAME, with a layer among {', '.join(LAYERS)}")
+    return layer, schema
+
+
+def _stream_folder(warehouse: Warehouse, job: str) -> Folder:
+    return warehouse.root / "streams" / job
 
 
 def _input(options: Namespace, table: str) -> DataFrame:
@@ -191,7 +214,9 @@ def _parser() -> ArgumentParser:
     data_help = "folder that holds the input tables as <table>.parquet"
     warehouse, inputs, folder, day = (ArgumentParser(add_help=False) for _ in range(4))
     warehouse.add_argument("--warehouse", required=True, help="root folder of the stored tables")
-    warehouse.add_argument("--schema", action="append", default=[], metavar="LAYER=NAME", help="a layer's schema")
+    warehouse.add_argument(
+        "--schema", action="append", type=_layer_and_schema, default=[], metavar="LAYER=NAME", help="a layer's schema"
+    )
     source = inputs.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help=data_help)
     source.add_argument("--data-schema", help="catalog schema that holds the input tables")

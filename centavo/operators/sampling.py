@@ -19,7 +19,7 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
     This is a systematic sample. A hash of their values puts a stratum's rows in random order, and evenly spaced
     positions are drawn from a random start, which gives every row, also each copy of a repeated one, the same chance.
 
-    The table is never sorted or shuffled for it. Counting the rows in each bucket of hashes tells which buckets hold
+    Little of the table is shuffled for it. Counting the rows in each bucket of hashes tells which buckets hold
     a drawn position, and only their rows are fetched and put in order.
     """
     bucket = [*strata, "_bucket"]

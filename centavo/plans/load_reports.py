@@ -19,6 +19,7 @@ def log_rows(title: str, rows: DataFrame, limit: int = PREVIEW_ROWS) -> None:
 
 
 def log_row_count(name: str, stored: DataFrame) -> None:
+    """Log how many rows a table holds."""
     log.info("%s holds %d rows", name, stored.count())
 
 

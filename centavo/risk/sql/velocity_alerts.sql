@@ -1,5 +1,6 @@
 WITH bursts AS (
-    SELECT *, count(*) OVER (PARTITION BY user_id ORDER BY transaction_date RANGE INTERVAL 600 SECOND PRECEDING) AS burst
+    SELECT *,
+           count(*) OVER (PARTITION BY user_id ORDER BY transaction_date RANGE INTERVAL 600 SECOND PRECEDING) AS burst
     FROM (SELECT DISTINCT transaction_id, user_id, transaction_date FROM raw_transactions)
     WHERE transaction_id IS NOT NULL AND user_id IS NOT NULL AND transaction_date IS NOT NULL
 )

@@ -1,5 +1,6 @@
 """The commands, from raw files to exit codes."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from centavo.cli import main
@@ -8,6 +9,7 @@ from centavo.plans import extract, gold, history, merchants, silver
 from centavo.quality.gate import HISTORY
 from centavo.quality.quarantine import QUARANTINE
 from centavo.sketches.active_users import DAILY_SKETCHES
+from centavo.sources.tables import StoredTable
 from centavo.sources.warehouse import LAYERS, Warehouse
 from tests.messy_data import deliver, write_tables
 from tests.support import CLEAN_PAYMENT, CLEAN_USER, frame, rows_of
@@ -15,7 +17,7 @@ from tests.support import CLEAN_PAYMENT, CLEAN_USER, frame, rows_of
 CHANGE = {"update_id": 1, "updated_at": "2025-01-01", "is_deleted": False}
 
 
-def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path):
+def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path, caplog):
     tables = {
         "raw_users": [CLEAN_USER],
         "raw_transactions": [CLEAN_PAYMENT],
@@ -29,6 +31,7 @@ def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path):
     assert main(["refresh", *data, *lake, "--as-of", "2025-08-24"]) == 0
     assert main(["merge", *data, *lake, "--after-user-update", "1"]) == 0
     assert rows_of(warehouse.read(gold.DIM_USERS).select("income_range", "total_transactions")) == [("MÉDIA", 2)]
+    assert "--after-transaction-update 1" in caplog.text
     assert main(["merge", *data, *lake, "--after-transaction-update", "1"]) == 1
     assert rows_of(warehouse.read(gold.DIM_USERS).select("income_range", "total_transactions")) == [("UNKNOWN", 2)]
     assert main(["gate", *lake, "--with-bronze"]) == 1
@@ -72,11 +75,19 @@ def test_files_are_loaded_once_and_join_the_next_refresh(spark, tmp_path):
 
 
 def test_superseded_folders_are_listed(spark, warehouse, capsys):
-    (old_file,) = warehouse.replace("gold.things", spark.range(1, numPartitions=1)).inputFiles()
-    warehouse.replace("gold.things", spark.range(2))
+    superseded = []
+    for table in (warehouse.table("gold.things"), StoredTable(warehouse.root / "streams/quality_monitor/results")):
+        table.replace(spark.range(1))
+        superseded += [(table.folder / name).path for name in table.current().folders]
+        table.replace(spark.range(2))
     assert main(["unused-folders", "--warehouse", warehouse.root.path]) == 0
-    (listed,) = capsys.readouterr().out.splitlines()
-    assert listed.rpartition("/")[2] == old_file.split("/")[-2]
+    assert capsys.readouterr().out.splitlines() == superseded
+
+
+def test_a_misspelled_schema_option_is_explained(tmp_path, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["gate", "--warehouse", str(tmp_path), "--schema", "gold"])
+    assert "expected LAYER=NAME" in capsys.readouterr().err
 
 
 def test_queries_are_listed_and_run(spark, tmp_path, sample_dir, capsys):

@@ -154,7 +154,8 @@ def test_unseen_and_missing_names_get_the_most_common_category(spark):
     transactions = frame(spark, "raw_transactions", rows)
 
     def predictions(cutoff):
-        return dict(categories.impute_categories(transactions, cutoff).select("product_name", "predicted_category").collect())
+        predicted = categories.impute_categories(transactions, cutoff)
+        return dict(predicted.select("product_name", "predicted_category").collect())
 
     assert predictions(AS_OF) == {"BOLA VERDE": "JOGOS", "XÍCARA": "MERCADO", None: "MERCADO"}
     assert set(predictions(date(2020, 1, 1)).values()) == {None}

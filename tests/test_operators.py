@@ -50,6 +50,11 @@ def test_a_lookup_spreads_hot_keys(spark, skewed, no_broadcast):
         assert largest_share(lookup(skewed, table, ["key"], "inner")) < 0.35
 
 
+def test_a_task_run_again_salts_its_rows_the_same_way_in_whatever_order_they_come(skewed):
+    hot = HotKeys(skewed, ["key"])
+    assert_same_rows(hot.scatter(skewed), hot.scatter(skewed.sortWithinPartitions(F.desc("id"))))
+
+
 @pytest.fixture
 def events(spark):
     rng = random.Random(0)
@@ -124,7 +129,8 @@ def test_ranks_are_exact(spark, grouped_values):
 def test_components_of_long_chains_stars_and_random_links(spark):
     rng = random.Random(0)
     shuffled = rng.sample(range(1000, 1300), 300)
-    links = [*zip(range(300), range(1, 301)), *zip(shuffled, shuffled[1:]), *((2999, leaf) for leaf in range(2000, 2500))]
+    links = [*zip(range(300), range(1, 301)), *zip(shuffled, shuffled[1:])]
+    links += [(2999, leaf) for leaf in range(2000, 2500)]
     links += [(rng.randrange(-600, 0), rng.randrange(-600, 0)) for _ in range(300)] + [(5000, 5000), (5001, None)]
 
     groups = {}
