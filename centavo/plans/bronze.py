@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame
 
 from centavo.plans.lineage import with_lineage
 from centavo.plans.load_reports import log_rows
+from centavo.session import estimated_bytes
 from centavo.sources.schemas import checked
 from centavo.sources.warehouse import Warehouse
 
 USERS = "bronze.users"
 TRANSACTIONS = "bronze.transactions"
 
+# Less than this isn't worth a task and a file of its own.
+MIN_BYTES_PER_TASK = 1024 * 1024
+
 
 def load_users(warehouse: Warehouse, raw_users: DataFrame) -> DataFrame:
     """Replace ``bronze.users`` by a copy of the raw users, and return the stored rows."""
@@ -23,6 +27,18 @@ def load_transactions(warehouse: Warehouse, raw_transactions: DataFrame) -> Data
 
 
 def _load(warehouse: Warehouse, name: str, delivery: DataFrame, comment: str) -> DataFrame:
-    stored = warehouse.replace(name, with_lineage(delivery, "bronze"), comment)
+    stored = warehouse.replace(name, with_lineage(_spread_over_cores(delivery), "bronze"), comment)
     log_rows(f"Preview of {name}", stored)
     return stored
+
+
+def _spread_over_cores(delivery: DataFrame) -> DataFrame:
+    """Divide a delivery that would leave most cores idle, since every later layer inherits its number of files.
+
+    A large delivery is read by all cores anyway, and is never shuffled.
+    """
+    cores = delivery.sparkSession.sparkContext.defaultParallelism
+    useful_tasks = min(cores, estimated_bytes(delivery) // MIN_BYTES_PER_TASK)
+    if useful_tasks > 2 and useful_tasks > 2 * delivery.rdd.getNumPartitions():
+        return delivery.repartition(useful_tasks)
+    return delivery

@@ -5,15 +5,17 @@ from pathlib import Path
 from urllib.parse import unquote, urlparse
 
 import pytest
+from pyspark import SparkContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from centavo.plans import bronze, gold, silver
-from centavo.plans.lineage import LINEAGE_COLUMNS
+from centavo.plans.lineage import LINEAGE_COLUMNS, without_lineage
 from centavo.plans.refresh import TABLES, full_refresh, load_layers
 from centavo.quality.gate import DataQualityError, run_checks, run_gate
 from centavo.quality.quarantine import ACCEPTED, quarantine_transactions
 from centavo.quality.suites import BRONZE_CHECKS
+from centavo.sources.raw import read_raw
 from centavo.sources.schemas import SchemaError
 from tests.support import CLEAN_PAYMENT, CLEAN_USER, assert_same_rows, frame, rows_of
 
@@ -66,6 +68,16 @@ def test_a_restart_finishes_the_run_without_redoing_tables(warehouse, users, tra
     assert [warehouse.table(name).current().number for name in TABLES] == [1] * 6
 
 
+def test_only_a_delivery_that_would_leave_most_cores_idle_is_divided(spark, warehouse, sample_dir, monkeypatch):
+    monkeypatch.setattr(bronze, "MIN_BYTES_PER_TASK", 1000)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 6)
+    one_file = read_raw(spark, sample_dir, "raw_transactions")
+    stored = bronze.load_transactions(warehouse, one_file)
+    assert len(stored.inputFiles()) == 6
+    assert_same_rows(without_lineage(stored), one_file)
+    assert len(bronze.load_transactions(warehouse, one_file.union(one_file).union(one_file)).inputFiles()) == 3
+
+
 def test_a_changed_delivery_replaces_the_schema(warehouse, users, transactions):
     load_layers(warehouse, users, transactions, AS_OF)
     refresh = full_refresh(warehouse, users, transactions.drop("status").withColumn("channel", F.lit("app")), AS_OF)
