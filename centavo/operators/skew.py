@@ -100,7 +100,12 @@ def lookup(
     hot = HotKeys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(table, list(keys), how)
-    return hot.scatter(rows).join(hot.replicate(table), [*keys, _SALT], how).drop(_SALT)
+    if how in ("inner", "left"):
+        return hot.scatter(rows).join(hot.replicate(table), [*keys, _SALT], how).drop(_SALT)
+    # These joins only ask whether a key is in the table. The hot keys are few, so their rows need no shuffle at all.
+    hot_table_keys = F.broadcast(table.where(hot.is_hot()).select(*keys).distinct())
+    ordinary = rows.where(~hot.is_hot()).join(table, list(keys), how)
+    return ordinary.unionByName(rows.where(hot.is_hot()).join(hot_table_keys, list(keys), how))
 
 
 def lookup_group(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -42,6 +42,12 @@ def test_a_salted_lookup_equals_the_join(spark, skewed, no_broadcast, how):
     assert_same_rows(lookup(skewed, table, ["key"], how), skewed.join(table, "key", how))
 
 
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_a_lookup_of_a_hot_key_that_the_table_lacks(spark, skewed, no_broadcast, how):
+    table = spark.range(1, 500).toDF("key")
+    assert_same_rows(lookup(skewed, table, ["key"], how), skewed.join(table, "key", how))
+
+
 def test_a_lookup_spreads_hot_keys(spark, skewed, no_broadcast):
     table = spark.range(500).groupBy(F.col("id").alias("key")).agg(F.count("*").alias("value"))
     assert len(HotKeys(skewed, ["key"]).splits) == 2
