@@ -20,14 +20,16 @@ KINDS = tuple(_PATTERNS)
 _PERSONAL_FORMS = {
     "email": ("*@*.com", "*.*@*.org", "*##@*.*.net", "*_*@*-*.co.uk", "*.##@*#.*.com", "*+*@*.io"),
     "ip": ("~.~.~.~", "10.#.#.~", "192.168.#.~"),
-    "card": ("################", "#### #### #### ####", "####-####-####-####", "#### ###### #####"),
-    "phone": ("+# (###) ###-####", "+## ## #####-####", "+## ### ### ###", "+###########", "(###) ###-####", "###-###-####"),
+    "card": ("#" * 16, "#### #### #### ####", "####-####-####-####", "#### ###### #####"),
+    "phone": ("+# (###) ###-####", "+## ## #####-####", "+" + "#" * 11, "(###) ###-####", "###-###-####"),
 }
 _HARMLESS_FORMS = (
-    "#", "##", "###", "####", "######", "#.#", "#.##.#", "v#.#.#", "#,###.##", "$##.##", "##%", "(####)", "[##]",
-    "####-##-##", "##/##/####", "##:##", "####-####", "+##", "# + # = ##", "*##", "@*", "*.*", "*.com", "*_*", "*-*",
-    "(*)", "www.*.org/*", "^^^^^^^^", '"^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^"', "^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^",
+    *("#", "##", "###", "####", "######", "#.#", "#.##.#", "v#.#.#", "#,###.##", "$##.##", "##%", "+##", "# + # = ##"),
+    *("(####)", "[##]", "####-##-##", "##/##/####", "##:##", "####-####"),
+    *("*##", "@*", "*.*", "*.com", "*_*", "*-*", "(*)", "www.*.org/*", "^" * 8, '"' + "^" * 32 + '"', "^" * 40),
 )
+# What stands before and after a planted value.
+_SURROUNDINGS = (*[(" ", "")] * 6, (" ", "."), (" ", ","), ("\n", ""), (": ", ".\n"), (" <", ">"), (' "', '"'))
 
 
 def pattern_spans(text: str, checked: bool = True) -> Iterator[Span]:
@@ -78,7 +80,7 @@ def with_planted_values(text: str, random: Random, spacing: int = 200) -> tuple[
             planted = random.choice([*KINDS, *[None] * len(KINDS)])
             form = random.choice(_PERSONAL_FORMS.get(planted, _HARMLESS_FORMS))
             value = "".join(fillers[mark]() if mark in fillers else mark for mark in form)
-            before, after = random.choice([(" ", "")] * 6 + [(" ", "."), (" ", ","), ("\n", ""), (": ", ".\n"), (" <", ">"), (' "', '"')])
+            before, after = random.choice(_SURROUNDINGS)
             parts += [(None, text[done:space] + before), (planted, value), (None, after)]
             done = space
         parts += [(None, text[done:start]), (kind, text[start:end])]

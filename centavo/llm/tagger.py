@@ -16,17 +16,16 @@ EMBEDDING, HIDDEN = 7, 8
 # Each window labels CORE characters, and reads CONTEXT more on either side, which its neighbours label.
 CORE, CONTEXT = 256, 32
 
-# ASCII characters are their own symbols. Every other character is one of four more, by its class.
-_LETTER, _DIGIT, _SPACE, _OTHER = range(4)
+# ASCII characters are their own symbols. Any other is one of four more: that of its class here, or of none of these.
+_CLASSES = (str.isalpha, str.isdigit, str.isspace)
 _PADDING = ord("\n")
 _WINDOWS_PER_BATCH = 1024
-# Bounding the transitions lets clear scores decide a character alone, which keeps decoding cheap.
-_MAX_TRANSITION = 2.0
+# Bounding the transitions, and training tag 0 to win by a margin, lets most characters be decided by their own scores.
+_MAX_TRANSITION, _MARGIN = 1.0, np.float32(1.5)
 
 
 def _character_class(point: int) -> int:
-    character = chr(point)
-    return _LETTER if character.isalpha() else _DIGIT if character.isdigit() else _SPACE if character.isspace() else _OTHER
+    return next((number for number, test in enumerate(_CLASSES) if test(chr(point))), len(_CLASSES))
 
 
 # A symbol's embedding is its own row plus that of its class, so a character unseen in training acts like its kin.
@@ -84,7 +83,8 @@ class Tagger:
         table, batch = _SYMBOL_PARTS @ self.embedding, windows.shape[1]
         # The logistic function is tanh(x / 2) / 2 + 1 / 2, so one call of tanh serves all four parts.
         weights = self.recurrence * np.repeat(np.float32([0.5, 0.5, 0.5, 1]), HIDDEN)[:, None]
-        inputs, gates = np.ones((2, HIDDEN + EMBEDDING + 1, batch), np.float32), np.empty((2, 4 * HIDDEN, batch), np.float32)
+        inputs = np.ones((2, HIDDEN + EMBEDDING + 1, batch), np.float32)
+        gates = np.empty((2, 4 * HIDDEN, batch), np.float32)
         cell, hidden = np.zeros((2, 2, HIDDEN, batch), np.float32)
         (admit, retain, emit, content), logistic = np.split(gates, 4, axis=1), gates[:, : 3 * HIDDEN]
         for both_ends in np.stack([windows, windows[::-1]], axis=1):
@@ -115,6 +115,9 @@ class Tagger:
 def best_paths(scores: np.ndarray, starts: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """Viterbi decoding of consecutive stretches of (position, tag) scores, each with tag 0 before and after it."""
     lengths = np.diff(starts, append=len(scores))
+    # A stretch stays at tag 0 if every other tag loses more by its score than the best transitions could gain.
+    contested = np.maximum.reduceat(scores[:, 1:], starts).max(axis=1) >= 2 * (transitions[0, 0] - transitions.max())
+    starts, lengths = starts[contested], lengths[contested]
     totals = transitions[0] + scores[starts].astype(np.float64)
     came_from, tags = np.zeros(scores.shape, np.int8), np.zeros(len(scores), np.int64)
     for step in range(1, lengths.max(initial=0)):
@@ -161,19 +164,21 @@ def fit_tagger(
 
 
 def log_likelihood(tagger: Tagger, windows: np.ndarray, tags: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
-    """The log probability of the (position, window) tags, and its slope for each of the tagger's arrays."""
+    """The log probability of the (position, window) tags, with the margin, and its slope for each array of weights."""
     recorded = [[buffer.copy() for buffer in buffers] for buffers in tagger.steps(windows)]
     inputs, gates, cells, hidden = map(np.stack, zip(*recorded))
     states = np.concatenate([hidden[:, 0], hidden[::-1, 1]], axis=1)
-    scores = np.pad(tagger.output @ states + tagger.bias[:, None], ((0, 0), (1, 0), (0, 0)))
+    rivals = tagger.output @ states + tagger.bias[:, None] + _MARGIN * (tags == 0)[:, None]
+    scores = np.pad(rivals, ((0, 0), (1, 0), (0, 0)))
     likelihood, by_scores, by_transitions = _chain_likelihood(scores, tags, tagger.transitions)
 
     by_states = tagger.output.T @ by_scores[:, 1:]
     by_hidden = np.stack([by_states[:, :HIDDEN], by_states[::-1, HIDDEN:]], axis=1)
     (admit, retain, emit, content), squashed = np.split(gates, 4, axis=2), np.tanh(cells)
     earlier_cells = np.concatenate([np.zeros_like(cells[:1]), cells[:-1]])
-    local = [content * admit * (1 - admit), earlier_cells * retain * (1 - retain), hidden * (1 - emit), admit * (1 - content**2)]
-    by_gates, into_cell = np.concatenate(local, axis=2), emit * (1 - squashed**2)
+    by_admit, by_retain = content * admit * (1 - admit), earlier_cells * retain * (1 - retain)
+    by_gates = np.concatenate([by_admit, by_retain, hidden * (1 - emit), admit * (1 - content**2)], axis=2)
+    into_cell = emit * (1 - squashed**2)
     by_inputs, by_cell, from_later = np.empty_like(inputs), 0, 0
     for step in reversed(range(len(windows))):
         by_output = by_hidden[step] + from_later
@@ -183,9 +188,9 @@ def log_likelihood(tagger: Tagger, windows: np.ndarray, tags: np.ndarray) -> tup
         by_cell = by_cell * retain[step]
 
     by_embedded = (by_inputs[:, 0] + by_inputs[::-1, 1])[:, HIDDEN:-1].swapaxes(0, 1)
-    by_table = np.stack([np.bincount(windows.ravel(), part.ravel(), len(_SYMBOL_PARTS)) for part in by_embedded], axis=1)
+    by_table = np.stack([np.bincount(windows.ravel(), part.ravel(), len(_SYMBOL_PARTS)) for part in by_embedded])
     return likelihood, {
-        "embedding": _SYMBOL_PARTS.T @ by_table,
+        "embedding": (by_table @ _SYMBOL_PARTS).T,
         "recurrence": (by_gates @ inputs.mT).sum(axis=0),
         "output": (by_scores[:, 1:] @ states.mT).sum(axis=0),
         "bias": by_scores[:, 1:].sum(axis=(0, 2)),
@@ -193,7 +198,9 @@ def log_likelihood(tagger: Tagger, windows: np.ndarray, tags: np.ndarray) -> tup
     }
 
 
-def _chain_likelihood(scores: np.ndarray, tags: np.ndarray, transitions: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _chain_likelihood(
+    scores: np.ndarray, tags: np.ndarray, transitions: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
     """The forward-backward algorithm. A slope is the count in the true tags less the count that the model expects."""
     peaks = scores.max(axis=1, keepdims=True)
     factors, moves = np.exp(np.maximum(scores - peaks, -30)), np.exp(transitions)
