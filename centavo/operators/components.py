@@ -4,10 +4,11 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 number of edges, and in practice the number of iterations grows with the logarithm of the longest chain.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from centavo.operators.skew import HotKeys, lookup
+from centavo.session import shuffle_partitions
 from centavo.sources.scratch import materialize
 
 
@@ -18,8 +19,8 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
         .select(F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("neighbour"))
         .distinct()
     )
-    while not _only_stars(edges):
-        hot = HotKeys(_both_ways(edges), ["node"])
+    while (state := _progress(edges)).unsettled_nodes:
+        hot = (HotKeys if state.has_hub else HotKeys.none)(_both_ways(edges), ["node"])
         edges = materialize(_small_star(_large_star(edges, hot), hot))
     centres = edges.select(F.col("neighbour").alias("node"), "neighbour").distinct()
     return edges.unionByName(centres).withColumnRenamed("neighbour", "component")
@@ -52,7 +53,11 @@ def _small_star(edges: DataFrame, hot: HotKeys) -> DataFrame:
     )
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """True once every node that has a smaller neighbour has no other."""
+def _progress(edges: DataFrame) -> Row:
+    """How many nodes have a smaller neighbour and also another, and whether any node could overload a task."""
+    degree = F.col("degree")
     nodes = _both_ways(edges).groupBy("node").agg(F.min("neighbour").alias("smallest"), F.count("*").alias("degree"))
-    return nodes.where((F.col("smallest") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
+    return nodes.agg(
+        F.count_if((F.col("smallest") < F.col("node")) & (degree > 1)).alias("unsettled_nodes"),
+        (2 * F.max(degree) > F.sum(degree) / shuffle_partitions(edges.sparkSession)).alias("has_hub"),
+    ).first()

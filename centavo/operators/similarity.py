@@ -4,13 +4,14 @@ Two edits leave at least one third of a text untouched, and move it by at most t
 2011). Texts are therefore compared only where they share such a segment. A segment can be very common, though,
 like a popular first name. Its texts are matched another way that is just as exact: two texts within two edits
 become equal when at most two letters are deleted from each (Bocek et al., "Fast Similarity Search in Large
-Dictionaries", 2007). Each segment takes the way that is cheaper for it.
+Dictionaries", 2007). Each segment takes the way that is cheaper for it. For long texts that is to compare
+even thousands of them directly, so the comparisons of a much-shared key are spread over many tasks.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from centavo.operators.skew import lookup
+from centavo.operators.skew import grid_join, lookup
 from centavo.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -46,7 +47,7 @@ def near_pairs(texts: DataFrame) -> DataFrame:
         return _verified(segments, probes).distinct()
 
     in_crowds = materialize(lookup(probes, crowded, ["key"], "left_semi").select("block", "text").distinct())
-    variants = _with_deletion_keys(in_crowds)
+    variants = materialize(_with_deletion_keys(in_crowds))
     rare_segments = lookup(segments, crowded, ["key"], "left_anti")
     rare_probes = lookup(probes, crowded, ["key"], "left_anti")
     return _verified(rare_segments, rare_probes).unionByName(_verified(variants, variants)).distinct()
@@ -78,7 +79,7 @@ def _with_deletion_keys(texts: DataFrame) -> DataFrame:
 def _verified(one_side: DataFrame, other_side: DataFrame) -> DataFrame:
     text, other = F.col("text"), F.col("other_text")
     return (
-        one_side.join(other_side.withColumnRenamed("text", "other_text"), ["key", "block"])
+        grid_join(one_side, other_side.withColumnRenamed("text", "other_text"), ["key", "block"])
         .where(F.struct(F.length(text), text) < F.struct(F.length(other), other))
         .select("block", text, other, F.levenshtein(text, other, MAX_EDITS).alias("distance"))
         .where(F.col("distance") > 0)

@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegralType, StringType, TimestampNTZType
 
 from centavo.functions.columns import as_column
 from centavo.session import fits_broadcast, shuffle_partitions
-from centavo.sources.scratch import cached
+from centavo.sources.scratch import cached, materialize
 
 SAMPLE_FRACTION = 0.01
 
@@ -35,7 +35,22 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], fraction: float = SAMPLE_FRACTION):
-        self._sample = rows.select(*keys).sample(fraction, seed=0)
+        self._keys = rows.select(*keys).schema
+        self._weighted = rows.select(*keys, F.lit(1).alias("_rows")).sample(fraction, seed=0)
+
+    @classmethod
+    def counted(cls, counts: DataFrame, keys: Sequence[str], row_count: str) -> "HotKeys":
+        """The hot keys of a table whose rows have been counted by key already, which saves reading it again."""
+        hot = cls(counts, keys)
+        hot._weighted = counts.select(*keys, F.col(row_count).alias("_rows"))
+        return hot
+
+    @classmethod
+    def none(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """For rows that are known to have no hot key."""
+        hot = cls(rows, keys)
+        hot.splits = {}
+        return hot
 
     @cached_property
     def splits(self) -> dict[int, int]:
@@ -43,7 +58,7 @@ class HotKeys:
 
         There can't be more of them than twice the number of partitions, which bounds what is collected.
         """
-        counts = self._sample.groupBy(self._key_hash().alias("key")).count()
+        counts = self._weighted.groupBy(self._key_hash().alias("key")).agg(F.sum("_rows").alias("count"))
         partition_rows = counts.select(F.sum("count") / shuffle_partitions(counts.sparkSession)).scalar()
         hot = (
             counts.where(F.col("count") > F.greatest(partition_rows / 2, F.lit(_MIN_SAMPLED_ROWS)))
@@ -80,7 +95,7 @@ class HotKeys:
 
     def _key_hash(self) -> Column:
         # Equal values of different types hash differently, so both sides of a join are hashed as the same type.
-        return F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in self._sample.schema))
+        return F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in self._keys))
 
 
 def lookup(
@@ -114,6 +129,35 @@ def lookup_group(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     return lookup(rows.select("*", group), table.select("*", group).drop(*keys), ["_group"], how).drop("_group")
 
 
+def grid_join(one: DataFrame, other: DataFrame, keys: Sequence[str], cell_side: int = 256) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides, with its pairs spread over many tasks.
+
+    The pairs of such a key form a grid, with about ``cell_side`` rows of either table in a cell. A row of one table
+    goes to all cells of one line, and a row of the other to all cells of one column, so each pair meets just once.
+    """
+    sides = one.select(*keys, F.lit(True).alias("_one")).union(other.select(*keys, F.lit(False)))
+    ones, others = F.count_if(F.col("_one")), F.count_if(~F.col("_one"))
+    shape = F.array(F.ceil(ones / cell_side), F.ceil(others / cell_side))
+    sized = sides.groupBy(*keys).agg(F.when(ones.cast("double") * others > cell_side**2, shape).alias("_shape"))
+    grids = materialize(sized.dropna())
+    if grids.isEmpty():
+        return one.join(other, list(keys))
+    cell = ["_line", "_column"]
+
+    def placed(rows: DataFrame, axis: int) -> DataFrame:
+        own, across = (F.coalesce(F.col("_shape")[index], F.lit(1)) for index in (axis, 1 - axis))
+        return (
+            lookup(rows, grids, keys)
+            .withColumn(cell[axis], F.pmod(F.xxhash64(*map(as_column, rows.columns)), own))
+            .withColumn(cell[1 - axis], F.explode(F.sequence(F.lit(0), across - 1)))
+            .drop("_shape")
+            # With a stated number of partitions, Spark doesn't merge them for being small before the join.
+            .repartition(shuffle_partitions(rows.sparkSession), *keys, *cell)
+        )
+
+    return placed(one, 0).join(placed(other, 1).hint("merge"), [*keys, *cell]).drop(*cell)
+
+
 @contextmanager
 def repeated_lookups(rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """For loops: a function that gives the inner ``lookup`` of the same rows in one table after another.

@@ -11,6 +11,7 @@ from centavo.functions.dates import MICROS_PER_SECOND, epoch_micros
 from centavo.functions.money import or_zero
 from centavo.operators.ranges import GROUP, RANGE, in_ranges
 from centavo.operators.skew import HotKeys
+from centavo.sources.scratch import materialize
 
 # A slice of time is this many times as long as the span of a recent sum, so that few rows are needed in two slices.
 _SPANS_PER_SLICE = 24
@@ -93,7 +94,8 @@ class Timeline:
         ordinary = rows.where(~hot.is_hot()).withColumns({name: each.over(view) for name, each in measures.items()})
         if not hot:
             return ordinary
-        return ordinary.unionByName(self._look_in_ranges(rows.where(hot.is_hot()), measures, direction))
+        # Drawing the ranges takes passes of its own, so the hot rows are picked out only once for all of them.
+        return ordinary.unionByName(self._look_in_ranges(materialize(rows.where(hot.is_hot())), measures, direction))
 
     def _look_in_ranges(
         self, rows: DataFrame, measures: Mapping[str, Sum | Nearest], direction: _Direction

@@ -2,17 +2,19 @@
 
 import io
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from centavo.sources.schemas import TABLE_COLUMNS, ddl
 
@@ -73,10 +75,9 @@ def frame(spark: SparkSession, table: str, rows: list[dict[str, Any]]) -> DataFr
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for table in TABLE_COLUMNS:
-            path = Path(data_dir) / f"{table}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -100,6 +101,19 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def recorded_writes() -> Iterator[dict[SparkSession, list[str]]]:
+    """The plans of all Parquet writes during a block, intermediate ones included, by the session that made them."""
+    plans, write = defaultdict(list), DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *arguments: Any, **options: Any) -> None:
+        plans[writer._spark].append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        yield plans
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows, in any order. Floating-point values may differ by rounding."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))

@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from centavo.operators import bloom, similarity
 from centavo.operators.components import connected_components
 from centavo.operators.itemsets import frequent_itemsets
 from centavo.operators.ranks import cut_points, with_rank
 from centavo.operators.sampling import stratified_sample
 from centavo.operators.similarity import near_pairs
-from centavo.operators.skew import HotKeys, lookup
+from centavo.operators.skew import HotKeys, grid_join, lookup
 from centavo.operators.timelines import Nearest, Sum, Timeline, with_recent_sum
 from centavo.quality import matching
 from tests.support import assert_same_rows, rows_of, session_settings
@@ -61,6 +62,24 @@ def test_a_task_run_again_salts_its_rows_the_same_way_in_whatever_order_they_com
     assert_same_rows(hot.scatter(skewed), hot.scatter(skewed.sortWithinPartitions(F.desc("id"))))
 
 
+def test_hot_keys_can_come_from_counts_at_hand(skewed):
+    counted = HotKeys.counted(skewed.groupBy("key").count(), ["key"], "count")
+    assert list(counted.splits) == list(HotKeys(skewed, ["key"]).splits)
+
+
+@pytest.mark.parametrize("words, most_kept", [(bloom.WORDS, 1010), (4, 20_000)], ids=["roomy", "overfull"])
+def test_a_bloom_filter_loses_no_match(spark, monkeypatch, words, most_kept):
+    monkeypatch.setattr(bloom, "WORDS", words)
+    wanted = spark.range(0, 20_000, 20).select(F.col("id").cast("int"))
+    kept = {row.id for row in bloom.possible_matches(spark.range(20_000), wanted, ["id"]).collect()}
+    assert kept >= set(range(0, 20_000, 20)) and len(kept) <= most_kept
+
+
+def test_a_grid_join_equals_the_join(skewed):
+    one, other = skewed.where("id < 300"), skewed.where("id < 200").withColumnRenamed("id", "other_id")
+    assert_same_rows(grid_join(one, other, ["key"], cell_side=16), one.join(other, "key"))
+
+
 @pytest.fixture
 def events(spark):
     rng = random.Random(0)
@@ -163,6 +182,14 @@ def test_near_pairs_equal_comparing_all_pairs(spark, alphabet, longest):
     assert_same_rows(near_pairs(rows), expected)
 
 
+def test_long_names_with_a_common_beginning_are_compared_by_many_tasks(spark, monkeypatch):
+    rng, compared = random.Random(0), []
+    names = [(0, "A" * 40 + "".join(rng.choices("BCDEFGH", k=80))) for _ in range(5000)]
+    monkeypatch.setattr(similarity, "grid_join", lambda *sides: compared.append(grid_join(*sides)) or compared[-1])
+    near_pairs(spark.createDataFrame(names, "block int, text string"))
+    assert len(compared) == 1 and largest_share(compared[0]) < 0.25
+
+
 def test_ids_that_share_a_name_are_all_paired_across_portions(spark, monkeypatch):
     monkeypatch.setattr(matching, "IDS_PER_PORTION", 4)
     names = ["Zé Lima"] * 15 + ["ze lina"] * 9
