@@ -87,6 +87,20 @@ def starts_run(values: np.ndarray) -> np.ndarray:
     return first
 
 
+def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The position of each wanted value among sorted keys, or -1. Searching in ascending order is much faster."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    order, places = np.argsort(wanted), np.empty(len(wanted), np.int64)
+    places[order] = np.searchsorted(keys[:-1], wanted[order])
+    return np.where(keys[places] == wanted, places, -1)
+
+
+def numbers_at_each_byte(data: np.ndarray, width: int) -> np.ndarray:
+    """A view of the little-endian unsigned number of ``width`` bytes that begins at each position."""
+    return np.ndarray(max(len(data) - width + 1, 0), f"<u{width}", data, strides=(1,))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of unsigned 64-bit numbers in which every bit affects all others."""
     values = (values ^ (values >> 30)) * _MIX_FACTORS[0]

@@ -7,7 +7,7 @@ learn online, in one pass over bytes drawn from those. Scoring leaves the model
 the order of the documents nor on held-out texts.
 
 A *gram* is a byte with those before it, as one little-endian number. It is all that a prediction depends on, so a
-corpus is first reduced to the counts of its grams, and a task predicts a frequent gram only once.
+corpus is first reduced to the counts of its grams, and a worker predicts a frequent gram only once.
 """
 
 import math
@@ -20,9 +20,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from centavo.llm.arrays import HASH_BASE, Ragged, count_keys, index_ranges, mix, offsets_of, sigmoid, tally
+from centavo.llm.arrays import (
+    HASH_BASE,
+    Ragged,
+    count_keys,
+    index_ranges,
+    mix,
+    numbers_at_each_byte,
+    offsets_of,
+    sigmoid,
+    tally,
+)
 from centavo.llm.selection import uniform_draw
-from centavo.llm.texts import map_texts, text_chunks, utf8_bytes
+from centavo.llm.texts import map_texts, once_per_worker, text_chunks, utf8_bytes
 from centavo.sources.scratch import materialize
 
 # UTF-8 has neither byte. One is the context before a text, and the other is predicted at its end.
@@ -31,6 +41,7 @@ _MAX_COUNT = 2**16 - 1
 _PRIOR_COUNT = np.float32(0.4)
 _EVIDENCE_LEVELS = 8
 _MAX_LOGIT = 12
+_KNOTS = 2 * _MAX_LOGIT + 2
 _GRAMS_PER_UPDATE, _GRAMS_PER_PREDICTION, _GRAMS_PER_COUNT = 256, 4096, 2**16
 _MIXER_RATE, _MAP_RATE = 0.08, 0.05
 
@@ -53,7 +64,7 @@ class Contexts:
     def grams(self, texts: pa.Array) -> Ragged:
         """The gram of every byte of each text, with A to Z in lower case, and that of its end."""
         framed = utf8_bytes(pc.ascii_lower(texts), _START * self.depth, _END)
-        windows = np.ndarray(len(framed.values), "<u8", np.pad(framed.values, (0, 7)), strides=(1,))
+        windows = numbers_at_each_byte(np.pad(framed.values, (0, 7)), 8)
         inside = np.ones(len(windows), bool)
         inside[index_ranges(framed.offsets[1:] - self.depth, np.full(len(framed), self.depth))] = False
         grams = windows[inside]
@@ -74,7 +85,7 @@ class Contexts:
 
 @dataclass(frozen=True)
 class MixingModel:
-    """The (slot, bit) ``counts``, the mixer's (predictor, gate) ``weights``, and the map's correction to the log-odds."""
+    """The (slot, bit) ``counts``, the mixer's (predictor, gate) ``weights``, and what the map adds to the log-odds."""
 
     contexts: Contexts
     counts: np.ndarray
@@ -109,7 +120,7 @@ class _Prediction:
         self.mixed = (model.weights.take(self.gates, axis=1) * self.inputs).sum(axis=0).clip(-_MAX_LOGIT, _MAX_LOGIT)
         # The map has a knot at every whole log-odds for each node, and interpolates between them.
         below = np.floor(self.mixed)
-        self.knots, self.past_knot = nodes * (2 * _MAX_LOGIT + 2) + below.astype(np.int32) + _MAX_LOGIT, self.mixed - below
+        self.knots, self.past_knot = nodes * _KNOTS + below.astype(np.int32) + _MAX_LOGIT, self.mixed - below
         lower, upper = model.corrections[self.knots], model.corrections[self.knots + 1]
         self.refined = self.mixed + lower + self.past_knot * (upper - lower)
 
@@ -126,12 +137,9 @@ def train_mixing_model(docs: DataFrame, contexts: Contexts = Contexts(), mixer_b
 
     partial = docs.select(F.col("text").cast("string")).mapInArrow(count_grams, "key long, count long")
     grams = materialize(partial.groupBy("key").agg(F.sum("count").alias("count")))
-    model = MixingModel(
-        contexts,
-        _bit_counts(grams, contexts),
-        weights=np.full((contexts.depth + 1, (contexts.depth + 2) * _EVIDENCE_LEVELS * 8), 1 / (contexts.depth + 1), np.float32),
-        corrections=np.zeros(256 * (2 * _MAX_LOGIT + 2), np.float32),
-    )
+    predictors = contexts.depth + 1
+    weights = np.full((predictors, (predictors + 1) * _EVIDENCE_LEVELS * 8), 1 / predictors, np.float32)
+    model = MixingModel(contexts, _bit_counts(grams, contexts), weights, np.zeros(256 * _KNOTS, np.float32))
     chance = min(mixer_bytes / (grams.agg(F.sum("count")).first()[0] or 1), 1)
     draws = F.floor(F.col("count") * chance + uniform_draw("key"))
     drawn = grams.where(draws > 0).select("key", draws.alias("draws")).toArrow().sort_by("key")
@@ -144,25 +152,27 @@ def score_texts(docs: DataFrame, model: MixingModel, remembered_bits: int = 21)
     """Add ``score``, the log10 probability of the whole ``text`` and its end, and the same as ``bits_per_byte``.
 
     A null text is scored as an empty one, and the end counts as a byte. Every row is returned, repeated or not, with
-    its other columns; any named like the two added ones are replaced. Nothing is shuffled. A task remembers the
+    its other columns; any named like the two added ones are replaced. Nothing is shuffled. A worker remembers the
     costs of up to ``2 ** remembered_bits`` grams.
     """
-    memory = _CostMemory(model, remembered_bits)
-    bits = map_texts(memory.total_bits, F.col("text"), "double")
+    memory = once_per_worker(docs.sparkSession, lambda: _CostMemory(model, remembered_bits))
+
+    def total_bits(texts: pa.Array) -> pa.Array:
+        return memory().total_bits(texts)
+
+    bits = map_texts(total_bits, F.col("text"), "double")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
     return docs.withColumns({"score": -bits * math.log10(2), "bits_per_byte": bits / n_bytes})
 
 
 class _CostMemory:
-    """A table with one place for each hash of a gram, which every task fills for itself."""
+    """A table with one place for each hash of a gram, which every worker fills for itself."""
 
     def __init__(self, model: MixingModel, bits: int):
         self._model, self._bits = model, bits
-        self._grams = self._costs = None
+        self._grams, self._costs = np.full(2**bits, 2**64 - 1, np.uint64), np.zeros(2**bits, np.float32)
 
     def total_bits(self, texts: pa.Array) -> pa.Array:
-        if self._grams is None:
-            self._grams, self._costs = np.full(2**self._bits, 2**64 - 1, np.uint64), np.zeros(2**self._bits, np.float32)
         grams = self._model.contexts.grams(texts)
         parts = np.array_split(grams.values, len(grams.values) // 2**18 + 1)
         return pa.array(grams.sums(np.concatenate([self._costs_of(part) for part in parts])))

@@ -11,10 +11,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from centavo.llm.arrays import mix, struct_of
+from centavo.llm.arrays import mix, numbers_at_each_byte, struct_of
 from centavo.llm.selection import uniform_draw
 from centavo.llm.texts import map_texts, utf8_bytes
 from centavo.sources.scratch import materialize
@@ -79,7 +79,7 @@ def train_language_model(
         return pa.array(list(_presence_products(texts, _unit_rows(landmark_bits).T)), pa.list_(pa.float32()))
 
     rows = examples.select("lang", "draw", map_texts(kernel_rows, F.col("text"), "array<float>").alias("kernel"))
-    return _fit(rows.toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")]), _unit_rows(landmark_bits), ridge)
+    return _fit(rows.toArrow().sort_by("draw"), _unit_rows(landmark_bits), ridge)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -91,8 +91,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    predicted = map_texts(model.predict, F.col("text"), "language string, score double")
-    readable = F.col("text").rlike(_LETTER)
+    predicted, readable = _prediction(model), F.col("text").rlike(_LETTER)
     return docs.withColumns(
         {
             "lang_pred": F.when(readable, predicted["language"]).otherwise(UNDETERMINED),
@@ -107,9 +106,7 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float =
     Texts that are null or have no letter always go. A model that knows no language rejects nothing else.
     """
     readable = docs.where(F.col("text").rlike(_LETTER))
-    if not model.languages:
-        return readable
-    return readable.where(map_texts(model.predict, F.col("text"), "language string, score double")["score"] >= min_score)
+    return readable.where(_prediction(model)["score"] >= min_score) if model.languages else readable
 
 
 def presence(texts: pa.Array) -> np.ndarray:
@@ -118,12 +115,16 @@ def presence(texts: pa.Array) -> np.ndarray:
     factors = mix(np.arange(1, _LONGEST_GRAM + 1, dtype=np.uint64)).astype(np.uint32) | 1
     present = np.zeros((len(framed), 2**_HASH_BITS), bool)
     for row, data in zip(present, framed):
-        longest = np.ndarray(len(data) - _LONGEST_GRAM + 1, "<u4", data, strides=(1,)).copy()
+        longest = numbers_at_each_byte(data, _LONGEST_GRAM).copy()
         for length, factor in enumerate(factors, 1):
             row[((longest & (256**length - 1)) * factor >> (32 - _HASH_BITS)).astype(np.intp)] = True
     return present
 
 
+def _prediction(model: LanguageModel) -> Column:
+    return map_texts(model.predict, F.col("text"), "language string, score double")
+
+
 def _unit_rows(bits: np.ndarray) -> np.ndarray:
     rows = np.unpackbits(bits, axis=1).astype(np.float32)
     rows /= np.sqrt(rows.sum(axis=1, keepdims=True))

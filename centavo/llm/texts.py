@@ -1,20 +1,22 @@
 """Handing whole texts to array code in chunks of bounded size, and splitting them into words there."""
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from centavo.llm.arrays import Ragged, offsets_of
+from centavo.llm.arrays import Ragged, index_ranges, mix, numbers_at_each_byte, offsets_of
 
 CHUNK_BYTES = 2**21
 # What a row counts for beside its text, which bounds the number of empty or tiny texts in a chunk.
 _ROW_BYTES = 256
 
+Kept = TypeVar("Kept")
+
 
 def chunk_slices(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive rows with at most ``max_bytes`` of text. A longer text is not cut, but makes a chunk by itself."""
@@ -43,6 +45,21 @@ def map_texts(function: Callable[[pa.Array], pa.Array], text: Column, return_typ
     return F.arrow_udf(by_chunks, return_type)(F.coalesce(text, F.lit("")))
 
 
+def once_per_worker(spark: SparkSession, make: Callable[[], Kept]) -> Callable[[], Kept]:
+    """A function that gives all tasks of one Python worker the same object, for caches that can't change a result.
+
+    A worker unpacks a broadcast value only once, so what a task leaves in this empty list is there for the next.
+    """
+    shelf = spark.sparkContext.broadcast([])
+
+    def kept() -> Kept:
+        if not shelf.value:
+            shelf.value.append(make())
+        return shelf.value[0]
+
+    return kept
+
+
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy()
 
@@ -65,8 +82,14 @@ def split_lines(texts: pa.Array) -> tuple[Ragged, pa.Array]:
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
-    as_bytes = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes), np.uint64, len(strings))
+    """A 64-bit hash of each string, from its length and from every eight of its bytes together with their place."""
+    data = utf8_bytes(strings, after=bytes(8))
+    counts = data.sizes // 8
+    places = index_ranges(np.zeros_like(counts), counts)
+    starts = np.repeat(data.offsets[:-1], counts) + 8 * places
+    lanes = Ragged.of_sizes(numbers_at_each_byte(data.values, 8)[starts], counts)
+    place_keys = mix(np.arange(1, counts.max(initial=0) + 1, dtype=np.uint64))
+    return mix(lanes.sums(mix(lanes.values ^ place_keys[places]), np.uint64) + data.sizes.astype(np.uint64))
 
 
 def word_hashes(texts: pa.Array) -> Ragged:

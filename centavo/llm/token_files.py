@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from centavo.llm.arrays import Ragged
-from centavo.llm.texts import text_chunks
+from centavo.llm.texts import once_per_worker, text_chunks
 from centavo.llm.tokens import Encoder, Vocabulary, as_binary
 from centavo.session import shuffle_partitions
 from centavo.sources.folders import Folder
@@ -40,6 +40,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, sequ
     The texts are shuffled once. The ids never are: each task encodes its range and streams it to its own file.
     """
     address = Folder(docs.sparkSession, folder).absolute().path
+    encoder = once_per_worker(docs.sparkSession, lambda: Encoder(vocabulary))
 
     def write_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = text_chunks(batches)
@@ -47,7 +48,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, sequ
             return
         part = TaskContext.get().partitionId()
         name = f"tokens-{part:06d}-{uuid.uuid4().hex}"
-        counts = _write_pair(f"{address}/{name}", chain([first], chunks), Encoder(vocabulary), sequence_length)
+        counts = _write_pair(f"{address}/{name}", chain([first], chunks), encoder(), sequence_length)
         yield pa.RecordBatch.from_pylist([{"part": np.int32(part), "name": name, **counts}])
 
     order = [F.col("doc_id").asc_nulls_last(), "text_hash"]
@@ -138,7 +139,7 @@ def _read_pair(stem: str, file_start: int) -> Iterator[pa.RecordBatch]:
             sizes = listed["n_tokens"].to_numpy()
             ids = Ragged.of_sizes(stored.slice(position, sizes.sum()).to_numpy(), sizes)
             start = file_start + position + ids.offsets[:-1]
-            yield pa.record_batch([listed["doc_id"], start, sizes, as_binary(ids)], ["doc_id", "start", "n_tokens", "ids"])
+            yield pa.record_batch(dict(doc_id=listed["doc_id"], start=start, n_tokens=sizes, ids=as_binary(ids)))
             position += len(ids.values)
 
 

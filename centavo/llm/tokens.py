@@ -2,20 +2,20 @@
 
 import os
 from dataclasses import dataclass
-from itertools import chain, repeat
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from centavo.llm.arrays import Ragged
-from centavo.llm.texts import split_words
+from centavo.llm.arrays import Ragged, find_sorted
+from centavo.llm.texts import hash_strings, split_words
 
-# A task forgets the words it has encoded once they are this many, or have eight times as many ids.
-MAX_KNOWN_WORDS = 2**19
+# An encoder forgets the words it has encoded once they are this many, or have eight times as many ids.
+MAX_KNOWN_WORDS = 2**21
 
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 128
 _SPACING_PROBE = " One  two,\tthree's\n\n4\x0b5\x0c(six)\r\n"
 
 
@@ -33,13 +33,15 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes the texts of one task, whole and without special tokens, and ends each with the end id.
+    """Encodes texts, whole and without special tokens, and ends each with the end id.
 
     A tokenizer that drops white space gives a word the same ids wherever it stands, so it is asked only once for
     each distinct word. Any other tokenizer is given the texts themselves.
     """
 
     def __init__(self, vocabulary: Vocabulary):
+        # A task has one core, and the library would otherwise start a thread for every core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -50,40 +52,44 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. A null or empty text has only the end id."""
-        ids = self._word_by_word(texts) if self._drops_white_space else self._text_by_text(texts)
+        ids = self._word_by_word(texts) if self._drops_white_space else self._one_by_one(texts, per_call=1)
         return Ragged.of_sizes(np.insert(ids.values, ids.offsets[1:], self._end_id), ids.sizes + 1)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _text_by_text(self, texts: pa.Array) -> Ragged:
-        rows = [np.array(self._ids(text or ""), self.id_type) for text in texts.to_pylist()]
-        return Ragged.of_sizes(np.concatenate(rows), [len(row) for row in rows])
+    def _one_by_one(self, texts: pa.Array, per_call: int) -> Ragged:
+        plain, ids, sizes = texts.fill_null("").to_numpy(zero_copy_only=False).tolist(), [], []
+        for start in range(0, len(plain), per_call):
+            for encoded in self._tokenizer.encode_batch_fast(plain[start : start + per_call], add_special_tokens=False):
+                ids += encoded.ids
+                sizes.append(len(encoded))
+        return Ragged.of_sizes(np.array(ids, self.id_type), sizes)
 
     def _word_by_word(self, texts: pa.Array) -> Ragged:
-        if len(self._word_rows) > MAX_KNOWN_WORDS or len(self._word_ids.values) > 8 * MAX_KNOWN_WORDS:
+        if len(self._word_ids) > MAX_KNOWN_WORDS or len(self._word_ids.values) > 8 * MAX_KNOWN_WORDS:
             self._forget_words()
         words, distinct = split_words(texts)
-        spellings = distinct.to_numpy(zero_copy_only=False)
-        rows = np.fromiter(map(self._word_rows.get, spellings, repeat(-1)), np.int64, len(spellings))
-        rows[rows < 0] = self._learn_words(spellings[rows < 0].tolist())
+        hashes = hash_strings(distinct)
+        rows = self._word_rows[find_sorted(self._word_hashes, hashes)]
+        new = np.flatnonzero(rows < 0)
+        new = new[np.argsort(hashes[new])]
+        rows[new] = self._learn_words(distinct.take(new), hashes[new])
         by_word = self._word_ids.take(rows).take(words.values)
         return Ragged(by_word.values, by_word.offsets[words.offsets])
 
-    def _learn_words(self, words: list[str]) -> range:
-        ids, sizes = [self._word_ids.values], [self._word_ids.sizes]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, self.id_type))
-            sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        rows = range(len(self._word_ids), len(self._word_ids) + len(words))
-        self._word_rows.update(zip(words, rows))
-        self._word_ids = Ragged.of_sizes(np.concatenate(ids), np.concatenate(sizes))
+    def _learn_words(self, words: pa.Array, sorted_hashes: np.ndarray) -> np.ndarray:
+        known, learned = self._word_ids, self._one_by_one(words, _WORDS_PER_CALL)
+        rows, places = len(known) + np.arange(len(words)), np.searchsorted(self._word_hashes, sorted_hashes)
+        self._word_hashes = np.insert(self._word_hashes, places, sorted_hashes)
+        self._word_rows = np.insert(self._word_rows, places, rows)
+        offsets = np.append(known.offsets, known.offsets[-1] + learned.offsets[1:])
+        self._word_ids = Ragged(np.append(known.values, learned.values), offsets)
         return rows
 
     def _forget_words(self) -> None:
-        self._word_rows: dict[str, int] = {}
+        """Known words are kept as sorted hashes, each with its row of ids. A last row of -1 serves unknown ones."""
+        self._word_hashes, self._word_rows = np.empty(0, np.uint64), np.array([-1], np.int32)
         self._word_ids = Ragged.of_sizes(np.empty(0, self.id_type), [])
 
 

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from centavo.llm.arrays import Ragged, struct_of, tally
+from centavo.llm.arrays import Ragged, find_sorted, struct_of, tally
 from centavo.llm.texts import hash_strings, map_texts, split_words, text_chunks
 from centavo.operators.skew import lookup
 from centavo.sources.scratch import materialize
@@ -58,17 +58,17 @@ def score_words(docs: DataFrame, counts: WordCounts, common_words: int = 2**20)
     def score_common(texts: pa.Array) -> pa.Array:
         words, distinct = split_words(pc.ascii_lower(texts))
         hashes = hash_strings(distinct).view(np.int64)
-        order, places = np.argsort(hashes), np.empty(len(hashes), np.int64)
-        places[order] = np.searchsorted(keys[:-1], hashes[order])
-        gain = np.where(keys[places] == hashes, gains[places], 0)[words.values]
+        gain = gains[find_sorted(keys, hashes)][words.values]
         others = words.where(gain == 0)
-        return struct_of(words=words.sizes, gain=words.sums(gain), others=Ragged(hashes[others.values], others.offsets).to_arrow())
+        other_hashes = Ragged(hashes[others.values], others.offsets).to_arrow()
+        return struct_of(words=words.sizes, gain=words.sums(gain), others=other_hashes)
 
     common = map_texts(score_common, F.col("text"), "words long, gain double, others array<long>").alias("common")
     carried = F.struct("*").withField("n_tokens", F.lit(0)).dropFields("text").alias("row")
     scored = materialize(docs.select(carried, common, F.monotonically_increasing_id().alias("number")))
+    others = scored.select("number", F.explode("common.others").alias("key"))
     rare = (
-        lookup(scored.select("number", F.explode("common.others").alias("key")), counts.rows, ["key"], "inner")
+        lookup(others, counts.rows, ["key"], "inner")
         .groupBy("number")
         .agg(F.count("*").alias("rare_words"), F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("rare_gain"))
     )
@@ -81,14 +81,15 @@ def score_words(docs: DataFrame, counts: WordCounts, common_words: int = 2**20)
         .withField("n_known", words - F.size("common.others") + F.col("rare_words") + int(counts.texts > 0))
         .withField("base_score", (words + 1) * unknown + F.col("common.gain") + F.col("rare_gain") + end_gain)
     )
-    return scored.join(rare, "number", "left").fillna(0, ["rare_words", "rare_gain"]).select(row.alias("row")).select("row.*")
+    completed = scored.join(rare, "number", "left").fillna(0, ["rare_words", "rare_gain"])
+    return completed.select(row.alias("row")).select("row.*")
 
 
 def _most_common(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys and the gains of at most ``limit`` frequent words, followed by one entry that gains nothing."""
+    """The sorted keys and the gains of at most ``limit`` frequent words. A last gain of 0 serves all others."""
     magnitude = F.length(F.bin("count"))
     sizes = sorted(counts.groupBy(magnitude).count().collect(), reverse=True)
     fitting = int(np.searchsorted(np.cumsum([size for _, size in sizes]), limit, "right"))
     too_rare = sizes[fitting][0] if fitting < len(sizes) else 0
     common = counts.where(magnitude > too_rare).toArrow().sort_by("key")
-    return np.append(common["key"].to_numpy(), 0), np.append(np.log10(common["count"].to_numpy() / SMOOTHING + 1), 0)
+    return common["key"].to_numpy(), np.append(np.log10(common["count"].to_numpy() / SMOOTHING + 1), 0)
