@@ -9,11 +9,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centavo.llm.arrays import Ragged, index_ranges, offsets_of, starts_run
-from centavo.llm.texts import text_chunks
+from centavo.llm.texts import once_per_worker, text_chunks
 from centavo.llm.tokens import Encoder, Vocabulary, as_binary
 from centavo.sources.scratch import materialize
 
@@ -24,12 +25,11 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 204
     Only a document's last piece is shorter than ``capacity``. A null or empty text is one piece with just the end id.
     Repeated rows and rows without an id are kept like any other. Other columns are ignored.
     """
+    encoder = once_per_worker(docs.sparkSession, lambda: Encoder(vocabulary))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for chunk in text_chunks(batches):
-            encoder = encoder or Encoder(vocabulary)
-            ids = encoder.encode(chunk["text"])
+            ids = encoder().encode(chunk["text"])
             counts = -(-ids.sizes // capacity)
             owners, pieces = np.repeat(np.arange(len(ids)), counts), index_ranges(np.zeros_like(counts), counts)
             lengths = np.minimum(ids.sizes[owners] - pieces * capacity, capacity)
@@ -47,7 +47,7 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 204
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048, pool_pieces: int = 20_000) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 2048, pool_pieces: int = 8_000) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, so that few sequences hold all pieces without gaps.
 
     Needs ``doc_id``, ``piece`` and a ``length`` of 1 to ``capacity``; all other columns pass through, except that the
@@ -56,21 +56,24 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, pool_pieces: int = 20_0
     """
     # The input partition separates copies of one row, and the stored draw is the same when a task is run again.
     draw = F.xxhash64("doc_id", "piece", "length", F.spark_partition_id())
-    stored = materialize(pieces.withColumns({"sequence_id": draw, "offset": F.lit(0).cast("long")}))
+    stored = materialize(pieces.select(F.struct("*").alias("row"), draw.alias("draw")))
     pools = max(math.ceil(stored.count() / pool_pieces), 1)
 
     def pack_pool(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
-        lengths = pool["length"].to_numpy()
+        order = pc.sort_indices(pool, [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        lengths, places = pool["length"].take(order).to_numpy(), np.argsort(order)
         sequences = pack_lengths(lengths, capacity)
-        placed = {
-            "sequence_id": sequences * pools + pool["sequence_id"][0].as_py(),
-            "offset": _offsets_within(sequences, lengths),
-        }
-        return pa.table({name: placed.get(name, pool[name]) for name in pool.column_names})
-
-    pooled = stored.withColumn("sequence_id", F.pmod("sequence_id", F.lit(pools)))
-    return pooled.groupBy("sequence_id").applyInArrow(pack_pool, pooled.schema)
+        numbers, offsets = sequences * pools + pool["pool"][0].as_py(), _offsets_within(sequences, lengths)
+        return pa.table({"row": pool["row"], "sequence_id": numbers[places], "offset": offsets[places]})
+
+    placed = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
+    return (
+        stored.select("row", "row.doc_id", "row.piece", "row.length", F.pmod("draw", F.lit(pools)).alias("pool"))
+        .groupBy("pool")
+        .applyInArrow(pack_pool, stored.select("row").schema.add("sequence_id", "long").add("offset", "long"))
+        .select(placed.alias("row"))
+        .select("row.*")
+    )
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
