@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from centavo.functions.money import or_zero
 from centavo.operators.unions import union_all
 from centavo.sources.scratch import materialize
 
@@ -30,13 +31,13 @@ def assign_shards(
     *,
     shards: int | None = None,
     target_bytes: int | None = None,
-    group_slack: float = 0.02,
+    group_slack: float = 0.05,
 ) -> DataFrame:
     """Add ``shard``, from 0, given either the number of ``shards`` or the ``target_bytes`` of each.
 
     ``dimensions`` are numbers, and their widths are measured against their range in the whole table; give a category
     as its hash. Rows with the same dimensions and ``group`` stay together, unless a cut would then miss its median
-    by over ``group_slack`` of a shard. Such a hot group is divided by ``identity``.
+    by over ``group_slack`` of a shard and by more than the largest row. Such a hot group is divided by ``identity``.
 
     A null, NaN or infinite dimension counts as the lowest value, and a null or negative size as 0. Repeated rows are
     all kept and share a shard. With fewer rows than shards, or a row larger than a shard, some shards stay empty. An
@@ -52,8 +53,8 @@ def assign_shards(
     ]
     points = materialize(rows.select(*described))
     values = [F.col("values")[axis] for axis in range(len(dimensions))]
-    total, *ranges = points.agg(F.sum("size"), *(F.array(F.min(value), F.max(value)) for value in values)).first()
-    total = total or 0
+    extents = (F.array(F.min(value), F.max(value)) for value in values)
+    total, largest, *ranges = points.agg(or_zero(F.sum("size")), or_zero(F.max("size")), *extents).first()
     shards = max(math.ceil(total / target_bytes), 1) if shards is None else shards
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"There must be 1 to {MAX_SHARDS} shards, not {shards}")
@@ -62,8 +63,9 @@ def assign_shards(
     root = {"point": F.array(*map(_coordinate, values, ranges)), "node": F.lit(0), "leaves": F.lit(shards)}
     points = points.withColumns(root)
     routed = rows.select(F.struct("*").alias("row"), *described).withColumns(root)
+    slack_bytes = max(group_slack * total / shards, largest)
     for _ in range((shards - 1).bit_length()):
-        cuts = _median_cuts(points.where(F.col("leaves") > 1), len(dimensions), group_slack * total / shards)
+        cuts = _median_cuts(points.where(F.col("leaves") > 1), len(dimensions), slack_bytes)
         points, routed = _descend(points, cuts), _descend(routed, cuts)
     return routed.select(F.col("row").withField("shard", F.col("node")).alias("row")).select("row.*")
 
