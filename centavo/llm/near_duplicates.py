@@ -7,6 +7,9 @@
    A crowded neighbourhood is divided into tiles that each hold its pivot, which joins a large group in linear time.
 4. Members of a crowded neighbourhood that did not join its largest group are then compared with all the others,
    unless they have too many shingles of their own to be linked with any. No candidate pair is given up.
+
+Aggregates by set, bucket and pivot are stored before they are joined back. Both sides of such a join then come
+straight from a shuffle, which lets adaptive execution split a hot key over many tasks.
 """
 
 import math
@@ -23,14 +26,14 @@ from centavo.llm.arrays import Ragged, count_keys, starts_run, struct_of, tally
 from centavo.llm.selection import KeySet
 from centavo.llm.shingles import Similarity, band_keys, first_linked, shingle_sets
 from centavo.llm.texts import map_texts, text_chunks
+from centavo.operators.bloom import possible_matches
 from centavo.operators.components import connected_components
-from centavo.operators.skew import lookup
 from centavo.sources.scratch import materialize
 
 # A short document counts for this many shingles, which bounds the number of documents in a tile.
 _LEAST_WEIGHT = 512
 # The last step sends each text to every other block of its neighbourhood, so larger blocks pay off there.
-_LARGE_BLOCK_TILES = 8
+_LARGE_BLOCK_TILES = 2
 _STRIPE_SHINGLES = 2**21
 
 
@@ -46,10 +49,9 @@ def near_duplicate_groups(
     """
     sketches = _sketches(docs, similarity)
     components = _components(docs, sketches, similarity, tile_shingles)
-    component = F.coalesce("component", "doc_id")
-    return lookup(sketches.select("doc_id", "n_shingles"), components, ["doc_id"]).select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    kept = _component().eqNullSafe(F.col("doc_id")).alias("kept")
+    labelled = sketches.join(components, "doc_id", "left")
+    return labelled.select("doc_id", "n_shingles", _component().alias("component_id"), kept)
 
 
 def drop_near_duplicates(
@@ -58,10 +60,10 @@ def drop_near_duplicates(
     """The rows, with all their columns, that ``near_duplicate_groups`` keeps, and only one for each id and text."""
     sketches = _sketches(docs, similarity)
     components = _components(docs, sketches, similarity, tile_shingles)
-    copies = KeySet(components.where(F.col("doc_id") != F.col("component")).select("doc_id"))
+    copies = KeySet(materialize(components.where(F.col("doc_id") != F.col("component")).select("doc_id")))
     kept = copies.drop(docs, docs["doc_id"])
     row_counts = sketches.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count()
-    if not (repeated := KeySet(row_counts.where(F.col("count") > 1).select("doc_id"))):
+    if not (repeated := KeySet(materialize(row_counts.where(F.col("count") > 1).select("doc_id")))):
         return kept
     once = repeated.keep(kept, docs["doc_id"]).dropDuplicates(["doc_id", "text"])
     return repeated.drop(kept, docs["doc_id"]).union(once)
@@ -80,20 +82,23 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _components(docs: DataFrame, sketches: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     """The ``component`` of every ``doc_id`` that has a link."""
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    same_sets = materialize(_with_first(linkable.select("doc_id", "fingerprint"), "fingerprint", "linked_id"))
-    later_copies = same_sets.where(F.col("doc_id") != F.col("linked_id"))
-    members = _neighbourhoods(linkable.join(later_copies, ["doc_id", "fingerprint"], "left_anti"), tile_shingles)
+    sets = materialize(linkable.groupBy("fingerprint", "n_shingles", "bands").agg(F.min("doc_id").alias("doc_id")))
+    firsts = sets.select("fingerprint", F.col("doc_id").alias("linked_id"))
+    copy_links = linkable.join(firsts, "fingerprint").select("doc_id", "linked_id")
 
+    members = _neighbourhoods(sets)
     candidates = KeySet(members.select("doc_id")).keep(docs, docs["doc_id"])
     texts = materialize(candidates.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).distinct())
-    tile_links = _confirmed_links(_tiles_around_pivots(members), texts, similarity)
-    components = _connect(tile_links.union(later_copies.select("doc_id", "linked_id")))
-
-    crowded = members.where(F.col("tiles") > 1)
-    if unsettled := KeySet(_by_largest_group(crowded, components).select("doc_id")):
-        hopeless = _too_original(unsettled.keep(texts, texts["doc_id"]), sketches, unsettled, similarity)
-        remaining = _by_largest_group(crowded.join(hopeless, "doc_id", "left_anti"), components)
-        tiles = _tiles_for_stragglers(remaining, _LARGE_BLOCK_TILES * tile_shingles)
+    tile_counts = members.groupBy("pivot").agg(_blocks(F.sum("weight"), F.count("*") - 1, tile_shingles).alias("tiles"))
+    crowded = materialize(tile_counts.where(F.col("tiles") > 1))
+    components = _connect(_confirmed_links(_tiles_around_pivots(members, crowded), texts, similarity).union(copy_links))
+
+    if crowded_tiles := crowded.agg(F.sum("tiles")).first()[0]:
+        members = materialize(members.join(crowded, "pivot", "left_semi").join(components, "doc_id", "left"))
+        texts = KeySet(members.select("doc_id")).keep(texts, texts["doc_id"])
+        hopeless = _too_original(texts, sketches, similarity, math.ceil(crowded_tiles * tile_shingles / _STRIPE_SHINGLES))
+        remaining = members.join(hopeless, "doc_id", "left_anti").withColumn("component", _component())
+        tiles = _tiles_for_stragglers(materialize(remaining), _LARGE_BLOCK_TILES * tile_shingles)
         components = _connect(_confirmed_links(tiles, texts, similarity).union(components))
     return components
 
@@ -102,61 +107,61 @@ def _connect(links: DataFrame) -> DataFrame:
     return connected_components(links, "doc_id", "linked_id").withColumnRenamed("node", "doc_id")
 
 
-def _with_first(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """The rows whose key belongs to several documents, each with the smallest of their ids."""
-    shared = rows.groupBy(key).agg(F.min("doc_id").alias(name), F.max("doc_id").alias("last"))
-    return lookup(rows, shared.where(F.col(name) < F.col("last")).drop("last"), [key], "inner")
+def _component() -> Column:
+    return F.coalesce("component", "doc_id")
 
 
-def _neighbourhoods(sketches: DataFrame, tile_shingles: int) -> DataFrame:
-    """Each ``pivot`` with the ``doc_id`` and ``weight`` of its members, itself included, and its number of tiles."""
+def _neighbourhoods(sets: DataFrame) -> DataFrame:
+    """Each ``pivot`` with the ``doc_id`` and ``weight`` of its members, itself included."""
     weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
-    buckets = sketches.select("doc_id", weight, F.explode("bands").alias("bucket"))
-    members = materialize(_with_first(buckets, "bucket", "pivot").select("pivot", "doc_id", "weight").distinct())
-    sizes = members.groupBy("pivot").agg(_blocks(F.col("doc_id") != F.col("pivot"), tile_shingles).alias("tiles"))
-    return materialize(lookup(members, sizes, ["pivot"], "inner"))
+    buckets = sets.select("doc_id", weight, F.explode("bands").alias("bucket"))
+    ends = buckets.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
+    pivots = materialize(ends.where(F.col("pivot") < F.col("last")).drop("last"))
+    shared = possible_matches(buckets, pivots, ["bucket"]).join(pivots, "bucket")
+    return materialize(shared.select("pivot", "doc_id", "weight").distinct())
 
 
-def _blocks(counted: Column, block_shingles: int) -> Column:
-    """The number of blocks that the counted members of a group fill."""
-    return F.least(F.ceil(F.sum(F.when(counted, F.col("weight"))) / block_shingles), F.count_if(counted))
+def _blocks(weight: Column, documents: Column, block_shingles: int) -> Column:
+    return F.least(F.ceil(weight / block_shingles), documents)
 
 
 def _block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), blocks)
 
 
-def _tiles_around_pivots(members: DataFrame) -> DataFrame:
-    every_tile, own_tile = F.sequence(F.lit(0), F.col("tiles") - 1), F.array(_block_among(F.col("tiles")))
-    numbers = F.when(F.col("doc_id") == F.col("pivot"), every_tile).otherwise(own_tile)
-    return members.withColumn("number", F.explode(numbers)).select(F.xxhash64("pivot", "number").alias("tile"), "doc_id")
-
-
-def _by_largest_group(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The neighbourhoods that span several components. A ``straggler`` is a member outside the heaviest of them."""
-    labelled = members.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    heaviest = (
-        labelled.groupBy("pivot", "component")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("pivot")
-        .agg(F.max(F.struct("weight", "component"))["component"].alias("heaviest"), F.count("*").alias("components"))
-        .where(F.col("components") > 1)
+def _tiles_around_pivots(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    tiles = F.coalesce("tiles", F.lit(1))
+    numbers = F.when(F.col("doc_id") == F.col("pivot"), F.sequence(F.lit(0), tiles - 1))
+    return (
+        members.join(crowded, "pivot", "left")
+        .withColumn("number", F.explode(numbers.otherwise(F.array(_block_among(tiles)))))
+        .select(F.xxhash64("pivot", "number").alias("tile"), "doc_id")
     )
-    straggler = (F.col("component") != F.col("heaviest")).alias("straggler")
-    return materialize(lookup(labelled, heaviest, ["pivot"], "inner").select("pivot", "doc_id", "weight", straggler))
 
 
 def _tiles_for_stragglers(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Tiles in which each block of stragglers meets every other block. The stragglers' blocks are numbered first."""
-    straggler, straggling, joined = F.col("straggler"), F.col("straggling"), F.col("joined")
-    sizes = members.groupBy("pivot").agg(
-        _blocks(straggler, block_shingles).alias("straggling"), _blocks(~straggler, block_shingles).alias("joined")
+    """Tiles in which the members outside a neighbourhood's heaviest component meet all others, block by block."""
+    heaviest = F.max(F.struct("weight", "documents", "component"))
+    others = F.sum("weight") - heaviest["weight"], F.sum("documents") - heaviest["documents"]
+    straggling, joined = F.col("straggling"), F.col("joined")
+    unsettled = materialize(
+        members.groupBy("pivot", "component")
+        .agg(F.sum("weight").alias("weight"), F.count("*").alias("documents"))
+        .groupBy("pivot")
+        .agg(
+            heaviest["component"].alias("heaviest"),
+            _blocks(*others, block_shingles).alias("straggling"),
+            _blocks(heaviest["weight"], heaviest["documents"], block_shingles).alias("joined"),
+        )
+        .where(straggling > 0)
     )
-    own = F.when(straggler, _block_among(straggling)).otherwise(straggling + _block_among(joined))
-    others = F.sequence(F.lit(0), F.when(straggler, straggling + joined).otherwise(straggling) - 1)
+    # The blocks of the stragglers are numbered first.
+    is_straggler = F.col("component") != F.col("heaviest")
+    own = F.when(is_straggler, _block_among(straggling)).otherwise(straggling + _block_among(joined))
+    blocks_to_meet = F.when(is_straggler, straggling + joined).otherwise(straggling)
     return (
-        lookup(members, sizes, ["pivot"], "inner")
-        .withColumn("other", F.explode(others))
+        members.join(unsettled, "pivot")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks_to_meet - 1)))
         .where(own != F.col("other"))
         .select(F.xxhash64("pivot", F.least(own, "other"), F.greatest(own, "other")).alias("tile"), "doc_id")
     )
@@ -175,15 +180,12 @@ def _confirmed_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity)
     return laid_out.mapInArrow(compare, "doc_id long, linked_id long")
 
 
-def _too_original(texts: DataFrame, sketches: DataFrame, ids: KeySet, similarity: Similarity) -> DataFrame:
+def _too_original(texts: DataFrame, sketches: DataFrame, similarity: Similarity, stripes: int) -> DataFrame:
     """The documents of which too few shingles occur in any other of these texts for a link.
 
     This clears a bucket that a common passage has filled with unrelated documents, at a cost linear in their size.
+    The shingles are dealt out into ``stripes`` by their hash, each at most once from a chunk of texts.
     """
-    sizes = ids.keep(sketches, sketches["doc_id"]).groupBy("doc_id").agg(
-        F.sum("n_shingles").alias("all_shingles"), F.min("n_shingles").alias("smallest_set")
-    )
-    stripes = max(math.ceil(sizes.agg(F.sum("all_shingles")).first()[0] / _STRIPE_SHINGLES), 1)
 
     def unshared(shingles: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         order = np.argsort(shingles)
@@ -215,8 +217,9 @@ def _too_original(texts: DataFrame, sketches: DataFrame, ids: KeySet, similarity
         .groupBy(F.col("key").alias("doc_id"))
         .agg(F.sum("count").alias("own"))
     )
-    too_few = 100 * (F.col("all_shingles") - F.col("own")) < similarity.percent * F.col("smallest_set")
-    return materialize(sizes.join(own, "doc_id").where(too_few).select("doc_id"))
+    most_own = F.sum("n_shingles") - similarity.percent * F.min("n_shingles") / 100
+    limits = sketches.groupBy("doc_id").agg(most_own.alias("most_own"))
+    return own.join(limits, "doc_id").where(F.col("own") > F.col("most_own")).select("doc_id")
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:

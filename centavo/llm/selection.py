@@ -3,21 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from centavo.sources.scratch import materialize
-
 # The most 64-bit keys that are broadcast: 16 MB before they are hashed.
 MAX_BROADCAST_KEYS = 2_000_000
 
 
 class KeySet:
-    """The distinct values of a column of 64-bit keys, stored and counted, to filter other tables by.
+    """A stored column of 64-bit keys, to filter other tables by.
 
     Up to ``MAX_BROADCAST_KEYS`` they are broadcast, and the filtered rows stay where they are. Beyond that, the
     same rows come from a shuffled join.
     """
 
     def __init__(self, keys: DataFrame):
-        stored = materialize(keys.toDF("key").distinct())
+        stored = keys.toDF("key")
         self._count = stored.count()
         self._keys = F.broadcast(stored) if self._count <= MAX_BROADCAST_KEYS else stored
 
