@@ -24,13 +24,16 @@ def test_the_sample_gets_eight_even_shards_without_any_python(spark, sample_dir)
     with recorded_writes() as written:
         sharded = queries.balanced_shards(spark, sample_dir)
     rows, sizes, slots = sharded.orderBy("doc_id").collect(), Counter(), defaultdict(list)
-    assert [row[:4] for row in rows] == [(id_, len(text) + 1, zlib.crc32(text), "bytes") for id_, text in sorted(texts.items())]
+    expected = [(doc_id, len(text) + 1, zlib.crc32(text), "bytes") for doc_id, text in sorted(texts.items())]
+    assert [row[:4] for row in rows] == expected
     for row in rows:
         sizes[row.shard] += row.size
         slots[row.shard].append(row.slot)
     assert sizes == pytest.approx(dict.fromkeys(range(8), sizes.total() / 8), rel=0.03)
     assert all(own == list(range(len(own))) for own in slots.values())
-    assert len({(row.text_crc32, row.shard) for row in rows}) == len(set(texts.values()))
+    # A cut through a group misses its nearer edge by at most half of it, so only one over twice the slack is divided.
+    divided = sharded.groupBy("text_crc32").agg(F.sum("size"), F.count_distinct("shard").alias("n")).where("n > 1")
+    assert all(size > 0.04 * sizes.total() / 8 for _, size, _ in divided.collect())
     assert not re.search("Python|Pandas|Arrow|RDD", "".join([*written[spark], plan_of(sharded)]))
 
 
@@ -47,7 +50,8 @@ def test_the_median_is_weighted_by_size(spark, number):
 
 
 def test_a_group_with_half_of_the_rows_is_divided_over_an_odd_number_of_shards(spark, number):
-    group = F.when(number % 2 == 0, number).when(number < 20, math.nan).when(number < 40, math.inf).when(number > 60, 777)
+    odd_values = F.when(number < 20, math.nan).when(number < 40, math.inf).when(number < 60, None)
+    group = odd_values.when(number % 2 == 0, number).otherwise(777)
     sharded = assign_shards(spark.range(6000), F.lit(10), [group], group, number, shards=3)
     assert dict(sharded.groupBy("shard").count().collect()) == pytest.approx(dict.fromkeys(range(3), 2000), rel=0.03)
 
