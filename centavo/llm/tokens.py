@@ -1,12 +1,15 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import string
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from centavo.llm.arrays import Ragged, find_sorted
@@ -16,8 +19,14 @@ from centavo.llm.texts import hash_strings, split_words
 MAX_KNOWN_WORDS = 2**21
 
 _WORDS_PER_CALL = 128
+_SEPARATOR = "\x01"
+_CLOSING_MARKS = ".,;:!?"
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_SPELLING_PROBES = [f"Wo{letter}{mark}" for letter in "rDéÑ" for mark in [*_CLOSING_MARKS, "!!"]]
 _SPACING_PROBE = " One  two,\tthree's\n\n4\x0b5\x0c(six)\r\n"
 
+Encode = Callable[[pa.Array], Ragged]
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -36,7 +45,8 @@ class Encoder:
     """Encodes texts, whole and without special tokens, and ends each with the end id.
 
     A tokenizer that drops white space gives a word the same ids wherever it stands, so it is asked only once for
-    each distinct word. Any other tokenizer is given the texts themselves.
+    each distinct word. If it also ignores case and cuts off closing punctuation, "Word," needs no asking once "word"
+    and "," are known. Probes tell which of this holds. Any other tokenizer is given the texts themselves.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -47,50 +57,74 @@ class Encoder:
         self._tokenizer.no_padding()
         self._end_id = vocabulary.end_id
         self.id_type = np.min_scalar_type(max(self._tokenizer.get_vocab_size() - 1, vocabulary.end_id))
-        self._drops_white_space = self._ids(_SPACING_PROBE) == list(chain(*map(self._ids, _SPACING_PROBE.split())))
-        self._forget_words()
+
+        self._encode: Encode = self._one_by_one
+        if self._ids(_SPACING_PROBE) == list(chain(*map(self._ids, _SPACING_PROBE.split()))):
+            self._encode = by_stem = _WordMemory(self._many_at_once, self.id_type).encode
+            probes = pa.array(_SPELLING_PROBES)
+            if all(map(np.array_equal, self._one_by_one(probes), self._one_by_one(_simplified(probes)))):
+                self._encode = _WordMemory(lambda words: by_stem(_simplified(words)), self.id_type).encode
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. A null or empty text has only the end id."""
-        ids = self._word_by_word(texts) if self._drops_white_space else self._one_by_one(texts, per_call=1)
+        ids = self._encode(texts.cast(pa.string()))
         return Ragged.of_sizes(np.insert(ids.values, ids.offsets[1:], self._end_id), ids.sizes + 1)
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _one_by_one(self, texts: pa.Array, per_call: int) -> Ragged:
-        plain, ids, sizes = texts.fill_null("").to_numpy(zero_copy_only=False).tolist(), [], []
-        for start in range(0, len(plain), per_call):
-            for encoded in self._tokenizer.encode_batch_fast(plain[start : start + per_call], add_special_tokens=False):
-                ids += encoded.ids
-                sizes.append(len(encoded))
-        return Ragged.of_sizes(np.array(ids, self.id_type), sizes)
-
-    def _word_by_word(self, texts: pa.Array) -> Ragged:
-        if len(self._word_ids) > MAX_KNOWN_WORDS or len(self._word_ids.values) > 8 * MAX_KNOWN_WORDS:
-            self._forget_words()
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _one_by_one(self, texts: pa.Array) -> Ragged:
+        rows = [np.array(self._ids(text or ""), self.id_type) for text in texts.to_pylist()]
+        return Ragged.of_sizes(np.concatenate(rows), [len(row) for row in rows])
+
+    def _many_at_once(self, words: pa.Array) -> Ragged:
+        """Encode lines of words with a separator after each, unless the separators can't be told from the words."""
+        ends = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words)).astype(np.int32)
+        separated = pc.binary_join_element_wise(words, _SEPARATOR, " ")
+        ids = self._one_by_one(pc.binary_join(pa.ListArray.from_arrays(ends, separated), " ")).values
+        is_separator = np.isin(ids, self._ids(_SEPARATOR))
+        if np.count_nonzero(is_separator) != len(words):
+            return self._one_by_one(words)
+        return Ragged(ids, np.insert(np.flatnonzero(is_separator), 0, 0)).where(~is_separator)
+
+
+class _WordMemory:
+    """Encodes texts word by word, and asks ``encode_words`` only for the words that it doesn't remember."""
+
+    def __init__(self, encode_words: Encode, id_type: np.dtype):
+        self._encode_words, self._id_type = encode_words, id_type
+        self._forget()
+
+    def encode(self, texts: pa.Array) -> Ragged:
+        if len(self._ids) > MAX_KNOWN_WORDS or len(self._ids.values) > 8 * MAX_KNOWN_WORDS:
+            self._forget()
         words, distinct = split_words(texts)
         hashes = hash_strings(distinct)
-        rows = self._word_rows[find_sorted(self._word_hashes, hashes)]
-        new = np.flatnonzero(rows < 0)
-        new = new[np.argsort(hashes[new])]
-        rows[new] = self._learn_words(distinct.take(new), hashes[new])
-        by_word = self._word_ids.take(rows).take(words.values)
+        rows = self._rows[find_sorted(self._hashes, hashes)]
+        if len(new := np.flatnonzero(rows < 0)):
+            new = new[np.argsort(hashes[new])]
+            rows[new] = self._remember(hashes[new], self._encode_words(distinct.take(new)))
+        by_word = self._ids.take(rows).take(words.values)
         return Ragged(by_word.values, by_word.offsets[words.offsets])
 
-    def _learn_words(self, words: pa.Array, sorted_hashes: np.ndarray) -> np.ndarray:
-        known, learned = self._word_ids, self._one_by_one(words, _WORDS_PER_CALL)
-        rows, places = len(known) + np.arange(len(words)), np.searchsorted(self._word_hashes, sorted_hashes)
-        self._word_hashes = np.insert(self._word_hashes, places, sorted_hashes)
-        self._word_rows = np.insert(self._word_rows, places, rows)
-        offsets = np.append(known.offsets, known.offsets[-1] + learned.offsets[1:])
-        self._word_ids = Ragged(np.append(known.values, learned.values), offsets)
+    def _remember(self, sorted_hashes: np.ndarray, ids: Ragged) -> np.ndarray:
+        rows, places = len(self._ids) + np.arange(len(ids)), np.searchsorted(self._hashes, sorted_hashes)
+        self._hashes, self._rows = np.insert(self._hashes, places, sorted_hashes), np.insert(self._rows, places, rows)
+        offsets = np.append(self._ids.offsets, self._ids.offsets[-1] + ids.offsets[1:])
+        self._ids = Ragged(np.append(self._ids.values, ids.values), offsets)
         return rows
 
-    def _forget_words(self) -> None:
+    def _forget(self) -> None:
         """Known words are kept as sorted hashes, each with its row of ids. A last row of -1 serves unknown ones."""
-        self._word_hashes, self._word_rows = np.empty(0, np.uint64), np.array([-1], np.int32)
-        self._word_ids = Ragged.of_sizes(np.empty(0, self.id_type), [])
+        self._hashes, self._rows = np.empty(0, np.uint64), np.array([-1], np.int32)
+        self._ids = Ragged.of_sizes(np.empty(0, self._id_type), [])
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Words of Latin letters with A to Z in lower case and closing punctuation set apart, and others as they are."""
+    stems, marks = pc.ascii_rtrim(words, _CLOSING_MARKS), pc.utf8_ltrim(words, _LATIN_LETTERS)
+    is_plain = pc.equal(pc.binary_join_element_wise(stems, marks, ""), words)
+    return pc.if_else(is_plain, pc.binary_join_element_wise(pc.ascii_lower(stems), marks, " "), words)
 
 
 def as_binary(ids: Ragged) -> pa.Array:

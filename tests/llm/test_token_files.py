@@ -21,9 +21,10 @@ WORD_BPE = queries.TOKENIZER_FILE
 def test_the_encoder_equals_the_tokenizer_also_after_forgetting_its_words(monkeypatch, name):
     monkeypatch.setattr(tokens, "MAX_KNOWN_WORDS", 10)
     rng, encoder = np.random.default_rng(0), Encoder(Vocabulary.load(name, 2))
-    parts = [*"aBΣİß1'. \t\n\r\x0b\x1c\x85\xa0́​가😀", "'s", "'ll", "<|endoftext|>", "word"]
-    for _ in range(3):
-        texts = ["".join(rng.choice(parts, rng.integers(25))) for _ in range(1500)] + [None]
+    parts = [*"aBΣİß1'. \t\n\r\x0b\x1c\x85\xa0́​가😀", "'s", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    parts += [" word", " Éta", *", . ! ? ; : ×ÿ"]
+    for last in (None, "a separator \x01 among the words", ""):
+        texts = ["".join(rng.choice(parts, rng.integers(25))) for _ in range(3000)] + [last]
         assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == plain_ids(texts, name, 2)
 
 
