@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from centavo.llm.arrays import Ragged, index_ranges, offsets_of, starts_run
 from centavo.llm.texts import once_per_worker, text_chunks
 from centavo.llm.tokens import Encoder, Vocabulary, as_binary
-from centavo.sources.scratch import materialize
 
 
 def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048) -> DataFrame:
@@ -47,17 +46,24 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 204
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048, pool_pieces: int = 8_000) -> DataFrame:
+def estimate_pieces(docs: DataFrame, capacity: int = 2048) -> int:
+    """About the most pieces that these documents can make, since a token rarely has less than a byte."""
+    return docs.agg(F.sum(F.floor(F.coalesce(F.octet_length("text"), F.lit(0)) / capacity) + 1)).first()[0] or 0
+
+
+def pack_pieces(pieces: DataFrame, n_pieces: int, capacity: int = 2048, pool_pieces: int = 16_000) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, so that few sequences hold all pieces without gaps.
 
     Needs ``doc_id``, ``piece`` and a ``length`` of 1 to ``capacity``; all other columns pass through, except that the
-    two added ones are replaced. Pieces are dealt at random into pools of about ``pool_pieces``, and a task packs one
-    pool at a time. Equal lengths go in the order of ``doc_id`` and ``piece``. An empty table stays empty.
+    two added ones are replaced. Equal lengths go in the order of ``doc_id`` and ``piece``, and repeated rows are all
+    packed. An empty table stays empty.
+
+    One shuffle deals the pieces at random into pools of about ``pool_pieces``, and a task packs one pool at a time.
+    ``n_pieces`` only sets the number of pools, so an estimate will do, and nothing is encoded twice to count it.
     """
-    # The input partition separates copies of one row, and the stored draw is the same when a task is run again.
-    draw = F.xxhash64("doc_id", "piece", "length", F.spark_partition_id())
-    stored = materialize(pieces.select(F.struct("*").alias("row"), draw.alias("draw")))
-    pools = max(math.ceil(stored.count() / pool_pieces), 1)
+    pools = max(math.ceil(n_pieces / pool_pieces), 1)
+    # The input partition separates copies of one row, and is the same when a task is run again.
+    drawn_pool = F.pmod(F.xxhash64("doc_id", "piece", "length", F.spark_partition_id()), F.lit(pools))
 
     def pack_pool(pool: pa.Table) -> pa.Table:
         order = pc.sort_indices(pool, [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
@@ -66,11 +72,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, pool_pieces: int = 8_00
         numbers, offsets = sequences * pools + pool["pool"][0].as_py(), _offsets_within(sequences, lengths)
         return pa.table({"row": pool["row"], "sequence_id": numbers[places], "offset": offsets[places]})
 
+    row = F.struct("*").alias("row")
     placed = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
     return (
-        stored.select("row", "row.doc_id", "row.piece", "row.length", F.pmod("draw", F.lit(pools)).alias("pool"))
+        pieces.select(row, "doc_id", "piece", "length", drawn_pool.alias("pool"))
         .groupBy("pool")
-        .applyInArrow(pack_pool, stored.select("row").schema.add("sequence_id", "long").add("offset", "long"))
+        .applyInArrow(pack_pool, pieces.select(row).schema.add("sequence_id", "long").add("offset", "long"))
         .select(placed.alias("row"))
         .select("row.*")
     )
@@ -118,8 +125,8 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> np.ndarray:
     for length in lengths.tolist():
         gaps = np.append(np.flatnonzero(open_counts[length:] > 0) + length, capacity)
         # Taking one from a count n changes the sum by 1 - 2n, and adding one by 2n + 1. Full and new ones don't count.
-        changes = (gaps < capacity) * (1 - 2 * open_counts[gaps]) + (gaps > length) * (2 * open_counts[gaps - length] + 1)
-        gap = int(gaps[changes.argmin()])
+        taking, adding = 1 - 2 * open_counts[gaps], 2 * open_counts[gaps - length] + 1
+        gap = int(gaps[np.argmin((gaps < capacity) * taking + (gaps > length) * adding)])
         if gap == capacity:
             sequence, opened = opened, opened + 1
         else:

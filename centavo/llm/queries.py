@@ -7,7 +7,7 @@ from centavo.llm.context_mixing import score_texts, train_mixing_model
 from centavo.llm.decontamination import flag_contaminated
 from centavo.llm.language import identify_languages, train_language_model
 from centavo.llm.near_duplicates import near_duplicate_groups
-from centavo.llm.packing import cut_into_pieces, pack_pieces
+from centavo.llm.packing import cut_into_pieces, estimate_pieces, pack_pieces
 from centavo.llm.personal_data import find_personal_data, label_by_patterns, train_tagger
 from centavo.llm.personal_patterns import KINDS
 from centavo.llm.quality import score_quality, train_quality_model
@@ -122,8 +122,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of at most 2,048 tokens, with a checksum of its ids."""
-    pieces = cut_into_pieces(_table(spark, data_dir, "documents"), Vocabulary.load(TOKENIZER_FILE, end_id=0))
-    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    docs = _table(spark, data_dir, "documents")
+    pieces = cut_into_pieces(docs, Vocabulary.load(TOKENIZER_FILE, end_id=0))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), estimate_pieces(docs))
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

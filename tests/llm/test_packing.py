@@ -55,7 +55,7 @@ def test_the_sample_is_cut_exactly_and_packed_tightly(spark, sample_dir):
 
 def test_odd_rows_come_back_from_the_sequences_of_many_pools(odd_docs):
     pieces = cut_into_pieces(odd_docs, Vocabulary.load(queries.TOKENIZER_FILE, 0), capacity=512)
-    placed = pack_pieces(with_clashing_columns(pieces), capacity=512, pool_pieces=300)
+    placed = pack_pieces(with_clashing_columns(pieces), n_pieces=2000, capacity=512, pool_pieces=300)
     assert max(fills_of(placed)) <= 512
     found = Counter(
         (doc_id, piece.tobytes())
