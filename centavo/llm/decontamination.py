@@ -24,7 +24,6 @@ from centavo.operators.skew import lookup
 from centavo.operators.unions import union_all
 from centavo.sources.scratch import materialize
 
-_MATCHES = "array<struct<item_id: long, coverage: double, tiles: array<struct<start: long, item_start: long, words: long>>>>"
 _TILE = pa.struct({"start": pa.int64(), "item_start": pa.int64(), "words": pa.int64()})
 _MATCH = pa.struct({"item_id": pa.int64(), "coverage": pa.float64(), "tiles": pa.list_(_TILE)})
 
@@ -56,13 +55,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Ti
     item of fewer words than a tile needs, match nothing. Repeated rows of ``docs`` each have their matches, while a
     repeated item counts once. Other columns are ignored. If either table is empty, so is the result.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna(subset="text").distinct()
+    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
     parts = math.ceil((items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1) / tiling.part_bytes)
 
     def matches_of_part(part: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
         seeds = _SeedIndex(own["item_id"].to_pylist(), own["text"].combine_chunks(), tiling)
-        matches = map_texts(seeds.match_texts, F.col("text"), _MATCHES)
+        matches = map_texts(seeds.match_texts, F.col("text"), pa.list_(_MATCH))
         return materialize(docs.select("doc_id", _row_key(docs).alias("row_key"), F.inline(matches)))
 
     return union_all(map(matches_of_part, range(parts)))
@@ -126,8 +125,8 @@ def _common_runs(
     runs = []
     for value, item_start in zip(item_hashes.tolist(), item_starts.tolist()):
         for start in starts_of.get(value, ()):
-            before, item_before = start - 1, item_start - 1
-            if start and item_start and text_free[before] and item_free[item_before] and text[before] == item[item_before]:
+            free_before = start and item_start and text_free[start - 1] and item_free[item_start - 1]
+            if free_before and text[start - 1] == item[item_start - 1]:
                 continue
             reach = min(len(text) - start, len(item) - item_start)
             in_text, in_item = slice(start, start + reach), slice(item_start, item_start + reach)

@@ -96,7 +96,8 @@ def _components(docs: DataFrame, sketches: DataFrame, similarity: Similarity, ti
     if crowded_tiles := crowded.agg(F.sum("tiles")).first()[0]:
         members = materialize(members.join(crowded, "pivot", "left_semi").join(components, "doc_id", "left"))
         texts = KeySet(members.select("doc_id")).keep(texts, texts["doc_id"])
-        hopeless = _too_original(texts, sketches, similarity, math.ceil(crowded_tiles * tile_shingles / _STRIPE_SHINGLES))
+        stripes = math.ceil(crowded_tiles * tile_shingles / _STRIPE_SHINGLES)
+        hopeless = _too_original(texts, sketches, similarity, stripes)
         remaining = members.join(hopeless, "doc_id", "left_anti").withColumn("component", _component())
         tiles = _tiles_for_stragglers(materialize(remaining), _LARGE_BLOCK_TILES * tile_shingles)
         components = _connect(_confirmed_links(tiles, texts, similarity).union(components))

@@ -24,7 +24,8 @@ TRAINING_WINDOW = 80
 MIN_SPAN = 6
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
-_FOUND = pa.struct([*_SPAN, ("by_pattern", pa.bool_())])
+_EXAMPLE = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
+_FOUND = pa.list_(pa.struct([*_SPAN, ("by_pattern", pa.bool_())]))
 
 
 def label_by_patterns(docs: DataFrame, max_documents: int = 1000) -> DataFrame:
@@ -36,16 +37,16 @@ def label_by_patterns(docs: DataFrame, max_documents: int = 1000) -> DataFrame:
 
     def plant(texts: pa.Array) -> pa.Array:
         examples = [with_planted_values(text, Random(text)) for text in texts.to_pylist()]
-        return pa.array(examples, pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)}))
+        return pa.array(examples, _EXAMPLE)
 
     draw, chance = uniform_draw("text"), max_documents / max(docs.count(), 1)
     drawn = docs.select(F.col("text").cast("string")).where(draw < chance).distinct().orderBy(draw).limit(max_documents)
-    planted = map_texts(plant, F.col("text"), "text string, spans array<struct<kind: string, start: long, end: long>>")
+    planted = map_texts(plant, F.col("text"), _EXAMPLE)
     return drawn.select(planted.alias("example")).select("example.*")
 
 
 def train_tagger(labelled: DataFrame, max_windows: int = 20_000, updates: int = 400) -> Tagger | None:
-    """Train on at most ``max_windows`` windows of ``text`` with their ``spans``. Without any text there is no tagger."""
+    """Train on at most ``max_windows`` windows of ``text`` with their ``spans``. Without any text, return None."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -69,10 +70,9 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
     """
 
     def find(texts: pa.Array) -> pa.Array:
-        return pa.array(_all_spans(texts.to_pylist(), tagger), pa.list_(_FOUND))
+        return pa.array(_all_spans(texts.to_pylist(), tagger), _FOUND)
 
-    found = map_texts(find, F.col("text"), "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>")
-    return docs.withColumn("spans", found)
+    return docs.withColumn("spans", map_texts(find, F.col("text"), _FOUND))
 
 
 def redact_personal_data(docs: DataFrame, tagger: Tagger | None, length_column: str | None = None) -> DataFrame:

@@ -42,7 +42,7 @@ FEATURES = (
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 40_000) -> AdditiveModel:
-    """Learn ``labels.quality`` from the texts of at most ``max_examples`` labelled documents, drawn by a hash of the id.
+    """Learn ``labels.quality`` from at most ``max_examples`` labelled documents, drawn by a hash of the id.
 
     Labels other than 0 and 1, and those without an id or a document, are not used. Repeated labels of one document
     count as their mean, and repeated rows of ``docs`` once. Without any label, the model gives every text 0.5.

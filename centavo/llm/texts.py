@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from centavo.llm.arrays import Ragged, index_ranges, mix, numbers_at_each_byte, offsets_of
 
@@ -35,14 +36,15 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[rows]
 
 
-def map_texts(function: Callable[[pa.Array], pa.Array], text: Column, return_type: str) -> Column:
+def map_texts(function: Callable[[pa.Array], pa.Array], text: Column, return_type: str | pa.DataType) -> Column:
     """The column that ``function`` computes from chunks of texts, in which null has become the empty text."""
 
     def by_chunks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[rows]) for rows in chunk_slices(texts)])
 
     by_chunks.__name__ = function.__name__
-    return F.arrow_udf(by_chunks, return_type)(F.coalesce(text, F.lit("")))
+    spark_type = return_type if isinstance(return_type, str) else from_arrow_type(return_type)
+    return F.arrow_udf(by_chunks, spark_type)(F.coalesce(text, F.lit("")))
 
 
 def once_per_worker(spark: SparkSession, make: Callable[[], Kept]) -> Callable[[], Kept]:

@@ -65,7 +65,8 @@ def build_approximation_file(vectors: DataFrame, bits: int = 6) -> Approximation
             cells[:, dimension] = np.searchsorted(own_marks[1:-1], matrix[:, dimension], "right")
         return pa.array(map(bytes, cells), pa.binary())
 
-    return ApproximationFile(materialize(vectors.select("vec_id", approximate("vector").alias("cells"), "vector")), marks)
+    rows = vectors.select("vec_id", approximate("vector").alias("cells"), "vector")
+    return ApproximationFile(materialize(rows), marks)
 
 
 def top_k(index: ApproximationFile, queries: DataFrame, k: int, block_rows: int = 32_768) -> DataFrame:

@@ -43,7 +43,7 @@ ODD_ROWS = [
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """A table of documents from rows of (doc_id, text) or (doc_id, text, lang)."""
-    schema = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+    schema = {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema, row)) for row in rows], pa.schema(schema)))
 
 

@@ -29,7 +29,8 @@ def test_held_out_documents_get_their_language(spark, sample_dir):
 
 def test_the_kernel_counts_the_shared_n_grams_of_all_lengths():
     texts = ["Banana bread", "bandana"]
-    grams = [{f" {text.lower()}    "[start : start + n] for start in range(len(text) + 2) for n in (1, 2, 3, 4)} for text in texts]
+    framed = [f" {text.lower()}    " for text in texts]
+    grams = [{text[start : start + n] for start in range(len(text) - 3) for n in (1, 2, 3, 4)} for text in framed]
     present = presence(pa.array(texts)).astype(int)
     assert (present @ present.T).tolist() == [[len(one & other) for other in grams] for one in grams]
 

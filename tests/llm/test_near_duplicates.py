@@ -61,7 +61,8 @@ def test_a_crowd_near_the_threshold_loses_no_link(spark, no_broadcast, tile_size
     for _ in range(25):
         chain.append(edited(chain[-1], rng, 1))
     texts = [edited(base, rng, rng.randint(1, 3)) for _ in range(200)] + chain + [chain[9].upper()] * 40
-    texts += [f"{base} {prose(seed, 30)}" for seed in range(2, 40)] + ["One two", "one\ttwo ", "one two three", "É", "é"]
+    texts += [f"{base} {prose(seed, 30)}" for seed in range(2, 40)]
+    texts += ["One two", "one\ttwo ", "one two three", "É", "é"]
     rng.shuffle(texts)
     found = near_duplicate_groups(documents(spark, enumerate(texts)), Similarity(85), tile_shingles=8 * 512)
     assert rows_of(found) == groups_by_all_pairs(texts, 85)

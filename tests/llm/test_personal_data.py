@@ -45,7 +45,7 @@ def tagger(spark, sample_dir):
 
 def test_the_patterns_equal_their_plain_form():
     rng, kinds = random.Random(0), Counter()
-    parts = ["4111", "1111", "1", "0", "255", "256", ".", ".", ".1", " ", "-", "+1", "(", "@", "@b.c", "a", "é", "😀", "٣"]
+    parts = ["4111", "1111", "1", "0", "255", "256", ".", ".", ".1", " ", "-", "+1", "(", "@", "@b.c", *"aé😀٣"]
     for _ in range(50_000):
         text = "".join(rng.choices(parts[: rng.choice([4, 11, 19])], k=rng.randrange(14)))
         assert list(pattern_spans(text)) == (expected := list(plain_spans(text)))

@@ -41,8 +41,8 @@ def test_the_measures_of_a_text_do_not_depend_on_its_neighbours():
 
 
 def test_odd_rows_and_odd_labels(spark, odd_docs):
-    labels = spark.createDataFrame([(1, 0), (5, 1), (5, 1), (7, 0), (7, 1), (2, None), (3, 9), (None, 1), (99, 0)], LABELS)
-    scored = score_quality(odd_docs, train_quality_model(odd_docs, labels))
+    labels = [(1, 0), (5, 1), (5, 1), (7, 0), (7, 1), (2, None), (3, 9), (None, 1), (99, 0)]
+    scored = score_quality(odd_docs, train_quality_model(odd_docs, spark.createDataFrame(labels, LABELS)))
     rows = scored.select("text", "score").collect()
     assert scored.columns == odd_docs.columns and len(rows) == len(ODD_ROWS)
     assert all(0 < score < 1 for _, score in rows) and dict(rows)[None] == dict(rows)[""]

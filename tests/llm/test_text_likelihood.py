@@ -54,7 +54,8 @@ def test_the_sample_equals_a_plain_count_and_compresses_held_out_texts(spark, sa
 @pytest.mark.parametrize("common_words", [0, 40])
 def test_rare_words_are_joined_exactly_also_in_odd_rows(spark, odd_docs, no_broadcast, common_words):
     scored = score_words(odd_docs, count_words(documents(spark, enumerate(TRAINING[:3]))), common_words)
-    expected = sorted(plain_scores([text for _, text in ODD_ROWS], TRAINING[:3]), key=lambda row: (*row[:2], row[2].expected))
+    plain = plain_scores([text for _, text in ODD_ROWS], TRAINING[:3])
+    expected = sorted(plain, key=lambda row: (*row[:2], row[2].expected))
     assert rows_of(scored.select("n_tokens", "n_known", "base_score")) == expected
 
 

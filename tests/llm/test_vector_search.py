@@ -31,7 +31,8 @@ def test_the_sample_equals_its_sql(spark, sample_dir):
 @pytest.mark.parametrize("bits, k", [(1, 400), (6, 4)])
 def test_ties_repeats_and_odd_vectors_in_many_blocks(spark, bits, k):
     rng = np.random.default_rng(0)
-    rows = [(id_, rng.normal(0, 1, 6).tolist()) for id_ in range(-20, 120)] + [(id_, [3.0] * 6) for id_ in range(200, 290)]
+    rows = [(id_, rng.normal(0, 1, 6).tolist()) for id_ in range(-20, 120)]
+    rows += [(id_, [3.0] * 6) for id_ in range(200, 290)]
     rows += [rows[0], rows[1], (300, []), (305, [9.0]), (310, [-0.001] * 8), (315, [1e6, -1e6] * 3)]
     unusable = [(None, [1.0]), (320, None), (325, [None, 1.0]), (330, [math.nan]), (335, [-math.inf]), (340, [1e30])]
     index = build_approximation_file(vectors_of(spark, rows + unusable), bits)
