@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from centavo.functions.columns import quoted
 from centavo.sources.folders import Folder
-from centavo.sources.running import RunningTable
 from centavo.sources.scratch import materialize
+from centavo.sources.tables import Layout, StoredTable
 
 # Of two changes to one record, the one made later wins, and then the one that arrived later.
 CHANGE_ORDER = ("updated_at", "update_id")
@@ -21,6 +21,13 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return latest.select(*keys, "_latest.*").select(*map(quoted, rows.columns))
 
 
+def latest_per_key_sql(keys: Sequence[str], order: Sequence[str]) -> str:
+    """The same as SQL over ``{rows}``, for a view. The keys come first, and a filter on them reaches the files."""
+    listed = ", ".join(keys)
+    latest = f"max_by(struct(* EXCEPT ({listed})), struct({', '.join(order)}))"
+    return f"SELECT {listed}, latest.* FROM (SELECT {listed}, {latest} AS latest FROM {{rows}} GROUP BY {listed})"
+
+
 class ChangeLog:
     """The winning change of every record so far.
 
@@ -29,24 +36,20 @@ class ChangeLog:
 
     def __init__(self, folder: Folder, key: str):
         self.key = key
-        self._table = RunningTable(folder, self._winners)
-
-    def record(self, updates: DataFrame, batch_id: int | None = None) -> None:
-        """Take note of a batch of changes. Those without a key are ignored."""
-        self._table.add(self._winners(updates), batch_id)
+        self._table = StoredTable(folder)
 
     def record_and_resolve(self, updates: DataFrame) -> DataFrame:
-        """Take note of a batch, and return for each record it names the change that wins over all batches."""
+        """Take note of a batch, and return for each record it names the change that wins over all batches.
+
+        Changes without a key are ignored.
+        """
         is_first_batch = not self._table.exists()
-        self.record(updates)
-        known = self._table.parts.read()
+        layout = Layout(combined=latest_per_key_sql([self.key], CHANGE_ORDER))
+        self._table.append(self._winners(updates), "The winning change of every record so far.", layout)
+        known = self._table.read()
         if is_first_batch:
             return known
         return materialize(self._winners(known.join(updates.select(self.key).distinct(), self.key, "left_semi")))
 
-    def live_records(self) -> DataFrame:
-        """The winning changes that aren't deletions."""
-        return self._table.read().where(~F.col("is_deleted")).drop("is_deleted")
-
     def _winners(self, updates: DataFrame) -> DataFrame:
         return latest_per_key(updates.where(F.col(self.key).isNotNull()), [self.key], CHANGE_ORDER)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from centavo.functions.dates import month_of
 from centavo.operators.skew import lookup
 from centavo.plans.silver import one_row_per_user
-from centavo.sources.tables import MONTH_COLUMN
+from centavo.sources.tables import MONTH_COLUMN, Layout
 from centavo.sources.warehouse import Warehouse
 
 DASHBOARD_EXTRACT = "gold.bi_transactions"
@@ -36,5 +36,5 @@ def transactions_with_payer(fact: DataFrame, users: DataFrame) -> DataFrame:
 def export_transactions(warehouse: Warehouse, fact: DataFrame, users: DataFrame) -> DataFrame:
     """Replace the extract fully, in a folder divided by month, and return the stored rows."""
     comment = "Transactions with their payer's profile, divided by month, for the dashboards."
-    stored = warehouse.replace(DASHBOARD_EXTRACT, transactions_with_payer(fact, users), comment, by_month=True)
+    stored = warehouse.replace(DASHBOARD_EXTRACT, transactions_with_payer(fact, users), comment, Layout(MONTH_COLUMN))
     return stored.select(*FACT_COLUMNS, *PAYER_COLUMNS)

@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from centavo.functions.dates import month_of
 from centavo.functions.money import MONEY, count_total, ratio, total
 from centavo.operators.skew import lookup
 from centavo.plans import silver
 from centavo.plans.lineage import with_lineage
 from centavo.plans.load_reports import log_row_count, log_rows
 from centavo.sources.schemas import OPTIONAL_COLUMNS, TRANSACTION_COLUMNS
+from centavo.sources.tables import MONTH_COLUMN, Layout
 from centavo.sources.warehouse import Warehouse
 
 DIM_USERS = "gold.dim_users"
@@ -16,6 +18,8 @@ FACT_TRANSACTIONS = "gold.fact_transactions"
 
 DIMENSION_COMMENT = "User dimension: profile, lifetime volume, incentives, average ticket, first and last transaction."
 FACT_COMMENT = "Transaction fact with net revenue and cashback ratios."
+# The fact's files are divided by month, so that a merge can leave most of them alone. Readers don't see that column.
+FACT_LAYOUT = Layout(MONTH_COLUMN, shown=f"SELECT * EXCEPT ({MONTH_COLUMN}) FROM {{rows}}")
 
 METRIC_COLUMNS = (
     "tpv_lifetime",
@@ -58,6 +62,11 @@ def fact_transactions(transactions: DataFrame) -> DataFrame:
     )
 
 
+def with_month(transactions: DataFrame) -> DataFrame:
+    """Add the month by which the fact's files are divided."""
+    return transactions.withColumn(MONTH_COLUMN, month_of("transaction_date"))
+
+
 def category_sizes(fact: DataFrame) -> DataFrame:
     """The number of transactions in each product category."""
     return fact.groupBy("product_category").agg(F.count("*").alias("transactions"))
@@ -80,19 +89,20 @@ def load_dim_users(warehouse: Warehouse, metrics: DataFrame | None = None) -> Da
     """
     if metrics is None:
         metrics = user_metrics(warehouse.read(silver.TRANSACTIONS))
-    return _load(warehouse, DIM_USERS, dim_users(warehouse.read(silver.USERS), metrics), DIMENSION_COMMENT)
+    return publish(warehouse, DIM_USERS, dim_users(warehouse.read(silver.USERS), metrics), DIMENSION_COMMENT)
 
 
 def load_fact_transactions(warehouse: Warehouse) -> DataFrame:
     """Replace ``gold.fact_transactions`` from the stored silver transactions, and return the stored rows."""
     fact = fact_transactions(warehouse.read(silver.TRANSACTIONS))
-    stored = _load(warehouse, FACT_TRANSACTIONS, fact, FACT_COMMENT)
+    stored = publish(warehouse, FACT_TRANSACTIONS, with_month(fact), FACT_COMMENT, FACT_LAYOUT)
     log_rows("Largest categories", largest_categories(stored), REPORTED_CATEGORIES)
     return stored
 
 
-def _load(warehouse: Warehouse, name: str, rows: DataFrame, comment: str) -> DataFrame:
-    stored = warehouse.replace(name, with_lineage(rows, "gold"), comment)
+def publish(warehouse: Warehouse, name: str, rows: DataFrame, comment: str, layout: Layout = Layout()) -> DataFrame:
+    """Replace a gold table, report its size and first rows, and return the stored rows."""
+    stored = warehouse.replace(name, with_lineage(rows, "gold"), comment, layout)
     log_row_count(name, stored)
     log_rows(f"Preview of {name}", stored)
     return stored

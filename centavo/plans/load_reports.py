@@ -1,6 +1,11 @@
-"""What a load tells the people who run it. Everything is read from the stored table, never computed again."""
+"""What a load tells the people who run it. Everything is read from the stored table, never computed again.
+
+Reports go to the log where that takes information, and otherwise to standard error, so that a notebook shows them
+without any set-up. Setting the level of this module's logger to ``WARNING`` turns them off.
+"""
 
 import logging
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -14,15 +19,22 @@ PREVIEW_ROWS = 5
 
 
 def log_rows(title: str, rows: DataFrame, limit: int = PREVIEW_ROWS) -> None:
-    """Log the first rows, untruncated."""
-    log.info("%s:\n%s", title, "\n".join(str(row.asDict()) for row in rows.take(limit)))
+    """Report the first rows, untruncated."""
+    _report("\n".join([f"{title}:", *(str(row.asDict()) for row in rows.take(limit))]))
 
 
 def log_row_count(name: str, stored: DataFrame) -> None:
-    """Log how many rows a table holds."""
-    log.info("%s holds %d rows", name, stored.count())
+    """Report how many rows a table holds."""
+    _report(f"{name} holds {stored.count()} rows")
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows in each table."""
     return by_table({name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()})
+
+
+def _report(message: str) -> None:
+    if log.isEnabledFor(logging.INFO) or log.level != logging.NOTSET:
+        log.info("%s", message)
+    else:
+        print(message, file=sys.stderr)

@@ -12,7 +12,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from centavo.functions.dates import month_of
 from centavo.functions.money import total
 from centavo.operators.changes import ChangeLog
 from centavo.operators.skew import HotKeys, lookup
@@ -72,7 +71,7 @@ def merge_users(warehouse: Warehouse, user_updates: DataFrame, as_of: date) -> D
 
 
 def load_monthly_fact(warehouse: Warehouse, transactions: DataFrame, updates: DataFrame | None = None) -> DataFrame:
-    """Replace ``gold.fact_transactions`` from silver transactions, already divided by month as merges need it.
+    """Replace ``gold.fact_transactions`` from cleaned transactions that need not be stored themselves.
 
     Any ``updates`` that are known so far are applied on the way, which saves writing their months twice.
     """
@@ -81,18 +80,15 @@ def load_monthly_fact(warehouse: Warehouse, transactions: DataFrame, updates: Da
         winners = _transaction_log(warehouse).record_and_resolve(updates)
         kept = lookup(fact, winners.select("transaction_id"), ["transaction_id"], "left_anti")
         fact = kept.unionByName(_new_fact_rows(winners))
-    return warehouse.replace(gold.FACT_TRANSACTIONS, fact, gold.FACT_COMMENT, by_month=True)
+    return warehouse.replace(gold.FACT_TRANSACTIONS, fact, gold.FACT_COMMENT, gold.FACT_LAYOUT)
 
 
 def merge_transactions(warehouse: Warehouse, transaction_updates: DataFrame) -> Restatement:
     """Merge late, corrected and deleted transactions into ``gold.fact_transactions``.
 
-    Only the months that lose or gain a row are rewritten; of the others, only the ids are read. A fact that comes
-    fresh from a full refresh is first divided by month, which gives it the column ``month_start``.
+    Only the months that lose or gain a row are rewritten; of the others, only the ids are read.
     """
     table = warehouse.table(gold.FACT_TRANSACTIONS)
-    if not table.current().by_month:
-        table.replace(_with_month(table.read()), by_month=True)
     before = table.read()
     winners = _transaction_log(warehouse).record_and_resolve(transaction_updates)
     added = _new_fact_rows(winners)
@@ -106,7 +102,7 @@ def merge_transactions(warehouse: Warehouse, transaction_updates: DataFrame) ->
     months = frozenset(month for (month,) in touched.collect())
 
     rewritten = before.where(_in_months(months))
-    table.replace_months(join_changed_ids(rewritten, "left_anti").unionByName(added), months)
+    table.replace_divisions(join_changed_ids(rewritten, "left_anti").unionByName(added), months)
     warehouse.register(gold.FACT_TRANSACTIONS)
     log.info("Rewrote %d months of the fact: %s", len(months), ", ".join(sorted(map(str, months))))
 
@@ -129,11 +125,7 @@ def _records(changes: DataFrame) -> DataFrame:
 
 
 def _monthly_fact_rows(transactions: DataFrame) -> DataFrame:
-    return _with_month(with_lineage(gold.fact_transactions(transactions), "gold"))
-
-
-def _with_month(transactions: DataFrame) -> DataFrame:
-    return transactions.withColumn(MONTH_COLUMN, month_of("transaction_date"))
+    return gold.with_month(with_lineage(gold.fact_transactions(transactions), "gold"))
 
 
 def _in_months(months: frozenset[date | None]) -> Column:

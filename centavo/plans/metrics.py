@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centavo.functions.money import MONEY_TOTAL, or_zero, ratio
+from centavo.operators.bloom import possible_matches
+from centavo.operators.skew import HotKeys, lookup
 from centavo.plans import gold
 from centavo.plans.lineage import with_lineage
 from centavo.plans.merges import Restatement
@@ -31,6 +33,18 @@ def load_user_metrics(warehouse: Warehouse) -> DataFrame:
     return _store(warehouse, with_lineage(_payer_metrics(fact.read(version)), "gold"), version.number)
 
 
+def stage_user_metrics(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
+    """Replace the metrics from the transactions that are about to become the fact, and return the stored rows."""
+    return _store(warehouse, with_lineage(_payer_metrics(transactions), "gold"), None)
+
+
+def confirm_staged_metrics(warehouse: Warehouse) -> None:
+    """Once those transactions have become the fact, note that the staged metrics reflect it."""
+    metrics = warehouse.table(USER_METRICS)
+    if metrics.exists() and metrics.current().progress is None:
+        metrics.note_progress(warehouse.table(gold.FACT_TRANSACTIONS).current().number)
+
+
 def refresh_user_metrics(warehouse: Warehouse, merge: Restatement) -> DataFrame:
     """Update the stored metrics of the users whom a merge touched, old and new owners alike, and return all rows.
 
@@ -51,6 +65,17 @@ def refresh_user_metrics(warehouse: Warehouse, merge: Restatement) -> DataFrame:
     return _store(warehouse, untouched.unionByName(adjusted), merge.version)
 
 
+def first_and_last_dates(fact: DataFrame, payers: DataFrame) -> DataFrame:
+    """The two dates of some payers, given with their ``total_transactions``. Without any, the fact is not read."""
+    payers, rows = materialize(payers), fact.select("user_id", "transaction_date")
+    if payers.isEmpty():
+        rows = rows.limit(0)
+    else:
+        hot = HotKeys.counted(payers, ["user_id"], "total_transactions")
+        rows = lookup(possible_matches(rows, payers, ["user_id"]), payers, ["user_id"], "left_semi", hot)
+    return rows.groupBy("user_id").agg(F.min("transaction_date").alias(_FIRST), F.max("transaction_date").alias(_LAST))
+
+
 def _touched_users(stored: DataFrame, merge: Restatement) -> DataFrame:
     """Each user whose metrics change, with those ``stored`` and those of their ``removed`` and ``added`` rows."""
 
@@ -73,8 +98,7 @@ def _adjusted(touched: DataFrame, fact: DataFrame) -> DataFrame:
     lost_first = (removed[_FIRST] == stored[_FIRST]) & ~(added[_FIRST] <= stored[_FIRST]).eqNullSafe(True)
     lost_last = (removed[_LAST] == stored[_LAST]) & ~(added[_LAST] >= stored[_LAST]).eqNullSafe(True)
     lost_a_date = lost_first | lost_last
-    dates = _payer_metrics(fact).select("user_id", _FIRST, _LAST)
-    looked_up = dates.join(touched.where(lost_a_date), "user_id", "left_semi")
+    looked_up = first_and_last_dates(fact, touched.where(lost_a_date).select("user_id", "stored.total_transactions"))
 
     def new_sum(name: str) -> Column:
         return or_zero(stored[name]) - or_zero(removed[name]) + or_zero(added[name])
@@ -99,7 +123,7 @@ def _payer_metrics(fact: DataFrame) -> DataFrame:
     return gold.user_metrics(fact.where(F.col("user_id").isNotNull()))
 
 
-def _store(warehouse: Warehouse, metrics: DataFrame, fact_version: int) -> DataFrame:
+def _store(warehouse: Warehouse, metrics: DataFrame, fact_version: int | None) -> DataFrame:
     comment = "Lifetime metrics of every payer in the fact."
     warehouse.table(USER_METRICS).replace(metrics, comment, progress=fact_version)
-    return warehouse.read(USER_METRICS)
+    return warehouse.register(USER_METRICS)

@@ -15,7 +15,7 @@ from centavo.operators.unions import union_all
 from centavo.plans import bronze, gold, silver
 from centavo.plans.load_reports import row_counts
 from centavo.plans.merges import merge_transactions, merge_users
-from centavo.plans.metrics import refresh_user_metrics
+from centavo.plans.metrics import confirm_staged_metrics, refresh_user_metrics, stage_user_metrics
 from centavo.quality.gate import QualityRun, run_gate
 from centavo.sources.schemas import checked
 from centavo.sources.warehouse import Warehouse
@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 TABLES = (bronze.USERS, bronze.TRANSACTIONS, silver.USERS, silver.TRANSACTIONS, gold.DIM_USERS, gold.FACT_TRANSACTIONS)
 
 # The tables that hold money, with the column that their control total sums.
-_CONTROLLED_AMOUNTS = {
+CONTROLLED_AMOUNTS = {
     bronze.TRANSACTIONS: "product_amount",
     silver.TRANSACTIONS: "product_amount",
     gold.DIM_USERS: "tpv_lifetime",
@@ -64,7 +64,7 @@ class RunRecord:
 
     def _control_total(self, table: str) -> DataFrame:
         stored = self._warehouse.read(table)
-        amount = _CONTROLLED_AMOUNTS.get(table)
+        amount = CONTROLLED_AMOUNTS.get(table)
         return stored.select(
             F.lit(table).alias("table_name"),
             F.lit(self.finished_in(table)).alias("finished_in_attempt"),
@@ -80,6 +80,8 @@ def load_layers(
 
     Calling this again with the same ``run_id`` restarts a stopped run, and leaves the tables it finished alone. A
     table counts as finished only once it is published, and until then its readers see the rows it had before.
+
+    The lifetime metrics behind the dimension are stored as well, so that the next merge need only adjust them.
     """
     # Both deliveries are checked before the first write, so that a bad one leaves every table as it was.
     checked(raw_users, "raw_users")
@@ -89,8 +91,8 @@ def load_layers(
         bronze.TRANSACTIONS: partial(bronze.load_transactions, raw_transactions=raw_transactions),
         silver.USERS: partial(silver.load_users, as_of=as_of),
         silver.TRANSACTIONS: silver.load_transactions,
-        gold.DIM_USERS: gold.load_dim_users,
-        gold.FACT_TRANSACTIONS: gold.load_fact_transactions,
+        gold.DIM_USERS: _load_metrics_and_dimension,
+        gold.FACT_TRANSACTIONS: _load_fact,
     }
     run_id = run_id or uuid.uuid4().hex
     record = RunRecord(warehouse, run_id)
@@ -107,6 +109,15 @@ def load_layers(
     return record
 
 
+def _load_metrics_and_dimension(warehouse: Warehouse) -> None:
+    gold.load_dim_users(warehouse, stage_user_metrics(warehouse, warehouse.read(silver.TRANSACTIONS)))
+
+
+def _load_fact(warehouse: Warehouse) -> None:
+    gold.load_fact_transactions(warehouse)
+    confirm_staged_metrics(warehouse)
+
+
 @dataclass(frozen=True)
 class Refresh:
     """The outcome of a full refresh. ``quality.enforce()`` raises if the gate failed, for a scheduler to alert on."""

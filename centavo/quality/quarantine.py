@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from centavo.operators.skew import lookup
+from centavo.functions.columns import as_column
+from centavo.operators.skew import HotKeys, lookup
 from centavo.plans import silver
 from centavo.quality.checks import Check, RowCheck, Unique, applicable
 from centavo.quality.suites import SILVER_CHECKS
 from centavo.sources.scratch import materialize
+from centavo.sources.tables import Layout
 from centavo.sources.warehouse import Warehouse
 
+JUDGED = "silver.transactions_judged"
 ACCEPTED = "silver.transactions_accepted"
 QUARANTINE = "silver.transactions_quarantine"
 
@@ -26,25 +29,35 @@ REASONS = {
 
 def with_reasons(transactions: DataFrame) -> DataFrame:
     """Add ``reasons``: the checks that a silver transaction breaks, separated by commas, or empty text."""
-    repeats = Unique("transaction_id").repeated_values(transactions)
-    repeated_ids = materialize(repeats.select("transaction_id", F.lit(True).alias("_repeated")))
+    repeats = materialize(Unique("transaction_id").repeated_values(transactions))
+    # A row without an id has no partner in the join, so its content stands in as a key and spreads such rows out.
+    key = F.coalesce("transaction_id", F.xxhash64(F.spark_partition_id(), *map(as_column, transactions.columns)))
+    repeated = repeats.select(F.col("transaction_id").alias("_key"), F.col("row_count").alias("_repeats"))
+    hot = HotKeys.counted(repeated, ["_key"], "_repeats")
     reasons = map(_reason, applicable(SILVER_CHECKS[silver.TRANSACTIONS], transactions))
     return (
-        lookup(transactions, repeated_ids, ["transaction_id"])
+        lookup(transactions.withColumn("_key", key), repeated, ["_key"], hot=hot)
         .withColumn("reasons", F.concat_ws(",", *reasons))
-        .drop("_repeated")
+        .drop("_key", "_repeats")
     )
 
 
 def quarantine_transactions(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
-    """Store every silver transaction in either the accepted table or the quarantine, and return the quarantine."""
-    # The transactions are read once for each table, which costs less than caching them all.
-    judged = with_reasons(transactions)
-    passes = F.col("reasons") == ""
-    warehouse.replace(ACCEPTED, judged.where(passes).drop("reasons"), "Transactions that pass the silver checks.")
-    return warehouse.replace(QUARANTINE, judged.where(~passes), "Transactions that break a silver check, and why.")
+    """Store every silver transaction in either the accepted table or the quarantine, and return the quarantine.
+
+    Both are written in one pass, as the two divisions of ``JUDGED``, and their names are views of it. They therefore
+    change in the same instant, and no stop can leave a row in both.
+    """
+    judged = with_reasons(transactions).withColumn("accepted", F.col("reasons") == "")
+    warehouse.replace(JUDGED, judged, "Transactions with the checks they break.", Layout("accepted", clustered=False))
+    source = warehouse.catalog_name(JUDGED)
+    passing = f"SELECT * EXCEPT (reasons, accepted) FROM {source} WHERE accepted"
+    failing = f"SELECT * EXCEPT (accepted) FROM {source} WHERE NOT accepted"
+    warehouse.register_view(ACCEPTED, passing, "Transactions that pass the silver checks.")
+    return warehouse.register_view(QUARANTINE, failing, "Transactions that break a silver check, and why.")
 
 
 def _reason(check: Check) -> Column:
-    broken = check.is_broken() if isinstance(check, RowCheck) else F.col("_repeated")
+    is_repeated = F.col("_repeats").isNotNull() & F.col(check.column).isNotNull()
+    broken = check.is_broken() if isinstance(check, RowCheck) else is_repeated
     return F.when(broken, REASONS.get((check.name, check.column), f"{check.column}_{check.name}"))

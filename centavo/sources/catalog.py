@@ -1,16 +1,22 @@
-"""Listing stored tables in Spark's catalog as external tables, for SQL and BI users."""
+"""Listing stored tables in Spark's catalog, for SQL and BI users.
 
-import uuid
+The name that users know is a view. It selects from an external table in a companion schema, which lists the files.
+New files get a new external table, and a single ``ALTER VIEW`` then switches rows and columns at once. Appended files
+are added to the same external table as a partition. Wherever a job stops, the name shows the old rows or the new ones.
+"""
 
-from pyspark.sql import SparkSession
+import hashlib
+import re
+
+from pyspark.sql import Row
 from pyspark.sql.types import StructType
 
 from centavo.functions.columns import quoted
 from centavo.sources.folders import Folder
-from centavo.sources.tables import MONTH_COLUMN, WRITE_COLUMN, Version, partition_value
+from centavo.sources.tables import WRITE_COLUMN, Version, partition_value
 
-# The table property that says which version of which folder an entry shows.
-_VERSION_PROPERTY = "centavo.version"
+FILES_SUFFIX = "_files"
+_DIGEST_LENGTH = 12
 
 
 class CatalogSchema:
@@ -20,62 +26,100 @@ class CatalogSchema:
     """
 
     def __init__(self, name: str, home: Folder):
-        self.name = ".".join(map(quoted, name.split(".")))
-        self._home = home
-        self._spark: SparkSession = home.spark
+        self._spark, self._home = home.spark, home
+        *catalog, schema = name.split(".")
+        prefix = ".".join(map(quoted, catalog or [self._spark.catalog.currentCatalog()]))
+        self.name, self._files_schema = f"{prefix}.{quoted(schema)}", f"{prefix}.{quoted(schema + FILES_SUFFIX)}"
 
     def full_name(self, table: str) -> str:
-        """The name of one of the schema's tables as it is written in SQL."""
+        """The three-part name of one of the schema's tables as it is written in SQL."""
         return f"{self.name}.{quoted(table)}"
 
+    def has(self, table: str) -> bool:
+        """Whether anything is listed under the name."""
+        return self._spark.catalog.tableExists(self.full_name(table))
+
+    def shows(self, table: str, version: Version) -> bool:
+        """Whether the listed ``table`` shows this very version."""
+        files = self._files_table(table, version)
+        return files in self._definition(table) and not (version.appends and self._unlisted_folders(files, version))
+
     def list_table(self, table: str, folder: Folder, version: Version) -> None:
-        """Make the entry ``table`` show a version of the table in ``folder``, with its columns and its comment."""
-        entry = self.full_name(table)
-        is_listed = self._spark.catalog.tableExists(entry)
-        if is_listed and self._shown_version(entry) == _stamp(folder, version):
+        """Make the name ``table`` show a version of the table in ``folder``, with its columns and its comment."""
+        if not self.has(table):
+            self.restore_table(table, folder, version)
+            return
+        earlier = self._definition(table)
+        if self._files_schema not in earlier:
+            raise ValueError(f"{self.full_name(table)} was not listed by this library, and is not replaced")
+        query = self._list_files(table, folder, version)
+        if self._files_table(table, version) not in earlier:
+            self.list_view(table, query, version.comment)
+            self._drop_files_tables(table, still_used=earlier + query)
+
+    def restore_table(self, table: str, folder: Folder, version: Version) -> None:
+        """List a table if the name is free. This changes nothing that exists, so readers may do it beside a writer."""
+        for schema, home in ((self.name, self._home.path), (self._files_schema, self._home.path + FILES_SUFFIX)):
+            self._run(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_literal(home)}")
+        self._create_view(table, self._list_files(table, folder, version), version.comment)
+
+    def list_view(self, table: str, query: str, comment: str | None) -> None:
+        """Make the name ``table`` show a query. ``CREATE OR REPLACE`` would drop the view first."""
+        if not self.has(table):
+            self._create_view(table, query, comment)
             return
-        if is_listed and self._spark.catalog.getTable(entry).tableType != "EXTERNAL":
-            raise ValueError(f"{entry} is not an external table; replacing it would delete its content")
-
-        self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION {_literal(self._home.path)}")
-        # The entry is completed under another name, so that nobody sees it without its partitions.
-        draft = self.full_name(f"{table}_{uuid.uuid4().hex}")
-        self._create_entry(draft, folder, version)
-        if is_listed:
-            self._spark.sql(f"DROP TABLE {entry}")
-        self._spark.sql(f"ALTER TABLE {draft} RENAME TO {entry}")
-
-    def _shown_version(self, entry: str) -> str:
-        return self._spark.sql(f"SHOW TBLPROPERTIES {entry} ({_literal(_VERSION_PROPERTY)})").first().value
-
-    def _create_entry(self, entry: str, folder: Folder, version: Version) -> None:
-        """A table in a single subfolder is listed with that location, any other with a partition per subfolder."""
-        columns = StructType.fromJson(version.schema).toNullable()
-        if version.by_month:
-            partition_column, location = MONTH_COLUMN, folder
-        elif version.appends:
-            partition_column, location = WRITE_COLUMN, folder
-            columns = columns.add(WRITE_COLUMN, "string")
+        self._run(f"ALTER VIEW {self.full_name(table)} AS {query}")
+        self._run(f"ALTER VIEW {self.full_name(table)} SET TBLPROPERTIES ('comment' = {_literal(comment or '')})")
+
+    def _create_view(self, table: str, query: str, comment: str | None) -> None:
+        described = f"{self.full_name(table)} COMMENT {_literal(comment or '')}"
+        self._run(f"CREATE VIEW IF NOT EXISTS {described} WITH SCHEMA EVOLUTION AS {query}")
+
+    def _list_files(self, table: str, folder: Folder, version: Version) -> str:
+        """Complete the version's external table, and return the query that shows it."""
+        files, columns = self._files_table(table, version), StructType.fromJson(version.schema).toNullable()
+        partitioning, source = [], files
+        if version.appends:
+            columns, source = columns.add(WRITE_COLUMN, "string"), f"(SELECT * EXCEPT ({WRITE_COLUMN}) FROM {files})"
+            partitioning.append(WRITE_COLUMN)
+        if version.layout.divided_by:
+            partitioning.append(version.layout.divided_by)
+
+        def partition(name: str) -> str:
+            values = map(partition_value, name.split("/")[-len(partitioning) :])
+            named = ", ".join(f"{column} = {_literal(value)}" for column, value in zip(partitioning, values))
+            return f"PARTITION ({named}) LOCATION {_literal((folder / name).path)}"
+
+        created = f"CREATE TABLE IF NOT EXISTS {files} ({columns.toDDL()}) USING parquet"
+        if not partitioning:
+            self._run(f"{created} LOCATION {_literal((folder / version.folders[0]).path)}")
         else:
-            partition_column, location = None, folder / version.folders[0]
-
-        partitioning = f"PARTITIONED BY ({partition_column})" if partition_column else ""
-        self._spark.sql(
-            f"CREATE TABLE {entry} ({columns.toDDL()}) USING parquet {partitioning} "
-            f"LOCATION {_literal(location.path)} COMMENT {_literal(version.comment or '')} "
-            f"TBLPROPERTIES ({_literal(_VERSION_PROPERTY)} = {_literal(_stamp(folder, version))})"
-        )
-        if partition_column and version.folders:
-            partitions = " ".join(
-                f"PARTITION ({partition_column} = {_literal(partition_value(name))}) "
-                f"LOCATION {_literal((folder / name).path)}"
-                for name in version.folders
-            )
-            self._spark.sql(f"ALTER TABLE {entry} ADD {partitions}")
-
-
-def _stamp(folder: Folder, version: Version) -> str:
-    return f"{folder.path}@{version.number}"
+            self._run(f"{created} PARTITIONED BY ({', '.join(partitioning)}) LOCATION {_literal(folder.path)}")
+            if unlisted := self._unlisted_folders(files, version):
+                self._run(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(map(partition, unlisted))}")
+        return version.view().format(rows=source)
+
+    def _files_table(self, table: str, version: Version) -> str:
+        """The name of a version's external table. Appending leaves it the same."""
+        identity = (version.folders[:1] if version.appends else version.folders, bool(version.appends))
+        digest = hashlib.sha256(repr((identity, version.schema, version.view())).encode()).hexdigest()
+        return f"{self._files_schema}.{quoted(f'{table}_{digest[:_DIGEST_LENGTH]}')}"
+
+    def _unlisted_folders(self, files: str, version: Version) -> list[str]:
+        return version.folders[len(self._run(f"SHOW PARTITIONS {files}")) :]
+
+    def _drop_files_tables(self, table: str, still_used: str) -> None:
+        """Forget all external tables but those of the new and the last view, which a reader may be resolving."""
+        for entry in self._run(f"SHOW TABLES IN {self._files_schema} LIKE {_literal(f'{table}_*')}"):
+            digest = entry.tableName[len(table) + 1 :]
+            if re.fullmatch(f"[0-9a-f]{{{_DIGEST_LENGTH}}}", digest) and digest not in still_used:
+                self._run(f"DROP TABLE IF EXISTS {self._files_schema}.{quoted(entry.tableName)}")
+
+    def _definition(self, table: str) -> str:
+        return self._run(f"SHOW CREATE TABLE {self.full_name(table)}")[0][0]
+
+    def _run(self, statement: str) -> list[Row]:
+        return self._spark.sql(statement).collect()
 
 
 def _literal(text: str | None) -> str:

@@ -65,6 +65,11 @@ class Folder:
         file_system.deleteOnExit(path)
         return folder
 
+    def remove(self) -> None:
+        """Delete a folder that this run has made, with all that is in it."""
+        file_system, path = self._locate()
+        file_system.delete(path, True)
+
     def _locate(self) -> tuple[Any, Any]:
         """Hadoop's file system and path objects. PySpark has no file calls of its own, so they come from the JVM."""
         context = self.spark.sparkContext

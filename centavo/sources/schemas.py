@@ -50,6 +50,21 @@ TABLE_COLUMNS = {
         "reviewed_at": "timestamp_ntz",
         "is_fraud": "boolean",
     },
+    "refunds": {
+        "refund_id": "bigint",
+        "transaction_id": "bigint",
+        "user_id": "bigint",
+        "merchant_name": "string",
+        "refunded_at": "timestamp_ntz",
+        "refund_amount": "decimal(18,2)",
+        "cashback_reversed": "decimal(18,2)",
+    },
+    "loyalty_redemptions": {
+        "redemption_id": "bigint",
+        "user_id": "bigint",
+        "redeemed_at": "timestamp_ntz",
+        "points": "bigint",
+    },
     "transaction_csv_lines": LINE_COLUMNS,
     "user_json_lines": LINE_COLUMNS,
     "state_regions": {"uf": "string", "state_name": "string", "macro_region": "string"},

@@ -2,12 +2,12 @@
 
 Overwriting a Parquet folder deletes the old rows before the new ones exist, so a job that stops halfway leaves
 nothing to read. Here Spark always writes into a new subfolder. Only when it has finished does a small numbered JSON
-file name the subfolders that make up the table, and readers follow the highest number. Nothing is ever deleted.
+file name the subfolders that make up the table, and readers follow the highest number.
 """
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any
@@ -21,9 +21,30 @@ from centavo.sources.folders import Folder
 MONTH_COLUMN = "month_start"
 # Each write's subfolder is named like a partition, so that Spark can read several of them under one base path.
 WRITE_COLUMN = "centavo_write"
+ALL_ROWS = "SELECT * FROM {rows}"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+@dataclass(frozen=True)
+class Layout:
+    """The column by which a table's files are divided, and the view that readers get, as SQL over ``{rows}``.
+
+    ``combined`` folds the rows of several appends into as few as possible with the same columns, say by summing them
+    or by keeping each key's latest. Every single write must already be in that form. ``shown`` then hides what only
+    the writer needs.
+    """
+
+    divided_by: str | None = None
+    combined: str = ALL_ROWS
+    shown: str = ALL_ROWS
+    # Shuffles each division's rows together. Otherwise every task writes a file for every division that it holds.
+    clustered: bool = True
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """The rows in combined form."""
+        return _select(self.combined, rows)
+
+
 @dataclass(frozen=True)
 class Version:
     """One published state of a table. Number 0 stands for a table that has never been written."""
@@ -31,20 +52,31 @@ class Version:
     number: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
-    by_month: bool = False
+    layout: Layout = Layout()
     comment: str | None = None
     # How many times rows were added since the table was last replaced.
     appends: int = 0
     # How far the table has got in its source: a stream's batch id, or the version of the table that it follows.
     progress: int | None = None
 
+    def view(self) -> str:
+        """What readers see, as SQL over the stored ``{rows}``."""
+        writes = {name.partition("/")[0] for name in self.folders}
+        if len(writes) <= 1 or self.layout.combined == ALL_ROWS:
+            return self.layout.shown
+        return self.layout.shown.format(rows=f"({self.layout.combined})")
+
 
 class StoredTable:
-    """A table in a folder. It takes one writer at a time, and readers never see a write in progress."""
+    """A table in a folder. It takes one writer at a time, and readers never see a write in progress.
+
+    The path of every subfolder that it makes is added to ``written``.
+    """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, written: set[str] | None = None):
         self.folder = folder
         self._versions = folder / "_versions"
+        self._written = set() if written is None else written
 
     def exists(self) -> bool:
         """Whether any write has been published."""
@@ -57,7 +89,10 @@ class StoredTable:
         while self._is_published(beyond):
             beyond *= 2
         number = bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not self._is_published(n))
-        return Version(**self._versions.read_json(f"{number}.json")) if number else Version()
+        if not number:
+            return Version()
+        content = self._versions.read_json(f"{number}.json")
+        return Version(**content | {"layout": Layout(**content["layout"])})
 
     def has_reached(self, progress: int) -> bool:
         """Whether a write with this or a later ``progress`` has been published."""
@@ -65,7 +100,7 @@ class StoredTable:
         return reached is not None and progress <= reached
 
     def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of the current or the given version. The DataFrame keeps showing them after later writes."""
+        """The stored rows of the current or the given version. The DataFrame keeps showing them after later writes."""
         version = version or self.current()
         if not version.number:
             raise FileNotFoundError(f"No table has been published in {self.folder.path}")
@@ -74,33 +109,53 @@ class StoredTable:
         rows = reader.parquet(*((self.folder / name).path for name in version.folders))
         return rows.select(*map(quoted, schema.names))
 
+    def read_view(self) -> DataFrame:
+        """The current rows as readers see them."""
+        version = self.current()
+        return _select(version.view(), self.read(version))
+
+    def read_divisions(self, values: Iterable[date | None]) -> DataFrame:
+        """The stored rows of some days or months. The files of the others are not even listed."""
+        version, wanted = self.current(), _as_partition_values(values)
+        return self.read(replace(version, folders=[f for f in version.folders if partition_value(f) in wanted]))
+
     def replace(
-        self, rows: DataFrame, comment: str | None = None, by_month: bool = False, progress: int | None = None
+        self, rows: DataFrame, comment: str | None = None, layout: Layout = Layout(), progress: int | None = None
     ) -> None:
-        """Replace all rows and the schema. ``by_month`` divides the files by the column ``month_start``."""
+        """Replace all rows, the schema and the layout."""
         old = self.current()
-        self._write(rows, Version(old.number, by_month=by_month, comment=comment or old.comment, progress=progress))
+        self._write(rows, Version(old.number, layout=layout, comment=comment or old.comment, progress=progress))
 
-    def replace_months(self, rows: DataFrame, months: Iterable[date | None]) -> None:
-        """Let ``rows`` take the place of the given months, also of one left empty. No other file is touched."""
-        old = self.current()
-        if not old.by_month:
-            raise ValueError(f"The table in {self.folder.path} is not divided by month")
-        replaced = {month.isoformat() if month else None for month in months}
+    def replace_divisions(self, rows: DataFrame, values: Iterable[date | None]) -> None:
+        """Let ``rows`` take the place of some days or months, also of one left empty. No other file is touched."""
+        old, replaced = self.current(), _as_partition_values(values)
+        if not old.layout.divided_by:
+            raise ValueError(f"The table in {self.folder.path} is not divided")
         kept = [name for name in old.folders if partition_value(name) not in replaced]
-        self._write(rows, replace(old, folders=kept))
+        self._write(rows, replace(old, folders=kept, appends=0))
 
-    def append(self, rows: DataFrame, comment: str | None = None, progress: int | None = None) -> None:
-        """Add all of the rows or none."""
+    def append(
+        self, rows: DataFrame, comment: str | None = None, layout: Layout = Layout(), batch_id: int | None = None
+    ) -> None:
+        """Add all of the rows or none. A stream passes its batch id, so that a replayed batch adds nothing."""
+        if batch_id is not None and self.has_reached(batch_id):
+            # Spark commits the state behind a batch only once the batch has been read.
+            rows.write.format("noop").mode("append").save()
+            return
         old = self.current()
-        progress = old.progress if progress is None else progress
-        self._write(rows, replace(old, appends=old.appends + 1, comment=comment or old.comment, progress=progress))
+        grown = replace(old, appends=old.appends + 1, layout=layout, comment=comment or old.comment)
+        self._write(rows, grown if batch_id is None else replace(grown, progress=batch_id))
 
-    def compact(self, keep: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite all subfolders after the first ``keep`` as a single one, passing their rows through ``combine``."""
+    def compact(self) -> None:
+        """Rewrite all appends as one combined write. Readers see the same rows as before."""
         old = self.current()
-        recent_rows = self.read(replace(old, folders=old.folders[keep:]))
-        self._write(combine(recent_rows), replace(old, folders=old.folders[:keep]))
+        rows = old.layout.combine(self.read(old))
+        self.replace(rows if old.layout.divided_by else rows.hint("rebalance"), old.comment, old.layout, old.progress)
+
+    def note_progress(self, progress: int) -> None:
+        """Record how far the table has got, without changing its rows."""
+        old = self.current()
+        self.publish(replace(old, number=old.number + 1, progress=progress))
 
     def publish(self, version: Version) -> None:
         """The last step of every write. It fails if another job has published the same number in the meantime."""
@@ -111,24 +166,40 @@ class StoredTable:
         used = set(self.current().folders)
         partly_used = {name.partition("/")[0] for name in used} - used
         writes = [name for name in self.folder.names() if name.startswith(WRITE_COLUMN) and name not in partly_used]
-        months = [name for write in partly_used for name in self._month_folders(write)]
-        return sorted((self.folder / name).path for name in writes + months if name not in used)
+        divisions = [name for write in partly_used for name in self._division_folders(write)]
+        return sorted((self.folder / name).path for name in writes + divisions if name not in used)
+
+    def remove_own_unused_folders(self) -> None:
+        """Delete the superseded writes that this very run made. Those of other runs are never deleted."""
+        for path in self._written.intersection(self.unused_folders()):
+            Folder(self.folder.spark, path).remove()
 
     def _write(self, rows: DataFrame, kept: Version) -> None:
         """Write the rows to a new subfolder, and publish it together with what is ``kept`` as the next version."""
-        write = f"{WRITE_COLUMN}=w{uuid.uuid4().hex}"
-        rows.write.parquet((self.folder / write).path, partitionBy=MONTH_COLUMN if kept.by_month else None)
-        folders = kept.folders + (self._month_folders(write) if kept.by_month else [write])
+        write, divided_by = f"{WRITE_COLUMN}=w{uuid.uuid4().hex}", kept.layout.divided_by
+        self._written.add((self.folder / write).path)
+        # Unlike repartitioning, rebalancing splits a large division over several tasks.
+        clustered = rows.hint("rebalance", divided_by) if divided_by and kept.layout.clustered else rows
+        clustered.write.parquet((self.folder / write).path, partitionBy=divided_by)
+        folders = kept.folders + (self._division_folders(write) if divided_by else [write])
         self.publish(replace(kept, number=kept.number + 1, schema=rows.schema.jsonValue(), folders=folders))
 
     def _is_published(self, number: int) -> bool:
         return self._versions.contains(f"{number}.json")
 
-    def _month_folders(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in (self.folder / write).names() if name.startswith(f"{MONTH_COLUMN}=")]
+    def _division_folders(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in (self.folder / write).names() if "=" in name]
 
 
 def partition_value(folder: str) -> str | None:
-    """The month or the write that a subfolder is named after, None for the undated rows."""
+    """The division or the write that a subfolder is named after, None for the rows without a value."""
     value = folder.rpartition("=")[2]
     return None if value == _NULL_PARTITION else value
+
+
+def _as_partition_values(values: Iterable[date | None]) -> set[str | None]:
+    return {value.isoformat() if value else None for value in values}
+
+
+def _select(sql: str, rows: DataFrame) -> DataFrame:
+    return rows if sql == ALL_ROWS else rows.sparkSession.sql(sql, rows=rows)

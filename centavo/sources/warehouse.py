@@ -6,11 +6,10 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from centavo.sources.catalog import CatalogSchema
+from centavo.sources.catalog import FILES_SUFFIX, CatalogSchema
 from centavo.sources.folders import Folder
-from centavo.sources.running import RunningTable
 from centavo.sources.scratch import scratch_folder
-from centavo.sources.tables import WRITE_COLUMN, StoredTable
+from centavo.sources.tables import Layout, StoredTable, Version
 
 LAYERS = ("raw", "bronze", "silver", "gold")
 
@@ -18,9 +17,9 @@ LAYERS = ("raw", "bronze", "silver", "gold")
 class Warehouse:
     """Tables named ``<layer>.<table>``, such as ``silver.users``.
 
-    The files are the lasting record. The catalog lists each table as an external one with its comment, and is
-    brought up to date from the files whenever a table is written or read. The warehouse therefore works the same
-    with a shared metastore and without one.
+    The files are the lasting record. The catalog lists each table with its comment. Every write brings that
+    entry up to date, and a read restores it if it is missing. The warehouse therefore works the same with a shared
+    metastore and without one.
 
     ``schemas`` says which catalog schema holds a layer, where that isn't the layer's own name.
     """
@@ -29,6 +28,7 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, str(root)).absolute()
         self.schemas = {layer: layer for layer in LAYERS} | dict(schemas or {})
+        self._written: set[str] = set()
         if unknown := self.schemas.keys() - LAYERS:
             raise ValueError(f"Unknown layer {', '.join(sorted(unknown))}; the layers are {', '.join(LAYERS)}")
 
@@ -42,32 +42,57 @@ class Warehouse:
         return cls(spark, scratch_folder(spark).path, schemas)
 
     def read(self, name: str) -> DataFrame:
-        """The rows of a table, through the catalog. Raises ``FileNotFoundError`` if it has never been written."""
-        self.register(name)
-        return self.spark.table(self.catalog_name(name)).drop(WRITE_COLUMN)
-
-    def replace(self, name: str, rows: DataFrame, comment: str | None = None, by_month: bool = False) -> DataFrame:
+        """The rows of a table, through the catalog. Raises ``FileNotFoundError`` if it has never been written.
+
+        A read never alters an entry. While one lags behind a write, the rows come straight from the files.
+        """
+        (schema, table), version = self._in_catalog(name), self._published(name)
+        if not schema.has(table):
+            schema.restore_table(table, self.folder(name), version)
+        if schema.shows(table, version):
+            return self.spark.table(schema.full_name(table))
+        return self.table(name).read_view()
+
+    def replace(self, name: str, rows: DataFrame, comment: str | None = None, layout: Layout = Layout()) -> DataFrame:
         """Replace a table fully, schema included, and return the stored rows. Until then the old rows stay."""
-        self.table(name).replace(rows, comment, by_month)
-        return self.read(name)
-
-    def append(self, name: str, rows: DataFrame, comment: str | None = None) -> None:
-        """Add all of the rows to a table or none, creating it if it is missing."""
-        RunningTable(self.folder(name)).add(rows, comment=comment)
+        self.table(name).replace(rows, comment, layout)
+        return self.register(name)
+
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        comment: str | None = None,
+        layout: Layout = Layout(),
+        batch_id: int | None = None,
+    ) -> None:
+        """Add all of the rows to a table or none, creating it if it is missing. A replayed batch adds nothing."""
+        self.table(name).append(rows, comment, layout, batch_id)
         self.register(name)
 
-    def register(self, name: str) -> None:
-        """Point the table's catalog entry at its current files, creating the layer's schema if it is missing."""
-        version = self.table(name).current()
-        if not version.number:
-            raise FileNotFoundError(f"Table {name} has not been written in {self.root.path}")
-        layer, table = name.split(".")
-        self._catalog_schema(layer).list_table(table, self.folder(name), version)
+    def compact(self, name: str) -> None:
+        """Rewrite a table that has grown by appends as one write. No other job may write to it meanwhile."""
+        self.table(name).compact()
+        schema, table = self._in_catalog(name)
+        if schema.has(table):
+            self.register(name)
+
+    def register(self, name: str) -> DataFrame:
+        """Point a table's name at its current files, creating the schema if it is missing, and return the rows."""
+        schema, table = self._in_catalog(name)
+        schema.list_table(table, self.folder(name), self._published(name))
+        return self.spark.table(schema.full_name(table))
+
+    def register_view(self, name: str, query: str, comment: str) -> DataFrame:
+        """List a query over registered tables of the same layer under a name of its own, and return its rows."""
+        schema, view = self._in_catalog(name)
+        schema.list_view(view, query, comment)
+        return self.spark.table(schema.full_name(view))
 
     def catalog_name(self, name: str) -> str:
-        """The name under which SQL finds a table."""
-        layer, table = name.split(".")
-        return self._catalog_schema(layer).full_name(table)
+        """The three-part name under which SQL finds a table."""
+        schema, table = self._in_catalog(name)
+        return schema.full_name(table)
 
     def folder(self, name: str) -> Folder:
         """The folder that holds a table's files."""
@@ -75,15 +100,22 @@ class Warehouse:
 
     def table(self, name: str) -> StoredTable:
         """A table's files and versions. After writing through it, call ``register`` to update the catalog."""
-        return StoredTable(self.folder(name))
+        return StoredTable(self.folder(name), self._written)
 
     def table_names(self) -> list[str]:
         """The names of all tables that have been written, layer by layer."""
         names = (f"{layer}.{table}" for layer in LAYERS for table in (self.root / layer).names())
         return [name for name in names if self.table(name).exists()]
 
-    def _catalog_schema(self, layer: str) -> CatalogSchema:
-        return CatalogSchema(self.schemas[layer], self.root / "_schemas" / layer)
+    def _published(self, name: str) -> Version:
+        version = self.table(name).current()
+        if not version.number:
+            raise FileNotFoundError(f"Table {name} has not been written in {self.root.path}")
+        return version
+
+    def _in_catalog(self, name: str) -> tuple[CatalogSchema, str]:
+        layer, table = name.split(".")
+        return CatalogSchema(self.schemas[layer], self.root / "_schemas" / layer), table
 
 
 def _drop_temporary_schemas(schemas: Iterable[str]) -> None:
@@ -92,3 +124,4 @@ def _drop_temporary_schemas(schemas: Iterable[str]) -> None:
     if spark is not None:
         for schema in schemas:
             spark.sql(f"DROP SCHEMA IF EXISTS {schema} CASCADE")
+            spark.sql(f"DROP SCHEMA IF EXISTS {schema}{FILES_SUFFIX} CASCADE")

@@ -6,37 +6,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centavo.functions.dates import day_of
-from centavo.functions.money import count_total, is_loss, is_purchase, net_revenue_total, ratio, total
+from centavo.functions.money import is_loss, is_purchase, net_revenue_total, ratio, total
+from centavo.operators.bloom import possible_matches
+from centavo.operators.changes import latest_per_key_sql
 from centavo.plans.gold import user_metrics
 from centavo.plans.silver import clean_transactions, one_row_per_user
-from centavo.sources.folders import Folder
-from centavo.sources.running import RunningTable
-from centavo.sources.scratch import materialize
+from centavo.sources.scratch import cached, materialize
+from centavo.sources.tables import Layout
+from centavo.sources.warehouse import Warehouse
 from centavo.streaming.arrivals import first_arrivals
-from centavo.streaming.job import LiveTable, StreamingJob
+from centavo.streaming.job import StreamingJob, summed_sql
 
 OUTAGE_MIN_FAILURES = 3
 
 
 class LiveAggregate(StreamingJob):
-    """A job whose ``changes`` are a streaming aggregation by ``keys``."""
+    """A job whose ``changes`` are a streaming aggregation by ``keys``. The table shows each key's latest figures."""
 
     keys: ClassVar[tuple[str, ...]]
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder)
-        self._figures = LiveTable(folder / "figures", self.keys)
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        latest = latest_per_key_sql(self.keys, ["batch_id"])
+        self.layout = Layout(combined=latest, shown="SELECT * EXCEPT (batch_id) FROM {rows}")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._figures.upsert(batch, batch_id)
-
-    def result(self) -> DataFrame:
-        return self._figures.read()
+        self._append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
 
 class HourlyFigures(LiveAggregate):
     """Volume, net revenue and loss-making transactions for every clock hour and category."""
 
+    table = "gold.live_hourly_kpis"
+    comment = "Volume, net revenue and loss-making transactions by hour and category, as payments arrive."
     keys = ("hour_start", "product_category")
 
     def changes(self, raw_transactions: DataFrame) -> DataFrame:
@@ -57,6 +59,8 @@ class HourlyFigures(LiveAggregate):
 class UserMetrics(LiveAggregate):
     """Every payer's lifetime metrics, as in the user dimension. Transactions without a user form one row."""
 
+    table = "gold.live_user_metrics"
+    comment = "Lifetime metrics of every payer, as payments arrive."
     keys = ("user_id",)
 
     def changes(self, raw_transactions: DataFrame) -> DataFrame:
@@ -66,6 +70,8 @@ class UserMetrics(LiveAggregate):
 class FailureRates(LiveAggregate):
     """Each payment method's failure rate over three hours, every hour, with an ``alert`` when most payments fail."""
 
+    table = "gold.live_failure_rates"
+    comment = "Failure rate of each payment method over three hours, with an alert on outages."
     keys = ("window_start", "payment_method")
 
     def changes(self, raw_transactions: DataFrame) -> DataFrame:
@@ -88,10 +94,16 @@ class ActiveUsersByIncome(StreamingJob):
     The stream's state only remembers who was already counted on which day. Each batch stores what it adds.
     """
 
-    def __init__(self, folder: Folder, users: DataFrame):
-        super().__init__(folder)
+    table = "gold.live_income_active_users"
+    comment = "Daily transactions, volume and active users by the payer's income range, as payments arrive."
+    layout = Layout(
+        combined=summed_sql(["activity_date", "income_range"], ["transactions", "active_users"], ["tpv"]),
+        shown="SELECT activity_date, income_range, transactions, tpv, active_users FROM {rows}",
+    )
+
+    def __init__(self, warehouse: Warehouse, users: DataFrame):
+        super().__init__(warehouse)
         self._incomes = materialize(one_row_per_user(users, "income_range"))
-        self._figures = RunningTable(folder / "figures", lambda rows: self._summed(rows, "income_range"))
 
     def changes(self, raw_transactions: DataFrame) -> DataFrame:
         payments = raw_transactions.dropna(subset=["transaction_date"]).select(
@@ -105,16 +117,7 @@ class ActiveUsersByIncome(StreamingJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        payer_days = self._summed(batch, "user_id").join(self._incomes, "user_id", "left")
-        self._figures.add(self._summed(payer_days, "income_range"), batch_id)
-
-    def result(self) -> DataFrame:
-        return self._figures.read()
-
-    @staticmethod
-    def _summed(rows: DataFrame, by: str) -> DataFrame:
-        return rows.groupBy("activity_date", by).agg(
-            count_total("transactions").alias("transactions"),
-            total("tpv").alias("tpv"),
-            count_total("active_users").alias("active_users"),
-        )
+        sums = [F.sum(name).alias(name) for name in ("transactions", "tpv", "active_users")]
+        with cached(batch.groupBy("activity_date", "user_id").agg(*sums)) as payer_days:
+            incomes = possible_matches(self._incomes, payer_days, ["user_id"])
+            self._append(self.layout.combine(payer_days.join(incomes, "user_id", "left")), batch_id)

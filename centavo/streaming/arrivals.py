@@ -2,10 +2,10 @@
 
 ``dropDuplicates`` and custom state functions send all copies of a row to one task. An aggregation merges them where
 they are read. It learns what a batch changed from the rows' arrival times, which are the same throughout a batch,
-also when it is replayed.
+also when it is replayed. These times only tell batches apart. Their order is never used, so the clock may step back.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ARRIVAL = "_arrival"
@@ -22,13 +22,19 @@ def singleton_changes(stream: DataFrame) -> DataFrame:
 
     ``change`` is 1 for a row that came for the first time and alone, and -1 for one that was alone until this batch.
     """
-    first, latest, copies = F.min(_ARRIVAL), F.max(_ARRIVAL), F.count("*").cast("decimal(19,0)")
-    # The arrival times reach this sum only if every copy but the first came in the latest batch.
-    was_alone = F.sum(F.col(_ARRIVAL).cast("decimal(18,0)")) == first + (copies - 1) * latest
-    change = F.when(copies == 1, 1).when((first < latest) & was_alone, -1)
+    least, greatest, copies = F.min(_ARRIVAL), F.max(_ARRIVAL), F.count("*").cast("decimal(19,0)")
+    now = _batch_time()
+    other_end = F.when(greatest == now, least).when(least == now, greatest)
+    # The arrival times have this sum only if every copy but one came in this batch.
+    was_alone = F.sum(F.col(_ARRIVAL).cast("decimal(18,0)")) == other_end + (copies - 1) * now
+    change = F.when(copies == 1, 1).when((least < greatest) & was_alone, -1)
     changes = _with_arrival(stream).groupBy(*stream.columns).agg(change.alias("change"))
     return changes.select("change").dropna()
 
 
 def _with_arrival(stream: DataFrame) -> DataFrame:
-    return stream.withColumn(_ARRIVAL, F.unix_millis(F.current_timestamp()))
+    return stream.withColumn(_ARRIVAL, _batch_time())
+
+
+def _batch_time() -> Column:
+    return F.unix_millis(F.current_timestamp())

@@ -4,43 +4,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centavo.functions.dates import day_of
-from centavo.functions.money import total
-from centavo.operators.changes import ChangeLog
+from centavo.operators.changes import CHANGE_ORDER, latest_per_key_sql
 from centavo.plans.silver import clean_transactions
-from centavo.sources.folders import Folder
-from centavo.sources.running import RunningTable
 from centavo.sources.schemas import TRANSACTION_COLUMNS
 from centavo.sources.scratch import cached
+from centavo.sources.tables import Layout
+from centavo.sources.warehouse import Warehouse
 from centavo.streaming.arrivals import first_arrivals
-from centavo.streaming.job import StreamingJob
+from centavo.streaming.job import StreamingJob, summed_sql
 
 DAYS_UNTIL_CLOSED = 3
+LATE_UPDATES = "silver.late_transaction_updates"
 
 
 class TransactionUpserts(StreamingJob):
-    """The latest state of every changed transaction that isn't deleted."""
+    """The latest state of every changed transaction that isn't deleted.
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder)
-        self._log = ChangeLog(folder / "latest", "transaction_id")
+    Deletions are stored but not shown. That is what stops an older change, arriving later, from reviving a record.
+    """
+
+    table = "silver.live_transactions"
+    comment = "The latest state of every changed transaction, as changes arrive."
+    layout = Layout(
+        combined=latest_per_key_sql(["transaction_id"], CHANGE_ORDER),
+        shown=f"SELECT {', '.join(TRANSACTION_COLUMNS)}, update_id, updated_at FROM {{rows}} WHERE NOT is_deleted",
+    )
 
     def changes(self, transaction_updates: DataFrame) -> DataFrame:
-        return clean_transactions(transaction_updates)
+        return clean_transactions(transaction_updates.dropna(subset=["transaction_id"]))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._log.record(batch, batch_id)
-
-    def result(self) -> DataFrame:
-        return self._log.live_records().select(*TRANSACTION_COLUMNS, "update_id", "updated_at")
+        self._append(self.layout.combine(batch), batch_id)
 
 
 class LateUpdates(StreamingJob):
-    """Counts each payment day's changes once, and copies those made after the day was closed to the table ``late``."""
+    """Counts each payment day's changes once, and copies those made after the day was closed to ``LATE_UPDATES``."""
+
+    table = "gold.live_updates_by_day"
+    comment = "The changes to each payment day, and how many of them came after the day was closed."
+    layout = Layout(
+        combined=summed_sql(
+            ["transaction_day"], ["updates", "late_updates"], ["late_amount"], ["max(max_delay_days) AS max_delay_days"]
+        )
+    )
 
-    def __init__(self, folder: Folder, days_until_closed: int = DAYS_UNTIL_CLOSED):
-        super().__init__(folder)
-        self.late = RunningTable(folder / "late")
-        self._days = RunningTable(folder / "days", self._by_day)
+    def __init__(self, warehouse: Warehouse, days_until_closed: int = DAYS_UNTIL_CLOSED):
+        super().__init__(warehouse)
         self._days_until_closed = days_until_closed
 
     def changes(self, transaction_updates: DataFrame) -> DataFrame:
@@ -55,7 +64,8 @@ class LateUpdates(StreamingJob):
         with cached(batch):
             new_ids = batch.select(F.col("new_id").alias("update_id"))
             updates = batch.drop("new_id").dropDuplicates(["update_id"]).join(new_ids, "update_id")
-            self.late.add(updates.where(is_late).withColumn("delay_days", delay), batch_id)
+            late = updates.where(is_late).withColumn("delay_days", delay)
+            self.warehouse.append(LATE_UPDATES, late, "Changes made after their day was closed.", batch_id=batch_id)
             each_update = updates.select(
                 day_of("transaction_date").alias("transaction_day"),
                 F.lit(1).alias("updates"),
@@ -63,16 +73,4 @@ class LateUpdates(StreamingJob):
                 F.when(is_late, F.col("product_amount")).alias("late_amount"),
                 delay.alias("max_delay_days"),
             )
-            self._days.add(self._by_day(each_update), batch_id)
-
-    def result(self) -> DataFrame:
-        return self._days.read()
-
-    @staticmethod
-    def _by_day(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("transaction_day").agg(
-            F.sum("updates").alias("updates"),
-            F.sum("late_updates").alias("late_updates"),
-            total("late_amount").alias("late_amount"),
-            F.max("max_delay_days").alias("max_delay_days"),
-        )
+            self._append(self.layout.combine(each_update), batch_id)

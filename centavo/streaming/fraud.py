@@ -1,35 +1,40 @@
 """Matching fraud verdicts with recent transactions as both arrive, so that their cashback can be withheld.
 
 Either side may come any time after the other, so every transaction has to stay within reach. A stream-stream join
-without a watermark would hold them all in its state store. They are kept in Parquet instead, where the time range
-of a batch lets the scan skip nearly all of the history.
+without a watermark would hold them all in its state store. They are kept in Parquet instead, divided by day, and a
+batch reads only the days that its own rows can match.
 """
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from centavo.functions.dates import day_of
 from centavo.operators.skew import lookup
 from centavo.risk.fraud import WITHHOLDING_PERIOD
-from centavo.sources.folders import Folder
-from centavo.sources.running import RunningTable
 from centavo.sources.scratch import cached
+from centavo.sources.tables import Layout, StoredTable
+from centavo.sources.warehouse import Warehouse
 from centavo.streaming.job import StreamingJob
 
 PAYMENT_COLUMNS = ("transaction_id", "user_id", "transaction_date", "product_amount", "cashback")
 VERDICT_COLUMNS = ("review_id", "transaction_id", "reviewed_at")
+_BY_DAY = Layout("day")
 
 
 class FraudMatches(StreamingJob):
     """Appends every pair of a transaction row and a fraud verdict given within the period after it, exactly once."""
 
-    def __init__(self, folder: Folder, period: timedelta = WITHHOLDING_PERIOD):
-        super().__init__(folder)
+    table = "gold.live_fraud_matches"
+    comment = "Transactions with a fraud verdict given while their cashback could still be withheld."
+
+    def __init__(self, warehouse: Warehouse, period: timedelta = WITHHOLDING_PERIOD):
+        super().__init__(warehouse)
         self._period = period
-        self._payments = RunningTable(folder / "payments")
-        self._verdicts = RunningTable(folder / "verdicts")
-        self._matches = RunningTable(folder / "matches")
+        self._payments = warehouse.table("bronze.watched_payments")
+        self._verdicts = warehouse.table("bronze.watched_verdicts")
 
     def changes(self, raw_transactions: DataFrame, fraud_reviews: DataFrame) -> DataFrame:
         payments = raw_transactions.dropna(subset=["transaction_id", "transaction_date"]).select(*PAYMENT_COLUMNS)
@@ -37,36 +42,36 @@ class FraudMatches(StreamingJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            payments = batch.where(F.col("review_id").isNull()).select(*PAYMENT_COLUMNS)
-            verdicts = batch.where(F.col("review_id").isNotNull()).select(*VERDICT_COLUMNS)
+            day = day_of(F.coalesce("transaction_date", "reviewed_at")).alias("day")
+            payments = batch.where(F.col("review_id").isNull()).select(*PAYMENT_COLUMNS, day)
+            verdicts = batch.where(F.col("review_id").isNotNull()).select(*VERDICT_COLUMNS, day)
             # The matches go first, so whenever they are computed, the other two tables hold only earlier batches.
-            if not self._matches.has_batch(batch_id):
-                self._matches.add(self._new_matches(payments, verdicts), batch_id)
-            self._payments.add(payments, batch_id)
-            self._verdicts.add(verdicts, batch_id)
-
-    def result(self) -> DataFrame:
-        return self._matches.read()
+            if self.warehouse.table(self.table).has_reached(batch_id):
+                self.warehouse.register(self.table)
+            else:
+                self._append(self._new_matches(payments, verdicts), batch_id)
+            self._payments.append(payments, "Transactions that a verdict may yet match.", _BY_DAY, batch_id)
+            self._verdicts.append(verdicts, "Fraud verdicts that a transaction may yet match.", _BY_DAY, batch_id)
 
     def _new_matches(self, payments: DataFrame, verdicts: DataFrame) -> DataFrame:
         if not self._verdicts.exists():
             return self._pairs(payments, verdicts)
-        earlier_payments = self._near(self._payments.read(), "transaction_date", verdicts, "reviewed_at")
-        earlier_verdicts = self._near(self._verdicts.read(), "reviewed_at", payments, "transaction_date")
+        earlier_payments = self._within_reach(self._payments, verdicts, direction=-1)
+        earlier_verdicts = self._within_reach(self._verdicts, payments, direction=1)
         return self._pairs(payments, verdicts.unionByName(earlier_verdicts)).unionByName(
             self._pairs(earlier_payments, verdicts)
         )
 
-    def _near(self, stored: DataFrame, stored_time: str, arrived: DataFrame, arrived_time: str) -> DataFrame:
-        """The stored rows within one period of the time range of the rows that have just arrived."""
-        bounds = arrived.agg(F.min(arrived_time).cast("string"), F.max(arrived_time).cast("string")).first()
-        earliest, latest = (F.lit(bound).cast("timestamp_ntz") for bound in bounds)
-        return stored.where(F.col(stored_time).between(earliest - self._period, latest + self._period))
+    def _within_reach(self, stored: StoredTable, arrived: DataFrame, direction: int) -> DataFrame:
+        """The stored days up to one period before or after a day of the rows that have just arrived."""
+        steps = [direction * timedelta(days) for days in range(math.ceil(self._period / timedelta(days=1)) + 1)]
+        days = [row.day for row in arrived.select("day").distinct().collect()]
+        return stored.read_divisions(day + step for day in days for step in steps)
 
     def _pairs(self, payments: DataFrame, verdicts: DataFrame) -> DataFrame:
         paid_at = F.col("transaction_date")
         return (
-            lookup(payments, verdicts, ["transaction_id"], "inner")
+            lookup(payments.drop("day"), verdicts.drop("day"), ["transaction_id"], "inner")
             .where(F.col("reviewed_at").between(paid_at, paid_at + self._period))
             .select("review_id", "transaction_id", "user_id", paid_at, "reviewed_at", "product_amount", "cashback")
         )

@@ -2,17 +2,15 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import partial
-from typing import Any
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from centavo.operators.changes import latest_per_key
+from centavo.functions.money import MONEY_TOTAL
 from centavo.session import default_settings
-from centavo.sources.folders import Folder
-from centavo.sources.running import RunningTable
+from centavo.sources.tables import Layout
+from centavo.sources.warehouse import Warehouse
 
 STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,20 +20,25 @@ STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_CHECKPOINT = "checkpoint"
 # Spark numbers its batches from 0.
 _BEFORE_FIRST_BATCH = -1
 
 
 class StreamingJob(ABC):
-    """A stream whose results are kept in tables under ``folder``, next to the checkpoint of its progress.
+    """A stream whose result is kept in the warehouse under the name ``table``, where SQL users find it too.
 
-    After a stop, Spark runs the unfinished batch again under the same id. Every table remembers the last batch it
-    took, so ``store`` may be called twice for one batch without adding anything twice.
+    A batch appends only what it changes, and the table's ``layout`` says how its view combines the appends. After a
+    stop, Spark runs the unfinished batch again under the same id. Every table remembers the last batch it took, so
+    ``store`` may be called twice for one batch without adding anything twice.
     """
 
-    def __init__(self, folder: Folder):
-        self.folder = folder
+    table: ClassVar[str]
+    comment: ClassVar[str]
+    layout = Layout()
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self.checkpoint = warehouse.root / "_checkpoints" / self.table
 
     @abstractmethod
     def changes(self, *streams: DataFrame) -> DataFrame:
@@ -45,16 +48,16 @@ class StreamingJob(ABC):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Add one batch of changes to the job's tables."""
 
-    @abstractmethod
     def result(self) -> DataFrame:
-        """The figures as of the last stored batch. They can be read while the stream runs."""
+        """The table as of the last stored batch. It can be read while the stream runs."""
+        return self.warehouse.read(self.table)
 
     def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume the job with one of Spark's triggers, such as ``processingTime="1 minute"``."""
         writer = (
             self.changes(*streams)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", (self.folder / _CHECKPOINT).path)
+            .option("checkpointLocation", self.checkpoint.path)
             .foreachBatch(self.store)
             .trigger(**trigger)
         )
@@ -64,22 +67,19 @@ class StreamingJob(ABC):
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Work off everything that has arrived since the last run, stop, and return the result."""
         self.start(*streams, availableNow=True).awaitTermination()
-        if self.folder.names() == [_CHECKPOINT]:
+        if not self.warehouse.table(self.table).exists():
             # Spark runs no batch until the first file arrives, so the tables are created from an empty one.
-            self.store(self.folder.spark.createDataFrame([], self.changes(*streams).schema), _BEFORE_FIRST_BATCH)
+            self.store(self.warehouse.spark.createDataFrame([], self.changes(*streams).schema), _BEFORE_FIRST_BATCH)
         return self.result()
 
+    def _append(self, rows: DataFrame, batch_id: int) -> None:
+        self.warehouse.append(self.table, rows, self.comment, self.layout, batch_id)
 
-class LiveTable:
-    """The stored output of a streaming aggregation. Each batch writes only the keys whose figures changed."""
-
-    def __init__(self, folder: Folder, keys: Sequence[str]):
-        self._table = RunningTable(folder, partial(latest_per_key, keys=keys, order=["_batch_id"]))
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Let the rows of a batch take the place of earlier ones with the same keys."""
-        self._table.add(rows.withColumn("_batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
-    def read(self) -> DataFrame:
-        """The latest row of every key."""
-        return self._table.read().drop("_batch_id")
+def summed_sql(
+    keys: Sequence[str], counts: Sequence[str], money: Sequence[str] = (), others: Sequence[str] = ()
+) -> str:
+    """SQL that adds up the counts and the money of ``{rows}`` by some keys, beside any other aggregates."""
+    sums = [f"coalesce(sum({name}), 0) AS {name}" for name in counts]
+    sums += [f"CAST(coalesce(sum({name}), 0) AS {MONEY_TOTAL}) AS {name}" for name in money]
+    return f"SELECT {', '.join([*keys, *sums, *others])} FROM {{rows}} GROUP BY {', '.join(keys)}"

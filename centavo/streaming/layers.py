@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from centavo.plans import gold, silver
 from centavo.plans.lineage import with_lineage
-from centavo.sources.folders import Folder
 from centavo.sources.schemas import TRANSACTION_COLUMNS, ddl
+from centavo.sources.warehouse import Warehouse
 
 # What each layer does to the rows of the one before: the same as in the full refresh.
 LAYER_STEPS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -20,14 +20,14 @@ LAYER_STEPS: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 
 class TransactionLayers:
-    """Three chained streams under ``folder``, each appending to one layer's table from the table before it.
+    """Three chained streams in a folder of the warehouse, each appending to one layer's table from the table before it.
 
     Spark's file sink lists the files of every finished batch and skips a batch it has listed. A restart therefore
     neither loses nor repeats a row, and readers never see a batch in part.
     """
 
-    def __init__(self, folder: Folder):
-        self.folder = folder
+    def __init__(self, warehouse: Warehouse):
+        self.folder = warehouse.root / "streams" / "transaction_layers"
 
     def start(self, raw_transactions: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         """Start or resume all three streams with one of Spark's triggers, such as ``processingTime="1 minute"``."""

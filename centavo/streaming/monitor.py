@@ -8,24 +8,29 @@ from centavo.operators.unions import union_all
 from centavo.plans import silver
 from centavo.quality.checks import Check, RowCheck, Unique
 from centavo.quality.suites import SILVER_CHECKS
-from centavo.sources.folders import Folder
-from centavo.sources.running import discard
-from centavo.sources.tables import StoredTable
+from centavo.sources.tables import Layout
+from centavo.sources.warehouse import Warehouse
 from centavo.streaming.arrivals import singleton_changes
-from centavo.streaming.job import StreamingJob
+from centavo.streaming.job import StreamingJob, summed_sql
 
 
 class QualityMonitor(StreamingJob):
-    """Every check's count of unexpected rows over the whole stream so far, stored anew after each batch.
+    """Every check's count of unexpected rows over the whole stream so far, stored after each batch.
 
     A batch only adds to the counts, so its cost doesn't grow with the history. For a uniqueness check every value
     is counted as it comes, and the stream's state takes back those that have come just once.
     """
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder)
+    table = "gold.live_quality_checks"
+    comment = "The silver transaction checks over all rows that have arrived."
+    layout = Layout(
+        combined=summed_sql(["check_name", "column_name"], ["rows_seen", "unexpected_count"]),
+        shown="SELECT *, unexpected_count = 0 AS success FROM {rows}",
+    )
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
         self._checks = {f"{check.name}_{check.column}": check for check in SILVER_CHECKS[silver.TRANSACTIONS]}
-        self._results = StoredTable(folder / "results")
 
     def changes(self, raw_transactions: DataFrame) -> DataFrame:
         rows = silver.clean_transactions(raw_transactions)
@@ -38,25 +43,12 @@ class QualityMonitor(StreamingJob):
         return union_all([rows.select(F.lit(1).alias("rows"), *counted), *taken_back])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if self._results.has_reached(batch_id):
-            discard(batch)
-            return
         rows_seen = count_total("rows").alias("rows_seen")
         additions = [
             F.struct(*check.labels(), rows_seen, count_total(counter).alias("unexpected_count"))
             for counter, check in self._checks.items()
         ]
-        added = batch.agg(F.array(*additions).alias("additions")).select(F.inline("additions"))
-        counts = union_all([added, self._results.read()]) if self._results.exists() else added
-        results = counts.groupBy("check_name", "column_name").agg(
-            F.sum("rows_seen").alias("rows_seen"),
-            F.sum("unexpected_count").alias("unexpected_count"),
-            (F.sum("unexpected_count") == 0).alias("success"),
-        )
-        self._results.replace(results, progress=batch_id)
-
-    def result(self) -> DataFrame:
-        return self._results.read()
+        self._append(batch.agg(F.array(*additions).alias("additions")).select(F.inline("additions")), batch_id)
 
 
 def _is_counted(check: Check) -> Column:

@@ -1,10 +1,10 @@
-"""The streaming jobs, run on a data folder until they have caught up, each in a scratch folder of its own."""
+"""The streaming jobs, run on a data folder until they have caught up, each in a temporary warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from centavo.plans.inputs import users_in
 from centavo.sources.raw import stream_raw
-from centavo.sources.scratch import scratch_folder
+from centavo.sources.warehouse import Warehouse
 from centavo.streaming.aggregates import ActiveUsersByIncome, FailureRates, HourlyFigures, UserMetrics
 from centavo.streaming.feeds import LateUpdates, TransactionUpserts
 from centavo.streaming.fraud import FraudMatches
@@ -14,46 +14,53 @@ from centavo.streaming.sessions import UserSessions
 
 def stream_transaction_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of every changed transaction, from a feed with late and redelivered rows."""
-    return TransactionUpserts(scratch_folder(spark)).catch_up(stream_raw(spark, data_dir, "transaction_updates"))
+    job = TransactionUpserts(Warehouse.temporary(spark))
+    return job.catch_up(stream_raw(spark, data_dir, "transaction_updates"))
 
 
 def stream_late_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many changes each payment day got, and how many of them came after it was closed."""
-    return LateUpdates(scratch_folder(spark)).catch_up(stream_raw(spark, data_dir, "transaction_updates"))
+    job = LateUpdates(Warehouse.temporary(spark))
+    return job.catch_up(stream_raw(spark, data_dir, "transaction_updates"))
 
 
 def stream_hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live volume, net revenue and loss-making transactions by hour and category."""
-    return HourlyFigures(scratch_folder(spark)).catch_up(stream_raw(spark, data_dir, "raw_transactions"))
+    job = HourlyFigures(Warehouse.temporary(spark))
+    return job.catch_up(stream_raw(spark, data_dir, "raw_transactions"))
 
 
 def stream_user_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live lifetime metrics of every payer."""
-    return UserMetrics(scratch_folder(spark)).catch_up(stream_raw(spark, data_dir, "raw_transactions"))
+    job = UserMetrics(Warehouse.temporary(spark))
+    return job.catch_up(stream_raw(spark, data_dir, "raw_transactions"))
 
 
 def stream_income_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live daily active users and volume by the payer's income range."""
-    job = ActiveUsersByIncome(scratch_folder(spark), users_in(spark, data_dir))
+    job = ActiveUsersByIncome(Warehouse.temporary(spark), users_in(spark, data_dir))
     return job.catch_up(stream_raw(spark, data_dir, "raw_transactions"))
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live results of the silver transaction checks, uniqueness included."""
-    return QualityMonitor(scratch_folder(spark)).catch_up(stream_raw(spark, data_dir, "raw_transactions"))
+    job = QualityMonitor(Warehouse.temporary(spark))
+    return job.catch_up(stream_raw(spark, data_dir, "raw_transactions"))
 
 
 def stream_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live failure rates of each payment method over sliding windows, with alerts on outages."""
-    return FailureRates(scratch_folder(spark)).catch_up(stream_raw(spark, data_dir, "raw_transactions"))
+    job = FailureRates(Warehouse.temporary(spark))
+    return job.catch_up(stream_raw(spark, data_dir, "raw_transactions"))
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's shopping sessions, separated by more than half an hour of silence."""
-    return UserSessions(scratch_folder(spark)).catch_up(stream_raw(spark, data_dir, "raw_transactions"))
+    job = UserSessions(Warehouse.temporary(spark))
+    return job.catch_up(stream_raw(spark, data_dir, "raw_transactions"))
 
 
 def stream_fraud_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions paired with the fraud verdicts given within a week after them."""
     streams = (stream_raw(spark, data_dir, table) for table in ("raw_transactions", "fraud_reviews"))
-    return FraudMatches(scratch_folder(spark)).catch_up(*streams)
+    return FraudMatches(Warehouse.temporary(spark)).catch_up(*streams)

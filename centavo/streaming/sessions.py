@@ -5,25 +5,44 @@ task. Here each batch is summed into half-hour slots, inside which no session ca
 joined into pieces of sessions. Joining stored pieces is the same step, which is how a late row unites two sessions.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from centavo.functions.dates import period_number, seconds_between
-from centavo.functions.money import total
-from centavo.sources.folders import Folder
-from centavo.sources.running import RunningTable
+from centavo.functions.dates import period_number
+from centavo.functions.money import MONEY_TOTAL, total
+from centavo.sources.tables import Layout
+from centavo.sources.warehouse import Warehouse
 from centavo.streaming.job import StreamingJob
 
 SESSION_GAP_SECONDS = 30 * 60
 
+# Unites the pieces of each user that overlap, or lie no more than the gap apart.
+_JOINED_PIECES = """
+SELECT user_id, min(session_start) AS session_start, max(session_end) AS session_end, sum(transactions) AS transactions,
+    CAST(sum(tpv) AS {money}) AS tpv, CAST(sum(cashback) AS {money}) AS cashback
+FROM (
+    SELECT *, count_if(silence > INTERVAL {gap} SECONDS) OVER (PARTITION BY user_id ORDER BY session_start) AS session
+    FROM (
+        SELECT *, session_start - max(session_end) OVER (
+            PARTITION BY user_id ORDER BY session_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ) AS silence
+        FROM {{rows}}
+    )
+)
+GROUP BY user_id, session
+"""
+
 
 class UserSessions(StreamingJob):
     """Every session's start, end, number of transactions, volume and cashback."""
 
-    def __init__(self, folder: Folder, gap_seconds: int = SESSION_GAP_SECONDS):
-        super().__init__(folder)
+    table = "gold.live_user_sessions"
+    comment = "Every user's shopping sessions, as payments arrive."
+
+    def __init__(self, warehouse: Warehouse, gap_seconds: int = SESSION_GAP_SECONDS):
+        super().__init__(warehouse)
         self._gap_seconds = gap_seconds
-        self._sessions = RunningTable(folder / "sessions", self._joined)
+        self.layout = Layout(combined=_JOINED_PIECES.format(money=MONEY_TOTAL, gap=gap_seconds))
 
     def changes(self, raw_transactions: DataFrame) -> DataFrame:
         return raw_transactions.dropna(subset=["user_id", "transaction_date"]).select(
@@ -36,31 +55,11 @@ class UserSessions(StreamingJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        slots = _united(batch, period_number("session_start", self._gap_seconds))
-        self._sessions.add(self._joined(slots), batch_id)
-
-    def result(self) -> DataFrame:
-        return self._sessions.read()
-
-    def _joined(self, pieces: DataFrame) -> DataFrame:
-        """Unite the pieces of each user that overlap, or lie no more than the gap apart."""
-        in_order = Window.partitionBy("user_id").orderBy("session_start")
-        latest_end = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        numbered = pieces.withColumn("silence", seconds_between(latest_end, "session_start")).withColumn(
-            "session", F.count_if(F.col("silence") > self._gap_seconds).over(in_order)
-        )
-        return _united(numbered, F.col("session"))
-
-
-def _united(pieces: DataFrame, group: Column) -> DataFrame:
-    return (
-        pieces.groupBy("user_id", group.alias("group"))
-        .agg(
+        slots = batch.groupBy("user_id", period_number("session_start", self._gap_seconds).alias("slot")).agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
             F.sum("transactions").alias("transactions"),
             total("tpv").alias("tpv"),
             total("cashback").alias("cashback"),
         )
-        .drop("group")
-    )
+        self._append(self.layout.combine(slots), batch_id)

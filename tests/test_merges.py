@@ -1,20 +1,23 @@
 """Merges end the same however the change feed is cut, ordered, repeated or interrupted."""
 
+import logging
 import shutil
 from datetime import date
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from centavo.definitions import sql_definition
 from centavo.plans import gold, merges, queries, silver
 from centavo.plans.inputs import load_silver_users, transactions_in
 from centavo.plans.lineage import LINEAGE_COLUMNS, without_lineage
-from centavo.plans.metrics import load_user_metrics, refresh_user_metrics
+from centavo.plans.metrics import first_and_last_dates, load_user_metrics, refresh_user_metrics
+from centavo.plans.refresh import incremental_refresh, load_layers
 from centavo.settings import AS_OF
-from centavo.sources.tables import MONTH_COLUMN, StoredTable
-from tests.support import CLEAN_PAYMENT, assert_same_rows, frame, rows_of, run_sql
+from centavo.sources.tables import StoredTable
+from tests.support import CLEAN_PAYMENT, CLEAN_USER, assert_same_rows, frame, plan_of, rows_of, run_sql
 
 
 def newest_first_and_again(changes):
@@ -64,7 +67,7 @@ def test_transaction_changes_in_any_batches(spark, warehouse, messy, messy_dir):
     for number, batch in enumerate(newest_first_and_again(messy["transaction_updates"])):
         refreshed = refresh_user_metrics(warehouse, merge(warehouse, *batch))
         if number:
-            assert_same_rows(without_lineage(warehouse.read(gold.FACT_TRANSACTIONS)).drop(MONTH_COLUMN), fact)
+            assert_same_rows(without_lineage(warehouse.read(gold.FACT_TRANSACTIONS)), fact)
             assert_same_rows(without_lineage(refreshed), metrics)
 
 
@@ -125,3 +128,57 @@ def test_metrics_that_missed_a_merge_are_rebuilt_without_the_files_it_superseded
     (superseded_month,) = warehouse.table(gold.FACT_TRANSACTIONS).unused_folders()
     shutil.rmtree(urlparse(superseded_month).path)
     assert_refreshed_metrics_match_the_fact(warehouse, merge(warehouse, change(2, transaction_id=9, user_id=5)))
+
+
+def refresh(warehouse, payments):
+    rows = [CLEAN_PAYMENT | {"transaction_id": n, "transaction_date": f"2024-0{n}-10"} for n in range(1, payments + 1)]
+    spark = warehouse.spark
+    load_layers(warehouse, frame(spark, "raw_users", [CLEAN_USER]), frame(spark, "raw_transactions", rows), AS_OF)
+
+
+def merge_both_feeds(warehouse):
+    new_user = frame(warehouse.spark, "user_updates", [CLEAN_USER | change(1, id_usuario=2)])
+    deletion = frame(warehouse.spark, "transaction_updates", [change(1, is_deleted=True)])
+    return incremental_refresh(warehouse, new_user, deletion, AS_OF)
+
+
+def test_a_merge_after_a_refresh_keeps_the_other_months_the_columns_and_the_metrics(warehouse, caplog):
+    caplog.set_level(logging.INFO, "centavo")
+    refresh(warehouse, payments=3)
+    files = set(warehouse.read(gold.FACT_TRANSACTIONS).inputFiles())
+    dimension, fact = merge_both_feeds(warehouse), warehouse.read(gold.FACT_TRANSACTIONS)
+    assert set(fact.inputFiles()) == {name for name in files if "2024-01-01" not in name} and len(files) == 3
+    assert len(fact.columns) == 15
+    assert rows_of(dimension.select("user_id", "total_transactions")) == [(1, 2), (2, None)]
+    assert "Rewrote 1 months" in caplog.text and "rebuilt" not in caplog.text
+
+
+def test_a_stop_after_any_catalog_statement_would_leave_the_old_or_the_new_rows(spark, warehouse, monkeypatch):
+    refresh(warehouse, payments=2)
+    sizes, run = [], SparkSession.sql
+
+    def then_read(session, statement, **tables):
+        result = run(session, statement, **tables)
+        if statement.startswith(("CREATE", "ALTER", "DROP")):
+            names = map(warehouse.catalog_name, (silver.USERS, gold.FACT_TRANSACTIONS))
+            sizes.append(tuple(len(spark.table(name).select("user_id").collect()) for name in names))
+        return result
+
+    monkeypatch.setattr(SparkSession, "sql", then_read)
+    merge_both_feeds(warehouse)
+    refresh(warehouse, payments=3)
+    assert list(dict.fromkeys(sizes)) == [(1, 2), (2, 2), (2, 1), (1, 1), (1, 3)]
+
+
+@pytest.mark.parametrize("query", [queries.user_metrics_incremental, queries.dim_users_incremental])
+def test_the_incremental_queries_never_rebuild_the_metrics(spark, messy_dir, caplog, query):
+    caplog.set_level(logging.INFO, "centavo")
+    query(spark, messy_dir)
+    assert "Rewrote" in caplog.text and "rebuilt" not in caplog.text
+
+
+def test_dates_are_aggregated_only_for_those_who_lost_one(spark, messy_dir, no_broadcast):
+    fact, payers = transactions_in(spark, messy_dir), spark.range(2).selectExpr("id user_id", "1 total_transactions")
+    above, below = plan_of(first_and_last_dates(fact, payers)).split("LeftSemi", 1)
+    assert "Aggregate" in above and "Aggregate" not in below.partition("Scan parquet")[0]
+    assert "Scan parquet" not in plan_of(first_and_last_dates(fact, payers.limit(0)))

@@ -1,21 +1,22 @@
 """The full refresh and the quality gate, on a tiny delivery that is made up for the tests."""
 
+import logging
+import re
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import unquote, urlparse
 
 import pytest
-from pyspark import SparkContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from centavo.plans import bronze, gold, silver
-from centavo.plans.lineage import LINEAGE_COLUMNS, without_lineage
+from centavo.plans import bronze, gold, load_reports, silver
+from centavo.plans.lineage import LINEAGE_COLUMNS
 from centavo.plans.refresh import TABLES, full_refresh, load_layers
 from centavo.quality.gate import DataQualityError, run_checks, run_gate
-from centavo.quality.quarantine import ACCEPTED, quarantine_transactions
+from centavo.quality.quarantine import ACCEPTED, QUARANTINE, quarantine_transactions
 from centavo.quality.suites import BRONZE_CHECKS
-from centavo.sources.raw import read_raw
 from centavo.sources.schemas import SchemaError
 from tests.support import CLEAN_PAYMENT, CLEAN_USER, assert_same_rows, frame, rows_of
 
@@ -68,14 +69,21 @@ def test_a_restart_finishes_the_run_without_redoing_tables(warehouse, users, tra
     assert [warehouse.table(name).current().number for name in TABLES] == [1] * 6
 
 
-def test_only_a_delivery_that_would_leave_most_cores_idle_is_divided(spark, warehouse, sample_dir, monkeypatch):
-    monkeypatch.setattr(bronze, "MIN_BYTES_PER_TASK", 1000)
-    monkeypatch.setattr(SparkContext, "defaultParallelism", 6)
-    one_file = read_raw(spark, sample_dir, "raw_transactions")
-    stored = bronze.load_transactions(warehouse, one_file)
-    assert len(stored.inputFiles()) == 6
-    assert_same_rows(without_lineage(stored), one_file)
-    assert len(bronze.load_transactions(warehouse, one_file.union(one_file).union(one_file)).inputFiles()) == 3
+def test_previews_and_counts_show_without_any_logging_set_up(warehouse, users, transactions, capsys, caplog):
+    caplog.set_level(logging.NOTSET, "centavo")
+    load_layers(warehouse, users, transactions.withColumn("product_name", F.lit("long name " * 20)), AS_OF)
+    shown = capsys.readouterr().err
+    assert re.findall("Preview of (.*):", shown) == [name for name in TABLES if name != silver.USERS]
+    assert "gold.dim_users holds 1 rows" in shown and "gold.fact_transactions holds 2 rows" in shown
+    assert "Largest categories:\n{'product_category': None, 'transactions': 2}" in shown
+    assert "LONG NAME " * 20 in shown
+
+
+@pytest.mark.parametrize("level, logged", [(logging.INFO, 6), (logging.WARNING, 0)])
+def test_a_preview_of_five_rows_goes_to_the_log_or_can_be_turned_off(spark, capsys, caplog, level, logged):
+    caplog.set_level(level, load_reports.__name__)
+    load_reports.log_rows("Numbers", spark.range(9))
+    assert len("".join(caplog.messages).splitlines()) == logged and "Numbers" not in capsys.readouterr().err
 
 
 def test_a_changed_delivery_replaces_the_schema(warehouse, users, transactions):
@@ -118,4 +126,13 @@ def test_an_empty_warehouse_has_no_success_rate(warehouse):
 def test_every_transaction_is_either_accepted_or_quarantined(spark, warehouse, messy):
     transactions = silver.clean_transactions(frame(spark, "raw_transactions", messy["raw_transactions"]))
     quarantine = quarantine_transactions(warehouse, transactions)
-    assert_same_rows(warehouse.read(ACCEPTED).unionByName(quarantine.drop("reasons")), transactions)
+    accepted = spark.table(warehouse.catalog_name(ACCEPTED))
+    assert_same_rows(accepted.unionByName(quarantine.drop("reasons")), transactions)
+
+
+def test_a_stopped_rerun_of_the_quarantine_leaves_no_row_in_both_tables(spark, warehouse, transactions, monkeypatch):
+    quarantine_transactions(warehouse, silver.clean_transactions(transactions))
+    monkeypatch.setattr(warehouse, "register_view", Mock(side_effect=KeyboardInterrupt))
+    with pytest.raises(KeyboardInterrupt):
+        quarantine_transactions(warehouse, silver.clean_transactions(transactions.union(transactions).drop("status")))
+    assert [spark.table(warehouse.catalog_name(name)).count() for name in (ACCEPTED, QUARANTINE)] == [0, 4]

@@ -1,5 +1,8 @@
 """Streams end with the exact result however their input arrives and wherever they are stopped."""
 
+import re
+import uuid
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -8,12 +11,12 @@ from centavo.definitions import sql_definition
 from centavo.plans.inputs import users_in
 from centavo.plans.lineage import LINEAGE_COLUMNS, without_lineage
 from centavo.plans.queries import gold_fact_transactions
-from centavo.sources.folders import Folder
 from centavo.sources.raw import stream_raw
 from centavo.sources.tables import StoredTable
+from centavo.sources.warehouse import LAYERS, Warehouse
 from centavo.streaming import queries
 from centavo.streaming.aggregates import ActiveUsersByIncome, FailureRates, HourlyFigures, UserMetrics
-from centavo.streaming.feeds import LateUpdates, TransactionUpserts
+from centavo.streaming.feeds import LATE_UPDATES, LateUpdates, TransactionUpserts
 from centavo.streaming.fraud import FraudMatches
 from centavo.streaming.layers import TransactionLayers
 from centavo.streaming.monitor import QualityMonitor
@@ -34,6 +37,11 @@ JOBS = [
 ]
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "lake"), {layer: f"{layer}_{uuid.uuid4().hex}" for layer in LAYERS})
+
+
 def then_stop(method):
     """The method, followed by the end of the process."""
 
@@ -46,11 +54,11 @@ def then_stop(method):
 
 @pytest.mark.parametrize("job_class, query, tables", JOBS, ids=[job[0].__name__ for job in JOBS])
 def test_no_delivery_and_then_three_with_a_batch_replayed_twice(
-    spark, tmp_path, monkeypatch, messy, messy_dir, empty_dir, job_class, query, tables
+    spark, warehouse, tmp_path, monkeypatch, messy, messy_dir, empty_dir, job_class, query, tables
 ):
     def run():
         fixed_tables = [users_in(spark, messy_dir)] if job_class is ActiveUsersByIncome else []
-        job = job_class(Folder(spark, str(tmp_path / "job")), *fixed_tables)
+        job = job_class(warehouse, *fixed_tables)
         return job.catch_up(*(stream_raw(spark, str(tmp_path), table) for table in tables))
 
     assert_same_rows(run(), run_sql(sql_definition(query), empty_dir))
@@ -64,17 +72,22 @@ def test_no_delivery_and_then_three_with_a_batch_replayed_twice(
                 patch.setattr(owner, name, then_stop(getattr(owner, name)))
                 run()
         result = run()
-    assert_same_rows(result, run_sql(sql_definition(query), messy_dir))
+    expected, name = run_sql(sql_definition(query), messy_dir), warehouse.catalog_name(job_class.table)
+    assert_same_rows(result, expected)
+    assert_same_rows(spark.table(name), expected)
+    assert spark.catalog.getTable(name).description == job_class.comment
+    warehouse.compact(job_class.table)
+    assert_same_rows(spark.table(name), expected)
 
 
-def test_the_layers_take_every_row_once_across_a_replay(spark, tmp_path, messy, messy_dir):
-    layers = TransactionLayers(Folder(spark, str(tmp_path / "job")))
+def test_the_layers_take_every_row_once_across_a_replay(spark, warehouse, tmp_path, messy, messy_dir):
+    layers = TransactionLayers(warehouse)
     assert layers.catch_up(stream_raw(spark, str(tmp_path), "raw_transactions")).isEmpty()
     for part in range(2):
         deliver(tmp_path, "raw_transactions", messy["raw_transactions"][part::2])
         fact = layers.catch_up(stream_raw(spark, str(tmp_path), "raw_transactions"))
         # Without its commit mark, Spark takes the batch for unfinished and runs it again.
-        marks = list(tmp_path.glob(f"job/checkpoints/*/commits/*{part}*"))
+        marks = list(tmp_path.glob(f"lake/streams/*/checkpoints/*/commits/*{part}*"))
         assert marks
         for mark in marks:
             mark.unlink()
@@ -83,9 +96,9 @@ def test_the_layers_take_every_row_once_across_a_replay(spark, tmp_path, messy,
         assert layers.read(layer).agg(F.count(lineage)).first()[0] == len(messy["raw_transactions"])
 
 
-def test_the_layers_run_side_by_side(spark, tmp_path):
+def test_the_layers_run_side_by_side(spark, warehouse, tmp_path):
     deliver(tmp_path, "raw_transactions", [CLEAN_PAYMENT])
-    layers = TransactionLayers(Folder(spark, str(tmp_path / "job")))
+    layers = TransactionLayers(warehouse)
     running = layers.start(stream_raw(spark, str(tmp_path), "raw_transactions"), processingTime="200 milliseconds")
     try:
         deliver(tmp_path, "raw_transactions", [CLEAN_PAYMENT])
@@ -97,8 +110,8 @@ def test_the_layers_run_side_by_side(spark, tmp_path):
             query.stop()
 
 
-def test_the_monitor_counts_a_repeated_id_whenever_its_copies_come(spark, tmp_path):
-    job = QualityMonitor(Folder(spark, str(tmp_path / "job")))
+def test_the_monitor_counts_a_repeated_id_whenever_its_copies_come(spark, warehouse, tmp_path):
+    job = QualityMonitor(warehouse)
     for ids, repeated_rows in (([1, 2, 2, 3], 2), ([1, 1, 2, 4], 6), ([1, 3], 9)):
         deliver(tmp_path, "raw_transactions", [CLEAN_PAYMENT | {"transaction_id": number} for number in ids])
         results = job.catch_up(stream_raw(spark, str(tmp_path), "raw_transactions"))
@@ -106,19 +119,54 @@ def test_the_monitor_counts_a_repeated_id_whenever_its_copies_come(spark, tmp_pa
         assert rows_of(failed) == [("unique", repeated_rows)]
 
 
-def test_a_late_row_joins_two_sessions(spark, tmp_path):
-    job = UserSessions(Folder(spark, str(tmp_path / "job")))
+def test_the_monitor_stays_right_when_the_clock_steps_back(spark, warehouse, tmp_path, monkeypatch):
+    def run():
+        return QualityMonitor(warehouse).catch_up(stream_raw(spark, str(tmp_path), "raw_transactions"))
+
+    deliver(tmp_path, "raw_transactions", [CLEAN_PAYMENT | {"transaction_id": number} for number in (1, 2, 2, 3, 3)])
+    run()
+    deliver(tmp_path, "raw_transactions", [CLEAN_PAYMENT | {"transaction_id": number} for number in (1, 1, 2, 3)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(QualityMonitor, "store", then_stop(lambda *_: None))
+        run()
+    # Spark has noted the time of the stopped batch, and uses it again for the replay.
+    (offsets,) = tmp_path.glob("lake/_checkpoints/*/offsets/1")
+    offsets.write_text(re.sub(r'"batchTimestampMs":\d+', '"batchTimestampMs":1000', offsets.read_text()))
+    for checksum in offsets.parent.glob("*1.crc"):
+        checksum.unlink()
+    assert rows_of(run().where(~F.col("success")).select("unexpected_count")) == [(9,)]
+
+
+def test_a_verdict_reads_only_the_days_that_it_can_match(spark, warehouse, tmp_path, monkeypatch):
+    def run():
+        streams = (stream_raw(spark, str(tmp_path), table) for table in ("raw_transactions", "fraud_reviews"))
+        return FraudMatches(warehouse).catch_up(*streams)
+
+    days = ["2024-01-02", "2024-01-03", "2024-01-20", "2024-02-20", "2024-02-21"]
+    deliver(tmp_path, "raw_transactions", [CLEAN_PAYMENT | {"transaction_date": day} for day in days])
+    run()
+    verdict, read, scans = {"transaction_id": 1, "is_fraud": True}, StoredTable.read_divisions, []
+    reviews = [verdict | {"review_id": n, "reviewed_at": day} for n, day in enumerate(["2024-01-10", "2024-02-20"])]
+    deliver(tmp_path, "fraud_reviews", reviews)
+    monkeypatch.setattr(StoredTable, "read_divisions", lambda *given: scans.append(read(*given)) or scans[-1])
+    assert rows_of(run().select("review_id", F.day("transaction_date"))) == [(0, 3), (1, 20)]
+    files = " ".join(name for scan in scans for name in scan.inputFiles())
+    assert sorted(re.findall(r"day=([\d-]+)", files)) == ["2024-01-03", "2024-02-20"]
+
+
+def test_a_late_row_joins_two_sessions(spark, warehouse, tmp_path):
+    job = UserSessions(warehouse)
     for times, sizes in ((["10:00", "11:00", "11:30:00.000001"], [1, 1, 1]), (["10:30"], [3, 1])):
         deliver(tmp_path, "raw_transactions", [CLEAN_PAYMENT | {"transaction_date": f"2024-05-05 {t}"} for t in times])
         sessions = job.catch_up(stream_raw(spark, str(tmp_path), "raw_transactions"))
         assert [row[3] for row in rows_of(sessions)] == sizes
 
 
-def test_a_late_update_is_set_aside_once(spark, tmp_path):
-    job = LateUpdates(Folder(spark, str(tmp_path / "job")))
+def test_a_late_update_is_set_aside_once(spark, warehouse, tmp_path):
+    job = LateUpdates(warehouse)
     correction = CLEAN_PAYMENT | {"is_deleted": False}
     updates = [correction | {"update_id": day, "updated_at": f"2024-01-{day}"} for day in (13, 14)]
     for _ in range(2):
         deliver(tmp_path, "transaction_updates", updates * 2)
         job.catch_up(stream_raw(spark, str(tmp_path), "transaction_updates"))
-    assert rows_of(job.late.read().select("update_id", "delay_days")) == [(14, 4)]
+    assert rows_of(warehouse.read(LATE_UPDATES).select("update_id", "delay_days")) == [(14, 4)]

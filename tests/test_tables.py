@@ -9,17 +9,18 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.conf import RuntimeConfig
 
 from centavo.sources.folders import Folder
-from centavo.sources.running import RunningTable
 from centavo.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
-from centavo.sources.tables import StoredTable
+from centavo.sources.tables import MONTH_COLUMN, Layout, StoredTable
 from centavo.sources.warehouse import Warehouse
 from tests.support import rows_of
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
+BY_MONTH = Layout(MONTH_COLUMN)
 
 
 @pytest.fixture
@@ -46,40 +47,36 @@ def test_a_failed_write_leaves_the_earlier_rows(spark, table):
     assert rows_of(table.read()) == [(0,), (1,)]
 
 
-def test_a_replayed_batch_adds_nothing(spark, tmp_path):
-    table = RunningTable(Folder(spark, str(tmp_path)))
+def test_a_replayed_batch_adds_nothing(spark, table):
     for batch_id in (0, 0, 1, 0, 1):
-        table.add(spark.range(batch_id, batch_id + 1), batch_id)
+        table.append(spark.range(batch_id, batch_id + 1), batch_id=batch_id)
     assert rows_of(table.read()) == [(0,), (1,)]
 
 
+def test_a_divided_write_makes_no_file_for_every_task_and_month(spark, table):
+    month = F.add_months(F.lit(JANUARY), (F.col("id") % 3).cast("int"))
+    table.replace(spark.range(480, numPartitions=16).withColumn(MONTH_COLUMN, month), layout=BY_MONTH)
+    assert len(table.read().inputFiles()) == 3
+    assert table.read_divisions([MARCH, None]).count() == 160
+
+
 def test_replacing_months_leaves_the_files_of_the_others(spark, table):
-    table.replace(months(spark, (1, JANUARY), (2, FEBRUARY), (3, None)), by_month=True)
+    table.replace(months(spark, (1, JANUARY), (2, FEBRUARY), (3, None)), layout=BY_MONTH)
     january_files = {name for name in table.read().inputFiles() if str(JANUARY) in name}
-    table.replace_months(months(spark, (4, None), (5, MARCH)), [FEBRUARY, MARCH, None])
+    table.replace_divisions(months(spark, (4, None), (5, MARCH)), [FEBRUARY, MARCH, None])
     assert rows_of(table.read()) == [(1, JANUARY), (4, None), (5, MARCH)]
     assert january_files and january_files <= set(table.read().inputFiles())
 
 
-def test_a_running_table_stays_right_and_compact(spark, tmp_path):
-    def summed(rows):
-        return rows.groupBy("id").agg(F.sum("n").alias("n"))
-
-    counts = RunningTable(Folder(spark, str(tmp_path)), summed, parts_per_merge=2)
-    for batch_id in (0, 1, 2, 2, 3):
-        counts.add(spark.range(2).withColumn("n", F.lit(1).cast("bigint")), batch_id)
-        assert rows_of(counts.read()) == [(0, batch_id + 1), (1, batch_id + 1)]
-        assert len(counts.parts.current().folders) <= 2
-
-
-def test_merging_small_parts_leaves_the_large_ones_alone(spark, tmp_path):
-    table, parts = RunningTable(Folder(spark, str(tmp_path)), parts_per_merge=3), []
-    for number in range(9):
-        table.add(spark.range(number, number + 1, numPartitions=1))
-        parts.append(table.parts.current().folders)
-    assert list(map(len, parts)) == [1, 2, 1, 2, 3, 2, 3, 4, 1]
-    assert len({folders[0] for folders in parts[2:8]}) == 1
-    assert rows_of(table.read()) == [(number,) for number in range(9)]
+def test_the_view_combines_appends_before_and_after_compacting(spark, warehouse):
+    sums = Layout(combined="SELECT id, sum(n) AS n FROM {rows} GROUP BY id", shown="SELECT n FROM {rows}")
+    ones = spark.range(2).withColumn("n", F.lit(1).cast("bigint"))
+    for batch_id, compacts in ((0, False), (1, False), (2, True), (2, False), (3, False)):
+        warehouse.append("gold.counts", ones, "Counts.", sums, batch_id)
+        if compacts:
+            warehouse.compact("gold.counts")
+        assert rows_of(spark.table(warehouse.catalog_name("gold.counts"))) == [(batch_id + 1,)] * 2
+    assert warehouse.table("gold.counts").read().count() == 4
 
 
 def test_a_json_file_is_never_replaced(spark, tmp_path):
@@ -92,7 +89,7 @@ def test_a_json_file_is_never_replaced(spark, tmp_path):
 
 def test_the_catalog_shows_rows_schema_and_comment(spark, warehouse):
     warehouse.replace("gold.things", spark.range(3), "First.")
-    warehouse.replace("gold.things", months(spark, (1, JANUARY), (2, None)), "It's \\ divided.", by_month=True)
+    warehouse.replace("gold.things", months(spark, (1, JANUARY), (2, None)), "It's \\ divided.", BY_MONTH)
     name = warehouse.catalog_name("gold.things")
     assert rows_of(spark.sql(f"SELECT * FROM {name}")) == [(1, JANUARY), (2, None)]
     assert rows_of(spark.sql(f"SELECT amount FROM {name} WHERE month_start IS NULL")) == [(2,)]
@@ -100,6 +97,24 @@ def test_the_catalog_shows_rows_schema_and_comment(spark, warehouse):
     assert [entry.name for entry in spark.catalog.listTables(warehouse.schemas["gold"])] == ["things"]
 
 
+def test_tables_are_written_and_read_under_three_part_names(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), {"gold": "spark_catalog.three_parts"})
+    for size in (1, 2, 3):
+        warehouse.replace("gold.things", spark.range(size))
+    assert warehouse.catalog_name("gold.things") == "`spark_catalog`.`three_parts`.`things`"
+    assert spark.table("spark_catalog.three_parts.things").count() == warehouse.read("gold.things").count() == 3
+    assert len(spark.catalog.listTables("three_parts_files")) == 2
+
+
+def test_a_read_alters_no_entry_and_still_sees_a_write_that_was_not_listed(spark, warehouse, monkeypatch):
+    warehouse.replace("gold.things", spark.range(1))
+    warehouse.table("gold.things").replace(spark.range(2))
+    statements, run = [], SparkSession.sql
+    monkeypatch.setattr(SparkSession, "sql", lambda session, text: statements.append(text) or run(session, text))
+    assert warehouse.read("gold.things").count() == 2
+    assert statements and all(text.startswith("SHOW") for text in statements)
+
+
 def test_a_lost_catalog_is_restored_from_the_files(spark, tmp_path):
     root, schemas = str(tmp_path / "my lake"), {"silver": "restored_silver"}
     Warehouse(spark, root, schemas).replace("silver.things", spark.range(2), "Kept.")
@@ -111,7 +126,7 @@ def test_a_lost_catalog_is_restored_from_the_files(spark, tmp_path):
 def test_someone_elses_managed_table_is_not_dropped(spark, warehouse):
     spark.sql(f"CREATE SCHEMA {warehouse.schemas['gold']}")
     spark.range(1).write.saveAsTable(warehouse.catalog_name("gold.things"))
-    with pytest.raises(ValueError, match="not an external table"):
+    with pytest.raises(ValueError, match="not listed by this library"):
         warehouse.replace("gold.things", spark.range(5))
     assert spark.table(warehouse.catalog_name("gold.things")).count() == 1
 
