@@ -1,8 +1,9 @@
 """Forecasting each category's daily volume.
 
 A category's own days are too noisy to show a weekly rhythm or a trend, so both are learned from the business as a
-whole. The category only contributes its level: the median of its recent days once rhythm and trend are taken out.
-The median ignores promotion days and single large payments, so the forecast is that of an ordinary day.
+whole. The category only contributes its level: the median of its days once rhythm and trend are taken out. The median
+ignores promotion days and single large payments, so the forecast is that of an ordinary day. Every day of the history
+takes part, with a weight that falls with its age.
 """
 
 from datetime import date
@@ -15,12 +16,20 @@ from centavo.functions.money import or_zero, total
 from centavo.sources.scratch import materialize
 
 HORIZON_DAYS = 28
-# How far back the weekly rhythm and the trend are learned from, and how far a category's level.
-PATTERN_DAYS = 26 * 7
-LEVEL_DAYS = 8 * 7
+# A day's weight halves with every so many days of age: for the rhythm and the trend, and for a category's level.
+PATTERN_HALF_LIFE = 17 * 7
+LEVEL_HALF_LIFE = 8 * 7
+# A weighted median takes whole numbers, so weights are scaled by this and rounded up.
+_WEIGHT_UNITS = 2**30
 
 
-def forecast_volume(transactions: DataFrame, start: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def forecast_volume(
+    transactions: DataFrame,
+    start: date,
+    horizon_days: int = HORIZON_DAYS,
+    pattern_half_life: int = PATTERN_HALF_LIFE,
+    level_half_life: int = LEVEL_HALF_LIFE,
+) -> DataFrame:
     """``forecast_tpv`` for every category seen before ``start``, on each of the ``horizon_days`` from it."""
     # Days are counted from ``start``, so those of the past are negative.
     daily = materialize(
@@ -28,16 +37,18 @@ def forecast_volume(transactions: DataFrame, start: date, horizon_days: int = HO
         .groupBy("product_category", F.datediff(day_of("transaction_date"), F.lit(start)).alias("day"))
         .agg(total("product_amount").cast("double").alias("volume"))
     )
-    # One row per day of the pattern and the horizon: a size that the arguments fix.
-    pattern = F.broadcast(_business_pattern(daily, horizon_days))
-    recent_days = daily.select("product_category").distinct().withColumn("day", _days(-LEVEL_DAYS, -1))
+    first_day = daily.agg(F.min("day")).first()[0] or -1
+    # One row for each day of the history and the horizon, which the calendar bounds.
+    pattern = F.broadcast(_business_pattern(daily, first_day, horizon_days, _recency(pattern_half_life)))
+    all_days = daily.select("product_category").distinct().withColumn("day", _days(first_day, -1))
+    weight = F.ceil(_WEIGHT_UNITS * _recency(level_half_life))
     levels = (
-        recent_days.unionByName(daily.where(F.col("day") >= -LEVEL_DAYS), allowMissingColumns=True)
+        all_days.unionByName(daily, allowMissingColumns=True)
         .groupBy("product_category", "day")
         .agg(or_zero(F.sum("volume")).alias("volume"))
         .join(pattern, "day", "left")
         .groupBy("product_category")
-        .agg(F.median(F.try_divide("volume", "expected")).alias("level"))
+        .agg(F.percentile(F.try_divide("volume", "expected"), 0.5, weight).alias("level"))
     )
     return (
         levels.withColumn("day", _days(0, horizon_days - 1))
@@ -50,25 +61,39 @@ def forecast_volume(transactions: DataFrame, start: date, horizon_days: int = HO
     )
 
 
-def _business_pattern(daily: DataFrame, horizon_days: int) -> DataFrame:
+def _business_pattern(daily: DataFrame, first_day: int, horizon_days: int, weight: Column) -> DataFrame:
     """The ``expected`` volume of all categories together on each day: its weekday's mean, scaled by a linear trend."""
     day, volume = F.col("day"), F.col("volume")
-    first_day = daily.agg(F.greatest(F.min(day), F.lit(-PATTERN_DAYS)).alias("first_day"))
     totals = (
-        first_day.select(F.explode(F.sequence("first_day", F.lit(horizon_days - 1))).alias("day"))
+        daily.sparkSession.range(1)
+        .select(_days(first_day, horizon_days - 1).alias("day"))
         .join(daily.groupBy(day).agg(F.sum(volume).alias("volume")), "day", "left")
-        .withColumn("volume", F.when(day < 0, F.greatest(volume, F.lit(0.0))))
+        .withColumn("volume", F.greatest(volume, F.lit(0.0)))
     )
 
     # These windows hold one row per day.
-    all_days, same_weekday = Window.partitionBy(), Window.partitionBy(F.pmod(day, F.lit(7)))
-    mean = F.avg(volume).over(all_days)
-    on_trend = F.regr_intercept(volume, day).over(all_days) + F.regr_slope(volume, day).over(all_days) * day
-    growth = F.coalesce(F.try_divide(on_trend, mean), F.lit(1.0))
+    def mean_of(value: Column, *partition: Column) -> Column:
+        days = Window.partitionBy(*partition)
+        return F.sum(weight * value).over(days) / F.sum(weight).over(days)
+
+    mean, weekday_mean, from_middle = F.col("mean"), F.col("weekday_mean"), F.col("from_middle")
+    centred = totals.withColumns(
+        {
+            "mean": mean_of(volume),
+            "weekday_mean": F.coalesce(mean_of(volume, F.pmod(day, F.lit(7))), mean_of(volume)),
+            "from_middle": day - mean_of(day),
+        }
+    )
+    slope = F.try_divide(mean_of(from_middle * (volume - weekday_mean)), mean_of(from_middle * from_middle))
+    growth = 1 + or_zero(F.try_divide(slope * from_middle, mean))
     # A short or erratic history can give a steep line; it is not followed beyond half or twice the mean.
     damped_growth = F.least(F.greatest(growth, F.lit(0.5)), F.lit(2.0))
-    weekday_mean = F.coalesce(F.avg(volume).over(same_weekday), mean)
-    return totals.select(day, (weekday_mean * damped_growth).alias("expected"))
+    return centred.select(day, (weekday_mean * damped_growth).alias("expected"))
+
+
+def _recency(half_life: int) -> Column:
+    """The weight of a past day, and null for a day to come."""
+    return F.when(F.col("day") < 0, F.pow(2, F.col("day") / half_life))
 
 
 def _days(first: int, last: int) -> Column:

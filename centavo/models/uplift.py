@@ -14,7 +14,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from centavo.functions.dates import midnight, month_number
+from centavo.functions.dates import month_number
 from centavo.functions.money import is_purchase, or_zero, ratio
 from centavo.operators.skew import lookup_group
 from centavo.plans.silver import one_row_per_user
@@ -32,6 +32,9 @@ def cashback_uplift(transactions: DataFrame, users: DataFrame, as_of: date) -> D
     ``volume_per_cashback`` covers the same and the next month, with a ``standard_error`` that allows for each user's
     months being related. ``break_even`` is the volume at which the fees earned equal the cashback. The
     ``recommendation`` is 'cut', 'keep' or 'unclear'.
+
+    Every segment with a purchase is returned. ``users`` and ``user_months`` count the evidence: those who can be
+    compared with themselves. Without any, the estimates are null and the recommendation is 'unclear'.
     """
 
     def summed(outcome: Column) -> Column:
@@ -41,7 +44,7 @@ def cashback_uplift(transactions: DataFrame, users: DataFrame, as_of: date) -> D
         _rate_swings(transactions, as_of)
         .groupBy("user_id", "product_category")
         .agg(
-            F.count("*").alias("months"),
+            F.count("swing").alias("months"),
             F.sum("volume").alias("volume"),
             F.sum("fees").alias("fees"),
             summed(F.col("cashback")).alias("cost"),
@@ -51,7 +54,7 @@ def cashback_uplift(transactions: DataFrame, users: DataFrame, as_of: date) -> D
         .join(one_row_per_user(users, "income_range"), "user_id", "left")
     )
 
-    gain, cost, user_count = F.col("gain"), F.col("cost"), F.count("*")
+    gain, cost, user_count = F.col("gain"), F.col("cost"), F.count_if(F.col("months") > 0)
     # Where rates never varied, the summed cost is rounding noise and nothing can be said.
     total_cost = F.when(F.sum(cost) > 1e-9 * F.sum("volume"), F.sum(cost))
     effect = F.sum(gain) / total_cost
@@ -74,12 +77,14 @@ def cashback_uplift(transactions: DataFrame, users: DataFrame, as_of: date) -> D
 
 
 def _rate_swings(transactions: DataFrame, as_of: date) -> DataFrame:
-    """Each user's months in a category, with the ``swing`` of their cashback rate and the ``next_volume``."""
+    """Each user's months in a category, with the ``next_volume`` and, where it is evidence, their rate's ``swing``.
+
+    That takes a known user, a rate, a following month that is over, and another such month to compare with.
+    """
     open_month = (as_of + timedelta(days=1)).replace(day=1)
     amount, rate = F.col("product_amount"), F.col("rate")
     months = materialize(
-        transactions.where(is_purchase() & (F.col("transaction_date") < midnight(open_month)))
-        .dropna(subset=["user_id"])
+        transactions.where(is_purchase())
         .groupBy("user_id", "product_category", month_number("transaction_date").alias("month"))
         .agg(
             F.sum(amount).cast("double").alias("volume"),
@@ -91,11 +96,10 @@ def _rate_swings(transactions: DataFrame, as_of: date) -> DataFrame:
     )
     going_rates = materialize(months.groupBy("product_category", "month").agg(F.avg(rate).alias("going_rate")))
     own_months = Window.partitionBy("user_id", "product_category")
-    premium = rate - F.col("going_rate")
+    is_complete = F.col("user_id").isNotNull() & (F.col("month") + 1 < month_number(F.lit(open_month)))
+    premium = F.when(is_complete, rate - F.col("going_rate"))
     return (
         lookup_group(months, going_rates, ["product_category", "month"], "inner")
         .withColumn("next_volume", or_zero(F.first("volume").over(own_months.orderBy("month").rangeBetween(1, 1))))
-        .where(rate.isNotNull() & (F.col("month") + 1 < month_number(F.lit(open_month))))
-        .withColumns({"swing": premium - F.avg(premium).over(own_months), "seen": F.count("*").over(own_months)})
-        .where(F.col("seen") > 1)
+        .withColumn("swing", F.when(F.count(premium).over(own_months) > 1, premium - F.avg(premium).over(own_months)))
     )
