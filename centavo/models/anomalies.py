@@ -35,13 +35,18 @@ def anomaly_scores(transactions: DataFrame, users: DataFrame) -> DataFrame:
         F.when(is_purchase(), log_size(100 * ratio("cashback", "product_amount"))).alias("rate"),
         F.floor(F.hour("transaction_date") / HOURS_PER_DAY_PART).cast("int").alias("day_part"),
     )
-    overall = measured.agg(*_norms("size", "rate", "day_parts")).first()
+
+    def norms_by(key: str, name: str, *measures: str) -> DataFrame:
+        return measured.groupBy(key).agg(F.struct(F.count("*").alias("rows"), *_norms(*measures)).alias(name))
+
+    # The norms of the whole business and the hot keys follow from these two, so the transactions are read three times.
     activations = one_row_per_user(users, "activation_date")
-    user_norms = measured.groupBy("user_id").agg(F.struct(*_norms("size", "day_parts")).alias("user"))
-    merchant_norms = measured.groupBy("merchant_name").agg(F.struct(*_norms("size", "rate")).alias("merchant"))
-    hot_merchants = HotKeys(measured, ["merchant_name"])
-    with_user = lookup(measured, materialize(user_norms.join(activations, "user_id", "left")), ["user_id"])
-    with_both = lookup(with_user, materialize(merchant_norms), ["merchant_name"], hot=hot_merchants)
+    by_user = materialize(norms_by("user_id", "user", "size", "day_parts").join(activations, "user_id", "left"))
+    by_merchant = materialize(norms_by("merchant_name", "merchant", "size", "rate", "day_parts"))
+    overall = by_merchant.agg(_summed("size", 3), _summed("rate", 3), _summed("day_parts", len(_DAY_PARTS))).first()
+    with_user = lookup(measured, by_user, ["user_id"], hot=HotKeys.counted(by_user, ["user_id"], "user.rows"))
+    hot_merchants = HotKeys.counted(by_merchant, ["merchant_name"], "merchant.rows")
+    with_both = lookup(with_user, by_merchant, ["merchant_name"], hot=hot_merchants)
 
     surprises = {
         "amount_for_user": _surprise("size", "user", overall),
@@ -63,6 +68,11 @@ def _norms(*measures: str) -> list[Column]:
     return [(_day_part_rows() if name == "day_parts" else _moments(name)).alias(name) for name in measures]
 
 
+def _summed(measure: str, length: int) -> Column:
+    """A norm of all merchants together."""
+    return F.array(*(or_zero(F.sum(F.col("merchant")[measure][index])) for index in range(length))).alias(measure)
+
+
 def _moments(name: str) -> Column:
     """The count, sum and sum of squares of a measure."""
     value = F.col(name)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from centavo.functions.dates import day_of, month_number, month_of
 from centavo.functions.money import MONEY_TOTAL, difference, net_revenue_total, ratio, total
+from centavo.operators.bloom import with_possible_match
 from centavo.operators.skew import HotKeys
 from centavo.operators.timelines import Nearest, Timeline
 from centavo.operators.unions import union_all
@@ -114,6 +115,9 @@ def income_at_purchase(transactions: DataFrame, users: DataFrame, user_updates:
 
     That is the range in the payer's latest change at or before the payment, none if that change was a deletion,
     and the one in ``users`` if there was no change yet.
+
+    The transactions are read once. In a month without a change for their payer they are all summed up as a single
+    payment at its start, so only a small part of them is ever sorted.
     """
 
     def profile(income_range: Column) -> Column:
@@ -127,8 +131,13 @@ def income_at_purchase(transactions: DataFrame, users: DataFrame, user_updates:
         "update_id",
         profile(F.when(~F.col("is_deleted"), F.col("income_range"))),
     )
-    payments = transactions.dropna(subset=["transaction_date"]).select(
-        "user_id", F.col("transaction_date").alias("moment"), "product_amount", "transaction_fee", "cashback"
+    money = ("product_amount", "transaction_fee", "cashback")
+    dated = transactions.dropna(subset=["transaction_date"]).withColumn("month", month_of("transaction_date"))
+    moment = F.when(F.col("may_change"), F.col("transaction_date")).otherwise(F.col("month").cast("timestamp_ntz"))
+    payments = materialize(
+        with_possible_match(dated, changes.withColumn("month", month_of("moment")), ["user_id", "month"], "may_change")
+        .groupBy("user_id", moment.alias("moment"))
+        .agg(F.count("*").alias("transactions"), *(total(name).alias(name) for name in money))
     )
     events, is_payment = union_all([changes, payments]), F.col("profile").isNull()
     return (
@@ -137,7 +146,7 @@ def income_at_purchase(transactions: DataFrame, users: DataFrame, user_updates:
         .where(is_payment)
         .groupBy(month_of("moment").alias("month_start"), "profile_then.income_range")
         .agg(
-            F.count("*").alias("transactions"),
+            F.sum("transactions").alias("transactions"),
             total("product_amount").alias("tpv"),
             total("cashback").alias("cashback"),
             net_revenue_total().alias("net_revenue"),

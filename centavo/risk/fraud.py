@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from centavo.functions.dates import SECONDS_PER_DAY, month_of, seconds_between
 from centavo.functions.money import ratio, total
+from centavo.operators.bloom import possible_matches
 from centavo.operators.changes import latest_per_key
 from centavo.operators.skew import lookup
 
@@ -57,8 +58,9 @@ def review_turnaround(transactions: DataFrame, reviews: DataFrame, period: timed
     )
     verdict, wait = F.col("verdict"), seconds_between("paid_at", "decided_at")
     caught_in_time = verdict & (F.col("flagged_at") <= F.col("paid_at") + period)
+    dated = transactions.select("transaction_id", "transaction_date").dropna()
     return (
-        transactions.where(F.col("transaction_date").isNotNull())
+        possible_matches(dated, reviews, ["transaction_id"])
         .groupBy("transaction_id")
         .agg(F.min("transaction_date").alias("paid_at"))
         .join(cases, "transaction_id")

@@ -2,13 +2,16 @@
 
 import re
 
+import pytest
+
+from centavo.definitions import ready_made_queries
 from centavo.plans import gold, silver
 from centavo.plans.inputs import transactions_in, users_in
 from centavo.quality.checks import evaluate
 from centavo.quality.suites import SILVER_CHECKS
 from centavo.reports import customers, queries
 from centavo.settings import AS_OF
-from tests.support import plan_of
+from tests.support import plan_of, recorded_writes
 
 
 def columns_read(rows):
@@ -45,3 +48,29 @@ def test_a_cutoff_reaches_the_scan(spark, sample_dir):
 def test_all_row_checks_share_one_scan_and_uniqueness_reads_only_its_key(spark, sample_dir):
     key_scan, row_scan = columns_read(evaluate(users_in(spark, sample_dir), SILVER_CHECKS[silver.USERS]))
     assert key_scan == {"id_usuario"} and len(row_scan) == 9
+
+
+def all_plans(spark, name, data_dir, monkeypatch):
+    """The plans of everything that a query writes, collects and returns."""
+    frame_class, collected = type(spark.range(0)), []
+    collect = frame_class.collect
+    monkeypatch.setattr(frame_class, "collect", lambda rows: collected.append(plan_of(rows)) or collect(rows))
+    with recorded_writes() as written:
+        result = ready_made_queries()[name](spark, data_dir)
+    return "".join([*written[spark], *collected, plan_of(result)])
+
+
+@pytest.mark.parametrize(
+    "name, scans",
+    [
+        ("kpi_income_at_purchase", 1),
+        ("dq_quarantine_transactions", 2),
+        ("transaction_anomaly_scores", 3),
+        ("review_turnaround", 1),
+    ],
+)
+def test_how_often_a_job_reads_the_transactions(spark, sample_dir, no_broadcast, monkeypatch, name, scans):
+    plans = all_plans(spark, name, sample_dir, monkeypatch)
+    assert len(re.findall(r"Location: .*raw_transactions", plans)) == scans
+    wide_shuffles = re.findall(r"\) Exchange\nInput .*product_name", plans)
+    assert len(wide_shuffles) == (name == "dq_quarantine_transactions")
