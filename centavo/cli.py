@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centavo.definitions import ready_made_queries
-from centavo.plans import bronze, extract, gold, history, merchants, silver
+from centavo.plans import bronze, erasure, extract, gold, history, merchants, silver
 from centavo.plans.ingest import Upload
-from centavo.plans.load_reports import row_counts
 from centavo.plans.refresh import full_refresh, incremental_refresh
 from centavo.quality.gate import DataQualityError, QualityRun, run_gate
 from centavo.quality.quarantine import quarantine_transactions
@@ -19,9 +18,7 @@ from centavo.quality.suites import ALL_CHECKS, GATE_CHECKS
 from centavo.reports.dashboards import DASHBOARDS, publish_dashboard
 from centavo.session import build_session
 from centavo.sketches.active_users import load_daily_sketches
-from centavo.sources.folders import Folder
 from centavo.sources.raw import read_raw, read_raw_from_catalog, stream_raw
-from centavo.sources.tables import StoredTable
 from centavo.sources.warehouse import LAYERS, Warehouse
 from centavo.streaming.aggregates import ActiveUsersByIncome, FailureRates, HourlyFigures, UserMetrics
 from centavo.streaming.feeds import LateUpdates, TransactionUpserts
@@ -107,8 +104,9 @@ def _export(options: Namespace) -> None:
 def _dashboards(options: Namespace) -> None:
     """Replace the tables behind the dashboards from the stored fact and user dimension."""
     warehouse = _warehouse(options)
+    reviews = read_raw(warehouse.spark, options.data, "fraud_reviews") if options.data else None
     for dashboard in options.only or DASHBOARDS:
-        row_counts(publish_dashboard(warehouse, dashboard, options.as_of)).show(truncate=False)
+        publish_dashboard(warehouse, dashboard, options.as_of, reviews)
 
 
 def _quarantine(options: Namespace) -> None:
@@ -137,15 +135,28 @@ def _sketches(options: Namespace) -> None:
     load_daily_sketches(warehouse, warehouse.read(gold.FACT_TRANSACTIONS))
 
 
+def _erase(options: Namespace) -> None:
+    """Erase the deleted accounts from the stored layers, and list the old folders that must still be removed."""
+    warehouse = _warehouse(options)
+    erasure.erase_users(warehouse, erasure.deleted_accounts(_input(options, "user_updates"))).show(truncate=False)
+    for path in erasure.folders_awaiting_removal(warehouse):
+        print(path)
+
+
+def _compact(options: Namespace) -> None:
+    """Rewrite the tables that have grown by many appends, while no stream, merge or upload is running."""
+    warehouse = _warehouse(options)
+    for name in warehouse.table_names():
+        if warehouse.table(name).current().appends >= options.min_appends:
+            warehouse.compact(name)
+            log.info("Compacted %s", name)
+
+
 def _unused_folders(options: Namespace) -> None:
     """List the folders that no table uses any more, for a retention job to remove while no other job runs."""
     warehouse = _warehouse(options)
-    tables = [warehouse.table(name) for name in warehouse.table_names()]
-    for job in STREAMS:
-        folder = _stream_folder(warehouse, job)
-        tables += filter(StoredTable.exists, (StoredTable(folder / name) for name in folder.names()))
-    for table in tables:
-        for path in table.unused_folders():
+    for name in warehouse.table_names():
+        for path in warehouse.table(name).unused_folders():
             print(path)
 
 
@@ -154,7 +165,7 @@ def _stream(options: Namespace) -> None:
     warehouse = _warehouse(options)
     job_class, tables = STREAMS[options.job]
     fixed_tables = [warehouse.read(silver.USERS)] if job_class is ActiveUsersByIncome else []
-    job = job_class(_stream_folder(warehouse, options.job), *fixed_tables)
+    job = job_class(warehouse, *fixed_tables)
     streams = [stream_raw(warehouse.spark, options.data, table) for table in tables]
     if options.every:
         job.start(*streams, processingTime=options.every)
@@ -195,10 +206,6 @@ def _layer_and_schema(text: str) -> tuple[str, str]:
     return layer, schema
 
 
-def _stream_folder(warehouse: Warehouse, job: str) -> Folder:
-    return warehouse.root / "streams" / job
-
-
 def _input(options: Namespace, table: str) -> DataFrame:
     if options.data:
         return read_raw(build_session(), options.data, table)
@@ -244,10 +251,14 @@ def _parser() -> ArgumentParser:
     command("export", _export, warehouse)
     dashboards = command("dashboards", _dashboards, warehouse, day)
     dashboards.add_argument("--only", action="append", choices=DASHBOARDS, help="a dashboard to publish (all)")
+    dashboards.add_argument("--data", help="folder with fraud_reviews.parquet, for the risk dashboard's fraud tables")
     command("quarantine", _quarantine, warehouse)
     command("history", _history, warehouse, inputs, day)
     command("merchants", _merchants, warehouse)
     command("sketches", _sketches, warehouse)
+    command("erase", _erase, warehouse, inputs)
+    compact = command("compact", _compact, warehouse)
+    compact.add_argument("--min-appends", type=int, default=100, help="appends from which a table is rewritten (100)")
     command("unused-folders", _unused_folders, warehouse)
     stream = command("stream", _stream, warehouse, folder)
     stream.add_argument("job", choices=STREAMS)

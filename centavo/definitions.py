@@ -42,6 +42,9 @@ SHARED_VIEWS = (
     "reports/sql/kpi_new_users.sql",
     "reports/sql/kpi_rolling_active_users.sql",
     "risk/sql/fraud_verdicts.sql",
+    "risk/sql/double_charges.sql",
+    "risk/sql/amount_outliers.sql",
+    "risk/sql/ineligible_transactions.sql",
 )
 
 

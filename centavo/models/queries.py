@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from centavo.models import anomalies, backtests, categories, churn, forecast, fraud, offers, segments, uplift
+from centavo.models.customer_value import forecast_customer_value
 from centavo.plans.inputs import transactions_in, users_in
 from centavo.settings import AS_OF
 from centavo.sources.raw import read_raw
@@ -30,6 +31,11 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.customer_segments(transactions_in(spark, data_dir), AS_OF)
 
 
+def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's expected volume, fees, cashback and net revenue over the twelve weeks from the cutoff."""
+    return forecast_customer_value(transactions_in(spark, data_dir), TRAINING_CUTOFF)
+
+
 def tpv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's expected daily volume over four weeks."""
     return forecast.forecast_volume(transactions_in(spark, data_dir), FORECAST_START)

@@ -10,11 +10,12 @@ from centavo.functions.demographics import age_bracket, plain_marital_status, st
 from centavo.functions.phones import digits_of, phone_rule_name, standard_phone
 from centavo.functions.states import with_state_codes
 from centavo.functions.text import upper_strings
-from centavo.plans import bronze, extract, gold, history, merchants, merges, metrics, refresh
+from centavo.plans import bronze, erasure, extract, gold, history, merchants, merges, metrics, refresh
 from centavo.plans.ingest import Upload
 from centavo.plans.inputs import (
     load_silver_transactions,
     load_silver_users,
+    loaded_warehouse,
     raw_tables,
     transactions_in,
     user_updates_in,
@@ -92,14 +93,14 @@ def gold_user_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five newest rows of the fact, for a look at what was loaded last."""
-    fact = gold.fact_transactions(transactions_in(spark, data_dir))
+    """The five newest rows of the stored fact, for a look at what was loaded last."""
+    fact = gold_fact_transactions(spark, data_dir)
     return fact.orderBy(F.desc("transaction_date"), *fact.columns).limit(PREVIEW_ROWS)
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty categories with the most transactions."""
-    return gold.largest_categories(transactions_in(spark, data_dir))
+    """The twenty categories of the stored fact with the most transactions."""
+    return gold.largest_categories(gold_fact_transactions(spark, data_dir))
 
 
 def phone_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,6 +184,7 @@ def dim_users_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     load_silver_users(warehouse, data_dir)
     merges.load_monthly_fact(warehouse, transactions_in(spark, data_dir))
+    metrics.load_user_metrics(warehouse)
     feeds = (read_raw(spark, data_dir, feed) for feed in ("user_updates", "transaction_updates"))
     return without_lineage(refresh.incremental_refresh(warehouse, *feeds, AS_OF))
 
@@ -196,6 +198,12 @@ def fact_month_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return merges.merge_transactions(warehouse, updates.where(is_recent)).report()
 
 
+def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the layers, erase the deleted accounts from them, and report what each table lost and kept."""
+    deleted = erasure.deleted_accounts(read_raw(spark, data_dir, "user_updates"))
+    return erasure.erase_users(loaded_warehouse(spark, data_dir), deleted)
+
+
 def dim_users_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored periods of each user's income range, occupation and device."""
     users, updates = users_in(spark, data_dir), user_updates_in(spark, data_dir)

@@ -10,12 +10,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from centavo.plans.gold import DIM_USERS, FACT_TRANSACTIONS
-from centavo.plans.lineage import with_lineage
+from centavo.plans import silver
+from centavo.plans.gold import DIM_USERS, FACT_TRANSACTIONS, publish
 from centavo.reports import activity, cashback_policy, customers, finance, incentives, kpis
-from centavo.risk import rules, sequences
+from centavo.risk import exposure, fraud, rules, sequences
 from centavo.sources.warehouse import Warehouse
 
+RISK_EXPOSURE = "gold.risk_dashboard"
+FRAUD_LOSSES = "gold.fraud_loss_report"
+
 
 @dataclass(frozen=True)
 class GoldLayer:
@@ -62,13 +65,36 @@ DASHBOARDS: dict[str, dict[str, Callable[[GoldLayer], DataFrame]]] = {
 }
 
 
-def publish_dashboard(warehouse: Warehouse, dashboard: str, as_of: date) -> dict[str, DataFrame]:
-    """Replace the gold tables of one of the ``DASHBOARDS``, and return their stored rows by table name."""
+def publish_dashboard(
+    warehouse: Warehouse, dashboard: str, as_of: date, reviews: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Replace the gold tables of one of the ``DASHBOARDS``, and return their stored rows by table name.
+
+    Given the analysts' ``reviews``, the risk dashboard gets its fraud tables too. They need each payment's status,
+    which the fact lacks, and so come from the silver transactions.
+    """
     # Read by their files, both tables keep their present rows even if a merge is published in the meantime.
-    gold = GoldLayer(warehouse.table(FACT_TRANSACTIONS).read(), warehouse.table(DIM_USERS).read(), as_of)
+    gold = GoldLayer(warehouse.table(FACT_TRANSACTIONS).read_view(), warehouse.table(DIM_USERS).read_view(), as_of)
     comment = f"Figures for the {dashboard} dashboard, as of {as_of}."
-    stored = {}
-    for table, report in DASHBOARDS[dashboard].items():
-        name = f"gold.{table}"
-        stored[name] = warehouse.replace(name, with_lineage(report(gold), "gold"), comment)
+    reports = {f"gold.{table}": report for table, report in DASHBOARDS[dashboard].items()}
+    stored = {name: publish(warehouse, name, report(gold), comment) for name, report in reports.items()}
+    if dashboard == "risk" and reviews is not None:
+        stored |= publish_fraud_tables(warehouse, warehouse.read(silver.TRANSACTIONS), gold.users, reviews)
     return stored
+
+
+def publish_fraud_tables(
+    warehouse: Warehouse, transactions: DataFrame, users: DataFrame, reviews: DataFrame
+) -> dict[str, DataFrame]:
+    """Replace the monthly exposure under every risk signal and the fraud losses, and return their stored rows."""
+    tables = {
+        RISK_EXPOSURE: (
+            exposure.risk_exposure(transactions, users, reviews),
+            "Monthly rows, volume and cashback under each risk signal and under any, with the part that was fraud.",
+        ),
+        FRAUD_LOSSES: (
+            fraud.fraud_losses(transactions, reviews),
+            "Reviewed and fraudulent transactions, and the volume and cashback lost, by category and payment method.",
+        ),
+    }
+    return {name: publish(warehouse, name, rows, comment) for name, (rows, comment) in tables.items()}

@@ -5,7 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from centavo.plans.inputs import loaded_warehouse, transactions_in, user_updates_in, users_in
 from centavo.plans.load_reports import row_counts
 from centavo.quality.spellings import with_standard_spelling
-from centavo.reports import activity, cashback_policy, customers, dashboards, finance, incentives, kpis
+from centavo.reports import (
+    activity,
+    cashback_policy,
+    customers,
+    dashboards,
+    finance,
+    incentives,
+    kpis,
+    loyalty,
+    refunds,
+)
 from centavo.settings import AS_OF
 from centavo.sources.raw import read_raw
 
@@ -113,6 +123,17 @@ def loyalty_points_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return incentives.loyalty_statements(transactions_in(spark, data_dir))
 
 
+def loyalty_points_liability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spent, expired and outstanding loyalty points by month of expiry, with the oldest points spent first."""
+    redemptions = read_raw(spark, data_dir, "loyalty_redemptions")
+    return loyalty.points_liability(transactions_in(spark, data_dir), redemptions, AS_OF)
+
+
+def refund_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each refund with its purchase, and the cashback that should have been taken back but wasn't."""
+    return refunds.match_refunds(read_raw(spark, data_dir, "refunds"), transactions_in(spark, data_dir))
+
+
 def user_base_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and value of the user base by every profile attribute."""
     return customers.user_base_profile(users_in(spark, data_dir), transactions_in(spark, data_dir))

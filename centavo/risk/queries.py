@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from centavo.plans.inputs import transactions_in, users_in
+from centavo.plans.lineage import without_lineage
+from centavo.reports.dashboards import RISK_EXPOSURE, publish_fraud_tables
 from centavo.risk import fraud, propagation, rings, rules, sequences
 from centavo.sources.raw import read_raw
+from centavo.sources.warehouse import Warehouse
 
 
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +63,9 @@ def linked_account_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How close each user and merchant stands to confirmed fraud, to rank whom to review next."""
     return propagation.propagate_risk(transactions_in(spark, data_dir), read_raw(spark, data_dir, "fraud_reviews"))
+
+
+def risk_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published monthly exposure under every risk signal, with the fraud losses stored beside it."""
+    inputs = transactions_in(spark, data_dir), users_in(spark, data_dir), read_raw(spark, data_dir, "fraud_reviews")
+    return without_lineage(publish_fraud_tables(Warehouse.temporary(spark), *inputs)[RISK_EXPOSURE])

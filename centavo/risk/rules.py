@@ -1,6 +1,6 @@
 """Rules that single out transactions, users and merchants which distort the figures."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from centavo.functions.dates import age_in_years, day_of
@@ -20,19 +20,28 @@ SPIKE_MIN_TRANSACTIONS = 10
 SPIKE_FACTOR = 5
 
 
+def amount_quartiles(transactions: DataFrame) -> DataFrame:
+    """The exact ``lower_quartile`` and ``upper_quartile`` of each category's purchases."""
+    return cut_points(transactions.where(is_purchase()), ["product_category"], F.col("product_amount"), 4).select(
+        "product_category", F.col("cuts")[0].alias("lower_quartile"), F.col("cuts")[2].alias("upper_quartile")
+    )
+
+
+def is_outlier(spreads: int = OUTLIER_SPREADS) -> Column:
+    """True for an amount more than ``spreads`` interquartile ranges above the upper of its ``amount_quartiles``."""
+    lower, upper = F.col("lower_quartile"), F.col("upper_quartile")
+    return F.col("product_amount") > upper + spreads * (upper - lower)
+
+
 def amount_outliers(transactions: DataFrame, spreads: int = OUTLIER_SPREADS) -> DataFrame:
     """Purchases more than ``spreads`` interquartile ranges above the exact upper quartile of their category."""
     purchases = transactions.where(is_purchase()).select(
         "transaction_id", "user_id", "product_category", "product_amount"
     )
-    quartiles = cut_points(purchases, ["product_category"], F.col("product_amount"), 4).select(
-        "product_category", F.col("cuts")[0].alias("lower_quartile"), F.col("cuts")[2].alias("upper_quartile")
-    )
-    lower, upper = F.col("lower_quartile"), F.col("upper_quartile")
     return (
-        lookup_group(purchases, materialize(quartiles), ["product_category"], "inner")
-        .where(F.col("product_amount") > upper + spreads * (upper - lower))
-        .select(*purchases.columns, lower, upper)
+        lookup_group(purchases, materialize(amount_quartiles(purchases)), ["product_category"], "inner")
+        .where(is_outlier(spreads))
+        .select(*purchases.columns, "lower_quartile", "upper_quartile")
     )
 
 
@@ -65,6 +74,16 @@ def cashback_abusers(
     )
 
 
+def is_before_activation(day: Column) -> Column:
+    """Whether a day lies before the payer's ``activation_date``; false if either is missing."""
+    return (day < F.col("activation_date")).eqNullSafe(True)
+
+
+def is_under_age(day: Column) -> Column:
+    """Whether the payer's ``birth_date`` makes them a minor on a day; false if either is missing."""
+    return (age_in_years("birth_date", day) < ADULT_AGE).eqNullSafe(True)
+
+
 def ineligible_transactions(transactions: DataFrame, users: DataFrame) -> DataFrame:
     """Transactions made before their payer's activation day, or while the payer was a minor."""
     dated = transactions.select("transaction_id", "user_id", "transaction_date", "product_amount", "cashback").dropna(
@@ -75,8 +94,8 @@ def ineligible_transactions(transactions: DataFrame, users: DataFrame) -> DataFr
         lookup(dated, one_row_per_user(users, "activation_date", "birth_date"), ["user_id"], "inner")
         .select(
             *dated.columns,
-            (day < F.col("activation_date")).eqNullSafe(True).alias("before_activation"),
-            (age_in_years("birth_date", day) < ADULT_AGE).eqNullSafe(True).alias("under_age"),
+            is_before_activation(day).alias("before_activation"),
+            is_under_age(day).alias("under_age"),
         )
         .where(F.col("before_activation") | F.col("under_age"))
     )

@@ -41,23 +41,28 @@ def double_charges(transactions: DataFrame, within_seconds: int = DOUBLE_CHARGE_
     )
 
 
-def velocity_alerts(transactions: DataFrame, seconds: int = BURST_SECONDS, size: int = BURST_SIZE) -> DataFrame:
-    """The days on which a transaction was at least the ``size``-th of its user within ``seconds``."""
+def burst_moments(transactions: DataFrame, seconds: int = BURST_SECONDS, size: int = BURST_SIZE) -> DataFrame:
+    """The moments at which a user's transactions within ``seconds``, the ``burst``, came to at least ``size``."""
 
-    def alerts(payments: DataFrame) -> DataFrame:
+    def bursts(payments: DataFrame) -> DataFrame:
         moments = payments.groupBy("user_id", "transaction_date").agg(F.count_distinct("transaction_id").alias("ids"))
-        return (
-            with_recent_sum(moments, ["user_id"], "transaction_date", "ids", seconds, "burst")
-            .where(F.col("burst") >= size)
-            .groupBy("user_id", day_of("transaction_date").alias("alert_date"))
-            .agg(
-                F.sum("ids").alias("flagged_transactions"),
-                F.max("burst").alias("peak_burst"),
-                F.min("transaction_date").alias("first_flagged_at"),
-            )
-        )
+        counted = with_recent_sum(moments, ["user_id"], "transaction_date", "ids", seconds, "burst")
+        return counted.where(F.col("burst") >= size)
 
-    return per_key(transactions.select("transaction_id", "user_id", "transaction_date").dropna(), ["user_id"], alerts)
+    return per_key(transactions.select("transaction_id", "user_id", "transaction_date").dropna(), ["user_id"], bursts)
+
+
+def velocity_alerts(transactions: DataFrame, seconds: int = BURST_SECONDS, size: int = BURST_SIZE) -> DataFrame:
+    """The days on which a transaction was at least the ``size``-th of its user within ``seconds``."""
+    return (
+        burst_moments(transactions, seconds, size)
+        .groupBy("user_id", day_of("transaction_date").alias("alert_date"))
+        .agg(
+            F.sum("ids").alias("flagged_transactions"),
+            F.max("burst").alias("peak_burst"),
+            F.min("transaction_date").alias("first_flagged_at"),
+        )
+    )
 
 
 def failed_payment_recovery(transactions: DataFrame, within_seconds: int = RETRY_SECONDS) -> DataFrame:

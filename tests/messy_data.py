@@ -67,6 +67,8 @@ def messy_tables(seed: int = 1) -> dict[str, Rows]:
             }
             for number, row in enumerate(reviewed)
         ],
+        "refunds": [_refund(rng, number, payment) for number, payment in enumerate(rng.choices(payments, k=1200))],
+        "loyalty_redemptions": _redemptions(rng),
         "state_regions": [
             {"uf": code, "state_name": name, "macro_region": f"REGION {ord(code[0]) % 3}"}
             for name, code in STATE_CODES.items()
@@ -140,6 +142,28 @@ def _payment(rng: random.Random, transaction_id: int | None) -> dict[str, Any]:
     return _with_nulls(rng, payment)
 
 
+def _refund(rng: random.Random, refund_id: int, payment: dict[str, Any]) -> dict[str, Any]:
+    refund = {
+        "transaction_id": rng.choice([payment["transaction_id"], None]),
+        "user_id": payment["user_id"],
+        "merchant_name": payment["merchant_name"],
+        "refund_amount": rng.choice([payment["product_amount"], Decimal(rng.choice(AMOUNTS))]),
+        "cashback_reversed": rng.choice(CASHBACKS),
+    }
+    refunded_at = (payment["transaction_date"] or ANCHORS[1]) + rng.choice([1, 1, 30, -1]) * _step(rng)
+    return _with_nulls(rng, refund) | {"refund_id": refund_id, "refunded_at": refunded_at}
+
+
+def _redemptions(rng: random.Random) -> Rows:
+    """Some are for more points than anyone has, and some are delivered twice."""
+    redemptions = [
+        _with_nulls(rng, {"user_id": user_id, "points": rng.choice([-5, 0, 1, 10, 40, 40, 150, 900])})
+        | {"redemption_id": number, "redeemed_at": _moment(rng)}
+        for number, user_id in enumerate(rng.choices([HOT_USER] * 150 + USER_IDS, k=1500))
+    ]
+    return redemptions + rng.choices(redemptions, k=100)
+
+
 def _feed(rng: random.Random, records: Rows, key: str) -> Rows:
     """The records as changes: some deletions, many ties in time, and some rows delivered twice."""
     changes = []

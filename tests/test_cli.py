@@ -9,7 +9,6 @@ from centavo.plans import extract, gold, history, merchants, silver
 from centavo.quality.gate import HISTORY
 from centavo.quality.quarantine import QUARANTINE
 from centavo.sketches.active_users import DAILY_SKETCHES
-from centavo.sources.tables import StoredTable
 from centavo.sources.warehouse import LAYERS, Warehouse
 from tests.messy_data import deliver, write_tables
 from tests.support import CLEAN_PAYMENT, CLEAN_USER, frame, rows_of
@@ -37,6 +36,8 @@ def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path, caplog):
     assert main(["gate", *lake, "--with-bronze"]) == 1
     runs = warehouse.read(HISTORY).groupBy("checked_at").agg(F.count("*"), F.count_if(~F.col("success")))
     assert [row[1:] for row in rows_of(runs)] == [(50, 0), (50, 0), (50, 1), (60, 1)]
+    assert main(["compact", *lake, "--min-appends", "2"]) == 0
+    assert len(warehouse.table(HISTORY).current().folders) == 1 and warehouse.read(HISTORY).count() == 210
     assert main(["export", *lake]) == 0
     assert rows_of(warehouse.read(extract.DASHBOARD_EXTRACT).select("income_range")) == [("UNKNOWN",)] * 2
     assert main(["stream", "active_users_by_income", *data, *lake]) == 0
@@ -52,8 +53,9 @@ def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path, caplog):
     deliver(tmp_path / "data", "raw_transactions", [CLEAN_PAYMENT])
     assert main(["refresh", *data, *lake]) == 1
     assert warehouse.read(silver.TRANSACTIONS).count() == 2
+    assert main(["erase", *data, *lake]) == 0
     assert main(["quarantine", *lake]) == 0
-    assert rows_of(warehouse.read(QUARANTINE).select("reasons")) == [("id_repeated",)] * 2
+    assert rows_of(spark.table(warehouse.catalog_name(QUARANTINE)).select("reasons")) == [("id_repeated",)] * 2
 
 
 def test_raw_tables_can_come_from_the_catalog(spark, tmp_path):
@@ -76,7 +78,7 @@ def test_files_are_loaded_once_and_join_the_next_refresh(spark, tmp_path):
 
 def test_superseded_folders_are_listed(spark, warehouse, capsys):
     superseded = []
-    for table in (warehouse.table("gold.things"), StoredTable(warehouse.root / "streams/quality_monitor/results")):
+    for table in (warehouse.table("silver.things"), warehouse.table("gold.things")):
         table.replace(spark.range(1))
         superseded += [(table.folder / name).path for name in table.current().folders]
         table.replace(spark.range(2))

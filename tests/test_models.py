@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from centavo.functions.dates import midnight
 from centavo.models import anomalies, categories, churn, forecast, fraud, offers, queries, segments, uplift
+from centavo.models.customer_value import forecast_customer_value
 from centavo.plans import silver
-from centavo.plans.inputs import transactions_in
+from centavo.plans.inputs import transactions_in, users_in
 from centavo.risk.fraud import verdicts
 from centavo.settings import AS_OF
 from centavo.sources.raw import read_raw
@@ -77,7 +78,9 @@ def test_churn_probabilities_rank_and_match_what_happened(spark, sample_dir, sam
     assert predicted.set_index("user_id").last_transaction_date.to_dict() == last_seen.to_dict()
 
 
-@pytest.mark.parametrize("model", [churn.churn_probabilities, forecast.forecast_volume, offers.merchant_offers])
+@pytest.mark.parametrize(
+    "model", [churn.churn_probabilities, forecast.forecast_volume, offers.merchant_offers, forecast_customer_value]
+)
 def test_rows_from_the_cutoff_on_have_no_influence(spark, messy_dir, model):
     transactions, cutoff = transactions_in(spark, messy_dir), queries.TRAINING_CUTOFF
     assert_same_rows(model(transactions, cutoff), model(before(transactions, cutoff), cutoff))
@@ -118,6 +121,38 @@ def test_the_forecast_continues_a_weekly_rhythm_and_is_never_negative(spark):
         assert volume == pytest.approx(0 if category else 300 if day.weekday() == 4 else 100, rel=0.01)
 
 
+def test_history_from_over_half_a_year_ago_influences_the_forecast(spark, sample_dir):
+    transactions, amount = transactions_in(spark, sample_dir), F.col("product_amount")
+    is_old = F.col("transaction_date") < midnight(date(2024, 12, 1))
+    richer_past = transactions.withColumn("product_amount", F.when(is_old, 3 * amount).otherwise(amount))
+    usual, changed = (
+        forecast.forecast_volume(rows, queries.FORECAST_START).agg(F.sum("forecast_tpv")).first()[0]
+        for rows in (transactions, richer_past)
+    )
+    assert changed != pytest.approx(usual, rel=0.02)
+
+
+def test_customer_values_beat_repeating_the_last_twelve_weeks(spark, sample_dir, sample):
+    predicted = pandas_of(queries.customer_value_forecast(spark, sample_dir)).set_index("user_id")
+    weeks = pd.Timedelta(weeks=12)
+
+    def sums_from(start):
+        rows = sample[sample.transaction_date.between(start, start + weeks, "left")]
+        money = rows[["product_amount", "transaction_fee", "cashback"]].astype(float)
+        return money.groupby(rows.user_id).sum().reindex(predicted.index).fillna(0).to_numpy()
+
+    expected, actual, repeated = predicted.iloc[:, :3].to_numpy(), sums_from(CUTOFF), sums_from(CUTOFF - weeks)
+    assert set(predicted.index) == set(sample[sample.transaction_date < CUTOFF].user_id.dropna())
+    assert (np.abs(expected - actual).sum(axis=0) <= 0.9 * np.abs(repeated - actual).sum(axis=0)).all()
+    assert expected.sum(axis=0) == pytest.approx(actual.sum(axis=0), rel=0.25)
+    assert predicted.expected_net_revenue.to_numpy() == pytest.approx(expected[:, 1] - expected[:, 2])
+
+
+def test_customer_values_are_finite_for_a_user_with_one_empty_row(spark):
+    rows = frame(spark, "raw_transactions", [{"user_id": 1, "transaction_date": "2025-05-31 23:59"}])
+    assert forecast_customer_value(rows, queries.TRAINING_CUTOFF).collect() == [(1, 0, 0, 0, 0)]
+
+
 def test_offers_are_new_complete_and_ordered(spark, data_dir):
     purchases = before(transactions_in(spark, data_dir), queries.TRAINING_CUTOFF).where("product_amount > 0")
     visits = pandas_of(purchases)[["user_id", "merchant_name"]].dropna().drop_duplicates()
@@ -187,6 +222,14 @@ def test_uplift_gives_no_advice_without_evidence(spark, data_dir):
     thin = estimates[(estimates.users < uplift.MIN_USERS) | estimates.standard_error.isna()]
     assert not estimates.duplicated(list(uplift.SEGMENT)).any()
     assert len(thin) and (thin.recommendation == "unclear").all()
+    assert estimates[estimates.users == 0].volume_per_cashback.isna().all()
+
+
+def test_uplift_returns_every_segment_with_a_purchase(spark, sample_dir):
+    incomes = silver.one_row_per_user(users_in(spark, sample_dir), "income_range")
+    purchases = transactions_in(spark, sample_dir).where("product_amount > 0").join(incomes, "user_id", "left")
+    returned = queries.cashback_uplift(spark, sample_dir).select(*uplift.SEGMENT)
+    assert_same_rows(returned, purchases.select(*uplift.SEGMENT).distinct())
 
 
 def test_anomaly_scores_cover_every_row(spark, messy_dir, no_broadcast):
