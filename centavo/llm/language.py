@@ -28,6 +28,8 @@ _HASH_BITS = 16
 _TEXTS_PER_PRODUCT = 16
 # Turns regression outputs, near 1 for the right language and near 0 for the others, into a confidence.
 _SHARPNESS = 10.0
+# The output that "none of these languages" is given, so that a text which resembles none is not sure to be in one.
+_UNKNOWN_OUTPUT = 0.1
 
 
 @dataclass(frozen=True)
@@ -38,8 +40,9 @@ class LanguageModel:
     weights: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        outputs = _SHARPNESS * _presence_products(texts, self.weights).astype(np.float64)
-        confidence = 1 / np.exp(outputs - outputs.max(axis=1, keepdims=True)).sum(axis=1)
+        outputs = _presence_products(texts, self.weights).astype(np.float64)
+        rivals = np.insert(outputs, 0, _UNKNOWN_OUTPUT, axis=1)
+        confidence = 1 / np.exp(_SHARPNESS * (rivals - outputs.max(axis=1, keepdims=True))).sum(axis=1)
         return struct_of(language=pa.array(self.languages).take(outputs.argmax(axis=1)), score=confidence)
 
 

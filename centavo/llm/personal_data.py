@@ -4,9 +4,8 @@ Patterns find the standard forms. A character-level tagger, which reads every ch
 miss, such as phone numbers without a country code and mistyped card numbers. Nothing is shuffled.
 """
 
-from bisect import bisect_left
+import re
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
 from random import Random
 
 import numpy as np
@@ -20,9 +19,9 @@ from centavo.llm.tagger import Tagger, fit_tagger, symbols_of
 from centavo.llm.texts import map_texts, text_chunks
 
 TRAINING_WINDOW = 80
-# No address or number is shorter, as in a@b.co or 1.1.1.1, so a shorter span of the tagger is a slip.
-MIN_SPAN = 6
 
+# No address or number has under six characters, as in a@b.co, or white space at its ends, or a line break in it.
+_POSSIBLE_VALUE = re.compile(r"\S.{4,}\S")
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _EXAMPLE = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
 _FOUND = pa.list_(pa.struct([*_SPAN, ("by_pattern", pa.bool_())]))
@@ -65,7 +64,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
     """Add ``spans``, the (kind, start, end, by_pattern) of all personal data in the whole ``text``, by kind and start.
 
     Positions are code points, with the end excluded. Every span of a pattern stays, also where two kinds overlap, and
-    the tagger adds those that overlap none of them. A null or empty text has no spans. Every row is returned, repeated
+    the tagger adds what it finds outside of these. A null or empty text has no spans. Every row is returned, repeated
     or not, with its other columns; one named ``spans`` is replaced.
     """
 
@@ -109,16 +108,19 @@ def _training_windows(text: str, spans: list[dict] | None) -> Iterator[bytes]:
 def _all_spans(texts: list[str], tagger: Tagger | None) -> list[list[tuple[str, int, int, bool]]]:
     tagged: list[list[Span]] = [[] for _ in texts]
     for row, kind, start, end in tagger.spans(symbols_of(texts)).tolist() if tagger else ():
-        if end - start >= MIN_SPAN:
-            tagged[row].append((KINDS[kind], start, end))
-    return [_reconciled(list(pattern_spans(text)), own) for text, own in zip(texts, tagged)]
-
-
-def _reconciled(matched: list[Span], tagged: list[Span]) -> list[tuple[str, int, int, bool]]:
-    by_start = sorted((start, end) for _, start, end in matched)
-    furthest_end = [0, *accumulate((end for _, end in by_start), max)]
-    added = [span for span in tagged if furthest_end[bisect_left(by_start, (span[2],))] <= span[1]]
-    spans = [(*span, True) for span in matched] + [(*span, False) for span in added]
+        tagged[row].append((KINDS[kind], start, end))
+    return list(map(_reconciled, texts, tagged))
+
+
+def _reconciled(text: str, tagged: list[Span]) -> list[tuple[str, int, int, bool]]:
+    spans = [(*span, True) for span in pattern_spans(text)]
+    if tagged:
+        characters = list(text)
+        for _, start, end, _ in spans:
+            characters[start:end] = "\n" * (end - start)
+        unmatched = "".join(characters)
+        for kind, start, end in tagged:
+            spans += [(kind, *value.span(), False) for value in _POSSIBLE_VALUE.finditer(unmatched, start, end)]
     return sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1]))
 
 

@@ -62,6 +62,7 @@ def with_planted_values(text: str, random: Random, spacing: int = 200) -> tuple[
     """The text with a made-up value about every ``spacing`` characters, and the spans of all its personal data.
 
     Half of the values are personal data, partly in forms that the patterns miss. The others only look like it.
+    Now and then one follows another directly.
     """
     found = sorted(pattern_spans(text, checked=False), key=lambda span: span[1])
     words = re.findall("[A-Za-z]{2,12}", text) or ["mail"]
@@ -76,7 +77,7 @@ def with_planted_values(text: str, random: Random, spacing: int = 200) -> tuple[
     for kind, start, end in [*found, (None, len(text), len(text))]:
         if start < done:
             continue
-        while (space := text.find(" ", done + random.randrange(1, 2 * spacing), start)) >= 0:
+        while (space := text.find(" ", done + max(random.randrange(-spacing // 3, 2 * spacing), 0), start)) >= 0:
             planted = random.choice([*KINDS, *[None] * len(KINDS)])
             form = random.choice(_PERSONAL_FORMS.get(planted, _HARMLESS_FORMS))
             value = "".join(fillers[mark]() if mark in fillers else mark for mark in form)

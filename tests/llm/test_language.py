@@ -42,7 +42,7 @@ def test_only_labelled_texts_with_letters_teach_a_language(model):
 def test_unknown_scripts_and_texts_without_letters_are_dropped(spark, model):
     texts = [prose(900, 20), "1 " * 50_000 + prose(901, 20, "bb"), "完全不同的文字", "12 + 34", "", None]
     docs = documents(spark, [(number, text, "wrong") for number, text in enumerate(texts)])
-    assert [row[0] for row in rows_of(drop_unidentified(docs, model, min_score=0.9))] == [0, 1]
+    assert [row[0] for row in rows_of(drop_unidentified(docs, model))] == [0, 1]
     predicted = [row[1] for row in rows_of(identify_languages(docs, model).select("doc_id", "lang_pred"))]
     assert predicted[:2] + predicted[3:] == ["aa", "bb", "und", "und", "und"]
 

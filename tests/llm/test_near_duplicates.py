@@ -40,7 +40,7 @@ def edited(text, rng, edits):
 
 @pytest.fixture
 def tile_sizes(monkeypatch):
-    """The sizes of the tiles of each round of comparisons."""
+    """The sizes of the tiles of each step that compares texts."""
     sizes, confirm = [], near_duplicates._confirmed_links
 
     def recording(tiles, *others):

@@ -99,6 +99,12 @@ def test_a_value_across_the_edge_of_two_windows_is_one_span(tagger):
     assert tagger.spans(symbols_of(texts)).tolist() == [[row, 3, start, start + 14] for row, start in enumerate(starts)]
 
 
+def test_values_side_by_side_are_all_redacted_although_no_pattern_accepts_them(spark, tagger):
+    text = f"{prose(0, 9)} +1 (614) 555-0142 4000123456789011 {prose(1, 9)}"
+    ((redacted,),) = rows_of(redact_personal_data(documents(spark, [(1, text)]), tagger).select("text"))
+    assert not list(pattern_spans(text)) and not re.search("[0-9]", redacted)
+
+
 def test_the_sample_keeps_every_span_of_the_patterns(spark, sample_dir, tagger, monkeypatch):
     monkeypatch.setattr(queries, "train_tagger", lambda labelled: tagger)
     texts, added = {row["doc_id"]: row["text"] for row in sample_table(sample_dir, "documents")}, 0
