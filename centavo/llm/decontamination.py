@@ -62,7 +62,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Ti
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
         seeds = _SeedIndex(own["item_id"].to_pylist(), own["text"].combine_chunks(), tiling)
         matches = map_texts(seeds.match_texts, F.col("text"), pa.list_(_MATCH))
-        return materialize(docs.select("doc_id", _row_key(docs).alias("row_key"), F.inline(matches)))
+        return materialize(docs.select("doc_id", _row_key().alias("row_key"), F.inline(matches)))
 
     return union_all(map(matches_of_part, range(parts)))
 
@@ -75,7 +75,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Ti
     """
     best = F.min(F.struct(-F.col("coverage"), "item_id", "coverage")).alias("best")
     found = benchmark_matches(docs, benchmark, tiling).groupBy("row_key").agg(best)
-    keys = materialize(docs.select("doc_id", _row_key(docs).alias("row_key")))
+    keys = materialize(docs.select("doc_id", _row_key().alias("row_key")))
     return lookup(keys, found, ["row_key"]).select(
         "doc_id",
         F.col("best").isNotNull().alias("contaminated"),
@@ -86,7 +86,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Ti
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
     """The rows, with all their columns, for which ``benchmark_matches`` finds nothing."""
-    return KeySet(benchmark_matches(docs, benchmark, tiling).select("row_key")).drop(docs, _row_key(docs))
+    return KeySet(benchmark_matches(docs, benchmark, tiling).select("row_key")).drop(docs, _row_key())
 
 
 def greedy_tiles(text: np.ndarray, item: np.ndarray, min_words: int) -> list[Tile]:
@@ -146,8 +146,8 @@ def _free_windows(words: np.ndarray, free: np.ndarray, width: int) -> tuple[np.n
     return starts, (running[starts + width] - running[starts]) * inverses[starts]
 
 
-def _row_key(docs: DataFrame) -> Column:
-    return F.xxhash64(docs["doc_id"], docs["text"])
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "text")
 
 
 def _plain_words(texts: pa.Array) -> Ragged:

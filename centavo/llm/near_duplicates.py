@@ -61,12 +61,12 @@ def drop_near_duplicates(
     sketches = _sketches(docs, similarity)
     components = _components(docs, sketches, similarity, tile_shingles)
     copies = KeySet(materialize(components.where(F.col("doc_id") != F.col("component")).select("doc_id")))
-    kept = copies.drop(docs, docs["doc_id"])
+    kept = copies.drop(docs, "doc_id")
     row_counts = sketches.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count()
     if not (repeated := KeySet(materialize(row_counts.where(F.col("count") > 1).select("doc_id")))):
         return kept
-    once = repeated.keep(kept, docs["doc_id"]).dropDuplicates(["doc_id", "text"])
-    return repeated.drop(kept, docs["doc_id"]).union(once)
+    once = repeated.keep(kept, "doc_id").dropDuplicates(["doc_id", "text"])
+    return repeated.drop(kept, "doc_id").union(once)
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -87,15 +87,15 @@ def _components(docs: DataFrame, sketches: DataFrame, similarity: Similarity, ti
     copy_links = linkable.join(firsts, "fingerprint").select("doc_id", "linked_id")
 
     members = _neighbourhoods(sets)
-    candidates = KeySet(members.select("doc_id")).keep(docs, docs["doc_id"])
-    texts = materialize(candidates.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).distinct())
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = materialize(KeySet(members.select("doc_id")).keep(texts, "doc_id").distinct())
     tile_counts = members.groupBy("pivot").agg(_blocks(F.sum("weight"), F.count("*") - 1, tile_shingles).alias("tiles"))
     crowded = materialize(tile_counts.where(F.col("tiles") > 1))
     components = _connect(_confirmed_links(_tiles_around_pivots(members, crowded), texts, similarity).union(copy_links))
 
     if crowded_tiles := crowded.agg(F.sum("tiles")).first()[0]:
         members = materialize(members.join(crowded, "pivot", "left_semi").join(components, "doc_id", "left"))
-        texts = KeySet(members.select("doc_id")).keep(texts, texts["doc_id"])
+        texts = KeySet(members.select("doc_id")).keep(texts, "doc_id")
         stripes = math.ceil(crowded_tiles * tile_shingles / _STRIPE_SHINGLES)
         hopeless = _too_original(texts, sketches, similarity, stripes)
         remaining = members.join(hopeless, "doc_id", "left_anti").withColumn("component", _component())

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from centavo.functions.columns import ColumnOrName, as_column
+from centavo.operators.bloom import with_possible_match
+
 # The most 64-bit keys that are broadcast: 16 MB before they are hashed.
 MAX_BROADCAST_KEYS = 2_000_000
 
@@ -11,24 +14,30 @@ class KeySet:
     """A stored column of 64-bit keys, to filter other tables by.
 
     Up to ``MAX_BROADCAST_KEYS`` they are broadcast, and the filtered rows stay where they are. Beyond that, the
-    same rows come from a shuffled join.
+    same rows come from a shuffled join, which only those enter that a Bloom filter can't rule out.
     """
 
     def __init__(self, keys: DataFrame):
-        stored = keys.toDF("key")
-        self._count = stored.count()
-        self._keys = F.broadcast(stored) if self._count <= MAX_BROADCAST_KEYS else stored
+        self._keys, self._count = keys.toDF("key"), keys.count()
 
     def __len__(self) -> int:
         return self._count
 
-    def keep(self, rows: DataFrame, key: Column) -> DataFrame:
-        """The rows whose key is in the set. Name its columns through the table, as in ``rows["doc_id"]``."""
-        return rows.join(self._keys, key == self._keys["key"], "left_semi")
+    def keep(self, rows: DataFrame, key: ColumnOrName) -> DataFrame:
+        """The rows whose key is in the set."""
+        return self._filter(rows, key, "left_semi")
 
-    def drop(self, rows: DataFrame, key: Column) -> DataFrame:
+    def drop(self, rows: DataFrame, key: ColumnOrName) -> DataFrame:
         """The rows whose key is null or not in the set."""
-        return rows.join(self._keys, key == self._keys["key"], "left_anti")
+        return self._filter(rows, key, "left_anti")
+
+    def _filter(self, rows: DataFrame, key: ColumnOrName, how: str) -> DataFrame:
+        keyed = rows.select(as_column(key).cast("long").alias("key"), F.struct("*").alias("row"))
+        if self._count <= MAX_BROADCAST_KEYS:
+            return keyed.join(F.broadcast(self._keys), "key", how).select("row.*")
+        marked = with_possible_match(keyed, self._keys, ["key"], "possible")
+        joined = marked.where("possible").join(self._keys, "key", how)
+        return (joined if how == "left_semi" else joined.unionByName(marked.where("NOT possible"))).select("row.*")
 
 
 def uniform_draw(*columns: Column | str) -> Column:
