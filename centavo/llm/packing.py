@@ -51,7 +51,7 @@ def estimate_pieces(docs: DataFrame, capacity: int = 2048) -> int:
     return docs.agg(F.sum(F.floor(F.coalesce(F.octet_length("text"), F.lit(0)) / capacity) + 1)).first()[0] or 0
 
 
-def pack_pieces(pieces: DataFrame, n_pieces: int, capacity: int = 2048, pool_pieces: int = 16_000) -> DataFrame:
+def pack_pieces(pieces: DataFrame, n_pieces: int, capacity: int = 2048, pool_pieces: int = 8_000) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, so that few sequences hold all pieces without gaps.
 
     Needs ``doc_id``, ``piece`` and a ``length`` of 1 to ``capacity``; all other columns pass through, except that the

@@ -14,6 +14,7 @@ from centavo.llm.quality import score_quality, train_quality_model
 from centavo.llm.selection import in_fold
 from centavo.llm.sharding import assign_shards
 from centavo.llm.shingles import Similarity
+from centavo.llm.texts import use_small_batches
 from centavo.llm.token_files import read_token_files, write_token_files
 from centavo.llm.tokens import Vocabulary
 from centavo.llm.vector_search import build_approximation_file, integer_vectors, top_k
@@ -128,4 +129,5 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

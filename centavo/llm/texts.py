@@ -15,10 +15,20 @@ from centavo.llm.arrays import Ragged, index_ranges, mix, numbers_at_each_byte,
 CHUNK_BYTES = 2**21
 # What a row counts for beside its text, which bounds the number of empty or tiny texts in a chunk.
 _ROW_BYTES = 256
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Kept = TypeVar("Kept")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python a few chunks of text at a time, unless the session has chosen a size itself.
+
+    A batch is held several times over outside the heap, so this lowers the memory that an executor needs.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 7 * CHUNK_BYTES // 2)
+
+
 def chunk_slices(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive rows with at most ``max_bytes`` of text. A longer text is not cut, but makes a chunk by itself."""
     ends = offsets_of(byte_lengths(texts) + _ROW_BYTES)
