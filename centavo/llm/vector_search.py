@@ -125,7 +125,7 @@ def _search(candidates: pa.Table, asking: pa.Table, marks: np.ndarray, k: int) -
         low, high = marks[:, :-1], marks[:, 1:] - 1
         centres = ((low + high) / 2)[np.arange(width), cells]
         radii = ((high - low) / 2 + _ROUNDING * (np.abs(low) + np.abs(high)))[np.arange(width), cells]
-        exact = _as_matrix(candidates["vector"], width)
+        exact = candidates["vector"].combine_chunks()
         for batch in asking.to_batches(_QUERIES_PER_SCAN):
             vectors = _as_matrix(batch["vector"], width)
             estimates, errors = vectors.astype(float) @ centres.T, np.abs(vectors, dtype=float) @ radii.T
@@ -146,13 +146,13 @@ def _reading_order(estimate: np.ndarray, error: np.ndarray, allowed: np.ndarray,
 
 
 def _read_until_certain(
-    exact: np.ndarray, ids: np.ndarray, query: np.ndarray, order: np.ndarray, ceilings: np.ndarray, k: int
+    exact: pa.Array, ids: np.ndarray, query: np.ndarray, order: np.ndarray, ceilings: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The best rows and their scores. Each step reads as many vectors as all before it, so many ties stay cheap."""
     best, scores, read = order[:0], np.empty(0, np.int64), 0
     while read < len(order) and (len(best) < k or ceilings[read] >= scores[-1]):
         rows = order[read : read + max(read, k)]
-        best, scores = np.concatenate([best, rows]), np.concatenate([scores, exact[rows] @ query])
+        best, scores = np.append(best, rows), np.append(scores, _as_matrix(exact.take(rows), len(query)) @ query)
         leaders = np.lexsort((ids[best], -scores))[:k]
         best, scores, read = best[leaders], scores[leaders], read + len(rows)
     return best, scores
