@@ -2,9 +2,12 @@
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import groupby
 
 from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,8 +91,18 @@ class QualityRun:
 
 
 def run_checks(warehouse: Warehouse, suite: Suite) -> QualityRun:
-    """Check the stored tables one after the other. They are only read, and an error in one doesn't stop the rest."""
-    return QualityRun(union_all(_check_table(warehouse, name, checks) for name, checks in suite.items()))
+    """Check the stored tables layer by layer. They are only read, and an error in one doesn't stop the rest.
+
+    The tables of a layer are checked side by side, so that the small one doesn't leave the cluster idle.
+    """
+    results = []
+    for _, names in groupby(suite, key=lambda name: name.partition(".")[0]):
+        with ThreadPoolExecutor() as pool:
+            for name in names:
+                # Each thread needs its own copy of the caller's job group and other local properties.
+                check = inheritable_thread_target(warehouse.spark)(_check_table)
+                results.append(pool.submit(check, warehouse, name, suite[name]))
+    return QualityRun(union_all(result.result() for result in results))
 
 
 def run_gate(warehouse: Warehouse, suite: Suite = GATE_CHECKS) -> QualityRun:
