@@ -1,10 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
-import io
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -95,10 +94,8 @@ def pandas_of(rows: DataFrame) -> pd.DataFrame:
 
 
 def plan_of(rows: DataFrame) -> str:
-    """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    """The physical plan as text. ``explain`` can only print it, and output can't be captured for one thread."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 @contextmanager
