@@ -5,8 +5,8 @@
    candidate pair lies in some neighbourhood, and a document is in few of them however many bands it shares.
 3. Neighbourhoods are compared in tiles of bounded size, each of which returns a spanning forest, never all links.
    A crowded neighbourhood is divided into tiles that each hold its pivot, which joins a large group in linear time.
-4. Members of a crowded neighbourhood that did not join its largest group are then compared with all the others,
-   unless they have too many shingles of their own to be linked with any. No candidate pair is given up.
+4. Members of a crowded neighbourhood that did not join its largest group are then compared with the others, except
+   where the number of shingles that no other document has rules out a link. No candidate pair is given up.
 
 Aggregates by set, bucket and pivot are stored before they are joined back. Both sides of such a join then come
 straight from a shuffle, which lets adaptive execution split a hot key over many tasks.
@@ -35,6 +35,8 @@ _LEAST_WEIGHT = 512
 # The last step sends each text to every other block of its neighbourhood, so larger blocks pay off there.
 _LARGE_BLOCK_TILES = 2
 _STRIPE_SHINGLES = 2**21
+# The traits of a member, as bits. Two members that have one in common need not be compared.
+_DISTINCTIVE, _JOINED, _TRAIT_SETS = 1, 2, 4
 
 
 def near_duplicate_groups(
@@ -89,16 +91,20 @@ def _components(docs: DataFrame, sketches: DataFrame, similarity: Similarity, ti
     members = _neighbourhoods(sets)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     texts = materialize(KeySet(members.select("doc_id")).keep(texts, "doc_id").distinct())
-    tile_counts = members.groupBy("pivot").agg(_blocks(F.sum("weight"), F.count("*") - 1, tile_shingles).alias("tiles"))
-    crowded = materialize(tile_counts.where(F.col("tiles") > 1))
+    tile_count = F.least(F.ceil(F.sum("weight") / tile_shingles), F.count("*") - 1)
+    crowded = materialize(members.groupBy("pivot").agg(tile_count.alias("tiles")).where(F.col("tiles") > 1))
     components = _connect(_confirmed_links(_tiles_around_pivots(members, crowded), texts, similarity).union(copy_links))
 
     if crowded_tiles := crowded.agg(F.sum("tiles")).first()[0]:
         members = materialize(members.join(crowded, "pivot", "left_semi").join(components, "doc_id", "left"))
         texts = KeySet(members.select("doc_id")).keep(texts, "doc_id")
         stripes = math.ceil(crowded_tiles * tile_shingles / _STRIPE_SHINGLES)
-        hopeless = _too_original(texts, sketches, similarity, stripes)
-        remaining = members.join(hopeless, "doc_id", "left_anti").withColumn("component", _component())
+        remaining = (
+            members.join(_originality(texts, sketches, similarity, stripes), "doc_id", "left")
+            .fillna(False, ["hopeless", "distinctive"])
+            .where(~F.col("hopeless"))
+            .withColumn("component", _component())
+        )
         tiles = _tiles_for_stragglers(materialize(remaining), _LARGE_BLOCK_TILES * tile_shingles)
         components = _connect(_confirmed_links(tiles, texts, similarity).union(components))
     return components
@@ -122,10 +128,6 @@ def _neighbourhoods(sets: DataFrame) -> DataFrame:
     return materialize(shared.select("pivot", "doc_id", "weight").distinct())
 
 
-def _blocks(weight: Column, documents: Column, block_shingles: int) -> Column:
-    return F.least(F.ceil(weight / block_shingles), documents)
-
-
 def _block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), blocks)
 
@@ -141,30 +143,42 @@ def _tiles_around_pivots(members: DataFrame, crowded: DataFrame) -> DataFrame:
 
 
 def _tiles_for_stragglers(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Tiles in which the members outside a neighbourhood's heaviest component meet all others, block by block."""
-    heaviest = F.max(F.struct("weight", "documents", "component"))
-    others = F.sum("weight") - heaviest["weight"], F.sum("documents") - heaviest["documents"]
-    straggling, joined = F.col("straggling"), F.col("joined")
-    unsettled = materialize(
+    """Tiles in which a neighbourhood's members meet block by block, unless they have a trait in common.
+
+    Two that have joined its heaviest component need no link, and two ``distinctive`` ones can't have any.
+    """
+    traits, other_traits = F.col("traits"), F.col("other_traits")
+    distinctive, joined = F.col("distinctive").cast("int"), (F.col("component") == F.col("heaviest")).cast("int")
+    # A block holds members with the same traits, and its number ends in their bits.
+    own = _TRAIT_SETS * _block_among(F.col("blocks")[traits]) + traits
+    others = F.sequence(other_traits, _TRAIT_SETS * F.col("other_blocks") - 1, F.lit(_TRAIT_SETS))
+    return (
+        members.join(_block_counts(members, block_shingles), "pivot")
+        .withColumn("traits", _DISTINCTIVE * distinctive + _JOINED * joined)
+        .select("*", own.alias("own"), F.posexplode("blocks").alias("other_traits", "other_blocks"))
+        .where((traits.bitwiseAND(other_traits) == 0) & (F.col("other_blocks") > 0))
+        .withColumn("other", F.explode(others))
+        .where(F.col("own") != F.col("other"))
+        .select(F.xxhash64("pivot", F.least("own", "other"), F.greatest("own", "other")).alias("tile"), "doc_id")
+    )
+
+
+def _block_counts(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Each ``pivot`` that has several components, with the ``heaviest`` and the ``blocks`` for each set of traits."""
+    weight, distinctive = F.least("weight", F.lit(block_shingles)), F.col("distinctive").cast("int")
+    halves = {"typical_weight": weight * (1 - distinctive), "distinctive_weight": weight * distinctive}
+    heaviest = F.max(F.struct("weight", "component", *halves))
+    by_traits = [*(F.sum(half) - heaviest[half] for half in halves), *(heaviest[half] for half in halves)]
+    return materialize(
         members.groupBy("pivot", "component")
-        .agg(F.sum("weight").alias("weight"), F.count("*").alias("documents"))
+        .agg(F.sum(weight).alias("weight"), *(F.sum(part).alias(half) for half, part in halves.items()))
         .groupBy("pivot")
         .agg(
+            F.count("*").alias("components"),
             heaviest["component"].alias("heaviest"),
-            _blocks(*others, block_shingles).alias("straggling"),
-            _blocks(heaviest["weight"], heaviest["documents"], block_shingles).alias("joined"),
+            F.array(*(F.ceil(total / block_shingles) for total in by_traits)).alias("blocks"),
         )
-        .where(straggling > 0)
-    )
-    # The blocks of the stragglers are numbered first.
-    is_straggler = F.col("component") != F.col("heaviest")
-    own = F.when(is_straggler, _block_among(straggling)).otherwise(straggling + _block_among(joined))
-    blocks_to_meet = F.when(is_straggler, straggling + joined).otherwise(straggling)
-    return (
-        members.join(unsettled, "pivot")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks_to_meet - 1)))
-        .where(own != F.col("other"))
-        .select(F.xxhash64("pivot", F.least(own, "other"), F.greatest(own, "other")).alias("tile"), "doc_id")
+        .where(F.col("components") > 1)
     )
 
 
@@ -181,10 +195,14 @@ def _confirmed_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity)
     return laid_out.mapInArrow(compare, "doc_id long, linked_id long")
 
 
-def _too_original(texts: DataFrame, sketches: DataFrame, similarity: Similarity, stripes: int) -> DataFrame:
-    """The documents of which too few shingles occur in any other of these texts for a link.
+def _originality(texts: DataFrame, sketches: DataFrame, similarity: Similarity, stripes: int) -> DataFrame:
+    """What follows for each ``doc_id`` from the number of its shingles that occur in no other of these texts.
+
+    At a similarity of t, two documents share at least t of the shingles of each, and 2t / (1 + t) of those of the
+    smaller one. A document that shares less than the first with all others together is ``hopeless``. One that shares
+    less than the second is ``distinctive``, and no two such can be linked. This clears a bucket that a common passage
+    or a form letter has filled, at a cost linear in the size of its documents.
 
-    This clears a bucket that a common passage has filled with unrelated documents, at a cost linear in their size.
     The shingles are dealt out into ``stripes`` by their hash, each at most once from a chunk of texts.
     """
 
@@ -218,9 +236,14 @@ def _too_original(texts: DataFrame, sketches: DataFrame, similarity: Similarity,
         .groupBy(F.col("key").alias("doc_id"))
         .agg(F.sum("count").alias("own"))
     )
-    most_own = F.sum("n_shingles") - similarity.percent * F.min("n_shingles") / 100
-    limits = sketches.groupBy("doc_id").agg(most_own.alias("most_own"))
-    return own.join(limits, "doc_id").where(F.col("own") > F.col("most_own")).select("doc_id")
+    # Where several texts have one id, the bounds must hold for each of them.
+    sizes = sketches.groupBy("doc_id").agg(F.sum("n_shingles").alias("total"), F.min("n_shingles").alias("least"))
+    shared, needed = F.col("total") - F.col("own"), similarity.percent * F.col("least")
+    return own.join(sizes, "doc_id").select(
+        "doc_id",
+        (100 * shared < needed).alias("hopeless"),
+        ((100 + similarity.percent) * shared < 2 * needed).alias("distinctive"),
+    )
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:

@@ -77,6 +77,15 @@ def test_neither_a_large_group_nor_a_common_passage_is_compared_pair_by_pair(spa
     assert max(tile_sizes[0]) < 40 and tile_sizes[1] == []
 
 
+def test_form_letters_are_compared_with_their_blank_form_but_not_with_each_other(spark, tile_sizes):
+    forms = prose(0, 100), prose(1, 100)
+    texts = [f"{forms[seed % 2]} {prose(seed, 15, 'bb')}" for seed in range(600)] + [forms[0]]
+    found = rows_of(near_duplicate_groups(documents(spark, enumerate(texts)), tile_shingles=8 * 512))
+    assert found == groups_by_all_pairs(texts, 80)
+    assert Counter(row[2] for row in found).most_common(2) == [(0, 301), (1, 1)]
+    assert sum(tile_sizes[1]) < 2 * sum(tile_sizes[0])
+
+
 @pytest.mark.parametrize("shared, linked", [(85, True), (84, False)])
 def test_the_threshold_is_exact(shared, linked):
     words = [f"w{number}" for number in range(104)]
