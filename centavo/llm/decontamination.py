@@ -27,6 +27,9 @@ from centavo.sources.scratch import materialize
 _TILE = pa.struct({"start": pa.int64(), "item_start": pa.int64(), "words": pa.int64()})
 _MATCH = pa.struct({"item_id": pa.int64(), "coverage": pa.float64(), "tiles": pa.list_(_TILE)})
 
+# Seeds that stand in the benchmark more often than this are stock phrases. Each item takes the lowest level it can.
+_STOCK_LEVELS = (8, 64, 512, 4096)
+
 Tile = tuple[int, int, int]
 
 
@@ -159,16 +162,24 @@ def _plain_words(texts: pa.Array) -> Ragged:
 
 
 class _SeedIndex:
-    """The seeds of a part of the benchmark, each with the places where it stands."""
+    """The seeds of a part of the benchmark, each with the items that it calls up.
+
+    A stock phrase such as "which of the following" would call up most items for most documents. It therefore doesn't
+    call up an item that stock phrases alone can't cover: a document that holds that item also has a rarer seed of it.
+    """
 
     def __init__(self, item_ids: list[int | None], texts: pa.Array, tiling: Tiling):
         self._item_ids, self._items, self._tiling = item_ids, _plain_words(texts), tiling
-        places = index_ranges(self._items.offsets[:-1], np.maximum(self._items.sizes - tiling.min_words + 1, 0))
-        seeds = window_hashes(self._items.values, tiling.min_words)[places]
-        order = np.argsort(seeds)
-        starts = np.flatnonzero(starts_run(seeds[order]))
-        self._seeds = seeds[order[starts]]
-        self._places = Ragged(places[order].astype(np.int32), np.append(starts, len(order)).astype(np.int32))
+        counts = np.maximum(self._items.sizes - tiling.min_words + 1, 0)
+        hashes = window_hashes(self._items.values, tiling.min_words)[index_ranges(self._items.offsets[:-1], counts)]
+        self._seeds, seeds, uses = np.unique(hashes, return_inverse=True, return_counts=True)
+        self._item_seeds = Ragged.of_sizes(seeds.astype(np.int32), counts)
+        owners, calling = self._item_seeds.owners().astype(np.int32), np.ones(len(seeds), bool)
+        for level in _STOCK_LEVELS:
+            mostly_stock = self._covered_enough(np.arange(len(counts)), np.flatnonzero(uses > level))
+            calling &= (uses[seeds] <= level) | mostly_stock[owners]
+        calls = np.bincount(seeds[calling], minlength=len(uses))
+        self._called_items = Ragged.of_sizes(owners[calling][np.argsort(seeds[calling])], calls)
         # Nearly every window of a document is ruled out by its leading bits, without a search.
         self._shift = 64 - min(len(seeds).bit_length() + 6, 24)
         self._leading = np.zeros(2 ** (64 - self._shift), bool)
@@ -188,14 +199,17 @@ class _SeedIndex:
         return pa.array(matches, pa.list_(_MATCH))
 
     def _match_text(self, text: np.ndarray, seeds: np.ndarray) -> Iterator[tuple[int | None, float, list[Tile]]]:
-        """Tile the items whose shared seeds cover enough of them, which tiles can never exceed."""
-        width, offsets = self._tiling.min_words, self._items.offsets
-        places = np.sort(self._places.take(seeds).values)
-        owners = np.searchsorted(offsets, places, "right") - 1
-        firsts = np.flatnonzero(starts_run(owners))
-        covered = np.add.reduceat(np.diff(places, append=places[-1] + width).clip(max=width), firsts)
-        items = owners[firsts]
-        for item in items[covered / (offsets[items + 1] - offsets[items]) >= self._tiling.min_coverage]:
-            tiles = greedy_tiles(text, self._items[item], width)
+        """Tile the items that the text's seeds call up and cover enough of."""
+        items = np.unique(self._called_items.take(seeds).values)
+        for item in items[self._covered_enough(items, seeds)]:
+            tiles = greedy_tiles(text, self._items[item], self._tiling.min_words)
             if (coverage := sum(words for _, _, words in tiles) / len(self._items[item])) >= self._tiling.min_coverage:
                 yield self._item_ids[item], coverage, tiles
+
+    def _covered_enough(self, items: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+        """Whether these seeds reach the coverage in each of the ascending items. Tiles can never cover more."""
+        width, own = self._tiling.min_words, self._item_seeds.take(items)
+        places = Ragged(index_ranges(self._items.offsets[items], own.sizes), own.offsets)
+        shared = places.where(np.isin(own.values, seeds))
+        covered = shared.sums(np.diff(shared.values, append=len(self._items.values)).clip(max=width))
+        return covered / np.maximum(own.sizes + width - 1, 1) >= self._tiling.min_coverage

@@ -4,9 +4,10 @@ import re
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from centavo.llm import queries
+from centavo.llm import decontamination, queries
 from centavo.llm.arrays import mix
 from centavo.llm.decontamination import Tiling, benchmark_matches, drop_contaminated, flag_contaminated, greedy_tiles
 from tests.llm.corpus import LONG_ID, ODD_ROWS, documents, prose, sample_table
@@ -41,6 +42,34 @@ def test_the_tiles_equal_those_of_the_plain_algorithm(min_words):
         assert greedy_tiles(text, item, min_words) == plain_tiles(text.tolist(), item.tolist(), min_words)
 
 
+def seed_index(items, tiling):
+    return decontamination._SeedIndex(list(range(len(items))), pa.array(map(" ".join, items)), tiling)
+
+
+@pytest.mark.parametrize("min_words, min_coverage", [(1, 0.9), (2, 0.7), (4, 0.5)])
+def test_the_seeds_lose_no_item_that_tiling_every_pair_finds(min_words, min_coverage):
+    rng = np.random.default_rng(0)
+    items, texts = ([rng.geometric(0.5, rng.integers(1, size)) for _ in range(60)] for size in (16, 40))
+    index = seed_index([map(str, item) for item in items], Tiling(min_words, min_coverage))
+    found = index.match_texts(pa.array(" ".join(map(str, text)) for text in texts)).to_pylist()
+    for text, matches in zip(texts, found):
+        tilings = [greedy_tiles(mix(text.astype(np.uint64)), mix(item.astype(np.uint64)), min_words) for item in items]
+        shares = [sum(words for _, _, words in tiles) / len(item) for tiles, item in zip(tilings, items)]
+        expected = [(number, share) for number, share in enumerate(shares) if share >= min_coverage]
+        assert [(match["item_id"], match["coverage"]) for match in matches] == expected
+    assert 100 < sum(map(len, found)) < 3000
+
+
+def test_a_stock_phrase_calls_up_only_the_item_that_is_mostly_made_of_it(monkeypatch):
+    phrase = "which of the following is true".split()
+    index = seed_index([*([*phrase, prose(seed, 20)] for seed in range(600)), [*phrase, "today"]], Tiling())
+    called, covered_enough = [], index._covered_enough
+    monkeypatch.setattr(index, "_covered_enough", lambda *given: called.append(len(given[0])) or covered_enough(*given))
+    found = index.match_texts(pa.array([" ".join(phrase), " ".join([*phrase, prose(7, 8)])])).to_pylist()
+    assert [[match["item_id"] for match in matches] for matches in found] == [[600], [7, 600]]
+    assert called[0] == 1 and called[1] < 12
+
+
 def test_the_sample_flags_just_the_documents_that_hold_an_item(spark, sample_dir):
     def plain(text):
         return " ".join(re.findall(r"\w+", text.lower()))
