@@ -17,13 +17,18 @@ from pyspark.sql import functions as F
 from centavo.sources.scratch import materialize
 
 _QUERIES_PER_SCAN = 32
+# A task holds four 8-byte numbers for each component of a block, which makes at most 256 MB.
+_BLOCK_COMPONENTS = 2**23
 # Bounds are computed in floating point, and widened by this share to stay bounds in spite of rounding.
 _ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
 class ApproximationFile:
-    """The stored ``vec_id``, ``cells`` and ``vector`` of every row, and the edges of each dimension's cells."""
+    """The stored ``vec_id``, ``cells`` and ``vector`` of every row, and the edges of each dimension's cells.
+
+    Each row also has an ``entry`` number of its own, by which even copies of one row are dealt to different blocks.
+    """
 
     rows: DataFrame
     marks: np.ndarray
@@ -66,7 +71,7 @@ def build_approximation_file(vectors: DataFrame, bits: int = 6) -> Approximation
         return pa.array(map(bytes, cells), pa.binary())
 
     rows = vectors.select("vec_id", approximate("vector").alias("cells"), "vector")
-    return ApproximationFile(materialize(rows), marks)
+    return ApproximationFile(materialize(rows.withColumn("entry", F.monotonically_increasing_id())), marks)
 
 
 def top_k(index: ApproximationFile, queries: DataFrame, k: int, block_rows: int = 32_768) -> DataFrame:
@@ -76,12 +81,13 @@ def top_k(index: ApproximationFile, queries: DataFrame, k: int, block_rows: int
     ``k`` candidates gets them all. A repeated row counts each time, as a candidate and as a query. Vectors of
     different lengths are filled up with zeros. If either table is empty, so is the result.
 
-    Both sides are divided into blocks of about ``block_rows``, and a task holds one block of each. Nothing is
-    collected or broadcast but the edges of the cells.
+    Both sides are divided into blocks of about ``block_rows``, or fewer if the vectors are long, and a task holds one
+    block of each. Nothing is collected or broadcast but the edges of the cells.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     marks = index.marks
+    block_rows = min(block_rows, math.ceil(_BLOCK_COMPONENTS / max(len(marks), 1)))
     queries = materialize(queries.select("vec_id", "vector", F.monotonically_increasing_id().alias("query")))
     query_blocks = max(math.ceil(queries.count() / block_rows), 1)
     cores = queries.sparkSession.sparkContext.defaultParallelism
@@ -90,15 +96,9 @@ def top_k(index: ApproximationFile, queries: DataFrame, k: int, block_rows: int
     def search_block(candidates: pa.Table, asking: pa.Table) -> pa.Table:
         return _search(candidates, asking, marks, k)
 
-    def one_of(blocks: int, key: str) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
-
-    def each_of(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
     tile = ["index_block", "query_block"]
-    stored = index.rows.withColumn(tile[0], one_of(index_blocks, "vec_id")).withColumn(tile[1], each_of(query_blocks))
-    asked = queries.withColumn(tile[0], each_of(index_blocks)).withColumn(tile[1], one_of(query_blocks, "query"))
+    stored = index.rows.withColumn(tile[0], _one_of(index_blocks, "entry")).withColumn(tile[1], _each_of(query_blocks))
+    asked = queries.withColumn(tile[0], _each_of(index_blocks)).withColumn(tile[1], _one_of(query_blocks, "query"))
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     return (
         stored.groupBy(*tile)
@@ -109,6 +109,14 @@ def top_k(index: ApproximationFile, queries: DataFrame, k: int, block_rows: int
     )
 
 
+def _one_of(blocks: int, number: str) -> Column:
+    return F.pmod(F.xxhash64(number), F.lit(blocks)).cast("int")
+
+
+def _each_of(blocks: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+
 def _as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """The vectors as rows of ``width`` numbers. Components beyond that would only ever meet zeros."""
     lengths = pc.list_value_length(vectors).to_numpy()

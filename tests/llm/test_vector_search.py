@@ -47,6 +47,20 @@ def test_the_bounds_leave_few_exact_vectors_to_read(spark, sample_dir, monkeypat
     assert np.mean(left) < 0.1 * len(rows)
 
 
+def test_neither_a_repeated_id_nor_long_vectors_overfill_a_block(spark, monkeypatch):
+    search = vector_search._search
+
+    def bounded(candidates, *others):
+        assert len(candidates) <= 50
+        return search(candidates, *others)
+
+    monkeypatch.setattr(vector_search, "_search", bounded)
+    monkeypatch.setattr(vector_search, "_BLOCK_COMPONENTS", 25 * 8)
+    rows = [(1, [1.0] * 8)] * 600 + [(5, [0.5] * 8), (6, [2.0] * 8)]
+    index = build_approximation_file(vectors_of(spark, rows))
+    assert rows_of(top_k(index, index.rows.where("vec_id % 5 = 0"), 3)) == sorted(by_all_pairs(rows, 3))
+
+
 def test_an_empty_table_gives_no_neighbours(spark):
     index = build_approximation_file(vectors_of(spark, []))
     assert top_k(index, vectors_of(spark, [(0, [1.0])]), 5).isEmpty()
