@@ -1,11 +1,13 @@
 """Finding and redacting e-mail addresses, IP addresses, card numbers and phone numbers.
 
 Patterns find the standard forms. A character-level tagger, which reads every character of every text, adds what they
-miss, such as phone numbers without a country code and mistyped card numbers. Nothing is shuffled.
+miss, such as phone numbers without a country code and mistyped card numbers. Given labelled spans, it also learns
+kinds that have no pattern, such as tax numbers. Nothing is shuffled.
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from random import Random
 
 import numpy as np
@@ -19,14 +21,24 @@ from centavo.llm.tagger import Tagger, fit_tagger, symbols_of
 from centavo.llm.texts import map_texts, text_chunks
 
 TRAINING_WINDOW = 80
+# Each kind has two tags, and a tag must fit a signed byte.
+MAX_KINDS = 63
 
 # No address or number has under six characters, as in a@b.co, or white space at its ends, or a line break in it.
 _POSSIBLE_VALUE = re.compile(r"\S.{4,}\S")
+_OTHER_VALUE = re.compile(r"\S(.*\S)?")
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _EXAMPLE = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
 _FOUND = pa.list_(pa.struct([*_SPAN, ("by_pattern", pa.bool_())]))
 
 
+@dataclass(frozen=True)
+class NamedTagger(Tagger):
+    """A tagger with the names of its kinds, of which those of the patterns come first."""
+
+    kinds: tuple[str, ...]
+
+
 def label_by_patterns(docs: DataFrame, max_documents: int = 1000) -> DataFrame:
     """Training examples for a corpus without hand-labelled spans: ``text`` and ``spans`` of (kind, start, end).
 
@@ -44,12 +56,21 @@ def label_by_patterns(docs: DataFrame, max_documents: int = 1000) -> DataFrame:
     return drawn.select(planted.alias("example")).select("example.*")
 
 
-def train_tagger(labelled: DataFrame, max_windows: int = 20_000, updates: int = 400) -> Tagger | None:
-    """Train on at most ``max_windows`` windows of ``text`` with their ``spans``. Without any text, return None."""
+def train_tagger(
+    labelled: DataFrame, max_windows: int = 20_000, updates: int = 400, other_kinds: Sequence[str] = ()
+) -> NamedTagger | None:
+    """Train on at most ``max_windows`` windows of ``text`` with their ``spans``. Without any text, return None.
+
+    The tagger learns the kinds of the patterns and ``other_kinds``. A span of any other kind is not used, nor is one
+    that is null, has a null field, is empty or doesn't lie within its text. Where two overlap, the later one counts.
+    """
+    kinds = tuple(dict.fromkeys([*KINDS, *other_kinds]))
+    if len(kinds) > MAX_KINDS:
+        raise ValueError(f"A tagger learns at most {MAX_KINDS} kinds")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            windows = [window for row in chunk.to_pylist() for window in _training_windows(row["text"], row["spans"])]
+            windows = [window for row in chunk.to_pylist() for window in _training_windows(**row, kinds=kinds)]
             yield pa.record_batch({"window": pa.array(windows, pa.binary())})
 
     windows = labelled.select("text", "spans").where(F.col("text") != "").mapInArrow(cut, "window binary")
@@ -57,10 +78,10 @@ def train_tagger(labelled: DataFrame, max_windows: int = 20_000, updates: int =
     if not drawn:
         return None
     symbols, tags = np.frombuffer(b"".join(drawn), np.uint8).reshape(-1, 2, TRAINING_WINDOW).swapaxes(0, 1)
-    return fit_tagger(symbols, tags, len(KINDS), updates)
+    return NamedTagger(**vars(fit_tagger(symbols, tags, len(kinds), updates)), kinds=kinds)
 
 
-def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
+def find_personal_data(docs: DataFrame, tagger: NamedTagger | None) -> DataFrame:
     """Add ``spans``, the (kind, start, end, by_pattern) of all personal data in the whole ``text``, by kind and start.
 
     Positions are code points, with the end excluded. Every span of a pattern stays, also where two kinds overlap, and
@@ -74,7 +95,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
     return docs.withColumn("spans", map_texts(find, F.col("text"), _FOUND))
 
 
-def redact_personal_data(docs: DataFrame, tagger: Tagger | None, length_column: str | None = None) -> DataFrame:
+def redact_personal_data(docs: DataFrame, tagger: NamedTagger | None, length_column: str | None = None) -> DataFrame:
     """Replace each span of ``find_personal_data`` in ``text`` by its kind, as in ``[EMAIL]``.
 
     Overlapping spans are replaced as one, named after the first. Rows without personal data, null texts among them,
@@ -92,27 +113,30 @@ def redact_personal_data(docs: DataFrame, tagger: Tagger | None, length_column:
     return docs.withColumns({"text": F.coalesce(redacted, "text"), **new_length})
 
 
-def _training_windows(text: str, spans: list[dict] | None) -> Iterator[bytes]:
+def _training_windows(text: str, spans: list[dict | None] | None, kinds: Sequence[str]) -> Iterator[bytes]:
     """The symbols and tags of windows that cover the text, of which the outer ones reach beyond its ends."""
     margin = Random(text).randrange(TRAINING_WINDOW)
     symbols = symbols_of(["\n" * margin + text + "\n" * (TRAINING_WINDOW - 1)]).values
     tags = np.zeros_like(symbols)
-    for span in spans or ():
-        first_tag = 2 * KINDS.index(span["kind"]) + 1
-        tags[margin + span["start"] : margin + span["end"]] = first_tag + 1
-        tags[margin + span["start"]] = first_tag
+    for span in filter(None, spans or ()):
+        kind, start, end = span["kind"], span["start"], span["end"]
+        if kind in kinds and None not in (start, end) and 0 <= start < end <= len(text):
+            first_tag = 2 * kinds.index(kind) + 1
+            tags[margin + start : margin + end] = first_tag + 1
+            tags[margin + start] = first_tag
     for start in range(0, margin + len(text), TRAINING_WINDOW):
         yield symbols[start : start + TRAINING_WINDOW].tobytes() + tags[start : start + TRAINING_WINDOW].tobytes()
 
 
-def _all_spans(texts: list[str], tagger: Tagger | None) -> list[list[tuple[str, int, int, bool]]]:
+def _all_spans(texts: list[str], tagger: NamedTagger | None) -> list[list[tuple[str, int, int, bool]]]:
+    kinds = tagger.kinds if tagger else KINDS
     tagged: list[list[Span]] = [[] for _ in texts]
     for row, kind, start, end in tagger.spans(symbols_of(texts)).tolist() if tagger else ():
-        tagged[row].append((KINDS[kind], start, end))
-    return list(map(_reconciled, texts, tagged))
+        tagged[row].append((kinds[kind], start, end))
+    return [_reconciled(text, spans, kinds) for text, spans in zip(texts, tagged)]
 
 
-def _reconciled(text: str, tagged: list[Span]) -> list[tuple[str, int, int, bool]]:
+def _reconciled(text: str, tagged: list[Span], kinds: Sequence[str]) -> list[tuple[str, int, int, bool]]:
     spans = [(*span, True) for span in pattern_spans(text)]
     if tagged:
         characters = list(text)
@@ -120,8 +144,9 @@ def _reconciled(text: str, tagged: list[Span]) -> list[tuple[str, int, int, bool
             characters[start:end] = "\n" * (end - start)
         unmatched = "".join(characters)
         for kind, start, end in tagged:
-            spans += [(kind, *value.span(), False) for value in _POSSIBLE_VALUE.finditer(unmatched, start, end)]
-    return sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1]))
+            form = _POSSIBLE_VALUE if kind in KINDS else _OTHER_VALUE
+            spans += [(kind, *value.span(), False) for value in form.finditer(unmatched, start, end)]
+    return sorted(spans, key=lambda span: (kinds.index(span[0]), span[1]))
 
 
 def _without(text: str, spans: list[tuple[str, int, int, bool]]) -> str:

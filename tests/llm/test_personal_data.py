@@ -131,6 +131,33 @@ def test_odd_rows_have_no_spans_and_stay_as_they_are(odd_docs, tagger):
     assert_same_rows(redact_personal_data(odd_docs, tagger, "n_chars"), odd_docs)
 
 
+def labelled_table(spark, rows):
+    return spark.createDataFrame(rows, "text string, spans array<struct<kind string, start long, end long>>")
+
+
+def test_a_kind_without_a_pattern_is_learned_from_labelled_spans(spark):
+    rng, rows = random.Random(0), []
+    for seed in range(400):
+        before, number = f"{prose(seed, 8)} ", re.sub("#", lambda _: str(rng.randrange(10)), "###.###.###-##")
+        span = ("tax", len(before), len(before + number))
+        rows.append((f"{before}{number} in {1900 + seed} {prose(seed, 6, 'bb')}", [span]))
+    learned = train_tagger(labelled_table(spark, rows[50:]), updates=200, other_kinds=["tax"])
+    held_out = [text for text, _ in rows[:50]]
+    redacted = redact_personal_data(documents(spark, enumerate(held_out)), learned)
+    assert [row[1] for row in rows_of(redacted)] == [re.sub("[0-9.-]{14}", "[TAX]", text) for text in held_out]
+
+
+def test_unusable_labels_teach_nothing(spark):
+    text, usable = "write to a@b.test today", ("email", 9, 17)
+    odd = [None, (None, 0, 5), ("name", 0, 5)]
+    odd += [("ip", *ends) for ends in ((None, 5), (0, None), (3, 3), (-2, 4), (20, 900))]
+    clean, messy = (
+        train_tagger(labelled_table(spark, rows), updates=3)
+        for rows in ([(text, [usable]), ("hello", [])], [(text, [usable, *odd]), ("hello", None), (None, odd)])
+    )
+    assert np.array_equal(clean.output, messy.output)
+
+
 def test_without_any_text_to_learn_from_the_patterns_work_alone(spark, no_docs):
     assert train_tagger(label_by_patterns(no_docs)) is None
     assert rows_of(redact_personal_data(documents(spark, [(1, "a@b.test")]), None).select("text")) == [("[EMAIL]",)]
