@@ -53,12 +53,12 @@ class HotKeys:
         return hot
 
     @cached_property
-    def splits(self) -> dict[int, int]:
-        """The hash of each hot value, hottest first, with the number of parts to split it into.
+    def splits(self) -> dict[int | None, int]:
+        """Each hot value, or its hash if it isn't a single integer, hottest first, with the parts to split it into.
 
         There can't be more of them than twice the number of partitions, which bounds what is collected.
         """
-        counts = self._weighted.groupBy(self._key_hash().alias("key")).agg(F.sum("_rows").alias("count"))
+        counts = self._weighted.groupBy(self._key_number().alias("key")).agg(F.sum("_rows").alias("count"))
         partition_rows = counts.select(F.sum("count") / shuffle_partitions(counts.sparkSession)).scalar()
         hot = (
             counts.where(F.col("count") > F.greatest(partition_rows / 2, F.lit(_MIN_SAMPLED_ROWS)))
@@ -71,8 +71,10 @@ class HotKeys:
         return bool(self.splits)
 
     def is_hot(self) -> Column:
-        """True for the rows of a hot key, and false for all others."""
-        return self._key_hash().isin(*self.splits) if self else F.lit(False)
+        """True for the rows of a hot key, and false for all others. On an integer key, this filter reaches the scan."""
+        key, numbers = self._key_number(), [number for number in self.splits if number is not None]
+        listed = key.isin(numbers) if numbers else F.lit(False)
+        return listed | key.isNull() if None in self.splits else listed & key.isNotNull()
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Add a salt that deals the rows of each hot key out to its splits.
@@ -90,12 +92,15 @@ class HotKeys:
         return rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
     def _split_count(self) -> Column:
-        entries = ", ".join(f"{key}L, {count}" for key, count in self.splits.items())
-        return F.expr(f"map({entries})")[self._key_hash()] if self else F.lit(1)
-
-    def _key_hash(self) -> Column:
-        # Equal values of different types hash differently, so both sides of a join are hashed as the same type.
-        return F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in self._keys))
+        entries = ", ".join(f"{number}L, {count}" for number, count in self.splits.items() if number is not None)
+        of_null = F.lit(self.splits.get(None, 1))
+        return F.coalesce(F.expr(f"map({entries})")[self._key_number()], of_null) if entries else of_null
+
+    def _key_number(self) -> Column:
+        # Equal values of different types hash differently, so both sides of a join are read as the same type.
+        values = [F.col(key.name).try_cast(key.dataType) for key in self._keys]
+        is_integer = len(values) == 1 and isinstance(self._keys[0].dataType, IntegralType)
+        return values[0] if is_integer else F.xxhash64(*values)
 
 
 def lookup(

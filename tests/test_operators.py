@@ -1,6 +1,7 @@
 """The general operators, each against the plain way of computing the same thing."""
 
 import random
+import re
 from collections import Counter
 from datetime import datetime, timedelta
 from fractions import Fraction
@@ -19,7 +20,8 @@ from centavo.operators.similarity import near_pairs
 from centavo.operators.skew import HotKeys, grid_join, lookup
 from centavo.operators.timelines import Nearest, Sum, Timeline, with_recent_sum
 from centavo.quality import matching
-from tests.support import assert_same_rows, rows_of, session_settings
+from centavo.sources.scratch import materialize
+from tests.support import assert_same_rows, plan_of, rows_of, session_settings
 
 FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false"}
 
@@ -62,6 +64,15 @@ def test_a_task_run_again_salts_its_rows_the_same_way_in_whatever_order_they_com
     assert_same_rows(hot.scatter(skewed), hot.scatter(skewed.sortWithinPartitions(F.desc("id"))))
 
 
+@pytest.mark.parametrize("hot_rows", ["key = 0", "key IS NULL", "key = 0 OR key IS NULL"])
+def test_hot_rows_are_picked_in_the_scan_and_all_others_are_ordinary(skewed, hot_rows):
+    stored = materialize(skewed)
+    hot = HotKeys(stored.where(hot_rows), ["key"])
+    assert re.search(r"PushedFilters: .*(EqualTo\(key,0\)|IsNull\(key\))", plan_of(stored.where(hot.is_hot())))
+    assert_same_rows(stored.where(hot.is_hot()), stored.where(hot_rows))
+    assert_same_rows(stored.where(~hot.is_hot()), stored.where(f"({hot_rows}) IS NOT TRUE"))
+
+
 def test_hot_keys_can_come_from_counts_at_hand(skewed):
     counted = HotKeys.counted(skewed.groupBy("key").count(), ["key"], "count")
     assert list(counted.splits) == list(HotKeys(skewed, ["key"]).splits)
