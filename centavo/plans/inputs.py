@@ -1,9 +1,12 @@
 """What the ready-made queries start from: the tables of a data folder, cleaned on the fly or loaded into silver."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from centavo.plans import bronze, silver
 from centavo.plans.refresh import load_layers
+from centavo.session import side_by_side
 from centavo.settings import AS_OF
 from centavo.sources.raw import read_raw
 from centavo.sources.warehouse import Warehouse
@@ -41,8 +44,15 @@ def load_silver_transactions(warehouse: Warehouse, data_dir: str) -> DataFrame:
     return silver.load_transactions(warehouse)
 
 
+def silver_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A temporary warehouse with the users and the transactions in bronze and silver."""
+    warehouse = Warehouse.temporary(spark)
+    side_by_side(spark, (partial(load, warehouse, data_dir) for load in (load_silver_users, load_silver_transactions)))
+    return warehouse
+
+
 def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A temporary warehouse with all six bronze, silver and gold tables."""
     warehouse = Warehouse.temporary(spark)
-    load_layers(warehouse, *raw_tables(spark, data_dir), AS_OF)
+    load_layers(warehouse, *raw_tables(spark, data_dir), AS_OF, by_layer=True)
     return warehouse

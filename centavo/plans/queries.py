@@ -17,6 +17,7 @@ from centavo.plans.inputs import (
     load_silver_users,
     loaded_warehouse,
     raw_tables,
+    silver_warehouse,
     transactions_in,
     user_updates_in,
     users_in,
@@ -39,8 +40,7 @@ def medallion_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the layers without the gate, and count the rows of every stored table."""
-    warehouse = Warehouse.temporary(spark)
-    refresh.load_layers(warehouse, *raw_tables(spark, data_dir), AS_OF)
+    warehouse = loaded_warehouse(spark, data_dir)
     return row_counts({name: warehouse.read(name) for name in refresh.TABLES})
 
 
@@ -69,10 +69,7 @@ def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored user dimension: every profile with its lifetime metrics."""
-    warehouse = Warehouse.temporary(spark)
-    load_silver_users(warehouse, data_dir)
-    load_silver_transactions(warehouse, data_dir)
-    return without_lineage(gold.load_dim_users(warehouse))
+    return without_lineage(gold.load_dim_users(silver_warehouse(spark, data_dir)))
 
 
 def gold_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,12 +17,18 @@ from centavo.plans.load_reports import row_counts
 from centavo.plans.merges import merge_transactions, merge_users
 from centavo.plans.metrics import confirm_staged_metrics, refresh_user_metrics, stage_user_metrics
 from centavo.quality.gate import QualityRun, run_gate
+from centavo.session import side_by_side
 from centavo.sources.schemas import checked
 from centavo.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-TABLES = (bronze.USERS, bronze.TRANSACTIONS, silver.USERS, silver.TRANSACTIONS, gold.DIM_USERS, gold.FACT_TRANSACTIONS)
+TABLES_BY_LAYER = (
+    (bronze.USERS, bronze.TRANSACTIONS),
+    (silver.USERS, silver.TRANSACTIONS),
+    (gold.DIM_USERS, gold.FACT_TRANSACTIONS),
+)
+TABLES = tuple(table for layer in TABLES_BY_LAYER for table in layer)
 
 # The tables that hold money, with the column that their control total sums.
 CONTROLLED_AMOUNTS = {
@@ -74,10 +80,18 @@ class RunRecord:
 
 
 def load_layers(
-    warehouse: Warehouse, raw_users: DataFrame, raw_transactions: DataFrame, as_of: date, run_id: str | None = None
+    warehouse: Warehouse,
+    raw_users: DataFrame,
+    raw_transactions: DataFrame,
+    as_of: date,
+    run_id: str | None = None,
+    *,
+    by_layer: bool = False,
 ) -> RunRecord:
     """Write the six tables in order, each from the stored tables of the layer before.
 
+    With ``by_layer``, the two tables of a layer are written side by side, and the next layer waits for both.
+
     Calling this again with the same ``run_id`` restarts a stopped run, and leaves the tables it finished alone. A
     table counts as finished only once it is published, and until then its readers see the rows it had before.
 
@@ -92,20 +106,27 @@ def load_layers(
         silver.USERS: partial(silver.load_users, as_of=as_of),
         silver.TRANSACTIONS: silver.load_transactions,
         gold.DIM_USERS: _load_metrics_and_dimension,
-        gold.FACT_TRANSACTIONS: _load_fact,
+        gold.FACT_TRANSACTIONS: gold.load_fact_transactions,
     }
     run_id = run_id or uuid.uuid4().hex
     record = RunRecord(warehouse, run_id)
     attempt = record.start_attempt(as_of)
     log.info("Attempt %d of run %s", attempt, run_id)
-    for table in TABLES:
+
+    def load(table: str) -> None:
         if earlier_attempt := record.finished_in(table):
             log.info("%s was finished in attempt %d, and is left as it is", table, earlier_attempt)
-            continue
+            return
         started = time.monotonic()
         loads[table](warehouse)
         record.finish(table, attempt)
         log.info("Loaded %s in %.1f s", table, time.monotonic() - started)
+
+    for tables in TABLES_BY_LAYER if by_layer else [(table,) for table in TABLES]:
+        side_by_side(warehouse.spark, (partial(load, table) for table in tables))
+    # A fact from an earlier attempt may have been merged into since, and then the staged metrics don't reflect it.
+    if record.finished_in(gold.FACT_TRANSACTIONS) == attempt:
+        confirm_staged_metrics(warehouse)
     return record
 
 
@@ -113,11 +134,6 @@ def _load_metrics_and_dimension(warehouse: Warehouse) -> None:
     gold.load_dim_users(warehouse, stage_user_metrics(warehouse, warehouse.read(silver.TRANSACTIONS)))
 
 
-def _load_fact(warehouse: Warehouse) -> None:
-    gold.load_fact_transactions(warehouse)
-    confirm_staged_metrics(warehouse)
-
-
 @dataclass(frozen=True)
 class Refresh:
     """The outcome of a full refresh. ``quality.enforce()`` raises if the gate failed, for a scheduler to alert on."""
@@ -146,7 +162,7 @@ def full_refresh(
     warehouse: Warehouse, raw_users: DataFrame, raw_transactions: DataFrame, as_of: date, run_id: str | None = None
 ) -> Refresh:
     """Rebuild every layer and then check it. The checks come last, so a failed one never prevents a write."""
-    load_layers(warehouse, raw_users, raw_transactions, as_of, run_id)
+    load_layers(warehouse, raw_users, raw_transactions, as_of, run_id, by_layer=True)
     return Refresh({name: warehouse.read(name) for name in TABLES}, run_gate(warehouse))
 
 

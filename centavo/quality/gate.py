@@ -2,12 +2,11 @@
 
 import logging
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 
 from py4j.protocol import Py4JJavaError
-from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from centavo.functions.money import ratio
 from centavo.operators.unions import union_all
 from centavo.quality.checks import Check, evaluate
 from centavo.quality.suites import GATE_CHECKS, Suite
+from centavo.session import side_by_side
 from centavo.sources.schemas import SchemaError
 from centavo.sources.scratch import materialize
 from centavo.sources.warehouse import Warehouse
@@ -97,12 +97,9 @@ def run_checks(warehouse: Warehouse, suite: Suite) -> QualityRun:
     """
     results = []
     for _, names in groupby(suite, key=lambda name: name.partition(".")[0]):
-        with ThreadPoolExecutor() as pool:
-            for name in names:
-                # Each thread needs its own copy of the caller's job group and other local properties.
-                check = inheritable_thread_target(warehouse.spark)(_check_table)
-                results.append(pool.submit(check, warehouse, name, suite[name]))
-    return QualityRun(union_all(result.result() for result in results))
+        checks = (partial(_check_table, warehouse, name, suite[name]) for name in names)
+        results += side_by_side(warehouse.spark, checks)
+    return QualityRun(union_all(results))
 
 
 def run_gate(warehouse: Warehouse, suite: Suite = GATE_CHECKS) -> QualityRun:

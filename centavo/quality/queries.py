@@ -5,14 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from centavo.functions.dates import month_of
 from centavo.operators.unions import by_table
 from centavo.plans import bronze, silver
-from centavo.plans.inputs import (
-    load_silver_transactions,
-    load_silver_users,
-    loaded_warehouse,
-    raw_tables,
-    transactions_in,
-    users_in,
-)
+from centavo.plans.inputs import loaded_warehouse, raw_tables, silver_warehouse, transactions_in, users_in
 from centavo.quality import diagnostics, drift, matching, spellings
 from centavo.quality.gate import run_checks, run_gate
 from centavo.quality.quarantine import quarantine_transactions
@@ -32,10 +25,7 @@ def dq_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks of the silver layer, with the number of rows that break each."""
-    warehouse = Warehouse.temporary(spark)
-    load_silver_users(warehouse, data_dir)
-    load_silver_transactions(warehouse, data_dir)
-    return run_checks(warehouse, SILVER_CHECKS).checks()
+    return run_checks(silver_warehouse(spark, data_dir), SILVER_CHECKS).checks()
 
 
 def dq_gold(spark: SparkSession, data_dir: str) -> DataFrame:

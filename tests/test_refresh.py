@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from centavo.plans import bronze, gold, load_reports, silver
 from centavo.plans.lineage import LINEAGE_COLUMNS
+from centavo.plans.metrics import USER_METRICS
 from centavo.plans.refresh import TABLES, full_refresh, load_layers
 from centavo.quality.gate import DataQualityError, run_checks, run_gate
 from centavo.quality.quarantine import ACCEPTED, QUARANTINE, quarantine_transactions
@@ -69,6 +70,26 @@ def test_a_restart_finishes_the_run_without_redoing_tables(warehouse, users, tra
     assert [warehouse.table(name).current().number for name in TABLES] == [1] * 6
 
 
+@pytest.mark.parametrize(
+    "module, failing, attempts, metrics_reflect",
+    [
+        (silver, "clean_users", [1, 1, 2, 1, 2, 2], 1),
+        (gold, "dim_users", [1, 1, 1, 1, 2, 1], None),
+        (gold, "fact_transactions", [1, 1, 1, 1, 1, 2], 1),
+    ],
+)
+def test_a_failed_table_lets_its_neighbour_finish_but_holds_back_the_next_layer(
+    warehouse, users, transactions, monkeypatch, module, failing, attempts, metrics_reflect
+):
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(module, failing, Mock(side_effect=OSError))
+        load_layers(warehouse, users, transactions, AS_OF, run_id="night", by_layer=True)
+    record = load_layers(warehouse, users, transactions, AS_OF, run_id="night", by_layer=True)
+    assert [record.finished_in(name) for name in TABLES] == attempts
+    assert [warehouse.table(name).current().number for name in TABLES] == [1] * 6
+    assert warehouse.table(USER_METRICS).current().progress == metrics_reflect
+
+
 def test_previews_and_counts_show_without_any_logging_set_up(warehouse, users, transactions, capsys, caplog):
     caplog.set_level(logging.NOTSET, "centavo")
     load_layers(warehouse, users, transactions.withColumn("product_name", F.lit("long name " * 20)), AS_OF)
