@@ -8,8 +8,8 @@
 4. Members of a crowded neighbourhood that did not join its largest group are then compared with the others, except
    where the number of shingles that no other document has rules out a link. No candidate pair is given up.
 
-Aggregates by set, bucket and pivot are stored before they are joined back. Both sides of such a join then come
-straight from a shuffle, which lets adaptive execution split a hot key over many tasks.
+Aggregates by bucket and pivot are stored before they are joined back. Both sides of such a join then come straight
+from a shuffle, which lets adaptive execution split a hot key over many tasks.
 """
 
 import math
@@ -28,6 +28,7 @@ from centavo.llm.shingles import Similarity, band_keys, first_linked, shingle_se
 from centavo.llm.texts import map_texts, text_chunks
 from centavo.operators.bloom import possible_matches
 from centavo.operators.components import connected_components
+from centavo.operators.skew import HotKeys, lookup
 from centavo.sources.scratch import materialize
 
 # A short document counts for this many shingles, which bounds the number of documents in a tile.
@@ -84,9 +85,9 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _components(docs: DataFrame, sketches: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     """The ``component`` of every ``doc_id`` that has a link."""
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    sets = materialize(linkable.groupBy("fingerprint", "n_shingles", "bands").agg(F.min("doc_id").alias("doc_id")))
-    firsts = sets.select("fingerprint", F.col("doc_id").alias("linked_id"))
-    copy_links = linkable.join(firsts, "fingerprint").select("doc_id", "linked_id")
+    by_set = linkable.groupBy("fingerprint", "n_shingles", "bands")
+    sets = materialize(by_set.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
+    copy_links = _links_between_copies(linkable, sets)
 
     members = _neighbourhoods(sets)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -110,6 +111,13 @@ def _components(docs: DataFrame, sketches: DataFrame, similarity: Similarity, ti
     return components
 
 
+def _links_between_copies(sketches: DataFrame, sets: DataFrame) -> DataFrame:
+    """A link from each document to the first with the same set. Large groups are salted by their exact sizes."""
+    firsts = sets.where(F.col("copies") > 1).select("fingerprint", F.col("doc_id").alias("linked_id"))
+    hot = HotKeys.counted(sets, ["fingerprint"], "copies")
+    return lookup(sketches.select("fingerprint", "doc_id"), firsts, ["fingerprint"], "inner", hot).drop("fingerprint")
+
+
 def _connect(links: DataFrame) -> DataFrame:
     return connected_components(links, "doc_id", "linked_id").withColumnRenamed("node", "doc_id")
 
