@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from centavo.llm.arrays import Ragged, index_ranges, starts_run, window_hashes
+from centavo.llm.arrays import Ragged, count_keys, find_sorted, index_ranges, starts_run, window_hashes
 from centavo.llm.selection import KeySet
 from centavo.llm.texts import hash_strings, map_texts, split_words
 from centavo.operators.skew import lookup
@@ -31,6 +31,7 @@ _MATCH = pa.struct({"item_id": pa.int64(), "coverage": pa.float64(), "tiles": pa
 _STOCK_LEVELS = (8, 64, 512, 4096)
 
 Tile = tuple[int, int, int]
+Match = tuple[int | None, float, list[Tile]]
 
 
 @dataclass(frozen=True)
@@ -114,6 +115,18 @@ def greedy_tiles(text: np.ndarray, item: np.ndarray, min_words: int) -> list[Til
     return tiles
 
 
+def _tiles_under_seeds(text: np.ndarray, seed_starts: np.ndarray, item: np.ndarray, min_words: int) -> list[Tile]:
+    """The same tiles as ``greedy_tiles``, given where the text has a seed of the item.
+
+    Every word of a tile lies under such a seed, so each stretch of other words shrinks to one zero, which matches
+    nothing. A text that quotes a whole benchmark is thus not read again for each of its items.
+    """
+    places = np.unique(seed_starts[:, None] + np.arange(min_words))
+    gaps = np.flatnonzero(np.diff(places) > 1) + 1
+    excerpt, places = np.insert(text[places], gaps, 0), np.insert(places, gaps, -1)
+    return [(int(places[start]), *rest) for start, *rest in greedy_tiles(excerpt, item, min_words)]
+
+
 def _common_runs(
     text: np.ndarray, text_free: np.ndarray, item: np.ndarray, item_free: np.ndarray, search: int
 ) -> list[Tile]:
@@ -192,17 +205,21 @@ class _SeedIndex:
         seeds = np.searchsorted(self._seeds, windows[starts]).clip(max=len(self._seeds) - 1)
         rows = np.searchsorted(words.offsets, starts, "right") - 1
         shared = (self._seeds[seeds] == windows[starts]) & (starts + width <= words.offsets[rows + 1])
-        rows, seeds = rows[shared], seeds[shared]
+        rows, seeds, starts = rows[shared], seeds[shared], (starts - words.offsets[rows])[shared]
         matches: list[list[tuple]] = [[] for _ in range(len(texts))]
         for first, end in pairwise([*np.flatnonzero(starts_run(rows)), len(rows)]):
-            matches[rows[first]] = list(self._match_text(words[rows[first]], np.unique(seeds[first:end])))
+            matches[rows[first]] = list(self._match_text(words[rows[first]], seeds[first:end], starts[first:end]))
         return pa.array(matches, pa.list_(_MATCH))
 
-    def _match_text(self, text: np.ndarray, seeds: np.ndarray) -> Iterator[tuple[int | None, float, list[Tile]]]:
-        """Tile the items that the text's seeds call up and cover enough of."""
+    def _match_text(self, text: np.ndarray, found: np.ndarray, starts: np.ndarray) -> Iterator[Match]:
+        """Tile the items that the seeds ``found`` at these ``starts`` of the text call up and cover enough of."""
+        seeds, counts = count_keys(found)
+        starts_by_seed = Ragged.of_sizes(starts[np.argsort(found)], counts)
         items = np.unique(self._called_items.take(seeds).values)
         for item in items[self._covered_enough(items, seeds)]:
-            tiles = greedy_tiles(text, self._items[item], self._tiling.min_words)
+            own = np.unique(find_sorted(seeds, self._item_seeds[item]))
+            seed_starts = starts_by_seed.take(own[own >= 0]).values
+            tiles = _tiles_under_seeds(text, seed_starts, self._items[item], self._tiling.min_words)
             if (coverage := sum(words for _, _, words in tiles) / len(self._items[item])) >= self._tiling.min_coverage:
                 yield self._item_ids[item], coverage, tiles
 

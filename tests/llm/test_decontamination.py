@@ -57,6 +57,8 @@ def test_the_seeds_lose_no_item_that_tiling_every_pair_finds(min_words, min_cove
         shares = [sum(words for _, _, words in tiles) / len(item) for tiles, item in zip(tilings, items)]
         expected = [(number, share) for number, share in enumerate(shares) if share >= min_coverage]
         assert [(match["item_id"], match["coverage"]) for match in matches] == expected
+        for match in matches:
+            assert [tuple(tile.values()) for tile in match["tiles"]] == tilings[match["item_id"]]
     assert 100 < sum(map(len, found)) < 3000
 
 
@@ -70,6 +72,17 @@ def test_a_stock_phrase_calls_up_only_the_item_that_is_mostly_made_of_it(monkeyp
     assert called[0] == 1 and called[1] < 12
 
 
+def test_a_text_that_quotes_every_item_is_not_read_again_for_each(monkeypatch):
+    items, read = [prose(seed, 30).split() for seed in range(300)], []
+    monkeypatch.setattr(
+        decontamination, "greedy_tiles", lambda text, *rest: read.append(len(text)) or greedy_tiles(text, *rest)
+    )
+    (matches,) = seed_index(items, Tiling()).match_texts(pa.array([" ".join(map(" ".join, items))])).to_pylist()
+    expected = [[{"start": 30 * number, "item_start": 0, "words": 30}] for number in range(300)]
+    assert [match["tiles"] for match in matches] == expected
+    assert sum(read) == 300 * 30
+
+
 def test_the_sample_flags_just_the_documents_that_hold_an_item(spark, sample_dir):
     def plain(text):
         return " ".join(re.findall(r"\w+", text.lower()))
