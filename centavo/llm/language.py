@@ -1,11 +1,16 @@
 """Language identification by kernel ridge regression on a blended-spectrum string kernel.
 
-The kernel of two texts is the number of byte n-grams, of all lengths up to four, that are present in both, scaled to
-1 for equal texts. The Nyström method expands each language's one-versus-rest function over a few landmark texts only.
-As the kernel is an inner product of presence vectors, the landmarks then fold into one matrix, and a batch of texts is
-scored by a single product with it.
+The kernel of two strings is the number of byte n-grams, of all lengths up to four, that are present in both. The
+Nyström method expands each language's one-versus-rest function over a few landmark texts. As the kernel is an inner
+product of presence vectors, the landmarks then fold into one matrix, and a batch of texts is scored by a single product
+with it.
+
+In a long text, a few quoted pages make as many n-grams present as all the rest does. A text therefore meets the
+landmarks passage by passage, and the sum is scaled by their n-grams, so that each language counts by its share.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +30,8 @@ MAX_LANGUAGES = 256
 _LETTER = r"\p{L}"
 _LONGEST_GRAM = 4
 _HASH_BITS = 16
-_TEXTS_PER_PRODUCT = 16
+_PASSAGE_BYTES = 1024
+_TEXTS_PER_PRODUCT, _PASSAGES_PER_SORT = 16, 64
 # Turns regression outputs, near 1 for the right language and near 0 for the others, into a confidence.
 _SHARPNESS = 10.0
 # The output that "none of these languages" is given, so that a text which resembles none is not sure to be in one.
@@ -76,7 +82,7 @@ def train_language_model(
     if not chosen:
         return LanguageModel((), np.empty(0))
 
-    landmark_bits = np.packbits(presence(chosen["text"].combine_chunks()), axis=1)
+    landmark_bits = np.packbits(presence(chosen["text"].combine_chunks()) > 0, axis=1)
 
     def kernel_rows(texts: pa.Array) -> pa.Array:
         return pa.array(list(_presence_products(texts, _unit_rows(landmark_bits).T)), pa.list_(pa.float32()))
@@ -89,8 +95,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score``, a confidence from 0 to 1, from the whole ``text`` alone.
 
     A text that is null or has no letter is ``und`` with a score of 0, as is every text if the model knows no language.
-    A tie goes to the first language in alphabetical order. Every row is returned, repeated or not, with its other
-    columns; any named like the two added ones are replaced.
+    A long text in several languages gets the one that most of it is in, and a tie goes to the first in alphabetical
+    order. Every row is returned, repeated or not, with its other columns; any named like the two added ones are
+    replaced. An empty table stays empty.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
@@ -113,17 +120,28 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float =
 
 
 def presence(texts: pa.Array) -> np.ndarray:
-    """Which hashed n-grams occur in each text, in lower case and with a space on either side."""
+    """How many passages of each text, in lower case and with a space on either side, hold each hashed n-gram."""
     framed = utf8_bytes(pc.utf8_lower(texts), b" ", b" " * _LONGEST_GRAM)
-    factors = mix(np.arange(1, _LONGEST_GRAM + 1, dtype=np.uint64)).astype(np.uint32) | 1
-    present = np.zeros((len(framed), 2**_HASH_BITS), bool)
+    lengths = np.arange(1, _LONGEST_GRAM + 1, dtype=np.uint64)[:, None]
+    masks, factors = (256**lengths - 1).astype(np.uint32), mix(lengths).astype(np.uint32) | 1
+    present = np.zeros((len(framed), 2**_HASH_BITS), np.float32)
     for row, data in zip(present, framed):
-        longest = numbers_at_each_byte(data, _LONGEST_GRAM).copy()
-        for length, factor in enumerate(factors, 1):
-            row[((longest & (256**length - 1)) * factor >> (32 - _HASH_BITS)).astype(np.intp)] = True
+        for passages in _passages(numbers_at_each_byte(data, _LONGEST_GRAM)):
+            grams = np.sort(((passages[:, None] & masks) * factors >> (32 - _HASH_BITS)).reshape(len(passages), -1))
+            first = np.ones(grams.shape, bool)
+            first[:, 1:] = grams[:, 1:] != grams[:, :-1]
+            np.add.at(row, grams[first], np.float32(1))
     return present
 
 
+def _passages(places: np.ndarray) -> Iterator[np.ndarray]:
+    """Equally long passages that cover all places of a text, as the rows of matrices of bounded size."""
+    count = math.ceil(len(places) / _PASSAGE_BYTES)
+    starts, inside = np.arange(count) * len(places) // count, np.arange(math.ceil(len(places) / count))
+    for first in range(0, count, _PASSAGES_PER_SORT):
+        yield places[starts[first : first + _PASSAGES_PER_SORT, None] + inside]
+
+
 def _prediction(model: LanguageModel) -> Column:
     return map_texts(model.predict, F.col("text"), "language string, score double")
 
@@ -135,12 +153,15 @@ def _unit_rows(bits: np.ndarray) -> np.ndarray:
 
 
 def _presence_products(texts: pa.Array, matrix: np.ndarray) -> np.ndarray:
-    """The product of the texts' presence vectors, scaled to unit length, with a matrix."""
+    """The product of the texts' presence vectors with a matrix.
+
+    All vectors are scaled to the same sum, so that a few words get outputs as large as a book does. A passage has
+    about as many distinct n-grams as bytes, and so comes out at about unit length.
+    """
     products = []
     for start in range(0, len(texts), _TEXTS_PER_PRODUCT):
         present = presence(texts[start : start + _TEXTS_PER_PRODUCT])
-        lengths = np.sqrt([np.count_nonzero(row) for row in present], dtype=np.float32)
-        products.append(present.view(np.uint8).astype(np.float32) @ matrix / lengths[:, None])
+        products.append(present @ matrix * math.sqrt(_PASSAGE_BYTES) / present.sum(axis=1, keepdims=True))
     return np.concatenate(products)
 
 

@@ -35,6 +35,20 @@ def test_the_kernel_counts_the_shared_n_grams_of_all_lengths():
     assert (present @ present.T).tolist() == [[len(one & other) for other in grams] for one in grams]
 
 
+@pytest.mark.parametrize("length", [1023, 1024, 1025, 70_001])
+def test_the_passages_leave_out_no_place_of_a_text(length):
+    places = [0, 511, 512, 513, length // 2, length - 2, length - 1]
+    marked = presence(pa.array(["a" * place + "z" + "a" * (length - place - 1) for place in places]))
+    (slot_of_z,) = np.flatnonzero(presence(pa.array(["bzb", "czc"])).all(axis=0) & (presence(pa.array([""]))[0] == 0))
+    assert marked[:, slot_of_z].all()
+
+
+@pytest.mark.parametrize("main, quoted", [("aa", "bb"), ("bb", "aa")])
+def test_a_long_text_keeps_its_language_in_spite_of_a_quotation(model, main, quoted):
+    (predicted,) = model.predict(pa.array([f"{prose(1, 500, quoted)} {prose(2, 20_000, main)}"])).to_pylist()
+    assert predicted["language"] == main and predicted["score"] > 0.9
+
+
 def test_only_labelled_texts_with_letters_teach_a_language(model):
     assert model.languages == ("aa", "bb")
 
