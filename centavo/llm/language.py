@@ -78,12 +78,10 @@ def train_language_model(
     # Only the draws are ranked, so that the texts of a language stay spread over the tasks.
     ranks = materialize(examples.select("lang", "draw", place.alias("place")).where(F.col("place") <= each))
     examples = examples.join(F.broadcast(ranks), ["lang", "draw"])
-    chosen = examples.where(F.col("place") <= max(landmarks // len(counts), 2)).toArrow().sort_by("draw")
-    if not chosen:
+    landmark_bits = _landmark_bits(examples.where(F.col("place") <= max(landmarks // len(counts), 2)))
+    if not len(landmark_bits):
         return LanguageModel((), np.empty(0))
 
-    landmark_bits = np.packbits(presence(chosen["text"].combine_chunks()) > 0, axis=1)
-
     def kernel_rows(texts: pa.Array) -> pa.Array:
         return pa.array(list(_presence_products(texts, _unit_rows(landmark_bits).T)), pa.list_(pa.float32()))
 
@@ -146,6 +144,16 @@ def _prediction(model: LanguageModel) -> Column:
     return map_texts(model.predict, F.col("text"), "language string, score double")
 
 
+def _landmark_bits(chosen: DataFrame) -> np.ndarray:
+    """One bit for each hashed n-gram of each text. Only these 8 kB are collected, however long the text is."""
+
+    def present_bits(texts: pa.Array) -> pa.Array:
+        return pa.array(map(bytes, np.packbits(presence(texts) > 0, axis=1)), pa.binary())
+
+    rows = sorted(chosen.select("draw", map_texts(present_bits, F.col("text"), "binary")).collect())
+    return np.frombuffer(b"".join(bits for _, bits in rows), np.uint8).reshape(-1, 2**_HASH_BITS // 8)
+
+
 def _unit_rows(bits: np.ndarray) -> np.ndarray:
     rows = np.unpackbits(bits, axis=1).astype(np.float32)
     rows /= np.sqrt(rows.sum(axis=1, keepdims=True))
