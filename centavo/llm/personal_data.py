@@ -144,11 +144,17 @@ def _reconciled(text: str, tagged: list[Span], kinds: Sequence[str]) -> list[tup
             characters[start:end] = "\n" * (end - start)
         unmatched = "".join(characters)
         for kind, start, end in tagged:
-            form = _POSSIBLE_VALUE if kind in KINDS else _OTHER_VALUE
-            spans += [(kind, *value.span(), False) for value in form.finditer(unmatched, start, end)]
+            spans += [(kind, *value.span(), False) for value in _possible_values(unmatched, kind, start, end)]
     return sorted(spans, key=lambda span: (kinds.index(span[0]), span[1]))
 
 
+def _possible_values(text: str, kind: str, start: int, end: int) -> Iterator[re.Match]:
+    """The parts of a tagged span that could be of its kind. A single word may be a name, but no address or number."""
+    if kind not in KINDS:
+        return _OTHER_VALUE.finditer(text, start, end)
+    return (value for value in _POSSIBLE_VALUE.finditer(text, start, end) if not value[0].isalpha())
+
+
 def _without(text: str, spans: list[tuple[str, int, int, bool]]) -> str:
     parts, done = [], 0
     for kind, start, end, _ in sorted(spans, key=lambda span: span[1]):

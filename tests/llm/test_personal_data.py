@@ -9,7 +9,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
-from centavo.llm import queries
+from centavo.llm import personal_data, queries
 from centavo.llm.personal_data import find_personal_data, label_by_patterns, redact_personal_data, train_tagger
 from centavo.llm.personal_patterns import KINDS, pattern_spans, with_planted_values
 from centavo.llm.tagger import CORE, best_paths, fit_tagger, log_likelihood, symbols_of
@@ -161,3 +161,9 @@ def test_unusable_labels_teach_nothing(spark):
 def test_without_any_text_to_learn_from_the_patterns_work_alone(spark, no_docs):
     assert train_tagger(label_by_patterns(no_docs)) is None
     assert rows_of(redact_personal_data(documents(spark, [(1, "a@b.test")]), None).select("text")) == [("[EMAIL]",)]
+
+
+def test_a_single_word_can_be_a_name_but_no_address():
+    tagged = [("email", 0, 8), ("name", 9, 17), ("phone", 18, 26)]
+    kept = personal_data._reconciled("KALOMINU Pateloka 555-0100", tagged, ("email", "phone", "name"))
+    assert kept == [("phone", 18, 26, False), ("name", 9, 17, False)]
