@@ -15,8 +15,8 @@ from tokenizers import Tokenizer
 from centavo.llm.arrays import Ragged, find_sorted
 from centavo.llm.texts import hash_strings, split_words
 
-# An encoder forgets the words it has encoded once they are this many, or have eight times as many ids.
-MAX_KNOWN_WORDS = 2**21
+# An encoder forgets its rare words once it knows this many, or eight times as many ids.
+MAX_KNOWN_WORDS = 2**19
 
 _WORDS_PER_CALL = 128
 _SEPARATOR = "\x01"
@@ -92,15 +92,16 @@ class _WordMemory:
     """Encodes texts word by word, and asks ``encode_words`` only for the words that it doesn't remember."""
 
     def __init__(self, encode_words: Encode, id_type: np.dtype):
-        self._encode_words, self._id_type = encode_words, id_type
-        self._forget()
+        self._encode_words = encode_words
+        self._know_only(np.empty(0, np.uint64), Ragged.of_sizes(np.empty(0, id_type), []))
 
     def encode(self, texts: pa.Array) -> Ragged:
         if len(self._ids) > MAX_KNOWN_WORDS or len(self._ids.values) > 8 * MAX_KNOWN_WORDS:
-            self._forget()
+            self._forget_rare_words()
         words, distinct = split_words(texts)
         hashes = hash_strings(distinct)
         rows = self._rows[find_sorted(self._hashes, hashes)]
+        self._met_again[rows[rows >= 0]] = True
         if len(new := np.flatnonzero(rows < 0)):
             new = new[np.argsort(hashes[new])]
             rows[new] = self._remember(hashes[new], self._encode_words(distinct.take(new)))
@@ -112,12 +113,19 @@ class _WordMemory:
         self._hashes, self._rows = np.insert(self._hashes, places, sorted_hashes), np.insert(self._rows, places, rows)
         offsets = np.append(self._ids.offsets, self._ids.offsets[-1] + ids.offsets[1:])
         self._ids = Ragged(np.append(self._ids.values, ids.values), offsets)
+        self._met_again = np.pad(self._met_again, (0, len(ids)))
         return rows
 
-    def _forget(self) -> None:
+    def _forget_rare_words(self) -> None:
+        """Keep just the words that were met again since the memory was last full. Most words occur only once."""
+        rows = self._rows[:-1]
+        kept = self._met_again[rows]
+        self._know_only(self._hashes[kept], self._ids.take(rows[kept]))
+
+    def _know_only(self, sorted_hashes: np.ndarray, ids: Ragged) -> None:
         """Known words are kept as sorted hashes, each with its row of ids. A last row of -1 serves unknown ones."""
-        self._hashes, self._rows = np.empty(0, np.uint64), np.array([-1], np.int32)
-        self._ids = Ragged.of_sizes(np.empty(0, self._id_type), [])
+        self._hashes, self._rows = sorted_hashes, np.append(np.arange(len(ids)), -1).astype(np.int32)
+        self._ids, self._met_again = ids, np.zeros(len(ids), bool)
 
 
 def _simplified(words: pa.Array) -> pa.Array:

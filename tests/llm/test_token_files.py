@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from centavo.llm import queries, tokens
+from centavo.llm.texts import utf8_bytes
 from centavo.llm.token_files import SequenceFile, read_manifest, read_token_files, write_token_files
 from centavo.llm.tokens import Encoder, Vocabulary
 from tests.llm.corpus import ODD_ROWS, documents, plain_ids, prose, sample_table
@@ -28,6 +29,20 @@ def test_the_encoder_equals_the_tokenizer_also_after_forgetting_its_words(monkey
         assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == plain_ids(texts, name, 2)
 
 
+def test_a_full_memory_keeps_the_words_that_recur_and_forgets_the_others(monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_KNOWN_WORDS", 8)
+    asked = Counter()
+
+    def spell(words):
+        asked.update(words.to_pylist())
+        return utf8_bytes(words)
+
+    memory = tokens._WordMemory(spell, np.uint8)
+    for number in [*range(50), 0]:
+        assert bytes(memory.encode(pa.array([f"the w{number} end"]))[0]) == b"thew%dend" % number
+    assert (asked["the"], asked["end"], asked["w0"]) == (1, 1, 2)
+
+
 def test_the_sample_comes_back_in_order_from_many_files(spark, sample_dir):
     doc_ids, texts = zip(*sorted((row["doc_id"], row["text"]) for row in sample_table(sample_dir, "documents")))
     ids = plain_ids(texts, WORD_BPE, 2)
