@@ -1,6 +1,6 @@
 """Scoring texts by the bits that a context-mixing model needs for them (Mahoney, 2005).
 
-A byte is predicted bit by bit. Each of several predictors hashes some preceding bytes and the bits so far to a pair of
+A byte is predicted bit by bit. Each of several predictors maps some preceding bytes and the bits so far to a pair of
 counts. A logistic mixer adds up their log-odds, with the set of weights that a gate chooses by how much evidence there
 is, and an adaptive probability map refines the result. The counts come from all training texts. The mixer and the map
 learn online, in one pass over bytes drawn from those. Scoring leaves the model as it is, so a score depends neither on
@@ -8,35 +8,41 @@ the order of the documents nor on held-out texts.
 
 A *gram* is a byte with those before it, as one little-endian number. It is all that a prediction depends on, so a
 corpus is first reduced to the counts of its grams, and a worker predicts a frequent gram only once.
+
+A *slot* is a context with the bits so far. Its 64-bit key holds both whole, so no two contexts ever share counts. The
+slots of frequent contexts are sent to the tasks, and any others stay in a table and are looked up by a join.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centavo.llm.arrays import (
     HASH_BASE,
     Ragged,
     count_keys,
+    find_sorted,
     index_ranges,
-    mix,
     numbers_at_each_byte,
-    offsets_of,
     sigmoid,
+    struct_of,
     tally,
 )
 from centavo.llm.selection import uniform_draw
 from centavo.llm.texts import map_texts, once_per_worker, text_chunks, utf8_bytes
+from centavo.operators.skew import lookup
 from centavo.sources.scratch import materialize
 
 # UTF-8 has neither byte. One is the context before a text, and the other is predicted at its end.
 _START, _END = b"\xfe", b"\xff"
+# A context's key has its order, the number of its bytes, above the bytes themselves.
+_ORDER_SHIFT = 48
 _MAX_COUNT = 2**16 - 1
 _PRIOR_COUNT = np.float32(0.4)
 _EVIDENCE_LEVELS = 8
@@ -48,7 +54,10 @@ _MIXER_RATE, _MAP_RATE = 0.08, 0.05
 
 @dataclass(frozen=True)
 class Contexts:
-    """One predictor for each number of preceding bytes up to ``depth``, with at most ``2 ** table_bits`` slots."""
+    """One predictor for each number of preceding bytes up to ``depth``.
+
+    At most ``2 ** table_bits`` slots of each are sent to the tasks. That bounds their memory and changes no score.
+    """
 
     depth: int = 4
     table_bits: int = 21
@@ -57,10 +66,6 @@ class Contexts:
         if not 0 <= self.depth <= 6:
             raise ValueError("A context has 0 to 6 bytes")
 
-    @property
-    def table_starts(self) -> np.ndarray:
-        return offsets_of([2 ** min(8 * order + 8, self.table_bits) for order in range(self.depth + 1)])
-
     def grams(self, texts: pa.Array) -> Ragged:
         """The gram of every byte of each text, with A to Z in lower case, and that of its end."""
         framed = utf8_bytes(pc.ascii_lower(texts), _START * self.depth, _END)
@@ -76,38 +81,77 @@ class Contexts:
         through = ((grams >> 8 * self.depth).astype(np.int32)[:, None] | 256) >> np.arange(7, -1, -1, dtype=np.int32)
         return through >> 1, through & 1
 
+    def keys(self, grams: np.ndarray) -> np.ndarray:
+        """The key of the context of each (predictor, gram)."""
+        orders = np.arange(self.depth + 1)[:, None]
+        return (orders << _ORDER_SHIFT) | ((grams.view(np.int64) >> 8 * (self.depth - orders)) & (256**orders - 1))
+
+    def key_column(self, gram: str, order: int) -> Column:
+        """The same key for one predictor, from a column of grams."""
+        return F.shiftright(gram, 8 * (self.depth - order)).bitwiseAND(256**order - 1) + (order << _ORDER_SHIFT)
+
     def slots(self, grams: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """The slot of each (predictor, gram, bit). Those of one context lie close together."""
-        orders, starts = np.arange(self.depth + 1, dtype=np.uint64)[:, None], self.table_starts[:, None, None]
-        contexts = (grams >> 8 * (self.depth - orders)) & (256**orders - 1)
-        return starts[:-1] + ((mix(contexts).view(np.int64)[:, :, None] + nodes) & (np.diff(starts, axis=0) - 1))
+        return (self.keys(grams) << 8)[:, :, None] | nodes
+
+
+@dataclass(frozen=True)
+class SlotCounts:
+    """Ascending ``slots`` and how often each saw a 0 and a 1. A last pair of zeros serves all other slots."""
+
+    slots: np.ndarray
+    pairs: np.ndarray
+
+    @classmethod
+    def of(cls, entries: pa.Array | pa.ChunkedArray) -> "SlotCounts":
+        """From lists of ``slot`` and ``both`` its counts, in which a slot may come again."""
+        flat = pc.list_flatten(entries)
+        slots, first = np.unique(pc.struct_field(flat, "slot").to_numpy(), return_index=True)
+        both = np.append(pc.struct_field(flat, "both").to_numpy()[first], 0)
+        return cls(slots, both.astype("<u4").view("<u2").reshape(-1, 2))
+
+    def take(self, slots: np.ndarray) -> np.ndarray:
+        return self.pairs.take(find_sorted(self.slots, slots.ravel()).reshape(slots.shape), axis=0)
 
 
 @dataclass(frozen=True)
 class MixingModel:
-    """The (slot, bit) ``counts``, the mixer's (predictor, gate) ``weights``, and what the map adds to the log-odds."""
+    """Frequent contexts' ``counts``, the mixer's (predictor, gate) ``weights``, and what the map adds to the log-odds.
+
+    The predictors of ``rare_orders`` have further contexts, whose counts are in the table ``rare``.
+    """
 
     contexts: Contexts
-    counts: np.ndarray
+    counts: SlotCounts
     weights: np.ndarray
     corrections: np.ndarray
+    rare_orders: list[int]
+    rare: DataFrame | None
 
-    def costs(self, grams: np.ndarray) -> np.ndarray:
-        """The bits that the last byte of each gram costs."""
+    def for_tasks(self) -> "MixingModel":
+        """The model without its table, which can't be sent to a task."""
+        return replace(self, rare=None)
+
+    def costs(self, grams: np.ndarray, joined: SlotCounts | None = None) -> np.ndarray:
+        """The bits that the last byte of each gram costs, or NaN if that takes rare counts and none are ``joined``."""
         costs = np.empty(len(grams), np.float32)
         for start in range(0, len(grams), _GRAMS_PER_PREDICTION):
-            prediction = _Prediction(self, grams[start : start + _GRAMS_PER_PREDICTION])
+            prediction = _Prediction(self, grams[start : start + _GRAMS_PER_PREDICTION], joined)
             against = np.where(prediction.bits, -prediction.refined, prediction.refined)
-            costs[start : start + _GRAMS_PER_PREDICTION] = np.log1p(np.exp(against)).sum(axis=1) / math.log(2)
+            bits = np.log1p(np.exp(against)).sum(axis=1) / math.log(2)
+            costs[start : start + _GRAMS_PER_PREDICTION] = np.where(prediction.complete, bits, np.nan)
         return costs
 
 
 class _Prediction:
     """The stages of predicting every bit of some grams. In training, a bit's own count is left out."""
 
-    def __init__(self, model: MixingModel, grams: np.ndarray, training: bool = False):
+    def __init__(self, model: MixingModel, grams: np.ndarray, joined: SlotCounts | None, training: bool = False):
         nodes, self.bits = model.contexts.bits(grams)
-        counts = model.counts.take(model.contexts.slots(grams, nodes), axis=0)
+        slots = model.contexts.slots(grams, nodes)
+        counts = model.counts.take(slots) if joined is None else model.counts.take(slots) + joined.take(slots)
+        # A context is sent with all its slots or none, and has always seen a first bit.
+        self.complete = joined is not None or counts[model.rare_orders, :, 0].any(axis=2).all(axis=0)
         zeros, ones = counts[..., 0].astype(np.float32), counts[..., 1].astype(np.float32)
         if training:
             own = self.bits.astype(np.float32)
@@ -129,7 +173,7 @@ def train_mixing_model(docs: DataFrame, contexts: Contexts = Contexts(), mixer_b
     """Count the bits of every whole ``text`` in all contexts, then fit the mixer on about ``mixer_bytes`` of the bytes.
 
     A null text counts as an empty one, and a repeated row each time. Without any row, every bit has even odds. The
-    model has a fixed size; raise ``table_bits`` for a more varied corpus.
+    model grows with the number of distinct contexts.
     """
 
     def count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,12 +183,14 @@ def train_mixing_model(docs: DataFrame, contexts: Contexts = Contexts(), mixer_b
     grams = materialize(partial.groupBy("key").agg(F.sum("count").alias("count")))
     predictors = contexts.depth + 1
     weights = np.full((predictors, (predictors + 1) * _EVIDENCE_LEVELS * 8), 1 / predictors, np.float32)
-    model = MixingModel(contexts, _bit_counts(grams, contexts), weights, np.zeros(256 * _KNOTS, np.float32))
+    counts, rare_orders, rare = _split_by_frequency(_bit_counts(grams, contexts), contexts)
+    model = MixingModel(contexts, counts, weights, np.zeros(256 * _KNOTS, np.float32), rare_orders, rare)
     chance = min(mixer_bytes / (grams.agg(F.sum("count")).first()[0] or 1), 1)
     draws = F.floor(F.col("count") * chance + uniform_draw("key"))
-    drawn = grams.where(draws > 0).select("key", draws.alias("draws")).toArrow().sort_by("key")
+    drawn = _with_rare_counts(grams.where(draws > 0).select("key", draws.alias("draws")), model)
+    drawn = drawn.toArrow().sort_by("key")
     stream = np.repeat(drawn["key"].to_numpy().view(np.uint64), drawn["draws"].to_numpy())
-    _learn_online(model, np.random.default_rng(0).permutation(stream))
+    _learn_online(model, np.random.default_rng(0).permutation(stream), SlotCounts.of(drawn["entries"]))
     return model
 
 
@@ -152,17 +198,37 @@ def score_texts(docs: DataFrame, model: MixingModel, remembered_bits: int = 21)
     """Add ``score``, the log10 probability of the whole ``text`` and its end, and the same as ``bits_per_byte``.
 
     A null text is scored as an empty one, and the end counts as a byte. Every row is returned, repeated or not, with
-    its other columns; any named like the two added ones are replaced. Nothing is shuffled. A worker remembers the
-    costs of up to ``2 ** remembered_bits`` grams.
+    its other columns; any named like the two added ones are replaced. A worker remembers the costs of up to
+    ``2 ** remembered_bits`` grams. Only if the model has rare contexts is anything shuffled: the grams that may need
+    them, and the rows that have such grams.
     """
-    memory = once_per_worker(docs.sparkSession, lambda: _CostMemory(model, remembered_bits))
+    sent = docs.sparkSession.sparkContext.broadcast(model.for_tasks())
+    memory = once_per_worker(docs.sparkSession, lambda: _CostMemory(sent.value, remembered_bits))
 
-    def total_bits(texts: pa.Array) -> pa.Array:
-        return memory().total_bits(texts)
+    def common_bits(texts: pa.Array) -> pa.Array:
+        return memory().common_bits(texts)
 
-    bits = map_texts(total_bits, F.col("text"), "double")
-    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
-    return docs.withColumns({"score": -bits * math.log10(2), "bits_per_byte": bits / n_bytes})
+    def rare_costs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            costs = sent.value.costs(batch["key"].to_numpy(), SlotCounts.of(batch["entries"]))
+            yield pa.record_batch({"key": batch["key"], "cost": costs})
+
+    def with_scores(rows: DataFrame, bits: Column) -> DataFrame:
+        n_bytes = F.coalesce(F.octet_length("row.text"), F.lit(0)) + 1
+        row = F.col("row").withField("score", -bits * math.log10(2)).withField("bits_per_byte", bits / n_bytes)
+        return rows.select(row.alias("row")).select("row.*")
+
+    common = map_texts(common_bits, F.col("text"), "bits double, others array<long>").alias("common")
+    scored, bits = docs.select(F.struct("*").alias("row"), common), F.col("common.bits")
+    if not model.rare_orders:
+        return with_scores(scored, bits)
+    scored = materialize(scored.withColumn("number", F.monotonically_increasing_id()))
+    others = scored.select("number", F.explode("common.others").alias("key"))
+    costs = _with_rare_counts(others.select("key").distinct(), model).mapInArrow(rare_costs, "key long, cost float")
+    rare = lookup(others, materialize(costs), ["key"], "inner").groupBy("number").agg(F.sum("cost").alias("rare_bits"))
+    waiting = F.size("common.others") > 0
+    completed = with_scores(scored.where(waiting).join(rare, "number"), bits + F.col("rare_bits"))
+    return with_scores(scored.where(~waiting), bits).union(completed)
 
 
 class _CostMemory:
@@ -172,10 +238,15 @@ class _CostMemory:
         self._model, self._bits = model, bits
         self._grams, self._costs = np.full(2**bits, 2**64 - 1, np.uint64), np.zeros(2**bits, np.float32)
 
-    def total_bits(self, texts: pa.Array) -> pa.Array:
+    def common_bits(self, texts: pa.Array) -> pa.Array:
+        """For each text, the ``bits`` of the grams that need no rare counts, and the ``others``."""
         grams = self._model.contexts.grams(texts)
         parts = np.array_split(grams.values, len(grams.values) // 2**18 + 1)
-        return pa.array(grams.sums(np.concatenate([self._costs_of(part) for part in parts])))
+        costs = np.concatenate([self._costs_of(part) for part in parts])
+        waiting = np.isnan(costs)
+        costs[waiting] = 0
+        others = Ragged(grams.values.view(np.int64), grams.offsets).where(waiting)
+        return struct_of(bits=grams.sums(costs), others=others.to_arrow())
 
     def _costs_of(self, grams: np.ndarray) -> np.ndarray:
         places = (grams * HASH_BASE >> (64 - self._bits)).view(np.int64)
@@ -186,33 +257,57 @@ class _CostMemory:
         return costs
 
 
-def _bit_counts(grams: DataFrame, contexts: Contexts) -> np.ndarray:
-    """How often each slot saw a 0 and a 1. Counts too large for 16 bits are scaled down together."""
-    n_slots = contexts.table_starts[-1]
+def _bit_counts(grams: DataFrame, contexts: Contexts) -> DataFrame:
+    """For each ``context``, the ``magnitude`` of its count, and as ``entries`` how often each slot saw a 0 and a 1.
 
-    def count_bits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(2 * n_slots, np.int64)
+    Counts too large for 16 bits are scaled down together.
+    """
+
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
             for start in range(0, len(batch), _GRAMS_PER_COUNT):
                 keys, weights = (column[start : start + _GRAMS_PER_COUNT].to_numpy() for column in batch.columns)
-                nodes, bits = contexts.bits(keys.view(np.uint64))
-                for slots in contexts.slots(keys.view(np.uint64), nodes):
-                    np.add.at(totals, (2 * slots + bits).ravel(), np.repeat(weights, 8))
-        for start in range(0, n_slots, 2**20):
-            zeros, ones = totals[2 * start : 2 * (start + 2**20)].reshape(-1, 2).T
-            used = np.flatnonzero((zeros > 0) | (ones > 0))
-            yield pa.record_batch({"slot": (start + used).astype(np.int32), "zeros": zeros[used], "ones": ones[used]})
-
-    zeros, ones = F.sum("zeros"), F.sum("ones")
+                nodes, bits = contexts.bits(keys)
+                for slots in contexts.slots(keys, nodes):
+                    yield (2 * slots + bits).ravel(), np.repeat(weights, 8)
+
+    bit = F.col("key") % 2
+    zeros, ones = F.sum(F.col("count") * (1 - bit)), F.sum(F.col("count") * bit)
     scale = F.least((_MAX_COUNT - 1) / F.greatest(zeros, ones), F.lit(1.0))
     both = (F.ceil(zeros * scale) + F.shiftleft(F.ceil(ones * scale), 16)).alias("both")
-    summed = grams.mapInArrow(count_bits, "slot int, zeros long, ones long").groupBy("slot").agg(both).toArrow()
-    counts = np.zeros(n_slots, "<u4")
-    counts[summed["slot"].to_numpy()] = summed["both"].to_numpy()
-    return counts.view("<u2").reshape(-1, 2)
-
-
-def _learn_online(model: MixingModel, stream: np.ndarray) -> None:
+    return materialize(
+        grams.mapInArrow(lambda batches: tally(counted(batches)), "key long, count long")
+        .groupBy(F.shiftright("key", 1).alias("slot"))
+        .agg(both, F.length(F.bin(F.sum("count"))).alias("magnitude"))
+        .groupBy(F.shiftright("slot", 8).alias("context"))
+        .agg(F.max("magnitude").alias("magnitude"), F.collect_list(F.struct("slot", "both")).alias("entries"))
+    )
+
+
+def _split_by_frequency(counts: DataFrame, contexts: Contexts) -> tuple[SlotCounts, list[int], DataFrame]:
+    """The counts of the most frequent contexts that may be sent, the orders that have others, and those others."""
+    order, too_rare = F.shiftright("context", _ORDER_SHIFT).cast("int"), [0] * (contexts.depth + 1)
+    room = [2**contexts.table_bits] * len(too_rare)
+    sizes = counts.groupBy(order, "magnitude").agg(F.sum(F.size("entries"))).collect()
+    for predictor, magnitude, slots in sorted(sizes, reverse=True):
+        room[predictor] -= slots
+        if room[predictor] < 0:
+            too_rare[predictor] = max(too_rare[predictor], magnitude)
+    frequent = F.col("magnitude") > F.lit(too_rare)[order]
+    common = SlotCounts.of(counts.where(frequent).select("entries").toArrow()["entries"])
+    return common, np.flatnonzero(too_rare).tolist(), counts.where(~frequent).select("context", "entries")
+
+
+def _with_rare_counts(grams: DataFrame, model: MixingModel) -> DataFrame:
+    """Add the ``entries`` of its rare contexts to each of the distinct grams in ``key``."""
+    if not model.rare_orders:
+        return grams.withColumn("entries", F.array().cast("array<struct<slot: long, both: long>>"))
+    contexts = F.explode(F.array(*(model.contexts.key_column("key", order) for order in model.rare_orders)))
+    found = lookup(materialize(grams.withColumn("context", contexts)), model.rare, ["context"])
+    return found.groupBy(*grams.columns).agg(F.flatten(F.collect_list("entries")).alias("entries"))
+
+
+def _learn_online(model: MixingModel, stream: np.ndarray, joined: SlotCounts) -> None:
     """Predict the grams in turn, and after every few move the weights and the map against their errors, by AdaGrad."""
     weight_squares, correction_squares = np.ones(model.weights.shape), np.ones(model.corrections.shape)
 
@@ -221,7 +316,7 @@ def _learn_online(model: MixingModel, stream: np.ndarray) -> None:
         values += rate * slopes / np.sqrt(squares)
 
     for start in range(0, len(stream), _GRAMS_PER_UPDATE):
-        step = _Prediction(model, stream[start : start + _GRAMS_PER_UPDATE], training=True)
+        step = _Prediction(model, stream[start : start + _GRAMS_PER_UPDATE], joined, training=True)
         pulls = (step.inputs * (step.bits - sigmoid(step.mixed))).reshape(len(step.inputs), -1)
         slopes = np.stack([np.bincount(step.gates.ravel(), pull, model.weights.shape[1]) for pull in pulls])
         adapt(model.weights, weight_squares, slopes, _MIXER_RATE)

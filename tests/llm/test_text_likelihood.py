@@ -68,10 +68,20 @@ def test_a_tally_that_overflows_loses_no_count():
 
 
 def test_every_bit_of_the_training_texts_is_counted_in_every_context(model):
-    sums = np.add.reduceat(model.counts.sum(axis=1), model.contexts.table_starts[:-1])
+    sums = np.bincount(model.counts.slots >> 56, model.counts.pairs[:-1].sum(axis=1))
     assert sums[1:].tolist() == [8 * sum(len(text) + 1 for text in TRAINING)] * model.contexts.depth
 
 
+@pytest.mark.parametrize("table_bits", [0, 8])
+def test_scores_are_the_same_however_few_contexts_are_sent_to_the_tasks(spark, no_broadcast, model, table_bits):
+    cramped = train_mixing_model(documents(spark, enumerate(TRAINING)), Contexts(table_bits=table_bits))
+    texts = [None, "", TRAINING[0], TRAINING[0], prose(999, 300), prose(999, 300, "bb")]
+    scored = score_texts(documents(spark, enumerate(texts)), cramped).select("doc_id", "score")
+    expected = [pytest.approx(-bits_of(model, text) * math.log10(2)) for text in texts]
+    assert rows_of(scored) == list(enumerate(expected))
+    assert cramped.rare_orders and len(cramped.counts.slots) <= 5 * 2**table_bits
+
+
 @pytest.mark.parametrize("context", [b"kalo", b"zzzz"])
 def test_the_probabilities_of_the_next_byte_add_up_to_one(model, context):
     grams = np.array([int.from_bytes(context + bytes([byte]), "little") for byte in range(256)], np.uint64)
