@@ -3,8 +3,8 @@
 A byte is predicted bit by bit. Each of several predictors maps some preceding bytes and the bits so far to a pair of
 counts. A logistic mixer adds up their log-odds, with the set of weights that a gate chooses by how much evidence there
 is, and an adaptive probability map refines the result. The counts come from all training texts. The mixer and the map
-learn online, in one pass over bytes drawn from those. Scoring leaves the model as it is, so a score depends neither on
-the order of the documents nor on held-out texts.
+learn online from all of them too, in parts whose results are averaged. Scoring leaves the model as it is, so a score
+depends neither on the order of the documents nor on held-out texts.
 
 A *gram* is a byte with those before it, as one little-endian number. It is all that a prediction depends on, so a
 corpus is first reduced to the counts of its grams, and a worker predicts a frequent gram only once.
@@ -34,9 +34,9 @@ from centavo.llm.arrays import (
     struct_of,
     tally,
 )
-from centavo.llm.selection import uniform_draw
 from centavo.llm.texts import map_texts, once_per_worker, text_chunks, utf8_bytes
 from centavo.operators.skew import lookup
+from centavo.session import shuffle_partitions
 from centavo.sources.scratch import materialize
 
 # UTF-8 has neither byte. One is the context before a text, and the other is predicted at its end.
@@ -169,11 +169,11 @@ class _Prediction:
         self.refined = self.mixed + lower + self.past_knot * (upper - lower)
 
 
-def train_mixing_model(docs: DataFrame, contexts: Contexts = Contexts(), mixer_bytes: int = 250_000) -> MixingModel:
-    """Count the bits of every whole ``text`` in all contexts, then fit the mixer on about ``mixer_bytes`` of the bytes.
+def train_mixing_model(docs: DataFrame, contexts: Contexts = Contexts(), part_steps: int = 250_000) -> MixingModel:
+    """Count the bits of every whole ``text`` in all contexts, then fit the mixer and the map on all of them.
 
     A null text counts as an empty one, and a repeated row each time. Without any row, every bit has even odds. The
-    model grows with the number of distinct contexts.
+    model grows with the number of distinct contexts. A task learns from about ``part_steps`` grams at a time.
     """
 
     def count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,13 +185,7 @@ def train_mixing_model(docs: DataFrame, contexts: Contexts = Contexts(), mixer_b
     weights = np.full((predictors, (predictors + 1) * _EVIDENCE_LEVELS * 8), 1 / predictors, np.float32)
     counts, rare_orders, rare = _split_by_frequency(_bit_counts(grams, contexts), contexts)
     model = MixingModel(contexts, counts, weights, np.zeros(256 * _KNOTS, np.float32), rare_orders, rare)
-    chance = min(mixer_bytes / (grams.agg(F.sum("count")).first()[0] or 1), 1)
-    draws = F.floor(F.col("count") * chance + uniform_draw("key"))
-    drawn = _with_rare_counts(grams.where(draws > 0).select("key", draws.alias("draws")), model)
-    drawn = drawn.toArrow().sort_by("key")
-    stream = np.repeat(drawn["key"].to_numpy().view(np.uint64), drawn["draws"].to_numpy())
-    _learn_online(model, np.random.default_rng(0).permutation(stream), SlotCounts.of(drawn["entries"]))
-    return model
+    return _fit_mixer(grams, model, part_steps)
 
 
 def score_texts(docs: DataFrame, model: MixingModel, remembered_bits: int = 21) -> DataFrame:
@@ -307,9 +301,49 @@ def _with_rare_counts(grams: DataFrame, model: MixingModel) -> DataFrame:
     return found.groupBy(*grams.columns).agg(F.flatten(F.collect_list("entries")).alias("entries"))
 
 
-def _learn_online(model: MixingModel, stream: np.ndarray, joined: SlotCounts) -> None:
-    """Predict the grams in turn, and after every few move the weights and the map against their errors, by AdaGrad."""
+def _fit_mixer(grams: DataFrame, model: MixingModel, part_steps: int) -> MixingModel:
+    """Learn from every gram by its count, in random parts, and average each value by how much the parts used it.
+
+    A frequent gram is spread over several steps, so that no single one outweighs the rest of an update.
+    """
+    spark, (total, distinct) = grams.sparkSession, grams.agg(F.sum("count"), F.count("*")).first()
+    if not distinct:
+        return model
+    visits = F.ceil(F.col("count") / max(total / max(distinct, part_steps), 1))
+    parts = math.ceil(grams.agg(F.sum(visits)).first()[0] / part_steps)
+    steps = (
+        _with_rare_counts(grams, model)
+        .withColumn("visit", F.explode(F.sequence(F.lit(1), visits)))
+        .select("key", "entries", (F.col("count") / visits).alias("share"), F.xxhash64("key", "visit").alias("turn"))
+        .withColumn("part", F.pmod("turn", F.lit(parts)))
+        # With a stated number of partitions, Spark doesn't merge them for being small.
+        .repartition(shuffle_partitions(spark), "part")
+    )
+    sent = spark.sparkContext.broadcast(model.for_tasks())
+
+    def learn(part: pa.Table) -> pa.Table:
+        own = replace(sent.value, weights=sent.value.weights.copy(), corrections=sent.value.corrections.copy())
+        stream = part.drop_columns("entries").sort_by("turn")
+        uses = _learn_online(own, stream["key"].to_numpy(), stream["share"].to_numpy(), SlotCounts.of(part["entries"]))
+        used = np.flatnonzero(uses)
+        return pa.table({"place": used, "value": np.append(own.weights, own.corrections)[used], "uses": uses[used]})
+
+    mean = (F.sum(F.col("value") * F.col("uses")) / F.sum("uses")).alias("value")
+    learned = steps.groupBy("part").applyInArrow(learn, "place long, value float, uses double")
+    means, values = learned.groupBy("place").agg(mean).toArrow(), np.append(model.weights, model.corrections)
+    sent.unpersist()
+    values[means["place"].to_numpy()] = means["value"].to_numpy()
+    weights, corrections = np.split(values, [model.weights.size])
+    return replace(model, weights=weights.reshape(model.weights.shape), corrections=corrections)
+
+
+def _learn_online(model: MixingModel, stream: np.ndarray, shares: np.ndarray, joined: SlotCounts) -> np.ndarray:
+    """Predict the grams in turn, and after every few move the weights and the map against their errors, by AdaGrad.
+
+    Each gram stands for its share of bytes. Returns how many bits each weight, and then each knot, learned from.
+    """
     weight_squares, correction_squares = np.ones(model.weights.shape), np.ones(model.corrections.shape)
+    gate_uses, knot_uses = np.zeros(model.weights.shape[1]), np.zeros(len(model.corrections))
 
     def adapt(values: np.ndarray, squares: np.ndarray, slopes: np.ndarray, rate: float) -> None:
         squares += slopes**2
@@ -317,9 +351,13 @@ def _learn_online(model: MixingModel, stream: np.ndarray, joined: SlotCounts) ->
 
     for start in range(0, len(stream), _GRAMS_PER_UPDATE):
         step = _Prediction(model, stream[start : start + _GRAMS_PER_UPDATE], joined, training=True)
-        pulls = (step.inputs * (step.bits - sigmoid(step.mixed))).reshape(len(step.inputs), -1)
-        slopes = np.stack([np.bincount(step.gates.ravel(), pull, model.weights.shape[1]) for pull in pulls])
+        share = shares[start : start + _GRAMS_PER_UPDATE, None]
+        pulls = (step.inputs * share * (step.bits - sigmoid(step.mixed))).reshape(len(step.inputs), -1)
+        slopes = np.stack([np.bincount(step.gates.ravel(), pull, len(gate_uses)) for pull in pulls])
         adapt(model.weights, weight_squares, slopes, _MIXER_RATE)
-        pulls = np.stack([1 - step.past_knot, step.past_knot]) * (step.bits - sigmoid(step.refined))
-        slopes = np.bincount(np.ravel([step.knots, step.knots + 1]), pulls.ravel(), len(model.corrections))
+        knots, nearness = np.ravel([step.knots, step.knots + 1]), np.stack([1 - step.past_knot, step.past_knot]) * share
+        slopes = np.bincount(knots, (nearness * (step.bits - sigmoid(step.refined))).ravel(), len(knot_uses))
         adapt(model.corrections, correction_squares, slopes, _MAP_RATE)
+        gate_uses += np.bincount(step.gates.ravel(), np.repeat(share, 8), len(gate_uses))
+        knot_uses += np.bincount(knots, nearness.ravel(), len(knot_uses))
+    return np.append(np.tile(gate_uses, len(model.weights)), knot_uses)

@@ -96,6 +96,13 @@ def test_only_learned_weights_come_near_the_entropy_and_foreign_text_costs_more(
     assert bits_of(model, held_out) < 1.06 * entropy < bits_of(untaught, held_out) < bits_of(model, foreign) / 3
 
 
+def test_the_map_learns_from_every_byte_of_a_rare_script(spark):
+    rare = "αβγδ жзий ქარ"
+    model = train_mixing_model(documents(spark, enumerate([*TRAINING, rare])), SMALL, 2000)
+    nodes, _ = SMALL.bits(SMALL.grams(pa.array([rare])).values)
+    assert model.corrections.reshape(256, -1).any(axis=1)[nodes].all()
+
+
 def test_odd_rows_get_their_exact_score_however_little_a_task_remembers(odd_docs, model):
     scored = score_texts(odd_docs, model, remembered_bits=3).select("text", "score", "bits_per_byte").collect()
     assert len(scored) == len(ODD_ROWS)
