@@ -3,6 +3,7 @@
 Every run of a few words in the benchmark is a seed. Documents are joined with the seeds where they are read, and a
 document that shares enough of them with an item is tiled against it: the longest common runs are marked first, and no
 word is used twice. The share of the item under tiles doesn't depend on their order, so reordered passages are caught.
+One long tile counts by itself, so a quotation from a long item is caught too.
 """
 
 import math
@@ -38,6 +39,8 @@ Match = tuple[int | None, float, list[Tile]]
 class Tiling:
     """A document holds an item if tiles of ``min_words`` or more cover ``min_coverage`` of the item's words.
 
+    It also does if one tile has ``long_words`` or more, however small a share of the item that is.
+
     The benchmark is sent to the tasks in parts of about ``part_bytes``, and the documents are read once for each
     part. They are never shuffled.
     """
@@ -45,9 +48,10 @@ class Tiling:
     min_words: int = 4
     min_coverage: float = 0.5
     part_bytes: int = 2**24
+    long_words: int = 13
 
     def __post_init__(self) -> None:
-        if self.min_words < 1 or not 0 < self.min_coverage <= 1:
+        if min(self.min_words, self.long_words) < 1 or not 0 < self.min_coverage <= 1:
             raise ValueError("A tile needs a word, and the coverage must be above 0 and at most 1")
 
 
@@ -178,7 +182,7 @@ class _SeedIndex:
     """The seeds of a part of the benchmark, each with the items that it calls up.
 
     A stock phrase such as "which of the following" would call up most items for most documents. It therefore doesn't
-    call up an item that stock phrases alone can't cover: a document that holds that item also has a rarer seed of it.
+    call up an item that stock phrases alone can't match: a document that holds that item also has a rarer seed of it.
     """
 
     def __init__(self, item_ids: list[int | None], texts: pa.Array, tiling: Tiling):
@@ -220,13 +224,19 @@ class _SeedIndex:
             own = np.unique(find_sorted(seeds, self._item_seeds[item]))
             seed_starts = starts_by_seed.take(own[own >= 0]).values
             tiles = _tiles_under_seeds(text, seed_starts, self._items[item], self._tiling.min_words)
-            if (coverage := sum(words for _, _, words in tiles) / len(self._items[item])) >= self._tiling.min_coverage:
+            lengths = [words for _, _, words in tiles]
+            coverage = sum(lengths) / len(self._items[item])
+            if coverage >= self._tiling.min_coverage or max(lengths, default=0) >= self._tiling.long_words:
                 yield self._item_ids[item], coverage, tiles
 
     def _covered_enough(self, items: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-        """Whether these seeds reach the coverage in each of the ascending items. Tiles can never cover more."""
+        """Whether these seeds reach the coverage or a long tile in each ascending item. Tiles can never cover more."""
         width, own = self._tiling.min_words, self._item_seeds.take(items)
         places = Ragged(index_ranges(self._items.offsets[items], own.sizes), own.offsets)
         shared = places.where(np.isin(own.values, seeds))
         covered = shared.sums(np.diff(shared.values, append=len(self._items.values)).clip(max=width))
-        return covered / np.maximum(own.sizes + width - 1, 1) >= self._tiling.min_coverage
+        # A long tile has this many seeds in a row.
+        needed = max(self._tiling.long_words - width + 1, 1)
+        ahead = np.searchsorted(shared.values, shared.values + needed) - np.arange(len(shared.values))
+        has_long_run = shared.sums(ahead == needed) > 0
+        return has_long_run | (covered / np.maximum(own.sizes + width - 1, 1) >= self._tiling.min_coverage)

@@ -117,7 +117,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds half or more of a benchmark item, in any order, and the item it holds most of."""
+    """Whether each document holds half of a benchmark item in any order or 13 of its words in a row, and which."""
     return flag_contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
 
 

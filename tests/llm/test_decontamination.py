@@ -109,6 +109,22 @@ def test_reordered_edited_and_partial_passages(spark, part_bytes):
     assert rows_of(flag_contaminated(docs, items, Tiling(part_bytes=part_bytes))) == expected
 
 
+def test_one_long_quotation_is_enough_however_long_the_item(spark):
+    item = [f"w{number}" for number in range(300)]
+    passages = [item[100:249], item[:13], item[-13:], item[:12], [*item[:12], "and", *item[9:21]]]
+    docs = documents(spark, [(id_, " ".join([prose(id_, 50), *words])) for id_, words in enumerate(passages)])
+    items = benchmark(spark, " ".join(item))
+    held = [(0, True, 0, 149 / 300), (1, True, 0, 13 / 300), (2, True, 0, 13 / 300)]
+    assert rows_of(flag_contaminated(docs, items)) == [*held, (3, False, None, 0.0), (4, False, None, 0.0)]
+    assert rows_of(drop_contaminated(docs, items).select("doc_id")) == [(3,), (4,)]
+
+
+def test_a_long_quotation_of_nothing_but_stock_phrases_is_found():
+    index = seed_index([[*ITEM[:13], prose(seed, 60)] for seed in range(20)], Tiling())
+    found = index.match_texts(pa.array([" ".join(ITEM[:13]), " ".join(ITEM[:12])])).to_pylist()
+    assert [[match["item_id"] for match in matches] for matches in found] == [list(range(20)), []]
+
+
 def test_a_match_names_its_tiles_and_never_spans_two_documents(spark):
     texts = [["so", *ITEM[12:], *ITEM[:12]], ITEM[:9], ITEM[9:18]]
     docs = documents(spark, enumerate(map(" ".join, texts))).coalesce(1)
