@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 from centavo.llm.arrays import Ragged, index_ranges, offsets_of, starts_run
 from centavo.llm.texts import once_per_worker, text_chunks
 from centavo.llm.tokens import Encoder, Vocabulary, as_binary
+from centavo.operators.unions import union_all
+from centavo.sources.scratch import materialize
+
+# So many pools pack their loosest sequences together. Each hands on that part of its pieces, so pools keep their size.
+_MERGED_POOLS = 8
 
 
 def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048) -> DataFrame:
@@ -60,27 +65,45 @@ def pack_pieces(pieces: DataFrame, n_pieces: int, capacity: int = 2048, pool_pie
 
     One shuffle deals the pieces at random into pools of about ``pool_pieces``, and a task packs one pool at a time.
     ``n_pieces`` only sets the number of pools, so an estimate will do, and nothing is encoded twice to count it.
+
+    The loosest sequences of several pools are then packed again together, and so on until a single pool is left, so
+    that not every pool ends in part-filled sequences of its own. This never adds a sequence.
     """
     pools = max(math.ceil(n_pieces / pool_pieces), 1)
     # The input partition separates copies of one row, and is the same when a task is run again.
     drawn_pool = F.pmod(F.xxhash64("doc_id", "piece", "length", F.spark_partition_id()), F.lit(pools))
 
+    row = F.struct("*").alias("row")
+    waiting = pieces.select(row, "doc_id", "piece", "length", drawn_pool.alias("pool"))
+    carried = waiting.columns
+
     def pack_pool(pool: pa.Table) -> pa.Table:
         order = pc.sort_indices(pool, [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
         lengths, places = pool["length"].take(order).to_numpy(), np.argsort(order)
         sequences = pack_lengths(lengths, capacity)
-        numbers, offsets = sequences * pools + pool["pool"][0].as_py(), _offsets_within(sequences, lengths)
-        return pa.table({"row": pool["row"], "sequence_id": numbers[places], "offset": offsets[places]})
-
-    row = F.struct("*").alias("row")
+        if "sequence_id" in pool.column_names:
+            ids, earlier = np.unique(pool["sequence_id"].take(order).to_numpy(), return_inverse=True)
+            sequences = sequences if sequences.max() < len(ids) else earlier
+            numbers = ids[sequences]
+        else:
+            numbers = sequences * pools + pool["pool"][0].as_py()
+        offsets, loose = _offsets_within(sequences, lengths), _in_loosest(sequences, lengths, capacity)
+        added = {"sequence_id": numbers[places], "offset": offsets[places], "loose": loose[places]}
+        return pa.table({name: pool[name] for name in carried} | added)
+
+    def pack_pools(rows: DataFrame) -> DataFrame:
+        schema = rows.select(carried).schema.add("sequence_id", "long").add("offset", "long").add("loose", "boolean")
+        return rows.groupBy("pool").applyInArrow(pack_pool, schema)
+
+    settled, pools_left = [], pools
+    while pools_left > 1:
+        packed = materialize(pack_pools(waiting))
+        settled.append(packed.where("NOT loose"))
+        pools_left = math.ceil(pools_left / _MERGED_POOLS)
+        waiting = packed.where("loose").withColumn("pool", F.col("pool") % pools_left)
+    settled.append(pack_pools(waiting))
     placed = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
-    return (
-        pieces.select(row, "doc_id", "piece", "length", drawn_pool.alias("pool"))
-        .groupBy("pool")
-        .applyInArrow(pack_pool, pieces.select(row).schema.add("sequence_id", "long").add("offset", "long"))
-        .select(placed.alias("row"))
-        .select("row.*")
-    )
+    return union_all(settled).select(placed.alias("row")).select("row.*")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -139,6 +162,14 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return np.array(placed, np.int64)
 
 
+def _in_loosest(sequences: np.ndarray, lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """Whether each piece is in one of the part-filled sequences that its pool hands on, those with the widest gaps."""
+    filled = np.bincount(sequences, lengths)
+    order = np.argsort(filled, kind="stable")
+    loosest = order[offsets_of(np.bincount(sequences)[order])[:-1] < len(sequences) / _MERGED_POOLS]
+    return np.isin(sequences, loosest[filled[loosest] < capacity])
+
+
 def _offsets_within(sequences: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     order = np.argsort(sequences, kind="stable")
     before = offsets_of(lengths[order])[:-1]

@@ -53,6 +53,22 @@ def test_the_sample_is_cut_exactly_and_packed_tightly(spark, sample_dir):
     assert max(fills) <= 2048 and len(fills) <= 1.01 * sum(fills) / 2048
 
 
+def pieces_of(spark, lengths):
+    rows = [(doc_id, 0, length) for doc_id, length in enumerate(lengths)]
+    return spark.createDataFrame(rows, "doc_id long, piece int, length long")
+
+
+def test_the_part_filled_sequences_of_all_pools_are_packed_together(spark):
+    pieces = pieces_of(spark, [5] * 2000)
+    placed = pack_pieces(pieces, n_pieces=2000, capacity=20, pool_pieces=100)
+    assert fills_of(placed) == [20] * 500
+    assert rows_of(placed.select(pieces.columns)) == rows_of(pieces)
+
+
+def test_pieces_that_fit_with_no_other_each_keep_a_sequence(spark):
+    assert fills_of(pack_pieces(pieces_of(spark, [11] * 200), n_pieces=200, capacity=20, pool_pieces=10)) == [11] * 200
+
+
 def test_odd_rows_come_back_from_the_sequences_of_many_pools(odd_docs):
     pieces = cut_into_pieces(odd_docs, Vocabulary.load(queries.TOKENIZER_FILE, 0), capacity=512)
     placed = pack_pieces(with_clashing_columns(pieces), n_pieces=2000, capacity=512, pool_pieces=300)
