@@ -3,6 +3,9 @@
 Users who share their smaller merchants tend to live or shop in the same place. Label propagation between users and
 merchants finds these communities, and each user is offered what is most popular in theirs. Every step is linear in
 the number of user-merchant pairs: neither users nor merchants are ever compared with one another.
+
+The tables of users, merchants and rankings compress so well that they look small enough to broadcast long after they
+have outgrown it, so they are joined by merging.
 """
 
 from datetime import date
@@ -47,7 +50,7 @@ def merchant_offers(transactions: DataFrame, before: date, offers: int = OFFERS_
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "merchant_name")
     return (
         _candidates(members, rankings, offers)
-        .join(visits, ["user_id", "merchant_name"], "left_anti")
+        .join(visits.hint("merge"), ["user_id", "merchant_name"], "left_anti")
         .select("user_id", F.row_number().over(best_first).alias("offer_rank"), "merchant_name", "score")
         # Spark applies this limit in every task before the shuffle, so no user's candidates are gathered whole.
         .where(F.col("offer_rank") <= offers)
@@ -103,7 +106,7 @@ def _weight(customers: Column, loyalty: Column | float = 1.0) -> Column:
 def _rankings(community_sales: DataFrame, merchants: DataFrame, users: int) -> DataFrame:
     """The ``place`` and ``score`` of the merchants used in each community, and of all merchants for everyone."""
     reach = merchants.select("merchant_name", (POPULARITY_WEIGHT * F.col("customers") / users).alias("score"))
-    local = lookup(community_sales, reach, ["merchant_name"], "inner").select(
+    local = lookup(community_sales, reach, ["merchant_name"], "inner", strategy="merge").select(
         "merchant_name", (F.col("customers") + F.col("score")).alias("score"), "community"
     )
     scores = local.unionByName(reach.withColumn("community", F.lit(_EVERYONE)))
@@ -123,7 +126,7 @@ def _candidates(members: DataFrame, rankings: DataFrame, offers: int) -> DataFra
     ).withColumn("tier", F.explode(F.sequence(F.lit(1), _tier("depth"))))
     tiers = materialize(rankings.withColumn("tier", _tier("place")))
     return (
-        lookup(wanted_tiers, tiers, ["community", "tier"], "inner")
+        lookup(wanted_tiers, tiers, ["community", "tier"], "inner", strategy="merge")
         .where(F.col("place") <= F.col("depth"))
         .groupBy("user_id", "merchant_name")
         .agg(F.max("score").alias("score"))

@@ -7,6 +7,7 @@ one side is an aggregate by the join key, the most common join here, so those jo
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,7 +105,12 @@ class HotKeys:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", hot: HotKeys | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    hot: HotKeys | None = None,
+    strategy: Literal["merge", "shuffle_hash"] | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` that has few rows per key.
 
@@ -112,19 +118,24 @@ def lookup(
     each with a copy of the table's rows for that key. Finding them reads the keys of ``rows`` once more; pass
     ``hot`` to share that work between joins, or to find them in something cheaper. The salt reads all columns of
     ``rows``, so select the needed ones first.
+
+    The size of a stored table is that of its compressed files, and its broadcast can take over ten times as much
+    memory. With a ``strategy``, the table is shuffled whatever its size: "merge" sorts both sides, and
+    "shuffle_hash" holds one partition of the table in memory while the rows stream past it.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copied rows of the table")
-    if fits_broadcast(table):
+    if not strategy and fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
+    shuffled = table.hint(strategy) if strategy else table
     hot = HotKeys(rows, keys) if hot is None else hot
     if not hot:
-        return rows.join(table, list(keys), how)
+        return rows.join(shuffled, list(keys), how)
     if how in ("inner", "left"):
-        return hot.scatter(rows).join(hot.replicate(table), [*keys, _SALT], how).drop(_SALT)
+        return hot.scatter(rows).join(hot.replicate(shuffled), [*keys, _SALT], how).drop(_SALT)
     # These joins only ask whether a key is in the table. The hot keys are few, so their rows need no shuffle at all.
     hot_table_keys = F.broadcast(table.where(hot.is_hot()).select(*keys).distinct())
-    ordinary = rows.where(~hot.is_hot()).join(table, list(keys), how)
+    ordinary = rows.where(~hot.is_hot()).join(shuffled, list(keys), how)
     return ordinary.unionByName(rows.where(hot.is_hot()).join(hot_table_keys, list(keys), how))
 
 
@@ -168,14 +179,15 @@ def repeated_lookups(rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable[
     """For loops: a function that gives the inner ``lookup`` of the same rows in one table after another.
 
     The rows are salted, shuffled and sorted once and then cached, so that each join shuffles only its table. If an
-    executor is lost, its part is computed again.
+    executor is lost, its part is computed again. Tables are broadcast only if the rows themselves are that small,
+    since the broadcasts of a loop pile up in memory.
     """
     if fits_broadcast(rows):
         yield lambda table: lookup(rows, table, keys, "inner")
         return
     hot, salted_keys = HotKeys(rows, keys), [*keys, _SALT]
     with cached(hot.scatter(rows).repartition(*salted_keys).sortWithinPartitions(*salted_keys)) as laid_out:
-        yield lambda table: laid_out.join(hot.replicate(table), salted_keys).drop(_SALT)
+        yield lambda table: laid_out.join(hot.replicate(table).hint("merge"), salted_keys).drop(_SALT)
 
 
 def per_key(rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]) -> DataFrame:

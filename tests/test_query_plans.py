@@ -3,15 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from centavo.definitions import ready_made_queries
+from centavo.operators import skew
 from centavo.plans import gold, silver
 from centavo.plans.inputs import transactions_in, users_in
 from centavo.quality.checks import evaluate
 from centavo.quality.suites import SILVER_CHECKS
 from centavo.reports import customers, queries
 from centavo.settings import AS_OF
-from tests.support import plan_of, recorded_writes
+from tests.support import assert_same_rows, plan_of, recorded_writes, session_settings
 
 
 def columns_read(rows):
@@ -74,3 +76,18 @@ def test_how_often_a_job_reads_the_transactions(spark, sample_dir, no_broadcast,
     assert len(re.findall(r"Location: .*raw_transactions", plans)) == scans
     wide_shuffles = re.findall(r"\) Exchange\nInput .*product_name", plans)
     assert len(wide_shuffles) == (name == "dq_quarantine_transactions")
+
+
+def test_offers_broadcast_no_table_of_users_or_merchants(spark, messy_dir, monkeypatch):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"}):
+        monkeypatch.setattr(skew, "fits_broadcast", lambda rows: "purchases" not in rows.columns)
+        plans = all_plans(spark, "merchant_offer_targeting", messy_dir, monkeypatch)
+    assert not re.search(r"\) BroadcastExchange\nInput .*(user_id|merchant_name)", plans)
+
+
+def test_a_loop_over_large_rows_broadcasts_none_of_its_tables(spark):
+    rows, table = spark.range(5000).withColumn("key", F.col("id") % 50), spark.range(40).toDF("key")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        with skew.repeated_lookups(rows, ["key"]) as rows_with:
+            assert "Broadcast" not in plan_of(rows_with(table))
+            assert_same_rows(rows_with(table), rows.join(table, "key"))
