@@ -4,6 +4,7 @@ Adaptive execution splits a skewed join only where both sides come straight from
 one side is an aggregate by the join key, the most common join here, so those joins are salted explicitly.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
@@ -18,6 +19,8 @@ from centavo.session import fits_broadcast, shuffle_partitions
 from centavo.sources.scratch import cached, materialize
 
 SAMPLE_FRACTION = 0.01
+# Every grouping and sort in a task holds its own copy of the task's rows, so several in a row need small tasks.
+ROWS_PER_TASK = 250_000
 
 _SALT = "_salt"
 # A key that turns up less often than this in the sample may be there by chance.
@@ -32,10 +35,12 @@ class HotKeys:
     """The values of some key columns, null included, that would fill over half of a shuffle partition.
 
     They are estimated from a sample of the keys, and only once they are needed. They merely shape the plan: a
-    missed key or a hash collision costs time, but never changes a result.
+    missed key or a hash collision costs time, but never changes a result. Give ``partitions`` for a shuffle that
+    has more of them than the session's.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], fraction: float = SAMPLE_FRACTION):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], fraction: float = SAMPLE_FRACTION, partitions: int = 0):
+        self._partitions = partitions
         self._keys = rows.select(*keys).schema
         self._weighted = rows.select(*keys, F.lit(1).alias("_rows")).sample(fraction, seed=0)
 
@@ -60,7 +65,8 @@ class HotKeys:
         There can't be more of them than twice the number of partitions, which bounds what is collected.
         """
         counts = self._weighted.groupBy(self._key_number().alias("key")).agg(F.sum("_rows").alias("count"))
-        partition_rows = counts.select(F.sum("count") / shuffle_partitions(counts.sparkSession)).scalar()
+        partitions = max(self._partitions, shuffle_partitions(counts.sparkSession))
+        partition_rows = counts.select(F.sum("count") / partitions).scalar()
         hot = (
             counts.where(F.col("count") > F.greatest(partition_rows / 2, F.lit(_MIN_SAMPLED_ROWS)))
             .select("key", F.ceil(F.col("count") / (partition_rows * _SPLIT_SIZE)).alias("splits"))
@@ -194,7 +200,15 @@ def per_key(rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], D
     """Apply ``steps``, each of which groups by ``keys`` and further columns, with as few shuffles as is safe.
 
     Ordinary keys are shuffled once for all the steps. Only hot keys go through the finer shuffle of every step.
+
+    Spark sizes tasks by compressed bytes, which says little about the memory that the steps need. The rows are
+    therefore counted, and get as many tasks as it takes to give each about ``ROWS_PER_TASK`` at most.
     """
-    hot = HotKeys(rows, keys)
-    ordinary = steps(rows.where(~hot.is_hot()).repartition(*keys))
+    spark, needed = rows.sparkSession, math.ceil(rows.count() / ROWS_PER_TASK)
+    tasks = max(needed, shuffle_partitions(spark))
+    hot = HotKeys(rows, keys, partitions=tasks)
+    others = rows.where(~hot.is_hot())
+    # Spark keeps this many tasks by itself, and without a stated number it may merge those that are nearly empty.
+    are_few = needed <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    ordinary = steps(others.repartition(*keys) if are_few else others.repartition(tasks, *keys))
     return ordinary.unionByName(steps(rows.where(hot.is_hot()))) if hot else ordinary

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from centavo.definitions import ready_made_queries
+from centavo.definitions import ready_made_queries, sql_definition
 from centavo.operators import skew
 from centavo.plans import gold, silver
 from centavo.plans.inputs import transactions_in, users_in
@@ -13,7 +13,7 @@ from centavo.quality.checks import evaluate
 from centavo.quality.suites import SILVER_CHECKS
 from centavo.reports import customers, queries
 from centavo.settings import AS_OF
-from tests.support import assert_same_rows, plan_of, recorded_writes, session_settings
+from tests.support import assert_same_rows, plan_of, recorded_writes, run_sql, session_settings
 
 
 def columns_read(rows):
@@ -91,3 +91,20 @@ def test_a_loop_over_large_rows_broadcasts_none_of_its_tables(spark):
         with skew.repeated_lookups(rows, ["key"]) as rows_with:
             assert "Broadcast" not in plan_of(rows_with(table))
             assert_same_rows(rows_with(table), rows.join(table, "key"))
+
+
+def assert_tasks_follow_the_rows(spark, name, data_dir, monkeypatch):
+    """With few rows to a task, the users are dealt to more tasks than the session has, and the result is right."""
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", transactions_in(spark, data_dir).count() // 30)
+    query = ready_made_queries()[name]
+    with recorded_writes() as written:
+        result = query(spark, data_dir)
+    plans = "".join([*(plan for plans in written.values() for plan in plans), plan_of(result)])
+    assert_same_rows(result, run_sql(sql_definition(query), data_dir))
+    shuffles = re.findall(r"Input (.*)\nArguments: hashpartitioning\(user_id#\w+, (\d+)\), REPARTITION_BY_NUM", plans)
+    assert shuffles and all(20 <= int(tasks) <= 32 for _, tasks in shuffles)
+    return [columns for columns, _ in shuffles]
+
+
+def test_bursts_are_found_in_tasks_of_bounded_size(spark, messy_dir, monkeypatch):
+    assert_tasks_follow_the_rows(spark, "velocity_alerts", messy_dir, monkeypatch)
