@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from centavo.functions.dates import day_of, month_of
 from centavo.functions.money import is_loss, total
-from centavo.operators.skew import HotKeys, lookup, lookup_group
+from centavo.operators.skew import HotKeys, lookup, lookup_group, per_key
 from centavo.plans.silver import one_row_per_user
 from centavo.risk import fraud, rules, sequences
 from centavo.sources.scratch import materialize
@@ -36,25 +36,42 @@ def risk_exposure(transactions: DataFrame, users: DataFrame, reviews: DataFrame)
         "outlier": rules.is_outlier(),
         "negative_margin": is_loss(),
     }
-    # Eligibility depends only on the payer and the day, so the rows are summed up before they meet the profiles.
-    payer_days = marked.groupBy(
+    signalled = marked.select(
         "user_id",
         day_of("transaction_date").alias("day"),
         F.array(*(F.when(carried, name) for name, carried in signals.items())).alias("signals"),
-    ).agg(F.count("*").alias("rows"), total("product_amount").alias("amount"), total("cashback").alias("paid_out"))
+        "product_amount",
+        "cashback",
+    )
+    profiles = one_row_per_user(users, "activation_date", "birth_date")
+    return (
+        per_key(materialize(signalled), ["user_id"], lambda payments: _exposure_by_payer(payments, profiles))
+        .groupBy("month_start", "risk_signal")
+        .agg(
+            F.sum("rows").alias("transactions"),
+            F.count("user_id").alias("users"),
+            *(total(name).alias(name) for name in ("tpv", "cashback", "fraud_tpv", "fraud_cashback")),
+        )
+    )
+
 
+def _exposure_by_payer(payments: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One row for each payer, month and signal, so that counting the rows counts the payers."""
+    # Eligibility depends only on the payer and the day, so the rows are summed up before they meet the profiles.
+    payer_days = payments.groupBy("user_id", "day", "signals").agg(
+        F.count("*").alias("rows"), total("product_amount").alias("amount"), total("cashback").alias("paid_out")
+    )
     day = F.col("day")
     ineligible = F.when(rules.is_before_activation(day) | rules.is_under_age(day), "ineligible")
     is_fraud = F.array_contains("signals", "fraud")
     return (
-        payer_days.join(one_row_per_user(users, "activation_date", "birth_date"), "user_id", "left")
+        payer_days.join(profiles.hint("merge"), "user_id", "left")
         .withColumn("signals", F.array_compact(F.array_append("signals", ineligible)))
         .where(F.size("signals") > 0)
         .withColumn("risk_signal", F.explode(F.array_append("signals", "any")))
-        .groupBy(month_of(day).alias("month_start"), "risk_signal")
+        .groupBy("user_id", month_of(day).alias("month_start"), "risk_signal")
         .agg(
-            F.sum("rows").alias("transactions"),
-            F.count_distinct("user_id").alias("users"),
+            F.sum("rows").alias("rows"),
             total("amount").alias("tpv"),
             total("paid_out").alias("cashback"),
             total(F.when(is_fraud, F.col("amount"))).alias("fraud_tpv"),

@@ -108,3 +108,8 @@ def assert_tasks_follow_the_rows(spark, name, data_dir, monkeypatch):
 
 def test_bursts_are_found_in_tasks_of_bounded_size(spark, messy_dir, monkeypatch):
     assert_tasks_follow_the_rows(spark, "velocity_alerts", messy_dir, monkeypatch)
+
+
+def test_risk_exposure_is_summed_in_tasks_of_bounded_size(spark, messy_dir, monkeypatch):
+    shuffled = assert_tasks_follow_the_rows(spark, "risk_dashboard", messy_dir, monkeypatch)
+    assert ["signals" in columns for columns in shuffled] == [False, True]
