@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from centavo.functions.dates import month_number, month_of
 from centavo.functions.money import count_total, difference, is_loss, is_purchase, ratio, total
 from centavo.operators.ranks import with_rank
+from centavo.operators.skew import per_key
 from centavo.operators.unions import union_all
 from centavo.plans.gold import category_sizes, largest_first
 from centavo.plans.silver import one_row_per_user
@@ -90,11 +91,13 @@ def segment_cube(transactions: DataFrame, users: DataFrame) -> DataFrame:
         "users_by_method": first_active_row(method),
         "users_in_all": first_active_row(),
     }
+    incomes = one_row_per_user(users, income).hint("merge")
+
+    def marked_subtotals(payments: DataFrame) -> DataFrame:
+        return _subtotals(payments, "user_id", category, method).join(incomes, "user_id", "left").withColumns(marks)
+
     cells = (
-        _subtotals(transactions, "user_id", category, method)
-        .repartition("user_id")
-        .join(one_row_per_user(users, income), "user_id", "left")
-        .withColumns(marks)
+        per_key(transactions, ["user_id"], marked_subtotals)
         .groupBy(category, method, income)
         .agg(
             *(F.sum(name).alias(name) for name in ("rows", "amounts", "fees", "cashbacks")),

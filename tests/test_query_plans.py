@@ -113,3 +113,8 @@ def test_bursts_are_found_in_tasks_of_bounded_size(spark, messy_dir, monkeypatch
 def test_risk_exposure_is_summed_in_tasks_of_bounded_size(spark, messy_dir, monkeypatch):
     shuffled = assert_tasks_follow_the_rows(spark, "risk_dashboard", messy_dir, monkeypatch)
     assert ["signals" in columns for columns in shuffled] == [False, True]
+
+
+def test_the_cube_counts_its_users_in_tasks_of_bounded_size(spark, messy_dir, monkeypatch):
+    (shuffled,) = assert_tasks_follow_the_rows(spark, "kpi_segment_cube", messy_dir, monkeypatch)
+    assert "merchant_name" not in shuffled
