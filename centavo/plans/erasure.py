@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centavo.functions.money import MONEY_TOTAL, count_total, total
+from centavo.operators.bloom import with_possible_match
 from centavo.operators.changes import CHANGE_ORDER, latest_per_key
 from centavo.operators.skew import HotKeys, lookup
 from centavo.operators.unions import by_table
 from centavo.plans import bronze, gold
 from centavo.plans.metrics import USER_METRICS
 from centavo.plans.refresh import CONTROLLED_AMOUNTS, TABLES
+from centavo.session import fits_broadcast
 from centavo.sources.scratch import materialize
 from centavo.sources.warehouse import Warehouse
 
@@ -69,13 +71,13 @@ def _erase_from(warehouse: Warehouse, name: str, erased: DataFrame) -> DataFrame
 
     before = after = stored_by_user()
     if not before.where(is_erased).isEmpty():
-        version, rows = table.current(), table.read()
-        marked = lookup(rows, erased, [key], hot=HotKeys.counted(before, [key], "rows"))
+        rows, hot = table.read(), HotKeys.counted(before, [key], "rows")
+        marked = _marked(rows, erased, key, hot, table.current().layout.divided_by)
         if "transaction_id" in rows.columns:
             cleared = marked.withColumn(key, F.when(~is_erased, F.col(key)))
         else:
             cleared = marked.where(~is_erased)
-        table.replace(cleared.select(*rows.columns), version.comment, version.layout, version.progress)
+        table.rewrite(cleared.select(*rows.columns))
         after = stored_by_user()
     warehouse.register(name)
     if not after.where(is_erased).isEmpty():
@@ -84,6 +86,16 @@ def _erase_from(warehouse: Warehouse, name: str, erased: DataFrame) -> DataFrame
     return _report(before, after, key, is_erased, has_amount=name in CONTROLLED_AMOUNTS)
 
 
+def _marked(rows: DataFrame, erased: DataFrame, key: str, hot: HotKeys, divided_by: str | None) -> DataFrame:
+    """Add ``_erased``. However many accounts there are to erase, only the rows that may be theirs are shuffled."""
+    if fits_broadcast(erased):
+        return lookup(rows, erased, [key], hot=hot)
+    sifted, possible = with_possible_match(rows, erased, [key], "_possible"), F.col("_possible")
+    looked_up = lookup(sifted.where(possible), erased, [key], hot=hot)
+    regrouped = looked_up.hint("rebalance", divided_by) if divided_by else looked_up
+    return sifted.where(~possible).unionByName(regrouped, allowMissingColumns=True)
+
+
 def _report(before: DataFrame, after: DataFrame, key: str, is_erased: Column, has_amount: bool) -> DataFrame:
     rows, is_after = F.col("rows"), F.col("is_after")
     return (

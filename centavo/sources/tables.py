@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from centavo.functions.columns import quoted
+from centavo.session import default_settings
 from centavo.sources.folders import Folder
 
 MONTH_COLUMN = "month_start"
@@ -23,6 +24,10 @@ MONTH_COLUMN = "month_start"
 WRITE_COLUMN = "centavo_write"
 ALL_ROWS = "SELECT * FROM {rows}"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Tables are kept for long, so they are compressed harder than Spark's default, unless the session names a codec.
+_CODEC = "zstd"
+# With a file open for each division, a task needn't sort all its rows by division before it writes the first.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 @dataclass(frozen=True)
@@ -126,6 +131,10 @@ class StoredTable:
         old = self.current()
         self._write(rows, Version(old.number, layout=layout, comment=comment or old.comment, progress=progress))
 
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace the rows by an edited copy that is still divided as it was read, and so needs no shuffle."""
+        self._write(rows, replace(self.current(), folders=[], appends=0), laid_out=True)
+
     def replace_divisions(self, rows: DataFrame, values: Iterable[date | None]) -> None:
         """Let ``rows`` take the place of some days or months, also of one left empty. No other file is touched."""
         old, replaced = self.current(), _as_partition_values(values)
@@ -174,13 +183,16 @@ class StoredTable:
         for path in self._written.intersection(self.unused_folders()):
             Folder(self.folder.spark, path).remove()
 
-    def _write(self, rows: DataFrame, kept: Version) -> None:
+    def _write(self, rows: DataFrame, kept: Version, laid_out: bool = False) -> None:
         """Write the rows to a new subfolder, and publish it together with what is ``kept`` as the next version."""
         write, divided_by = f"{WRITE_COLUMN}=w{uuid.uuid4().hex}", kept.layout.divided_by
         self._written.add((self.folder / write).path)
+        spark, shuffles = rows.sparkSession, divided_by and kept.layout.clustered and not laid_out
         # Unlike repartitioning, rebalancing splits a large division over several tasks.
-        clustered = rows.hint("rebalance", divided_by) if divided_by and kept.layout.clustered else rows
-        clustered.write.parquet((self.folder / write).path, partitionBy=divided_by)
+        clustered = rows.hint("rebalance", divided_by) if shuffles else rows
+        codec = spark.conf.get("spark.sql.parquet.compression.codec", _CODEC)
+        with default_settings(spark, _UNSORTED_WRITE if divided_by and laid_out else {}):
+            clustered.write.parquet((self.folder / write).path, partitionBy=divided_by, compression=codec)
         folders = kept.folders + (self._division_folders(write) if divided_by else [write])
         self.publish(replace(kept, number=kept.number + 1, schema=rows.schema.jsonValue(), folders=folders))
 

@@ -1,5 +1,6 @@
 """Erasing deleted accounts, on a tiny delivery that is made up for the tests."""
 
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -12,7 +13,7 @@ from centavo.plans.refresh import TABLES, load_layers
 from centavo.settings import AS_OF
 from centavo.sources.tables import StoredTable
 from centavo.sources.warehouse import Warehouse
-from tests.support import CLEAN_PAYMENT, CLEAN_USER, frame, rows_of
+from tests.support import CLEAN_PAYMENT, CLEAN_USER, frame, recorded_writes, rows_of
 
 
 @pytest.fixture
@@ -70,3 +71,21 @@ def test_another_run_completes_a_stopped_erasure_and_names_the_files_it_may_not_
     assert [erase_user_1(next_run)[silver.USERS][1], next_run.read(gold.DIM_USERS).count()] == [2, 2]
     named = tuple(urlparse(path).path for path in erasure.folders_awaiting_removal(next_run))
     assert (left := files_with_user_1(next_run)) and all(path.startswith(named) for path in left)
+
+
+def test_payments_are_rewritten_compactly_without_a_shuffle_or_a_sort(spark, loaded):
+    with recorded_writes() as written:
+        erase_user_1(loaded)
+    rewrites = [plan for plan in written[spark] if "product_name" in plan]
+    assert len(rewrites) == 3 and not re.search(r"\) (Exchange|Sort)\b", "".join(rewrites))
+    fact = loaded.table(gold.FACT_TRANSACTIONS)
+    assert fact.current().layout == gold.FACT_LAYOUT
+    files = [pq.read_metadata(urlparse(path).path) for path in fact.read().inputFiles()]
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_accounts_too_many_to_broadcast_are_erased_alike(loaded, no_broadcast):
+    report = erase_user_1(loaded)
+    assert report[silver.USERS] == (4, 2, 2, 1, 1, None)
+    assert report[gold.FACT_TRANSACTIONS] == (3, 3, 1, 1, 1, 300)
+    assert not files_with_user_1(loaded)
