@@ -25,16 +25,13 @@ MIDDLE_SURPRISE = 8.0
 
 SHOWN_COLUMNS = ("transaction_id", "user_id", "merchant_name", "transaction_date", "product_amount", "cashback")
 _DAY_PARTS = range(24 // HOURS_PER_DAY_PART)
+_MERCHANT_REASONS = ["amount_for_merchant", "cashback_for_merchant"]
 
 
 def anomaly_scores(transactions: DataFrame, users: DataFrame) -> DataFrame:
     """Every transaction with an ``anomaly_score`` from 0 to 1, and the ``main_reason`` for it, if any."""
-    measured = transactions.select(
-        *SHOWN_COLUMNS,
-        log_size("product_amount").alias("size"),
-        F.when(is_purchase(), log_size(100 * ratio("cashback", "product_amount"))).alias("rate"),
-        F.floor(F.hour("transaction_date") / HOURS_PER_DAY_PART).cast("int").alias("day_part"),
-    )
+    shown = transactions.select(*SHOWN_COLUMNS)
+    measured = _measured(shown)
 
     def norms_by(key: str, name: str, *measures: str) -> DataFrame:
         return measured.groupBy(key).agg(F.struct(F.count("*").alias("rows"), *_norms(*measures)).alias(name))
@@ -44,9 +41,6 @@ def anomaly_scores(transactions: DataFrame, users: DataFrame) -> DataFrame:
     by_user = materialize(norms_by("user_id", "user", "size", "day_parts").join(activations, "user_id", "left"))
     by_merchant = materialize(norms_by("merchant_name", "merchant", "size", "rate", "day_parts"))
     overall = by_merchant.agg(_summed("size", 3), _summed("rate", 3), _summed("day_parts", len(_DAY_PARTS))).first()
-    with_user = lookup(measured, by_user, ["user_id"], hot=HotKeys.counted(by_user, ["user_id"], "user.rows"))
-    hot_merchants = HotKeys.counted(by_merchant, ["merchant_name"], "merchant.rows")
-    with_both = lookup(with_user, by_merchant, ["merchant_name"], hot=hot_merchants)
 
     surprises = {
         "amount_for_user": _surprise("size", "user", overall),
@@ -55,15 +49,33 @@ def anomaly_scores(transactions: DataFrame, users: DataFrame) -> DataFrame:
         "time_for_user": _time_surprise(overall["day_parts"]),
         "before_activation": F.when(day_of("transaction_date") < F.col("activation_date"), BEFORE_ACTIVATION_SURPRISE),
     }
+
+    def judged(rows: DataFrame, norms: DataFrame, key: str, group: str, reasons: list[str]) -> DataFrame:
+        """Add the surprises within one group. The norms and measures are wide, and stay out of the next shuffle."""
+        hot = HotKeys.counted(norms, [key], f"{group}.rows")
+        with_norms = _measured(lookup(rows, norms, [key], hot=hot, strategy="shuffle_hash"))
+        return with_norms.select(*rows.columns, *(or_zero(surprises[reason]).alias(reason) for reason in reasons))
+
+    for_merchant = judged(shown, by_merchant, "merchant_name", "merchant", _MERCHANT_REASONS)
+    user_reasons = [reason for reason in surprises if reason not in _MERCHANT_REASONS]
     total = sum(map(F.col, surprises))
     greatest = F.coalesce(*(F.when(F.col(reason) == F.greatest(*surprises), reason) for reason in surprises))
-    return with_both.withColumns({reason: or_zero(surprise) for reason, surprise in surprises.items()}).select(
+    return judged(for_merchant, by_user, "user_id", "user", user_reasons).select(
         *SHOWN_COLUMNS,
         (total / (total + MIDDLE_SURPRISE)).alias("anomaly_score"),
         F.when(total > 0, greatest).alias("main_reason"),
     )
 
 
+def _measured(transactions: DataFrame) -> DataFrame:
+    return transactions.select(
+        "*",
+        log_size("product_amount").alias("size"),
+        F.when(is_purchase(), log_size(100 * ratio("cashback", "product_amount"))).alias("rate"),
+        F.floor(F.hour("transaction_date") / HOURS_PER_DAY_PART).cast("int").alias("day_part"),
+    )
+
+
 def _norms(*measures: str) -> list[Column]:
     return [(_day_part_rows() if name == "day_parts" else _moments(name)).alias(name) for name in measures]
 

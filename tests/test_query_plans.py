@@ -118,3 +118,9 @@ def test_risk_exposure_is_summed_in_tasks_of_bounded_size(spark, messy_dir, monk
 def test_the_cube_counts_its_users_in_tasks_of_bounded_size(spark, messy_dir, monkeypatch):
     (shuffled,) = assert_tasks_follow_the_rows(spark, "kpi_segment_cube", messy_dir, monkeypatch)
     assert "merchant_name" not in shuffled
+
+
+def test_anomaly_scores_shuffle_the_transactions_without_norms_or_measures(spark, messy_dir, no_broadcast):
+    plan = plan_of(ready_made_queries()["transaction_anomaly_scores"](spark, messy_dir))
+    shuffled = re.findall(r"\) Exchange\nInput (.*transaction_id.*)", plan)
+    assert len(shuffled) == 2 and not re.search(r"\b(user|merchant|size|rate|day_part)#", "".join(shuffled))
