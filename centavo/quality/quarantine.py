@@ -8,6 +8,7 @@ from centavo.operators.skew import HotKeys, lookup
 from centavo.plans import silver
 from centavo.quality.checks import Check, RowCheck, Unique, applicable
 from centavo.quality.suites import SILVER_CHECKS
+from centavo.session import fits_broadcast
 from centavo.sources.scratch import materialize
 from centavo.sources.tables import Layout
 from centavo.sources.warehouse import Warehouse
@@ -35,8 +36,10 @@ def with_reasons(transactions: DataFrame) -> DataFrame:
     repeated = repeats.select(F.col("transaction_id").alias("_key"), F.col("row_count").alias("_repeats"))
     hot = HotKeys.counted(repeated, ["_key"], "_repeats")
     reasons = map(_reason, applicable(SILVER_CHECKS[silver.TRANSACTIONS], transactions))
+    # A task then holds two numbers for each repeated id, where a merge would hold and sort whole transactions.
+    strategy = None if fits_broadcast(repeated) else "shuffle_hash"
     return (
-        lookup(transactions.withColumn("_key", key), repeated, ["_key"], hot=hot)
+        lookup(transactions.withColumn("_key", key), repeated, ["_key"], hot=hot, strategy=strategy)
         .withColumn("reasons", F.concat_ws(",", *reasons))
         .drop("_key", "_repeats")
     )

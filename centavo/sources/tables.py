@@ -191,7 +191,7 @@ class StoredTable:
         # Unlike repartitioning, rebalancing splits a large division over several tasks.
         clustered = rows.hint("rebalance", divided_by) if shuffles else rows
         codec = spark.conf.get("spark.sql.parquet.compression.codec", _CODEC)
-        with default_settings(spark, _UNSORTED_WRITE if divided_by and laid_out else {}):
+        with default_settings(spark, _UNSORTED_WRITE if divided_by and not shuffles else {}):
             clustered.write.parquet((self.folder / write).path, partitionBy=divided_by, compression=codec)
         folders = kept.folders + (self._division_folders(write) if divided_by else [write])
         self.publish(replace(kept, number=kept.number + 1, schema=rows.schema.jsonValue(), folders=folders))

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from centavo.definitions import ready_made_queries, sql_definition
@@ -124,3 +125,15 @@ def test_anomaly_scores_shuffle_the_transactions_without_norms_or_measures(spark
     plan = plan_of(ready_made_queries()["transaction_anomaly_scores"](spark, messy_dir))
     shuffled = re.findall(r"\) Exchange\nInput (.*transaction_id.*)", plan)
     assert len(shuffled) == 2 and not re.search(r"\b(user|merchant|size|rate|day_part)#", "".join(shuffled))
+
+
+def test_the_quarantine_sorts_neither_to_join_nor_to_write(spark, messy_dir, no_broadcast, monkeypatch):
+    setting, write, open_files = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, {}
+
+    def noting(writer, path, **options):
+        open_files[options.get("partitionBy")] = int(spark.conf.get(setting))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    assert not re.search(r"\) Sort\b", all_plans(spark, "dq_quarantine_transactions", messy_dir, monkeypatch))
+    assert open_files["accepted"] > 2 and spark.conf.get(setting, None) is None
