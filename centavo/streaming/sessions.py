@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from centavo.functions.dates import period_number
 from centavo.functions.money import MONEY_TOTAL, total
-from centavo.sources.tables import Layout
+from centavo.operators.skew import per_key
+from centavo.sources.tables import ALL_ROWS, Layout
 from centavo.sources.warehouse import Warehouse
 from centavo.streaming.job import StreamingJob
 
@@ -55,11 +56,22 @@ class UserSessions(StreamingJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        slots = batch.groupBy("user_id", period_number("session_start", self._gap_seconds).alias("slot")).agg(
+        self._append(per_key(batch, ["user_id"], self._pieces), batch_id)
+
+    def result(self) -> DataFrame:
+        """The sessions as of the last stored batch. Pieces of several batches are joined in tasks of bounded size."""
+        listed, table = super().result(), self.warehouse.table(self.table)
+        version = table.current()
+        if version.view() == ALL_ROWS:
+            return listed
+        return per_key(table.read(version), ["user_id"], version.layout.combine)
+
+    def _pieces(self, rows: DataFrame) -> DataFrame:
+        slots = rows.groupBy("user_id", period_number("session_start", self._gap_seconds).alias("slot")).agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
             F.sum("transactions").alias("transactions"),
             total("tpv").alias("tpv"),
             total("cashback").alias("cashback"),
         )
-        self._append(self.layout.combine(slots), batch_id)
+        return self.layout.combine(slots)

@@ -137,3 +137,7 @@ def test_the_quarantine_sorts_neither_to_join_nor_to_write(spark, messy_dir, no_
     monkeypatch.setattr(DataFrameWriter, "parquet", noting)
     assert not re.search(r"\) Sort\b", all_plans(spark, "dq_quarantine_transactions", messy_dir, monkeypatch))
     assert open_files["accepted"] > 2 and spark.conf.get(setting, None) is None
+
+
+def test_a_batch_is_cut_into_sessions_in_tasks_of_bounded_size(spark, messy_dir, monkeypatch):
+    assert_tasks_follow_the_rows(spark, "stream_user_sessions", messy_dir, monkeypatch)

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from centavo.definitions import sql_definition
+from centavo.operators import skew
 from centavo.plans.inputs import users_in
 from centavo.plans.lineage import LINEAGE_COLUMNS, without_lineage
 from centavo.plans.queries import gold_fact_transactions
@@ -22,7 +23,7 @@ from centavo.streaming.layers import TransactionLayers
 from centavo.streaming.monitor import QualityMonitor
 from centavo.streaming.sessions import UserSessions
 from tests.messy_data import deliver
-from tests.support import CLEAN_PAYMENT, assert_same_rows, rows_of, run_sql
+from tests.support import CLEAN_PAYMENT, assert_same_rows, plan_of, rows_of, run_sql
 
 JOBS = [
     (HourlyFigures, queries.stream_hourly_kpis, ["raw_transactions"]),
@@ -162,6 +163,17 @@ def test_a_late_row_joins_two_sessions(spark, warehouse, tmp_path):
         assert [row[3] for row in rows_of(sessions)] == sizes
 
 
+def test_the_sessions_of_several_batches_are_joined_in_tasks_of_bounded_size(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 4)
+    job = UserSessions(warehouse)
+    for time in ("10:00", "10:30"):
+        payment = CLEAN_PAYMENT | {"transaction_date": f"2024-05-05 {time}"}
+        deliver(tmp_path, "raw_transactions", [payment | {"user_id": user_id} for user_id in range(24)])
+        sessions = job.catch_up(stream_raw(spark, str(tmp_path), "raw_transactions"))
+    assert re.search(r"hashpartitioning\(user_id#\w+, 12\), REPARTITION_BY_NUM", plan_of(sessions))
+    assert [row[3] for row in rows_of(sessions)] == [2] * 24
+
+
 def test_a_late_update_is_set_aside_once(spark, warehouse, tmp_path):
     job = LateUpdates(warehouse)
     correction = CLEAN_PAYMENT | {"is_deleted": False}
